@@ -22,3 +22,13 @@ def quote_all(names: Iterable[str]) -> str:
 def double(value: float | None) -> str:
     """A number as a DOUBLE literal that keeps every bit."""
     return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"
+
+
+def doubles(values: Iterable[float | None]) -> str:
+    """Numbers as an ARRAY<DOUBLE> literal."""
+    return f"array({', '.join(map(double, values))})"
+
+
+def literal(value: object, kind: str) -> str:
+    """A text, whole number or date as a literal of the SQL type ``kind``. Hexadecimal needs no escaping."""
+    return f"CAST(string(X'{str(value).encode().hex()}') AS {kind})"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crescendo.operators.evaluation import errors_by
 from crescendo.operators.training import Examples
+from crescendo.operators.vectors import VECTOR, is_packed, pack
 from crescendo.sources import storage
 from crescendo.sources.sinks import write_document
 
@@ -58,7 +59,8 @@ class Model(ABC):
     @property
     def features(self) -> list[str]:
         """The columns the fitted model reads."""
-        self._require_fit()
+        if self._features is None:
+            raise NotFittedError(f"Fit or load {self.name} before using it")
         return list(self._features)
 
     def fit(self, examples: Examples) -> Self:
@@ -71,8 +73,8 @@ class Model(ABC):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``y_pred``, which is null for rows that lack a feature."""
-        self._require_fit()
-        return self._predict(rows)
+        features = self.features
+        return self._predict(rows) if is_packed(rows, features) else self._predict(pack(rows, features)).drop(VECTOR)
 
     def evaluate(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Score the predictions for labelled rows against their ``y_true``, per group."""
@@ -101,15 +103,12 @@ class Model(ABC):
         model._features = document["features"]
         return model
 
-    def _require_fit(self) -> None:
-        if self._features is None:
-            raise NotFittedError(f"Fit or load {self.name} before using it")
-
     @abstractmethod
     def _fit(self, examples: Examples) -> None: ...
 
     @abstractmethod
-    def _predict(self, rows: DataFrame) -> DataFrame: ...
+    def _predict(self, rows: DataFrame) -> DataFrame:
+        """Predict for rows that have the features packed."""
 
     @abstractmethod
     def _importances(self) -> Sequence[float]: ...

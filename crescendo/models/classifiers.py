@@ -1,4 +1,4 @@
-"""Classifiers of text or whole-number labels.
+"""Classifiers of text or numeric labels.
 
 Besides ``y_pred`` they add a map from each class to its score: ``probability`` or, for the support vector
 machine, ``margin``.
@@ -6,37 +6,47 @@ machine, ``margin``.
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Sequence
+from dataclasses import asdict
 from typing import Any, ClassVar
 
 import numpy as np
-from pyspark.ml import Estimator, classification
+from pyspark.ml import Estimator, Transformer, classification
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crescendo.models.spark_ml import SparkModel
+from crescendo.models.base import Model
+from crescendo.models.hinge import fit_hinge
+from crescendo.models.spark_ml import has_all_features, labelled_vectors, repeatable_layout, with_output
 from crescendo.models.trees import BOOSTING_DEFAULTS, FOREST_DEFAULTS, boosting_settings, forest_settings
 from crescendo.operators.evaluation import classification_scores
+from crescendo.operators.scaling import Scaling
 from crescendo.operators.training import Examples
+from crescendo.operators.vectors import VECTOR, pack
 from crescendo.session import map_together
+from crescendo.sources.storage import child
 
 # Spark ML's own limit on classes that it has to count for itself.
 MAX_CLASSES = 100
 
 
-class Classifier(SparkModel):
+class Classifier(Model):
     """Predicts the class with the highest score, or the first such class in sorted order.
 
-    Estimators that know only two classes are fitted once per class against the rest when there are more. With a
+    Learners that know only two classes are fitted once per class against the rest when there are more. With a
     single class there is nothing to learn, and it is always predicted.
     """
 
     score: ClassVar[str] = "probability"
     is_binary: ClassVar[bool] = False
+    is_scaled: ClassVar[bool] = False
 
     classes: list[Any]
     label_type: str
+    scaling: Scaling | None
+    parts: list[Any]
 
     def evaluate(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Accuracy and weighted precision, recall and F1 against the rows' ``y_true``, per group."""
@@ -48,81 +58,152 @@ class Classifier(SparkModel):
         if len(self.classes) > MAX_CLASSES:
             raise ValueError(f"{examples.label} has more than {MAX_CLASSES} classes: is it a measure?")
         self.label_type = labels.dtypes[0][1]
-        self.parts = []
-        if len(self.classes) == 1:
-            return
-        vectors = self._labelled_vectors(examples, F.array_position(self._class_array(), F.col(examples.label)) - 1)
-        problems = [vectors]
+        self.scaling = examples.scaling if self.is_scaled else None
+
+        number = F.array_position(self._class_array(), F.col(examples.label)) - 1
+        targets = [number] if len(self.classes) > 1 else []
         if self.is_binary and len(self.classes) > 2:
-            problems = [vectors.withColumn("label", F.expr(f"double(label = {at})")) for at in range(len(self.classes))]
-        self.parts = map_together(lambda problem: self._estimator(examples.n).fit(problem), problems)
+            targets = [(number == at).cast("int") for at in range(len(self.classes))]
+        self.parts = map_together(lambda target: self._fit_part(examples, target), targets)
 
     def _predict(self, rows: DataFrame) -> DataFrame:
-        outputs = self._with_outputs(rows, "probabilityCol" if self.score == "probability" else "rawPredictionCol")
-        scored = outputs.withColumn("_scores", F.when(F.isnotnull("_outputs"), self._scores(F.col("_outputs"))))
+        names = [f"_part{at}" for at in range(len(self.parts))]
+        for part, name in zip(self.parts, names):
+            rows = self._with_part_scores(rows, part, name)
+        scored = rows.withColumn("_scores", F.when(has_all_features(), F.expr(self._combined(names))))
         best = F.element_at(self._class_array(), F.expr("int(array_position(_scores, array_max(_scores)))"))
         by_class = F.map_from_arrays(self._class_array(), F.col("_scores"))
-        return scored.withColumns({"y_pred": best, self.score: by_class}).drop("_outputs", "_scores")
+        return scored.withColumns({"y_pred": best, self.score: by_class}).drop("_scores", *names)
 
-    def _scores(self, outputs: Column) -> Column:
-        if len(self.parts) <= 1:
-            return vector_to_array(outputs[0]) if self.parts else F.array(F.lit(1.0))
-        scores = F.array(*(vector_to_array(outputs[at])[1] for at in range(len(self.parts))))
-        if self.score != "probability":
-            return scores
-        total = F.aggregate(scores, F.lit(0.0), lambda so_far, score: so_far + score)
-        return F.zip_with(scores, F.array_repeat(total, len(self.parts)), lambda score, whole: F.try_divide(score, whole))
+    def _combined(self, parts: Sequence[str]) -> str:
+        if len(parts) <= 1:
+            return parts[0] if parts else "array(1D)"
+        own = [f"{part}[1]" for part in parts]
+        whole = " + ".join(own) if self.score == "probability" else "1"
+        return f"array({', '.join(f'try_divide({score}, {whole})' for score in own)})"
 
     def _class_array(self) -> Column:
         return F.lit(self.classes).cast(f"array<{self.label_type}>")
 
-    def _importances(self) -> np.ndarray:
-        return self._part_importances() if self.parts else np.zeros(len(self.features))
+    def _values(self) -> Column:
+        return self.scaling.vector() if self.scaling else F.col(VECTOR)
 
-    def _part_importances(self) -> np.ndarray:
-        return super()._importances()
+    def _importances(self) -> np.ndarray:
+        return np.mean([self._part_importances(part) for part in self.parts] or [np.zeros(len(self.features))], axis=0)
 
     def _save_fit(self, folder: str) -> dict[str, Any]:
-        return {**super()._save_fit(folder), "classes": self.classes, "label_type": self.label_type}
+        return {
+            "classes": self.classes,
+            "label_type": self.label_type,
+            "scaling": self.scaling and asdict(self.scaling),
+            "parts": [self._save_part(part, folder, f"part-{at}") for at, part in enumerate(self.parts)],
+        }
 
     def _load_fit(self, fit: dict[str, Any], folder: str) -> None:
-        super()._load_fit(fit, folder)
         self.classes, self.label_type = fit["classes"], fit["label_type"]
+        self.scaling = fit["scaling"] and Scaling(**fit["scaling"])
+        self.parts = [self._load_part(saved, folder) for saved in fit["parts"]]
 
+    @abstractmethod
+    def _fit_part(self, examples: Examples, target: Column) -> Any:
+        """Fit one learner to class numbers from 0."""
 
-class Logistic(Classifier):
-    """Multinomial logistic regression: ``C`` times the summed log loss plus half the squared weights."""
+    @abstractmethod
+    def _with_part_scores(self, rows: DataFrame, part: Any, name: str) -> DataFrame:
+        """Add one learner's scores as an array by class number."""
 
-    name = "logistic_regression"
-    defaults = {"C": 1.0, "max_iter": 1000, "tolerance": 1e-12}
-    fitted_type = classification.LogisticRegressionModel
-    is_scaled = True
+    @abstractmethod
+    def _part_importances(self, part: Any) -> np.ndarray: ...
 
-    def _estimator(self, n_rows: int) -> Estimator:
-        return classification.LogisticRegression(family="multinomial", **_penalty_settings(self._options, n_rows))
+    @abstractmethod
+    def _save_part(self, part: Any, folder: str, name: str) -> Any: ...
 
-    def _part_importances(self) -> np.ndarray:
-        return np.abs(self.parts[0].coefficientMatrix.toArray()).mean(axis=0)
+    @abstractmethod
+    def _load_part(self, saved: Any, folder: str) -> Any: ...
 
 
 class SupportVectorMachine(Classifier):
-    """A linear support vector machine: ``C`` times the summed hinge loss plus half the squared weights."""
+    """A linear support vector machine: ``C`` times the summed hinge loss plus half the squared weights.
+
+    The fit ends within a share ``tolerance`` of the least possible value.
+    """
 
     name = "svm"
-    defaults = {"C": 1.0, "max_iter": 300, "tolerance": 1e-6}
-    fitted_type = classification.LinearSVCModel
+    defaults = {"C": 1.0, "max_iter": 200, "tolerance": 0.01}
     score = "margin"
     is_binary = True
     is_scaled = True
 
+    def _fit_part(self, examples: Examples, target: Column) -> np.ndarray:
+        signed = pack(examples.rows, examples.features).withColumns({VECTOR: self._values(), "_sign": 2.0 * target - 1})
+        rows = repeatable_layout(signed, examples.n).select(VECTOR, "_sign")
+        options = self._options
+        return fit_hinge(rows, len(examples.features), options["C"], options["tolerance"], options["max_iter"])
+
+    def _with_part_scores(self, rows: DataFrame, part: np.ndarray, name: str) -> DataFrame:
+        margins = rows.withColumn(name, self.scaling.weighted_sum(part[:-1], part[-1]))
+        return margins.withColumn(name, F.array(-F.col(name), F.col(name)))
+
+    def _part_importances(self, part: np.ndarray) -> np.ndarray:
+        return np.abs(part[:-1])
+
+    def _save_part(self, part: np.ndarray, folder: str, name: str) -> list[float]:
+        return part.tolist()
+
+    def _load_part(self, saved: list[float], folder: str) -> np.ndarray:
+        return np.array(saved)
+
+
+class SparkClassifier(Classifier):
+    """A classifier whose learners are Spark ML models with probabilities."""
+
+    fitted_type: ClassVar[type]
+
+    @abstractmethod
+    def _estimator(self, n_rows: int) -> Estimator: ...
+
+    def _fit_part(self, examples: Examples, target: Column) -> Transformer:
+        return self._estimator(examples.n).fit(labelled_vectors(examples, self._values(), target))
+
+    def _with_part_scores(self, rows: DataFrame, part: Transformer, name: str) -> DataFrame:
+        return with_output(rows, part, self._values(), "probabilityCol", name).withColumn(
+            name, F.when(F.isnotnull(name), vector_to_array(F.col(name)))
+        )
+
+    def _part_importances(self, part: Transformer) -> np.ndarray:
+        return part.featureImportances.toArray()
+
+    def _save_part(self, part: Transformer, folder: str, name: str) -> str:
+        part.save(child(folder, name))
+        return name
+
+    def _load_part(self, saved: str, folder: str) -> Transformer:
+        return self.fitted_type.load(child(folder, saved))
+
+
+class Logistic(SparkClassifier):
+    """Multinomial logistic regression: ``C`` times the summed log loss plus half the squared weights."""
+
+    name = "logistic_regression"
+    defaults = {"C": 1.0, "max_iter": 1000, "tolerance": 1e-12}
+    fitted_type = classification.LogisticRegressionModel
+    is_scaled = True
+
     def _estimator(self, n_rows: int) -> Estimator:
-        return classification.LinearSVC(**_penalty_settings(self._options, n_rows))
+        # Spark ML penalises the mean loss, and would by default standardise the features a second time.
+        return classification.LogisticRegression(
+            family="multinomial",
+            regParam=1 / (self._options["C"] * n_rows),
+            standardization=False,
+            maxIter=self._options["max_iter"],
+            tol=self._options["tolerance"],
+        )
 
-    def _part_importances(self) -> np.ndarray:
-        return np.abs([part.coefficients.toArray() for part in self.parts]).mean(axis=0)
+    def _part_importances(self, part: Transformer) -> np.ndarray:
+        return np.abs(part.coefficientMatrix.toArray()).mean(axis=0)
 
 
-class ForestClassifier(Classifier):
+class ForestClassifier(SparkClassifier):
     """Classification trees on bootstrap draws, each split by Gini impurity among a random set of features."""
 
     name = "random_forest"
@@ -134,7 +215,7 @@ class ForestClassifier(Classifier):
         return classification.RandomForestClassifier(**forest_settings(self._options))
 
 
-class BoostedClassifier(Classifier):
+class BoostedClassifier(SparkClassifier):
     """Gradient-boosted trees with log loss."""
 
     name = "gradient_boosting"
@@ -145,13 +226,3 @@ class BoostedClassifier(Classifier):
 
     def _estimator(self, n_rows: int) -> Estimator:
         return classification.GBTClassifier(**boosting_settings(self._options))
-
-
-def _penalty_settings(options: dict[str, Any], n_rows: int) -> dict[str, Any]:
-    """Spark ML penalises the mean loss, and would by default standardise the features a second time."""
-    return {
-        "regParam": 1 / (options["C"] * n_rows),
-        "standardization": False,
-        "maxIter": options["max_iter"],
-        "tol": options["tolerance"],
-    }

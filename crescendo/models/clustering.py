@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from crescendo.models.base import SEED
 from crescendo.models.spark_ml import repeatable_layout
-from crescendo.operators.moments import column_moments
+from crescendo.operators.moments import feature_moments
 from crescendo.operators.scaling import Scaling
+from crescendo.operators.vectors import VECTOR, pack
 from crescendo.sources.storage import checkpoint
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,8 @@ def with_clusters(rows: DataFrame, columns: Sequence[str], k: int, name: str, se
         return rows.withColumn(name, F.lit(1))
 
     rows = repeatable_layout(rows, n_rows, F.expr("xxhash64(*)"))
-    points = rows.withColumn("_point", array_to_vector(Scaling.standard(columns, column_moments(rows, columns)).array()))
+    scaling = Scaling.standard(columns, feature_moments(rows, columns))
+    points = pack(rows, columns).withColumn("_point", array_to_vector(scaling.vector())).drop(VECTOR)
     estimator = KMeans(k=k, maxIter=MAX_ITERATIONS, featuresCol="_point", predictionCol="_cluster")
     # Among many equal points a start can find too few centres; a longer one finds more.
     for start in range(MAX_STARTS):

@@ -1,24 +1,17 @@
-"""Bridge from named feature columns to Spark ML estimators."""
+"""Bridge from packed feature rows to Spark ML estimators."""
 
 from __future__ import annotations
 
 import math
-from abc import abstractmethod
-from collections.abc import Sequence
-from dataclasses import asdict
-from typing import Any, ClassVar
 
-import numpy as np
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crescendo.functions.sql import quote
-from crescendo.models.base import Model
-from crescendo.operators.scaling import Scaling
 from crescendo.operators.training import Examples
-from crescendo.sources import storage
+from crescendo.operators.vectors import VECTOR, pack
+from crescendo.sources.storage import checkpoint
 
 # Iterative fits run hundreds of short stages: give them a few tasks early, and more as rows outgrow a task.
 _MIN_PARTITION_ROWS = 2_000
@@ -26,68 +19,31 @@ _MAX_PARTITION_ROWS = 200_000
 _EARLY_PARTITIONS = 8
 
 
-def repeatable_layout(rows: DataFrame, n_rows: int, key: Column) -> DataFrame:
-    """Checkpoint rows in partitions and an order that follow from the rows alone.
+def repeatable_layout(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Checkpoint rows in partitions and an order that follow from their content alone.
 
     Spark ML seeds its draws per partition, so only then does one seed always give one model.
     """
     few = min(math.ceil(n_rows / _MIN_PARTITION_ROWS), _EARLY_PARTITIONS)
     partitions = max(1, few, math.ceil(n_rows / _MAX_PARTITION_ROWS))
-    placed = rows.withColumn("_place", key).repartition(partitions, "_place").sortWithinPartitions("_place")
-    return storage.checkpoint(placed.drop("_place"))
+    placed = rows.withColumn("_place", F.expr("xxhash64(*)")).repartition(partitions, "_place")
+    return checkpoint(placed.sortWithinPartitions("_place").drop("_place"))
 
 
-class SparkModel(Model):
-    """A model made of one or more fitted Spark ML models.
+def labelled_vectors(examples: Examples, values: Column, label: Column) -> DataFrame:
+    """The examples as Spark ML takes them: ``values``, an array from the packed features, and a label."""
+    rows = repeatable_layout(pack(examples.rows, examples.features), examples.n)
+    return rows.select(array_to_vector(values).alias("features"), label.cast("double").alias("label"))
 
-    Trees split the same way however a feature is shifted or stretched, so only models with ``is_scaled`` pay for
-    a pass to standardise.
-    """
-
-    fitted_type: ClassVar[type]
-    is_scaled: ClassVar[bool] = False
-
-    parts: list[Transformer]
-    scaling: Scaling | None = None
-
-    @abstractmethod
-    def _estimator(self, n_rows: int) -> Estimator:
-        """The Spark ML estimator that the options stand for."""
-
-    def _labelled_vectors(self, examples: Examples, label: Column) -> DataFrame:
-        self.scaling = examples.scaling if self.is_scaled else None
-        vectors = examples.rows.select(
-            array_to_vector(self._values(examples.features)).alias("features"),
-            label.cast("double").alias("label"),
-            F.expr("xxhash64(*)").alias("_row"),
-        )
-        return repeatable_layout(vectors, examples.n, F.col("_row"))
-
-    def _values(self, features: Sequence[str]) -> Column:
-        if self.scaling:
-            return self.scaling.array()
-        return F.expr(f"array({', '.join(f'double({quote(feature)})' for feature in features)})")
-
-    def _with_outputs(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add ``_outputs``: each part's ``output`` column parameter, such as ``predictionCol``, or null."""
-        scored = rows.withColumn("_values", self._values(self.features))
-        scored = scored.withColumn("_vector", array_to_vector(F.expr("transform(_values, _x -> coalesce(_x, 0D))")))
-        names = [f"_output{index}" for index in range(len(self.parts))]
-        for part, name in zip(self.parts, names):
-            columns = {"featuresCol": "_vector", "predictionCol": "", "rawPredictionCol": "", "probabilityCol": "", output: name}
-            scored = part.transform(scored, {part.getParam(key): value for key, value in columns.items() if part.hasParam(key)})
-        outputs = F.when(F.expr("forall(_values, _x -> _x IS NOT NULL)"), F.array(*names))
-        return scored.withColumn("_outputs", outputs).drop("_values", "_vector", *names)
 
-    def _importances(self) -> np.ndarray:
-        return np.mean([part.featureImportances.toArray() for part in self.parts], axis=0)
+def has_all_features() -> Column:
+    """Whether none of a row's packed features is null."""
+    return F.expr(f"forall({VECTOR}, _x -> _x IS NOT NULL)")
 
-    def _save_fit(self, folder: str) -> dict[str, Any]:
-        names = [f"part-{index}" for index in range(len(self.parts))]
-        for part, name in zip(self.parts, names):
-            part.save(storage.child(folder, name))
-        return {"parts": names, "scaling": self.scaling and asdict(self.scaling)}
 
-    def _load_fit(self, fit: dict[str, Any], folder: str) -> None:
-        self.parts = [self.fitted_type.load(storage.child(folder, name)) for name in fit["parts"]]
-        self.scaling = fit["scaling"] and Scaling(**fit["scaling"])
+def with_output(rows: DataFrame, fitted: Transformer, values: Column, output: str, name: str) -> DataFrame:
+    """Add as ``name`` one output of a fitted model, such as ``predictionCol``; null for rows that lack a feature."""
+    columns = {"featuresCol": "_vector", "predictionCol": "", "rawPredictionCol": "", "probabilityCol": "", output: name}
+    settings = {fitted.getParam(key): column for key, column in columns.items() if fitted.hasParam(key)}
+    vectors = rows.withColumn("_vector", array_to_vector(F.transform(values, lambda value: F.coalesce(value, F.lit(0.0)))))
+    return fitted.transform(vectors, settings).withColumn(name, F.when(has_all_features(), F.col(name))).drop("_vector")

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import Any
+from abc import abstractmethod
+from collections.abc import Mapping, Sequence
+from typing import Any, ClassVar
 
-from pyspark.ml import Estimator, regression
+from pyspark.ml import Estimator, Transformer, regression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crescendo.models.base import SEED
-from crescendo.models.spark_ml import SparkModel
+from crescendo.models.base import SEED, Model
+from crescendo.models.spark_ml import labelled_vectors, with_output
 from crescendo.operators.training import Examples
+from crescendo.operators.vectors import VECTOR
+from crescendo.sources.storage import child
 
-_TREE_DEFAULTS = {"n_estimators": 100, "min_samples_leaf": 1, "max_bins": 32, "seed": SEED}
-FOREST_DEFAULTS = {**_TREE_DEFAULTS, "max_depth": 8}
-BOOSTING_DEFAULTS = {**_TREE_DEFAULTS, "max_depth": 3, "learning_rate": 0.1, "subsample": 1.0}
+# A forest exchanges one histogram per node, feature and partition, so each further level doubles its cost.
+_TREE_DEFAULTS = {"n_estimators": 100, "min_samples_leaf": 1, "seed": SEED}
+FOREST_DEFAULTS = {**_TREE_DEFAULTS, "max_depth": 6, "max_bins": 32}
+BOOSTING_DEFAULTS = {**_TREE_DEFAULTS, "max_depth": 3, "max_bins": 128, "learning_rate": 0.1, "subsample": 1.0}
 
 
 def forest_settings(options: Mapping[str, Any]) -> dict[str, Any]:
@@ -46,14 +50,30 @@ def _tree_settings(options: Mapping[str, Any]) -> dict[str, Any]:
     }
 
 
-class TreeRegressor(SparkModel):
-    """A regressor that is a single Spark ML ensemble."""
+class TreeRegressor(Model):
+    """A Spark ML ensemble. Trees split alike however a feature is shifted or stretched, so none is scaled."""
+
+    fitted_type: ClassVar[type]
+    ensemble: Transformer
+
+    @abstractmethod
+    def _estimator(self) -> Estimator: ...
 
     def _fit(self, examples: Examples) -> None:
-        self.parts = [self._estimator(examples.n).fit(self._labelled_vectors(examples, F.col(examples.label)))]
+        self.ensemble = self._estimator().fit(labelled_vectors(examples, F.col(VECTOR), F.col(examples.label)))
 
     def _predict(self, rows: DataFrame) -> DataFrame:
-        return self._with_outputs(rows, "predictionCol").withColumn("y_pred", F.col("_outputs")[0]).drop("_outputs")
+        return with_output(rows, self.ensemble, F.col(VECTOR), "predictionCol", "y_pred")
+
+    def _importances(self) -> Sequence[float]:
+        return self.ensemble.featureImportances.toArray()
+
+    def _save_fit(self, folder: str) -> dict[str, Any]:
+        self.ensemble.save(child(folder, "ensemble"))
+        return {}
+
+    def _load_fit(self, fit: dict[str, Any], folder: str) -> None:
+        self.ensemble = self.fitted_type.load(child(folder, "ensemble"))
 
 
 class ForestRegressor(TreeRegressor):
@@ -64,7 +84,7 @@ class ForestRegressor(TreeRegressor):
     importance_kind = "impurity"
     fitted_type = regression.RandomForestRegressionModel
 
-    def _estimator(self, n_rows: int) -> Estimator:
+    def _estimator(self) -> Estimator:
         return regression.RandomForestRegressor(**forest_settings(self._options))
 
 
@@ -76,7 +96,7 @@ class BoostedRegressor(TreeRegressor):
     importance_kind = "gain"
     fitted_type = regression.GBTRegressionModel
 
-    def _estimator(self, n_rows: int) -> Estimator:
+    def _estimator(self) -> Estimator:
         return regression.GBTRegressor(**boosting_settings(self._options))
 
 

@@ -56,7 +56,7 @@ def market_sales(feeds: Iterable[DataFrame]) -> DataFrame:
     """
     rows = stack(map(market_rows, feeds))
     priced = "st_order_value > 0 AND st_num_tickets > 0"
-    return _by_week(rows).agg(
+    return rows.groupBy(*ARTIST_MARKET, "monday").agg(
         F.expr("log1p(greatest(sum(st_num_tickets), 0)) AS demand"),
         F.expr(f"sum(st_order_value) FILTER (WHERE {priced}) AS revenue"),
         F.expr(f"sum(st_num_tickets) FILTER (WHERE {priced}) AS priced_tickets"),
@@ -66,7 +66,7 @@ def market_sales(feeds: Iterable[DataFrame]) -> DataFrame:
 def market_listening(feed: DataFrame) -> DataFrame:
     """Per artist, market and ``monday`` with a reported figure: ``streams``, never below 0."""
     rows = market_rows(feed).where(F.isnotnull(STREAM_COUNT))
-    return _by_week(rows).agg(F.greatest(F.sum(STREAM_COUNT), F.lit(0)).alias("streams"))
+    return rows.groupBy(*ARTIST_MARKET, "monday").agg(F.greatest(F.sum(STREAM_COUNT), F.lit(0)).alias("streams"))
 
 
 def with_demand_features(weeks: DataFrame, listening: DataFrame) -> DataFrame:
@@ -87,9 +87,5 @@ def with_demand_features(weeks: DataFrame, listening: DataFrame) -> DataFrame:
     return artists.join(markets.join(rows)).fillna(0.0, DEMAND_FEATURES).withColumn("week", iso_week("monday"))
 
 
-def _by_week(rows: DataFrame):
-    return rows.groupBy(*ARTIST_MARKET, F.trunc("week_date", "week").alias("monday"))
-
-
 def _over(features: Mapping[str, str], *keys: str) -> dict[str, str]:
     return {name: sql.format(keys=", ".join(keys)) for name, sql in features.items()}

@@ -7,25 +7,16 @@ separate blocks of rows add up, so one pass also serves all folds and penalties
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crescendo.functions.sql import quote
+from crescendo.operators.vectors import VECTOR, pack, reduce_batches, ship_with_tasks
 
-MERGE_FAN_IN = 128
-
-_PARTIAL_SCHEMA = "block bigint, part bigint, packed binary"
-
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,6 +37,8 @@ class Moments:
     @classmethod
     def of(cls, matrix: np.ndarray) -> Moments:
         """The moments of a matrix's rows. A constant column gets exact zeros rather than floating-point dust."""
+        if not len(matrix):
+            return cls.empty(matrix.shape[1])
         low, high = matrix.min(axis=0), matrix.max(axis=0)
         mean = np.where(low == high, low, matrix.mean(axis=0))
         deviations = matrix - mean
@@ -64,11 +57,6 @@ class Moments:
             self.comoment + other.comoment + np.outer(shift, shift) * (self.n * other.n / n),
         )
 
-    def select(self, positions: Sequence[int]) -> Moments:
-        """The moments of some of the columns."""
-        at = list(positions)
-        return Moments(self.n, self.mean[at], self.low[at], self.high[at], self.comoment[np.ix_(at, at)])
-
     @property
     def deviation(self) -> np.ndarray:
         """Population standard deviations."""
@@ -79,74 +67,38 @@ class Moments:
         spread = math.sqrt(self.comoment[first, first] * self.comoment[second, second])
         return max(-1.0, min(1.0, float(self.comoment[first, second]) / spread)) if spread else None
 
-    def pack(self) -> bytes:
-        """The moments as one binary cell."""
-        return np.concatenate([[self.n], self.mean, self.low, self.high, self.comoment.ravel()]).tobytes()
+    def flatten(self) -> np.ndarray:
+        """The moments as one flat array."""
+        return np.concatenate([[self.n], self.mean, self.low, self.high, self.comoment.ravel()])
 
     @classmethod
-    def unpack(cls, packed: bytes, width: int) -> Moments:
-        """The inverse of ``pack``."""
-        numbers = np.frombuffer(packed)
+    def from_flat(cls, numbers: np.ndarray, width: int) -> Moments:
+        """The inverse of ``flatten``."""
         rows = numbers[1:].reshape(width + 3, width)
         return cls(int(numbers[0]), rows[0], rows[1], rows[2], rows[3:])
 
 
-def column_moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
-    """The moments of ``columns``, which must have no missing values."""
-    return block_moments(frame, columns, F.lit(0)).get(0, Moments.empty(len(columns)))
+def feature_moments(rows: DataFrame, features: Sequence[str], *others: str) -> Moments:
+    """The moments of the features and then of any ``others``, such as a label. No value may be missing."""
+    return block_moments(rows, features, others, F.lit(0), 1)[0]
 
 
 def block_moments(
-    frame: DataFrame, columns: Sequence[str], block: Column, fan_in: int = MERGE_FAN_IN
-) -> dict[int, Moments]:
-    """The moments of ``columns`` for each of the few whole-number values of ``block``.
-
-    Each partition is summarised where it lies. Summaries are merged on the executors, ``fan_in`` at a time and
-    always in partition order, so the same partitions give the same bits.
-    """
-    width = len(columns)
-    numbers = frame.withColumn("_block", block).selectExpr(
-        "bigint(_block)", "bigint(spark_partition_id())", *(f"double({quote(column)})" for column in columns)
-    )
-    partials = numbers.mapInArrow(partial(_summarise, width=width), _PARTIAL_SCHEMA)
-    parts = frame.rdd.getNumPartitions()
-    while parts > fan_in:
-        neighbours = partials.groupBy("block", F.expr(f"part DIV {fan_in}"))
-        partials = neighbours.applyInArrow(lambda table: _merge_level(table, width, fan_in), _PARTIAL_SCHEMA)
-        parts = math.ceil(parts / fan_in)
-    return _merge(partials.toArrow(), width)
-
-
-def _summarise(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, Moments] = {}
-    part = 0
-    for batch in batches:
-        blocks, parts, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-        matrix = np.array(columns).T
-        if not np.isfinite(matrix).all():
-            raise ValueError("Moments need complete rows: drop or fill missing values first")
-        for block in np.unique(blocks).tolist():
-            totals[block] = totals.get(block, Moments.empty(width)) + Moments.of(matrix[blocks == block])
-            part = int(parts[0])
-    yield from _as_table(totals, part).to_batches()
-
-
-def _merge(partials: pa.Table, width: int) -> dict[int, Moments]:
-    totals: dict[int, Moments] = {}
-    for row in partials.sort_by("part").to_pylist():
-        totals[row["block"]] = totals.get(row["block"], Moments.empty(width)) + Moments.unpack(row["packed"], width)
-    return totals
-
-
-def _merge_level(partials: pa.Table, width: int, fan_in: int) -> pa.Table:
-    return _as_table(_merge(partials, width), partials["part"][0].as_py() // fan_in)
-
-
-def _as_table(totals: dict[int, Moments], part: int) -> pa.Table:
-    return pa.table(
-        {
-            "block": pa.array(list(totals), pa.int64()),
-            "part": pa.array([part] * len(totals), pa.int64()),
-            "packed": pa.array([moments.pack() for moments in totals.values()], pa.binary()),
-        }
-    )
+    rows: DataFrame, features: Sequence[str], others: Sequence[str], block: Column, n_blocks: int
+) -> list[Moments]:
+    """``feature_moments`` for each value of ``block`` from 0 to ``n_blocks - 1``, in one pass without a shuffle of rows."""
+    width = len(features) + len(others)
+
+    def summarise(blocks: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+        matrix = np.column_stack(columns)
+        return np.concatenate([Moments.of(matrix[blocks == number]).flatten() for number in range(n_blocks)])
+
+    def per_block(numbers: np.ndarray) -> list[Moments]:
+        return [Moments.from_flat(part, width) for part in np.split(numbers, n_blocks)]
+
+    def merge(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return np.concatenate([(one + other).flatten() for one, other in zip(per_block(first), per_block(second))])
+
+    numbers = pack(rows, features).select(block, VECTOR, *(F.col(name).cast("double") for name in others))
+    total = reduce_batches(numbers, summarise, merge)
+    return [Moments.empty(width)] * n_blocks if total is None else per_block(total)

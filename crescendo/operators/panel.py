@@ -16,7 +16,7 @@ from crescendo.operators.reach import market_reach
 from crescendo.operators.series import Series
 from crescendo.operators.skew import HotKeys, Lookup, spread_left_join
 from crescendo.operators.tickets import merge_ticket_feeds
-from crescendo.operators.weeks import ARTIST, ARTIST_WEEK, date_column, dated_rows, platform_rows
+from crescendo.operators.weeks import ARTIST, ARTIST_MONDAY, date_column, dated_rows, platform_rows, with_week_keys
 from crescendo.sources import schemas
 from crescendo.sources.schemas import CUMULATIVE_STREAMS, STREAM_COUNT
 
@@ -41,7 +41,8 @@ class _Side:
 
 def artist_history(rows: DataFrame, measure: str, hot: HotKeys | None = None) -> Series:
     """Each artist's dated rows of one measure, ordered by date and then by the measure."""
-    return Series.ordered(rows.select("artist_id", "week", "week_date", measure), ARTIST, ["week_date", measure], hot)
+    order = ["week_date", measure]
+    return Series.ordered(rows.select(*ARTIST, *order), ARTIST, order, hot).transform(with_week_keys)
 
 
 def stream_history(rows: DataFrame, hot: HotKeys | None = None) -> Series:
@@ -85,7 +86,7 @@ def _join_feeds(stream_rows: DataFrame, sides: Sequence[_Side], min_rows: int) -
 
     order = ["stream_seq", *(column for side in sides for column in side.order)]
     columns = [*STREAM_COLUMNS, *(column for side in sides for column in side.measures)]
-    return Series.from_parts(short, long, ARTIST, order).transform(lambda rows: rows.selectExpr(*columns))
+    return Series.from_parts(short, long, ARTIST, order).transform(lambda rows: with_week_keys(rows).selectExpr(*columns))
 
 
 def _hot_artists(stream_rows: DataFrame, sides: Sequence[_Side]) -> HotKeys:
@@ -94,17 +95,17 @@ def _hot_artists(stream_rows: DataFrame, sides: Sequence[_Side]) -> HotKeys:
     Counts per artist shuffle next to nothing and bound the result as if all rows fell into one week. Counts per
     week are only taken if some artist fails that test.
     """
-    repeating = [_Side(stream_rows, ARTIST_WEEK, ()), *(side for side in sides if side.order)]
+    repeating = [_Side(stream_rows, ARTIST_MONDAY, ()), *(side for side in sides if side.order)]
     named = {f"n{index}": side for index, side in enumerate(repeating)}
     keys = stack(side.rows.selectExpr(*side.keys, f"1 AS {n}") for n, side in named.items())
     counts = [F.expr(f"greatest(double(count({n})), 1) AS {n}") for n in named]
-    weekly = " * ".join(n for n, side in named.items() if "week" in side.keys)
-    timeless = "".join(f" * max({n})" for n, side in named.items() if "week" not in side.keys)
+    weekly = " * ".join(n for n, side in named.items() if "monday" in side.keys)
+    timeless = "".join(f" * max({n})" for n, side in named.items() if "monday" not in side.keys)
 
     def judged_by(grain: Sequence[str]) -> HotKeys:
         return HotKeys.among(keys.groupBy(*grain).agg(*counts), ARTIST, F.expr(f"sum({weekly}){timeless}"))
 
-    return judged_by(ARTIST) and judged_by(ARTIST_WEEK)
+    return judged_by(ARTIST) and judged_by(ARTIST_MONDAY)
 
 
 def _sides(feeds: Mapping[str, DataFrame]) -> list[_Side]:
@@ -119,7 +120,7 @@ def _social_side(feeds: Mapping[str, DataFrame]) -> _Side | None:
     if schemas.SOCIAL not in feeds:
         return None
     measures = present(feeds[schemas.SOCIAL], ["max_following"])
-    return _Side(platform_rows(feeds[schemas.SOCIAL]), ARTIST_WEEK, measures, order=measures)
+    return _Side(platform_rows(feeds[schemas.SOCIAL]), ARTIST_MONDAY, measures, order=measures)
 
 
 def _ticket_side(feeds: Mapping[str, DataFrame]) -> _Side | None:
@@ -130,7 +131,7 @@ def _ticket_side(feeds: Mapping[str, DataFrame]) -> _Side | None:
     is_lone = len(delivered) == 1
     rows = dated_rows(delivered[0]) if is_lone else merge_ticket_feeds(delivered)
     measures = present(rows, schemas.TICKET_MEASURES)
-    return _Side(rows, ARTIST_WEEK, measures, order=measures if is_lone else ())
+    return _Side(rows, ARTIST_MONDAY, measures, order=measures if is_lone else ())
 
 
 def _reach_side(feeds: Mapping[str, DataFrame]) -> _Side | None:
@@ -139,7 +140,7 @@ def _reach_side(feeds: Mapping[str, DataFrame]) -> _Side | None:
         for count, name in schemas.REACH_SOURCES.items()
         if name in feeds and "dma_id" in feeds[name].columns
     }
-    return _Side(market_reach(delivered), ARTIST_WEEK, list(delivered)) if delivered else None
+    return _Side(market_reach(delivered), ARTIST_MONDAY, list(delivered)) if delivered else None
 
 
 def _account_side(feeds: Mapping[str, DataFrame]) -> _Side | None:

@@ -1,7 +1,7 @@
 """Exact counts of the markets an artist reaches each week.
 
 The market feeds are by far the largest tables. A distinct count would shuffle one row per artist, week and
-market. Setting a bit per market in 64-bit words instead merges up to 64 markets, and all repeats, before the
+market. Setting one bit per market instead merges a whole page of 256 market ids, and all repeats, before the
 shuffle, and works for any ids.
 """
 
@@ -12,31 +12,33 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crescendo.functions.calendar import iso_week
 from crescendo.operators.frames import stack
-from crescendo.operators.weeks import ARTIST_WEEK, dated_rows
+from crescendo.operators.weeks import ARTIST_MONDAY, dated_rows, with_week_label
 
+# The 64-bit words of a page.
+WORDS = ("word0", "word1", "word2", "word3")
+PAGE_KEY = (*ARTIST_MONDAY, "feed", "page")
 
-def market_words(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Per artist, week and ``word`` of 64 market ids, a bit mask of the markets seen in each named feed."""
-    bits = stack(
-        dated_rows(feed).select(
-            "artist_id",
-            F.trunc("week_date", "week").alias("monday"),
-            F.expr("coalesce(shiftright(dma_id, 6), 0)").alias("word"),
-            F.expr("coalesce(shiftleft(1L, int(dma_id & 63)), 0)").alias(name),
+
+def market_pages(feeds: Iterable[DataFrame]) -> DataFrame:
+    """Per artist, week, feed number and page of market ids, a bit for each market seen."""
+    markets = stack(
+        dated_rows(feed).selectExpr(
+            *ARTIST_MONDAY, f"{number} AS feed", "coalesce(shiftright(dma_id, 8), 0) AS page", "int(dma_id & 255) AS bit"
         )
-        for name, feed in feeds.items()
+        for number, feed in enumerate(feeds)
     )
-    words = bits.groupBy("artist_id", "monday", "word").agg(*(F.bit_or(name).alias(name) for name in feeds))
-    return words.select("artist_id", iso_week("monday").alias("week"), "word", *feeds)
+    words = (f"bit_or(IF(shiftright(bit, 6) = {at}, shiftleft(1L, bit & 63), 0L)) AS {word}" for at, word in enumerate(WORDS))
+    return markets.groupBy(*PAGE_KEY).agg(*map(F.expr, words))
 
 
-def count_markets(words: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Turn ``market_words`` into one row of counts per artist and week."""
-    return words.groupBy(*ARTIST_WEEK).agg(*(F.sum(F.bit_count(name)).alias(name) for name in names))
+def count_markets(pages: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Turn ``market_pages`` into one row per artist and week, with a named count for each feed."""
+    bits = " + ".join(f"bit_count({word})" for word in WORDS)
+    counts = (f"sum(IF(feed = {number}, {bits}, NULL)) AS {name}" for number, name in enumerate(names))
+    return with_week_label(pages.groupBy(*ARTIST_MONDAY).agg(*map(F.expr, counts)))
 
 
 def market_reach(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per artist and week, the distinct markets in each named feed; null where that feed has no row."""
-    return count_markets(market_words(feeds), feeds)
+    return count_markets(market_pages(feeds.values()), feeds)

@@ -9,10 +9,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crescendo.functions.sql import double, quote
+from crescendo.functions.sql import double, doubles, quote
 from crescendo.operators.frames import with_sql
-from crescendo.operators.moments import Moments, column_moments
+from crescendo.operators.moments import Moments, feature_moments
 from crescendo.operators.quantiles import QUARTILES, exact_quantiles
+from crescendo.operators.vectors import VECTOR, pack
 
 
 @dataclass(frozen=True)
@@ -31,31 +32,20 @@ class Scaling:
 
     def apply(self, rows: DataFrame, suffix: str = "") -> DataFrame:
         """Replace the columns by their scaled values or, given a suffix, add these beside them."""
-        return with_sql(rows, {column + suffix: value for column, value in zip(self.columns, self._scaled())})
+        steps = zip(self.columns, self.centres, self.scales)
+        return with_sql(rows, {name + suffix: f"({quote(name)} - {double(c)}) / {double(s)}" for name, c, s in steps})
 
-    def array(self) -> Column:
-        """A row's scaled values as one array."""
-        return F.expr(f"array({', '.join(self._scaled())})")
+    def vector(self) -> Column:
+        """The scaled values of rows that have the columns packed."""
+        return F.expr(f"zip_with({self._centred()}, {doubles(self.scales)}, (_x, _scale) -> _x / _scale)")
 
     def weighted_sum(self, weights: Sequence[float], start: float = 0.0) -> Column:
-        """``start`` plus the weighted sum of a row's scaled values; null if any of them is.
-
-        A fold over arrays outruns a written-out sum of many terms, whose generated method is too large for the
-        JVM to compile.
-        """
-        values = f"array({', '.join(f'double({quote(column)})' for column in self.columns)})"
-        terms = ", ".join(
-            f"struct({double(centre)} AS centre, {double(weight / scale)} AS slope)"
-            for centre, scale, weight in zip(self.centres, self.scales, weights)
-        )
-        products = f"zip_with({values}, array({terms}), (_x, _term) -> (_x - _term.centre) * _term.slope)"
+        """``start`` plus the weighted sum of a packed row's scaled values; null if any of them is."""
+        products = f"zip_with({self._centred()}, {doubles(np.divide(weights, self.scales))}, (_x, _slope) -> _x * _slope)"
         return F.expr(f"aggregate({products}, {double(start)}, (_sum, _product) -> _sum + _product)")
 
-    def _scaled(self) -> list[str]:
-        return [
-            f"({quote(column)} - {double(centre)}) / {double(scale)}"
-            for column, centre, scale in zip(self.columns, self.centres, self.scales)
-        ]
+    def _centred(self) -> str:
+        return f"zip_with({VECTOR}, {doubles(self.centres)}, (_value, _centre) -> _value - _centre)"
 
 
 def rank_scalings(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scaling]:
@@ -77,12 +67,12 @@ def with_principal_components(rows: DataFrame, columns: Sequence[str], count: in
 
     Each axis is signed so that its largest loading is positive. Too few rows to span the axes give no rows.
     """
-    complete = rows.dropna(subset=list(columns))
-    moments = column_moments(complete, columns)
+    complete = pack(rows.dropna(subset=list(columns)), columns)
+    moments = feature_moments(complete, columns)
     scaling = Scaling.standard(columns, moments)
     _, axes = np.linalg.eigh(moments.comoment / np.outer(scaling.scales, scaling.scales))
     scores = {
         f"pc{number}": scaling.weighted_sum(axis * np.sign(axis[np.abs(axis).argmax()]))
         for number, axis in enumerate(axes.T[::-1][:count], start=1)
     }
-    return complete.withColumns(scores).where(F.lit(moments.n > count))
+    return complete.withColumns(scores).drop(VECTOR).where(F.lit(moments.n > count))

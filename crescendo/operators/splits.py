@@ -9,6 +9,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crescendo.functions.sql import literal, quote
 from crescendo.operators.ordinal import with_ordinal
 
 TEST_SHARE = 0.2
@@ -77,7 +78,7 @@ def number_in_time(
     """Sort narrow rows by ``order``, which begins with time, and add their ``ordinal``, ``block`` and ``split``."""
     numbered, n_rows = with_ordinal(rows, order)
     split = TimeSplit(n_rows, test_share, n_folds)
-    return _with_blocks(numbered, split, (F.col("ordinal") >= start for start in split.boundaries)), split
+    return _with_blocks(numbered, split, (f"ordinal >= {start}" for start in split.boundaries)), split
 
 
 def split_in_time(
@@ -89,18 +90,23 @@ def split_in_time(
     """
     ordinals, split = number_in_time(rows.select(*order), order, test_share, n_folds)
     first_rows = {row.ordinal: row for row in ordinals.where(F.col("ordinal").isin(split.boundaries)).collect()}
+    kinds = dict(rows.dtypes)
 
-    def has_reached(start: int) -> Column:
-        boundary = (F.lit(first_rows[start][name]).cast(rows.schema[name].dataType).alias(name) for name in order)
-        return F.struct(*order) >= F.struct(*boundary)
+    def has_reached(start: int) -> str:
+        test = "true"
+        for name in reversed(order):
+            value = literal(first_rows[start][name], kinds[name])
+            test = f"({quote(name)} > {value} OR ({quote(name)} = {value} AND {test}))"
+        return test
 
     reached = (has_reached(start) for start in split.boundaries if start in first_rows)
     return SplitRows(_with_blocks(rows, split, reached), split, ordinals)
 
 
-def _with_blocks(rows: DataFrame, split: TimeSplit, reached: Iterable[Column]) -> DataFrame:
-    blocks = rows.withColumn("block", sum((boundary.cast("int") for boundary in reached), F.lit(0)))
-    return blocks.withColumn("split", F.when(F.col("block") < split.test_block, "train").otherwise("test"))
+def _with_blocks(rows: DataFrame, split: TimeSplit, reached: Iterable[str]) -> DataFrame:
+    """A row's block is the number of boundaries that it has reached."""
+    blocks = rows.withColumn("block", F.expr(" + ".join(["0", *(f"int({boundary})" for boundary in reached)])))
+    return blocks.withColumn("split", F.expr(f"IF(block < {split.test_block}, 'train', 'test')"))
 
 
 def fold_report(rows: DataFrame, split: TimeSplit) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crescendo.functions.numeric import total
 from crescendo.operators.frames import stack
 from crescendo.operators.ranking import top_per_group
-from crescendo.operators.weeks import ARTIST_WEEK, dated_rows
+from crescendo.operators.weeks import ARTIST_MONDAY, ARTIST_WEEK, dated_rows, with_week_label
 from crescendo.sources.schemas import TICKET_MEASURES
 
 
@@ -18,7 +18,7 @@ def merge_ticket_feeds(feeds: Iterable[DataFrame], measures: Sequence[str] = TIC
     """One row per artist and week, with the sum of each of ``measures`` that any feed has."""
     rows = stack(map(dated_rows, feeds))
     sums = [total(measure) for measure in measures if measure in rows.columns]
-    return rows.groupBy(*ARTIST_WEEK).agg(*sums) if sums else rows.select(*ARTIST_WEEK).distinct()
+    return with_week_label(rows.groupBy(*ARTIST_MONDAY).agg(*sums) if sums else rows.select(*ARTIST_MONDAY).distinct())
 
 
 def first_ticket_records(feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crescendo.functions.sql import quote
-from crescendo.operators.moments import Moments, block_moments, column_moments
+from crescendo.operators.moments import Moments, block_moments, feature_moments
 from crescendo.operators.outliers import Z_THRESHOLD, treat_outliers
 from crescendo.operators.scaling import Scaling
 from crescendo.operators.splits import CV_FOLDS, TEST_SHARE, SplitRows, split_in_time
+from crescendo.operators.vectors import VECTOR, pack
 from crescendo.sources.storage import stage
 
 LABEL = "y_true"
@@ -34,16 +35,16 @@ class Examples:
     @cached_property
     def moments(self) -> Moments:
         """The moments of the features and, in last place, the label."""
-        return column_moments(self.rows, [*self.features, self.label])
+        return feature_moments(self.rows, self.features, self.label)
 
     @cached_property
     def scaling(self) -> Scaling:
         """The standard scaling that scale-sensitive models see the features through."""
-        return Scaling.standard(self.features, column_moments(self.rows, self.features))
+        return Scaling.standard(self.features, feature_moments(self.rows, self.features))
 
 
 class TrainingSet:
-    """Complete, labelled rows divided in time. Features are stored unscaled.
+    """Complete, labelled rows divided in time. Features are stored packed and unscaled.
 
     One pass takes the moments of every block; the scaling and all folds' least-squares fits follow from them.
     The scaling is fitted once, on all train rows, and shared by the folds.
@@ -52,7 +53,7 @@ class TrainingSet:
     def __init__(self, placed: SplitRows, order: Sequence[str], features: Sequence[str]):
         self.rows, self.split, self.ordinals = placed.rows, placed.split, placed.ordinals
         self.order, self.features = list(order), list(features)
-        self._blocks: dict[int, Moments] | None = None
+        self._blocks: list[Moments] | None = None
         self._lock = threading.Lock()
 
     @classmethod
@@ -75,9 +76,9 @@ class TrainingSet:
             raise ValueError("There are no features to train on")
         if target not in table.columns:
             raise ValueError(f"The table has no target column {target!r}")
-        values = {LABEL: target, **{feature: feature for feature in features}}
-        numeric = table.selectExpr(*order, *(f"double({quote(column)}) AS {quote(name)}" for name, column in values.items()))
-        labelled = treat_outliers(stage(numeric.dropna()), LABEL, outlier_method, outlier_threshold)
+        complete = pack(table.dropna(subset=[target, *features]), features)
+        stored = stage(complete.selectExpr(*order, f"double({quote(target)}) AS {LABEL}", VECTOR))
+        labelled = treat_outliers(stored, LABEL, outlier_method, outlier_threshold)
         return cls(split_in_time(labelled, order, test_share, n_folds), order, features)
 
     @property
@@ -91,11 +92,10 @@ class TrainingSet:
 
     def moments(self, blocks: range) -> Moments:
         """The moments of the features and the label over some blocks."""
-        columns = [*self.features, LABEL]
         with self._lock:
             if self._blocks is None:
-                self._blocks = block_moments(self.rows, columns, F.col("block"))
-        return sum((self._blocks[block] for block in blocks if block in self._blocks), Moments.empty(len(columns)))
+                self._blocks = block_moments(self.rows, self.features, [LABEL], F.col("block"), self.split.test_block + 1)
+        return sum((self._blocks[block] for block in blocks), Moments.empty(len(self.features) + 1))
 
     @cached_property
     def scaling(self) -> Scaling:

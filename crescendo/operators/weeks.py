@@ -16,6 +16,9 @@ ARTIST = ("artist_id",)
 ARTIST_WEEK = ("artist_id", "week")
 ARTIST_MARKET = ("artist_id", "dma_id")
 
+# Joins and aggregations of large feeds know a week by its Monday, which is cheaper to hash and sort than its label.
+ARTIST_MONDAY = ("artist_id", "monday")
+
 MAIN_PLATFORM = "spotify"
 
 # Columns that may date a row, in order of preference.
@@ -28,13 +31,23 @@ def date_column(feed: DataFrame, candidates: Sequence[str] = DATE_COLUMNS) -> st
 
 
 def with_week(feed: DataFrame, candidates: Sequence[str] = DATE_COLUMNS) -> DataFrame:
-    """Add ``week_date`` and its ISO ``week``; both are null where the row's date is not a real day."""
+    """Add ``week_date``, its ISO ``week`` and that week's ``monday``; all null where the row's date is not a real day."""
     column = date_column(feed, candidates)
     if column is None:
         raise ValueError(f"No date column: expected one of {list(candidates)} among {feed.columns}")
     day = real_date(column) if dict(feed.dtypes)[column] == "string" else F.to_date(column)
     # Filters are not pushed through a generator, so the date is parsed once and not again for each filter on it.
-    return feed.withColumn("week_date", F.explode(F.array(day))).withColumn("week", iso_week("week_date"))
+    return with_week_keys(feed.withColumn("week_date", F.explode(F.array(day))))
+
+
+def with_week_keys(rows: DataFrame) -> DataFrame:
+    """Derive ``week`` and ``monday`` from ``week_date``. Doing so after a shuffle keeps them out of it."""
+    return rows.withColumns({"week": iso_week("week_date"), "monday": F.expr("trunc(week_date, 'week')")})
+
+
+def with_week_label(rows: DataFrame) -> DataFrame:
+    """Put ``week`` after the artist of rows keyed by ``ARTIST_MONDAY``."""
+    return rows.select("artist_id", iso_week("monday").alias("week"), F.expr("* EXCEPT (artist_id)"))
 
 
 def dated_rows(feed: DataFrame) -> DataFrame:

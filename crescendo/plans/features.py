@@ -12,6 +12,7 @@ from crescendo.operators.profile import summarise
 from crescendo.operators.ranking import top_overall, uniform_sample
 from crescendo.operators.splits import fold_report
 from crescendo.operators.training import LABEL, TrainingSet
+from crescendo.operators.vectors import unpack
 from crescendo.plans.panel import load_panel
 from crescendo.plans.streams import ROW
 from crescendo.sources import storage
@@ -55,7 +56,7 @@ def load_training(spark: SparkSession, data_dir: str, options: FeatureOptions =
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows growth models learn from: complete, in time order, split, with logged label and scaled features."""
     training = load_training(spark, data_dir)
-    rows = training.with_ordinal(training.scaling.apply(training.rows))
+    rows = training.with_ordinal(training.scaling.apply(unpack(training.rows)))
     return rows.selectExpr(*ROW, "ordinal", "split", f"{LABEL} AS label", *training.features)
 
 

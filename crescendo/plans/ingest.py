@@ -62,7 +62,7 @@ def _ingest(rows: DataFrame, feed: str, folder: str) -> DataFrame:
     spark, usable = rows.sparkSession, F.isnotnull("artist_id")
     if feed != ACCOUNTS:
         dated = feed == STREAMS or date_column(rows)
-        rows = with_week(rows).drop("week_date") if dated else rows.withColumn("week", F.lit(None).cast("string"))
+        rows = with_week(rows).drop("week_date", "monday") if dated else rows.withColumn("week", F.lit(None).cast("string"))
         usable &= F.isnotnull("week")
     draft = storage.child(folder, "_drafts", storage.unique_name(feed))
     rows.withColumn("kept", usable).write.partitionBy("kept").parquet(draft)

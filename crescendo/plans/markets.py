@@ -23,7 +23,7 @@ MARKET_SKETCH_ACCURACY = 1_000
 
 def market_reach_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of markets in which each artist was streamed or sold tickets each week."""
-    return market_reach(read_tables(spark, data_dir, REACH_SOURCES))
+    return market_reach(read_tables(spark, data_dir, REACH_SOURCES)).drop("monday")
 
 
 def market_series_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from crescendo.sources.schemas import TICKET_SALES, TICKET_SOURCES, TICKETS_L
 
 def ticket_feeds_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both ticket feeds summed into one row per artist and ISO week."""
-    return merge_ticket_feeds(read_tables(spark, data_dir, TICKET_SOURCES).values())
+    return merge_ticket_feeds(read_tables(spark, data_dir, TICKET_SOURCES).values()).drop("monday")
 
 
 def ticket_weeks_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

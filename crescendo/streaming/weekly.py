@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from crescendo.functions.numeric import total
 from crescendo.functions.windows import running_total
 from crescendo.operators.frames import stack
-from crescendo.operators.reach import count_markets, market_words
+from crescendo.operators.reach import PAGE_KEY, WORDS, count_markets, market_pages
 from crescendo.operators.series import Series
 from crescendo.operators.skew import HotKeys, Lookup, spread_left_join
-from crescendo.operators.weeks import ARTIST, ARTIST_WEEK, dated_rows, platform_rows
+from crescendo.operators.weeks import ARTIST, ARTIST_MONDAY, ARTIST_WEEK, dated_rows, platform_rows
 from crescendo.sources import storage
 from crescendo.sources.feeds import read_stream
 from crescendo.sources.schemas import MARKET_STREAMS, SOCIAL, STREAM_COUNT, STREAMS, TICKET_SALES, TICKET_SOURCES
@@ -51,21 +51,22 @@ class TicketTotals(LiveTable):
 
 
 class MarketReach(LiveTable):
-    """Exact numbers of listening markets. The state is one bit per market, in ``market_words``."""
+    """Exact numbers of listening markets. The state is one bit per market, in ``market_pages``."""
 
     keys = ARTIST_WEEK
     schema = f"{_KEY_SCHEMA}, dma_count_streams bigint"
 
     def changes(self, market_streams: DataFrame) -> DataFrame:
-        return market_words({"dma_count_streams": market_streams})
+        return market_pages([market_streams])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        words = self._table("words", [*ARTIST_WEEK, "word"], f"{self.schema}, word bigint")
-        commit_batch(words, batch, batch_id)
-        touched = words.read()
+        words = ", ".join(f"{word} bigint" for word in WORDS)
+        pages = self._table("pages", PAGE_KEY, f"artist_id bigint, monday date, feed int, page bigint, {words}")
+        commit_batch(pages, batch, batch_id)
+        touched = pages.read()
         if batch_id:
-            touched = touched.join(words.read(only=batch_id), list(ARTIST_WEEK), "left_semi")
-        self.table.commit(batch_id, count_markets(touched, ["dma_count_streams"]))
+            touched = touched.join(pages.read(only=batch_id), list(ARTIST_MONDAY), "left_semi")
+        self.table.commit(batch_id, count_markets(touched, ["dma_count_streams"]).drop("monday"))
 
 
 class SocialMatches(LiveTable):
