@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crescendo.models.classifiers import BoostedClassifier, Classifier, ForestClassifier, Logistic, SupportVectorMachine
+from crescendo.models import create_model
+from crescendo.models.classifiers import Classifier, Logistic
 from crescendo.operators.features import GROWTH, derive_features, select_features
 from crescendo.operators.training import LABEL, Examples, TrainingSet
 from crescendo.plans.panel import load_panel
@@ -29,21 +30,24 @@ _RISE_SCORES = {"probability": ("p_up", 0.5, 0.0), "margin": ("margin", 0.0, -1.
 
 def direction_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether an artist's streams rise in a week, and the probability that a random forest gives it."""
-    return classify_direction(spark, data_dir, ForestClassifier(), output_dir)
+    return classify_direction(spark, data_dir, "random_forest", output_dir)
 
 
 def direction_boosting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether an artist's streams rise in a week, and the probability that boosted trees give it."""
-    return classify_direction(spark, data_dir, BoostedClassifier(), output_dir)
+    return classify_direction(spark, data_dir, "gradient_boosting", output_dir)
 
 
 def direction_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether an artist's streams rise in a week, and the margin that a linear support vector machine gives it."""
-    return classify_direction(spark, data_dir, SupportVectorMachine(), output_dir)
+    return classify_direction(spark, data_dir, "svm", output_dir)
 
 
-def classify_direction(spark: SparkSession, data_dir: str, model: Classifier, output_dir: str | None = None) -> DataFrame:
-    """Fit a classifier of rising weeks to the train rows, save it with its test scores, and classify every row."""
+def classify_direction(spark: SparkSession, data_dir: str, classifier: str, output_dir: str | None = None) -> DataFrame:
+    """Fit the named classifier of rising weeks, save it with its test scores, and classify every prepared row."""
+    model = create_model(classifier)
+    if not isinstance(model, Classifier):
+        raise ValueError(f"{classifier} is not a classifier")
     panel = load_panel(spark, data_dir)
     chosen = select_features(panel, GROWTH)
     table = derive_features(panel, chosen).withColumn("rises", F.col(chosen.target) > 0)
