@@ -34,7 +34,7 @@ def with_clusters(rows: DataFrame, columns: Sequence[str], k: int, name: str, se
     if k < 2:
         return rows.withColumn(name, F.lit(1))
 
-    rows = repeatable_layout(rows, n_rows, F.expr("xxhash64(*)"))
+    rows = repeatable_layout(rows, n_rows)
     scaling = Scaling.standard(columns, feature_moments(rows, columns))
     points = pack(rows, columns).withColumn("_point", array_to_vector(scaling.vector())).drop(VECTOR)
     estimator = KMeans(k=k, maxIter=MAX_ITERATIONS, featuresCol="_point", predictionCol="_cluster")

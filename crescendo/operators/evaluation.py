@@ -57,7 +57,7 @@ def longest_series(predictions: DataFrame, keys: Sequence[str], artists: int = S
     series = [*keys, "artist_id"]
     scored = errors_by(predictions, series, "n", "mae", "r2")
     chosen = Lookup(top_per_group(scored, keys, [F.desc("n"), F.asc("artist_id")], artists, "artist_rank"), series)
-    hot = HotKeys.among(chosen.rows, series, F.max("n"))
+    hot = HotKeys(chosen.rows, series, F.max("n"))
     numbered = Series.ordered(chosen.join(predictions), series, ["week", "y_true", "y_pred"], hot).rows
     return numbered.selectExpr(*series, "int(seq - 1) AS position", "artist_rank", "week", "y_true", "y_pred", "n", "mae", "r2")
 

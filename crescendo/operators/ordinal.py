@@ -18,11 +18,11 @@ def with_ordinal(frame: DataFrame, order: Sequence[str], name: str = "ordinal")
     """Number the rows from 0 by ``order`` (ascending, nulls last) and return them with their count.
 
     The rows are sorted into ranges, and each adds its position in its range to the sizes of the ranges before.
-    A row id breaks ties, so that even a flood of identical rows spans many ranges. Both the ids and the ranges
-    are checkpointed: a retried task could not reproduce either.
+    A row id breaks ties, so that even a flood of identical rows spans many ranges. The rows are checkpointed
+    before and after: a retried task could otherwise reproduce neither the ids nor the ranges.
     """
     sort = [F.asc_nulls_last(column) for column in (*order, "_row")]
-    identified = checkpoint(frame.withColumn("_row", F.monotonically_increasing_id()))
+    identified = checkpoint(frame).withColumn("_row", F.monotonically_increasing_id())
     ranges = identified.repartitionByRange(*sort).sortWithinPartitions(*sort)
     ranges = checkpoint(ranges.withColumn("_row", F.monotonically_increasing_id()))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 from crescendo.functions.windows import running_total
 from crescendo.operators.frames import present, stack
 from crescendo.operators.ranking import MIN_HISTORY_ROWS
-from crescendo.operators.reach import market_reach
+from crescendo.operators.reach import count_markets, market_pages
 from crescendo.operators.series import Series
-from crescendo.operators.skew import HotKeys, Lookup, spread_left_join
+from crescendo.operators.skew import HotKeys, Lookup, partitioned_by
 from crescendo.operators.tickets import merge_ticket_feeds
 from crescendo.operators.weeks import ARTIST, ARTIST_MONDAY, date_column, dated_rows, platform_rows, with_week_keys
+from crescendo.session import run_together
 from crescendo.sources import schemas
 from crescendo.sources.schemas import CUMULATIVE_STREAMS, STREAM_COUNT
+from crescendo.sources.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +48,9 @@ def artist_history(rows: DataFrame, measure: str, hot: HotKeys | None = None) ->
     return Series.ordered(rows.select(*ARTIST, *order), ARTIST, order, hot).transform(with_week_keys)
 
 
-def stream_history(rows: DataFrame, hot: HotKeys | None = None) -> Series:
-    """``artist_history`` of streams, with each artist's running total."""
-    return artist_history(rows, STREAM_COUNT, hot).with_running({CUMULATIVE_STREAMS: running_total(STREAM_COUNT)})
+def with_cumulative_streams(history: Series) -> Series:
+    """Add each artist's running total to a history of streams."""
+    return history.with_running({CUMULATIVE_STREAMS: running_total(STREAM_COUNT)})
 
 
 def build_panel(
@@ -62,33 +65,44 @@ def build_panel(
     chosen = None if artists is None else Lookup(artists.select(*ARTIST), ARTIST)
     if chosen is not None and chosen.is_small:
         feeds = {name: chosen.join(feed, "left_semi") for name, feed in feeds.items()}
-    panel = _join_feeds(platform_rows(feeds[schemas.STREAMS]), _sides(feeds), min_rows)
+    panel = _join_feeds(feeds, min_rows)
     if chosen is not None and not chosen.is_small:
         # Filtering first would shuffle every raw feed before it has been aggregated.
         panel = panel.transform(lambda rows: chosen.join(rows, "left_semi"))
     return panel
 
 
-def _join_feeds(stream_rows: DataFrame, sides: Sequence[_Side], min_rows: int) -> Series:
-    hot = _hot_artists(stream_rows, sides)
-    streams = (
-        stream_history(stream_rows, hot)
-        .with_totals({"n_rows": "count(*)"})
-        .transform(lambda rows: rows.where(F.col("n_rows") >= min_rows).withColumnRenamed("seq", "stream_seq"))
+def _join_feeds(feeds: Mapping[str, DataFrame], min_rows: int) -> Series:
+    stream_rows, feeds = platform_rows(feeds[schemas.STREAMS]), _datable(feeds)
+    weekly, accounts = [*_social_side(feeds), *_ticket_side(feeds)], _account_side(feeds)
+    reach, hot = run_together(lambda: _reach_side(feeds), lambda: _hot_artists(stream_rows, weekly + accounts))
+    sides = weekly + reach + accounts
+    # Sides that multiply rows go last, and of these the one that joins by artist alone.
+    steps = sorted(sides, key=lambda side: (bool(side.order), -len(side.keys)))
+    streams, *crowded_sides = run_together(
+        lambda: _eligible_streams(stream_rows, hot, min_rows),
+        *(partial(Lookup, hot.crowded(side.narrow), side.keys) for side in steps if hot),
     )
     short, long = streams.short, streams.long
-    # Sides that multiply rows go last, and the join by artist alone leaves the rows partitioned for numbering.
-    for side in sorted(sides, key=lambda side: (bool(side.order), -len(side.keys))):
-        ordinary, crowded = hot.split(side.narrow)
-        short = short.join(ordinary, list(side.keys), "left")
-        if long is not None:
-            long = spread_left_join(long, crowded, side.keys) if side.order else Lookup(crowded, side.keys).join(long, "left")
+    for side in steps:
+        if side.keys == ARTIST:
+            # Numbering needs this shuffle anyway, and it is cheaper before the wide account columns are on.
+            short = partitioned_by(short, ARTIST)
+        short = short.join(hot.ordinary(side.narrow), list(side.keys), "left")
+    for side, crowded in zip(steps, crowded_sides):
+        long = crowded.fan_out(long) if side.order else crowded.join(long, "left")
 
     order = ["stream_seq", *(column for side in sides for column in side.order)]
     columns = [*STREAM_COLUMNS, *(column for side in sides for column in side.measures)]
     return Series.from_parts(short, long, ARTIST, order).transform(lambda rows: with_week_keys(rows).selectExpr(*columns))
 
 
+def _eligible_streams(rows: DataFrame, hot: HotKeys, min_rows: int) -> Series:
+    counted = artist_history(rows, STREAM_COUNT, hot).with_totals({"n_rows": "count(*)"})
+    eligible = counted.transform(lambda rows: rows.where(F.col("n_rows") >= min_rows))
+    return with_cumulative_streams(eligible).transform(lambda rows: rows.withColumnRenamed("seq", "stream_seq"))
+
+
 def _hot_artists(stream_rows: DataFrame, sides: Sequence[_Side]) -> HotKeys:
     """The artists whose joined history would be too long for one task, found from key counts before any join.
 
@@ -103,49 +117,50 @@ def _hot_artists(stream_rows: DataFrame, sides: Sequence[_Side]) -> HotKeys:
     timeless = "".join(f" * max({n})" for n, side in named.items() if "monday" not in side.keys)
 
     def judged_by(grain: Sequence[str]) -> HotKeys:
-        return HotKeys.among(keys.groupBy(*grain).agg(*counts), ARTIST, F.expr(f"sum({weekly}){timeless}"))
+        return HotKeys(keys.groupBy(*grain).agg(*counts), ARTIST, F.expr(f"sum({weekly}){timeless}"))
 
     return judged_by(ARTIST) and judged_by(ARTIST_MONDAY)
 
 
-def _sides(feeds: Mapping[str, DataFrame]) -> list[_Side]:
+def _datable(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     usable = {name: feed for name, feed in feeds.items() if name == schemas.ACCOUNTS or date_column(feed)}
     for name in sorted(feeds.keys() - usable.keys()):
         log.warning("Skipping %s: it has no date column", name)
-    sides = (build(usable) for build in (_social_side, _ticket_side, _reach_side, _account_side))
-    return [side for side in sides if side is not None and side.measures]
+    return usable
 
 
-def _social_side(feeds: Mapping[str, DataFrame]) -> _Side | None:
-    if schemas.SOCIAL not in feeds:
-        return None
-    measures = present(feeds[schemas.SOCIAL], ["max_following"])
-    return _Side(platform_rows(feeds[schemas.SOCIAL]), ARTIST_MONDAY, measures, order=measures)
+def _social_side(feeds: Mapping[str, DataFrame]) -> list[_Side]:
+    measures = present(feeds[schemas.SOCIAL], ["max_following"]) if schemas.SOCIAL in feeds else []
+    return [_Side(platform_rows(feeds[schemas.SOCIAL]), ARTIST_MONDAY, measures, order=measures)] if measures else []
 
 
-def _ticket_side(feeds: Mapping[str, DataFrame]) -> _Side | None:
+def _ticket_side(feeds: Mapping[str, DataFrame]) -> list[_Side]:
     """Several ticket feeds are summed per week. A lone one has nothing to be merged with and is taken as it is."""
     delivered = [feeds[name] for name in schemas.TICKET_SOURCES.values() if name in feeds]
     if not delivered:
-        return None
+        return []
     is_lone = len(delivered) == 1
     rows = dated_rows(delivered[0]) if is_lone else merge_ticket_feeds(delivered)
     measures = present(rows, schemas.TICKET_MEASURES)
-    return _Side(rows, ARTIST_MONDAY, measures, order=measures if is_lone else ())
+    return [_Side(rows, ARTIST_MONDAY, measures, order=measures if is_lone else ())] if measures else []
 
 
-def _reach_side(feeds: Mapping[str, DataFrame]) -> _Side | None:
+def _reach_side(feeds: Mapping[str, DataFrame]) -> list[_Side]:
+    """The market feeds dwarf the rest. Once reduced they are not read again, for hot artists or a lost executor."""
     delivered = {
         count: feeds[name]
         for count, name in schemas.REACH_SOURCES.items()
         if name in feeds and "dma_id" in feeds[name].columns
     }
-    return _Side(market_reach(delivered), ARTIST_MONDAY, list(delivered)) if delivered else None
+    if not delivered:
+        return []
+    pages = checkpoint(market_pages(delivered.values()))
+    return [_Side(count_markets(pages, delivered), ARTIST_MONDAY, list(delivered))]
 
 
-def _account_side(feeds: Mapping[str, DataFrame]) -> _Side | None:
+def _account_side(feeds: Mapping[str, DataFrame]) -> list[_Side]:
     if schemas.ACCOUNTS not in feeds:
-        return None
+        return []
     accounts = feeds[schemas.ACCOUNTS].where("artist_id IS NOT NULL")
     measures = present(accounts, schemas.ENGAGEMENT + schemas.PANEL_AUDIENCE)
-    return _Side(accounts, ARTIST, measures, order=present(accounts, ["account_id"]) or measures)
+    return [_Side(accounts, ARTIST, measures, order=present(accounts, ["account_id"]) or measures)] if measures else []

@@ -12,8 +12,11 @@ from crescendo.functions.sql import quote, quote_all
 from crescendo.functions.windows import Running, Windowed
 from crescendo.operators.frames import with_sql
 from crescendo.operators.ordinal import with_ordinal
-from crescendo.operators.skew import HotKeys, Lookup, max_group_rows, shuffle_partitions
-from crescendo.sources.storage import checkpoint, stage
+from crescendo.operators.skew import HotKeys, Lookup, max_group_rows, partitioned_by
+from crescendo.sources.storage import checkpoint
+
+# Blocks are much smaller than the largest group a task may get, so that hashing deals them out evenly.
+_BLOCKS_PER_GROUP = 20
 
 
 @dataclass(frozen=True)
@@ -36,8 +39,8 @@ class Series:
 
         Unless ``hot`` is given, a count over the key columns finds the long histories first.
         """
-        hot = HotKeys.among(rows, keys) if hot is None else hot
-        return cls.from_parts(*hot.split(rows), keys, order)
+        hot = HotKeys(rows, keys) if hot is None else hot
+        return cls.from_parts(hot.ordinary(rows), hot.crowded(rows), keys, order)
 
     @classmethod
     def periodic(cls, rows: DataFrame, keys: Sequence[str], period: str) -> Series:
@@ -48,7 +51,7 @@ class Series:
     def from_parts(cls, short: DataFrame, long: DataFrame | None, keys: Sequence[str], order: Sequence[str]) -> Series:
         """Number rows that are already split into short and long histories."""
         history = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order))
-        short = _by_entity(short, keys).withColumn("seq", F.row_number().over(history).cast("bigint"))
+        short = partitioned_by(short, keys).withColumn("seq", F.row_number().over(history).cast("bigint"))
         if long is not None:
             long, _ = with_ordinal(long, [*keys, *order], "_ordinal")
             firsts = Lookup(long.groupBy(*keys).agg(F.min("_ordinal").alias("_first")), keys)
@@ -58,7 +61,8 @@ class Series:
     @classmethod
     def numbered(cls, rows: DataFrame, keys: Sequence[str]) -> Series:
         """Take up rows that already have a gapless ``seq``, such as a stored panel."""
-        return cls(tuple(keys), *HotKeys.among(rows, keys).split(rows))
+        hot = HotKeys(rows, keys)
+        return cls(tuple(keys), hot.ordinary(rows), hot.crowded(rows))
 
     @property
     def rows(self) -> DataFrame:
@@ -69,13 +73,13 @@ class Series:
         """Apply a step that keeps or drops whole histories, such as a projection."""
         return self._each(step, step)
 
-    def staged(self) -> Series:
+    def checkpointed(self) -> Series:
         """Compute the rows once into shared storage, for steps that read them several times."""
-        return self.transform(stage)
+        return self.transform(checkpoint)
 
     def spread(self) -> Series:
         """Share stored histories evenly among tasks ahead of computing many features."""
-        return Series(self.keys, _by_entity(self.short, self.keys), self.long)
+        return Series(self.keys, partitioned_by(self.short, self.keys), self.long)
 
     def with_windows(self, features: Mapping[str, Windowed]) -> Series:
         """Add columns that look a bounded number of rows behind or ahead."""
@@ -88,7 +92,7 @@ class Series:
             behind = max(feature.behind for feature in features.values())
             ahead = max(feature.ahead for feature in features.values())
             readers = F.expr(f"sequence({self._block(f'greatest(seq - {ahead}, 1)')}, {self._block(f'seq + {behind}')})")
-            overlapping = rows.withColumn("_block", F.explode(readers))
+            overlapping = partitioned_by(rows.withColumn("_block", F.explode(readers)), [*self.keys, "_block"])
             return add(overlapping, "_block").where(f"_block = {self._block('seq')}").drop("_block")
 
         return self._each(add, add_in_blocks) if features else self
@@ -134,7 +138,7 @@ class Series:
         return f"PARTITION BY {quote_all(self.keys + block)} ORDER BY {by} {'DESC' if backward else 'ASC'}"
 
     def _block(self, seq: str) -> str:
-        return f"({seq} - 1) DIV {max_group_rows(self.short.sparkSession)}"
+        return f"({seq} - 1) DIV {max(1, max_group_rows(self.short.sparkSession) // _BLOCKS_PER_GROUP)}"
 
     def _carries(self, blocks: DataFrame, features: Mapping[str, Running]) -> DataFrame:
         """Per block, what each running value has reached before the block begins."""
@@ -151,11 +155,6 @@ class Series:
         )
 
 
-def _by_entity(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A fixed task count: adaptive execution sizes tasks by input bytes, which says little about window work."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-
-
 def _fold(feature: Running, value: str) -> str:
     return f"sum({value})" if feature.adds_up else f"last({value}, true)"
 

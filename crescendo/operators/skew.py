@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crescendo.functions.sql import quote
-from crescendo.session import map_together
 from crescendo.sources.storage import checkpoint
 
 MAX_GROUP_ROWS_SETTING = "spark.crescendo.maxGroupRows"
@@ -25,17 +24,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
+def partitioned_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows by keys that are not hot, unless they already are.
+
+    The task count is fixed because adaptive execution sizes tasks by input bytes, which say little about the
+    work of wide windows.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 class Lookup:
-    """A table with one row per key, computed once and measured, to join onto rows whose keys may be skewed."""
+    """A table computed once and measured, to join onto rows whose keys may be skewed."""
 
     def __init__(self, frame: DataFrame, keys: Sequence[str]):
         measured = Observation()
         texts = [f"coalesce(octet_length({quote(name)}), 0)" for name, kind in frame.dtypes if kind == "string"]
-        row_bytes = F.expr(" + ".join([str(8 * (len(frame.columns) + 1)), *texts]))
+        row_bytes = " + ".join([str(8 * (len(frame.columns) + 1)), *texts])
         self.keys = list(keys)
-        self.rows = checkpoint(frame.observe(measured, F.count("*").alias("n"), F.sum(row_bytes).alias("bytes")))
+        self.rows = checkpoint(frame.observe(measured, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
         limit = int(frame.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(64 << 20)))
-        self.is_small = (measured.get["bytes"] or 0) <= limit
+        self.is_empty, self.is_small = measured.get["bytes"] == 0, measured.get["bytes"] <= limit
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the table onto ``rows``: by broadcast if it measured small enough, else by a shuffle.
@@ -47,47 +55,46 @@ class Lookup:
             return rows.join(F.broadcast(self.rows), self.keys, how)
         return rows.join(self.rows, self.keys, how).hint("rebalance")
 
+    def fan_out(self, rows: DataFrame) -> DataFrame:
+        """A left ``join`` for keys that repeat on both sides, which shares each key's output among many tasks."""
+        partitions = shuffle_partitions(rows.sparkSession)
+        if self.is_small:
+            return self.join(rows.repartition(partitions), "left")
+        return _salted_left_join(checkpoint(rows), self.rows, self.keys, partitions)
+
 
 class HotKeys:
     """The keys with more rows than one task should take. False if there are none, as is usual."""
 
-    def __init__(self, lookup: Lookup | None = None):
-        self._lookup = lookup
-
-    @classmethod
-    def among(cls, rows: DataFrame, keys: Sequence[str], size: Column | None = None) -> HotKeys:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size: Column | None = None):
         """Find the hot keys of ``rows``. ``size`` is the aggregate that sizes a group, by default its row count."""
         sizes = rows.groupBy(*keys).agg((F.count("*") if size is None else size).alias("_size"))
-        hot = sizes.where(F.col("_size") > max_group_rows(rows.sparkSession)).select(*keys)
-        return cls(None if hot.isEmpty() else Lookup(hot, keys))
+        self._keys = Lookup(sizes.where(F.col("_size") > max_group_rows(rows.sparkSession)).select(*keys), keys)
 
     def __bool__(self) -> bool:
-        return self._lookup is not None
+        return not self._keys.is_empty
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of ordinary keys, and those of hot keys if there are any such keys."""
-        if self._lookup is None:
-            return rows, None
-        return self._lookup.join(rows, "left_anti"), self._lookup.join(rows, "left_semi")
+    def ordinary(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other keys."""
+        return self._keys.join(rows, "left_anti") if self else rows
 
+    def crowded(self, rows: DataFrame) -> DataFrame | None:
+        """The rows of the hot keys; None if there are no such keys."""
+        return self._keys.join(rows, "left_semi") if self else None
 
-def spread_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A many-to-many left join that shares the output of each heavy key among many tasks.
 
-    Adaptive execution judges skew by input size and cannot split the right side of a left join. Here a key is
-    judged by the rows it will produce; its larger side is dealt into pieces and its smaller side copied to each.
+def _salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], partitions: int) -> DataFrame:
+    """Deal the larger side of each heavy key into pieces, and copy its smaller side to each piece.
+
+    Adaptive execution cannot do this: it judges skew by input size rather than by the rows a key will produce,
+    and never splits the right side of a left join. Both sides must be checkpointed, so that a retried task
+    deals its rows the same way.
     """
-    spark, keys = left.sparkSession, list(keys)
-    partitions = shuffle_partitions(spark)
-    # Row ids are fixed by the checkpoint, so a retried task deals its rows the same way.
-    left, right = map_together(
-        lambda side: checkpoint(side.withColumn("_row", F.monotonically_increasing_id())), (left, right)
-    )
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
     n_left, n_right = F.count_if("_left"), F.count_if(~F.col("_left"))
     work = F.greatest(n_left, F.lit(1.0)) * F.greatest(n_right, F.lit(1.0))
     sizes = sides.groupBy(*keys).agg(
-        F.least(F.ceil(work / max_group_rows(spark)), F.lit(4 * partitions)).alias("_pieces"),
+        F.least(F.ceil(work / max_group_rows(left.sparkSession)), F.lit(4 * partitions)).alias("_pieces"),
         (n_left >= n_right).alias("_deal_left"),
     )
     heavy = Lookup(sizes.where("_pieces > 1"), keys)
@@ -98,8 +105,8 @@ def spread_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
             .when(is_dealt, F.expr("array(pmod(xxhash64(_row), _pieces))"))
             .otherwise(F.expr("sequence(0L, _pieces - 1)"))
         )
-        dealt = heavy.join(side, "left").withColumn("_piece", F.explode(pieces))
-        return dealt.drop("_row", "_pieces").repartition(partitions, *keys, "_piece")
+        sized = heavy.join(side.withColumn("_row", F.monotonically_increasing_id()), "left")
+        return sized.withColumn("_piece", F.explode(pieces)).drop("_row", "_pieces").repartition(partitions, *keys, "_piece")
 
     partners = in_pieces(right, ~F.col("_deal_left")).drop("_deal_left").withColumn("_matched", F.lit(True))
     joined = in_pieces(left, F.col("_deal_left")).join(partners.hint("merge"), [*keys, "_piece"], "left")

@@ -15,7 +15,7 @@ from crescendo.operators.outliers import Z_THRESHOLD, treat_outliers
 from crescendo.operators.scaling import Scaling
 from crescendo.operators.splits import CV_FOLDS, TEST_SHARE, SplitRows, split_in_time
 from crescendo.operators.vectors import VECTOR, pack
-from crescendo.sources.storage import stage
+from crescendo.sources.storage import checkpoint
 
 LABEL = "y_true"
 TIME_ORDER = ("week", "artist_id", "seq")
@@ -77,7 +77,7 @@ class TrainingSet:
         if target not in table.columns:
             raise ValueError(f"The table has no target column {target!r}")
         complete = pack(table.dropna(subset=[target, *features]), features)
-        stored = stage(complete.selectExpr(*order, f"double({quote(target)}) AS {LABEL}", VECTOR))
+        stored = checkpoint(complete.selectExpr(*order, f"double({quote(target)}) AS {LABEL}", VECTOR))
         labelled = treat_outliers(stored, LABEL, outlier_method, outlier_threshold)
         return cls(split_in_time(labelled, order, test_share, n_folds), order, features)
 

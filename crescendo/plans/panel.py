@@ -18,7 +18,7 @@ from crescendo.plans.streams import ARTISTS_FILE, ROW
 from crescendo.session import run_together
 from crescendo.sources import storage
 from crescendo.sources.feeds import read_feeds
-from crescendo.sources.schemas import STREAMS
+from crescendo.sources.schemas import ARTIST_FEEDS, STREAMS
 from crescendo.sources.sinks import write_csv, write_json_lines
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ PANEL_CSV = "panel.csv"
 
 @dataclass(frozen=True)
 class Study:
-    """The artists under study, with their stream totals, and their panel before any filling."""
+    """The artists under study, with their stream totals, and their panel."""
 
     artists: DataFrame
     panel: Series
@@ -46,7 +46,7 @@ class Study:
 
 
 def load_panel(spark: SparkSession, data_dir: str) -> Series:
-    """The panel of all artists with enough history, not yet computed."""
+    """The panel of all artists with enough history."""
     return build_panel(read_feeds(spark, data_dir))
 
 
@@ -64,7 +64,7 @@ def panel_build(
     """
     folder = storage.output_folder(spark, output_dir, "panel")
     study = Study.load(spark, data_dir, limit, min_weeks)
-    rows = study.panel.staged().rows
+    rows = study.panel.checkpointed().rows
     steps = [lambda: _export(rows, folder), lambda: log.info("The panel has %s", summarise(rows, rows.columns))]
     run_together(*steps, *([] if limit is None else [lambda: study.write_artists(folder)]))
     return rows
@@ -97,7 +97,8 @@ def panel_impute(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def missing_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three key panel measures as filled, each with a flag for where it was missing."""
-    measures = load_panel(spark, data_dir).transform(lambda rows: rows.select(*ROW, *INDICATOR_COLUMNS))
+    panel = build_panel(read_feeds(spark, data_dir, ARTIST_FEEDS))
+    measures = panel.transform(lambda rows: rows.select(*ROW, *INDICATOR_COLUMNS))
     return impute_panel(measures, flag=INDICATOR_COLUMNS).rows
 
 

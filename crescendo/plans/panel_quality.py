@@ -16,7 +16,7 @@ from crescendo.operators.series import Series
 from crescendo.operators.weeks import ARTIST, ARTIST_WEEK, date_column, dated_rows
 from crescendo.plans.panel import load_panel
 from crescendo.sources.feeds import read_feeds
-from crescendo.sources.schemas import TICKET_SOURCES
+from crescendo.sources.schemas import ARTIST_FEEDS, TICKET_SOURCES
 from crescendo.sources.sinks import records_frame
 
 _IDENTIFIERS = ("artist_id", "seq")
@@ -39,7 +39,7 @@ def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every panel measure."""
-    rows = load_panel(spark, data_dir).transform(lambda rows: rows.drop(*_IDENTIFIERS)).staged().rows
+    rows = load_panel(spark, data_dir).transform(lambda rows: rows.drop(*_IDENTIFIERS)).checkpointed().rows
     return describe(rows, numeric_columns(rows))
 
 
@@ -79,7 +79,7 @@ def ticket_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     Both sides are reduced to one row per artist and week. An artist is then counted in its first such row, which
     turns every distinct count into a sum.
     """
-    feeds = read_feeds(spark, data_dir)
+    feeds = read_feeds(spark, data_dir, ARTIST_FEEDS)
     tickets = [dated_rows(feeds[name]) for name in TICKET_SOURCES.values() if name in feeds and date_column(feeds[name])]
     sides = stack(
         [

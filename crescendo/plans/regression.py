@@ -199,7 +199,7 @@ def _compare_variants(
     sets = {name: select_features(panel, options) for name, options in variants.items()}
     needed = dict.fromkeys(column for chosen in sets.values() for column in (chosen.target, *chosen.features))
     shared = [column for column in needed if all(column in chosen.features for chosen in sets.values())]
-    table = storage.stage(derive_features(panel, *sets.values()).selectExpr(*ROW, *needed).dropna(subset=shared))
+    table = storage.checkpoint(derive_features(panel, *sets.values()).selectExpr(*ROW, *needed).dropna(subset=shared))
 
     def score(name: str) -> dict[str, Any]:
         training = TrainingSet.prepare(table, sets[name].target, sets[name].features, n_folds=0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crescendo.functions import windows
 from crescendo.functions.numeric import total
 from crescendo.operators.features import GROWTH_DISTANCES, growth_columns, lag_columns, with_bridged, with_momentum
-from crescendo.operators.panel import STREAM_COLUMNS, artist_history, stream_history
+from crescendo.operators.panel import STREAM_COLUMNS, artist_history, with_cumulative_streams
 from crescendo.operators.profile import summarise
 from crescendo.operators.ranking import MIN_HISTORY_ROWS, TOP_ARTISTS, study_artists
 from crescendo.operators.series import Series
@@ -34,7 +34,8 @@ ARTISTS_FILE = "artists.json"
 def streams_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main platform's weekly streams, keyed by ISO week, with each artist's running total."""
     feed = read_table(spark, data_dir, STREAMS)
-    rows = storage.checkpoint(stream_history(platform_rows(feed)).rows.select(*STREAM_COLUMNS))
+    history = with_cumulative_streams(artist_history(platform_rows(feed), STREAM_COUNT))
+    rows = storage.checkpoint(history.rows.select(*STREAM_COLUMNS))
     log.info("Read %d stream rows and kept %s", *run_together(feed.count, lambda: summarise(rows)))
     return rows
 
@@ -81,7 +82,7 @@ def momentum_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def horizon_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every artist week labelled with the running total of streams one, four and eight rows ahead."""
     targets = {f"target_{rows}w": windows.lead(CUMULATIVE_STREAMS, rows) for rows in HORIZONS}
-    rows = stream_history(_stream_rows(spark, data_dir)).with_windows(targets).rows
+    rows = with_cumulative_streams(_history(spark, data_dir)).with_windows(targets).rows
     return rows.select(*ROW, F.col(CUMULATIVE_STREAMS).alias("cumulative"), *targets)
 
 

@@ -18,7 +18,7 @@ from crescendo.plans.regression import predict_all, standard_model
 from crescendo.session import map_together, run_together
 from crescendo.sources import storage
 from crescendo.sources.feeds import read_table
-from crescendo.sources.schemas import ACCOUNTS, MARKET_STREAMS, MARKET_TICKETS_L, MARKET_TICKETS_T
+from crescendo.sources.schemas import ACCOUNTS, MARKET_FEEDS
 
 RECOMMENDED_MARKETS = 5
 LISTENER_WEIGHT = 0.3
@@ -85,8 +85,7 @@ def touring_market_selection(
 
 
 def _sales_and_streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    feeds = (MARKET_STREAMS, MARKET_TICKETS_L, MARKET_TICKETS_T)
-    streams, *tickets = map_together(lambda feed: read_table(spark, data_dir, feed), feeds)
+    streams, *tickets = map_together(lambda feed: read_table(spark, data_dir, feed), MARKET_FEEDS)
     return storage.checkpoint(market_sales(tickets)), streams
 
 

@@ -26,6 +26,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The feeds compress to a few bytes a row, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    # One run generates several hundred classes, and a sweep reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming state never expires, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -55,8 +55,8 @@ def read_tables(spark: SparkSession, folder: str, tables: Mapping[str, str]) ->
     return dict(zip(tables, map_together(lambda table: read_table(spark, folder, table), tables.values())))
 
 
-def read_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Read the delivered feeds, by name. Only the streams feed is required.
+def read_feeds(spark: SparkSession, folder: str, feeds: Sequence[str] = FEEDS) -> dict[str, DataFrame]:
+    """Read those of ``feeds`` that were delivered, by name. Only the streams feed is required.
 
     An optional CSV file with nothing but a header is a placeholder and counts as absent.
     """
@@ -71,7 +71,7 @@ def read_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
             return None
         return frame
 
-    return {feed: frame for feed, frame in zip(FEEDS, map_together(read, FEEDS)) if frame is not None}
+    return {feed: frame for feed, frame in zip(feeds, map_together(read, feeds)) if frame is not None}
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:

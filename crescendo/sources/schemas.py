@@ -13,8 +13,9 @@ MARKET_TICKETS_T = "tsecondaryticket_artist_dma_week"
 SAVED_PREDICTIONS = "saved_predictions"
 SAVED_RESULTS = "saved_results"
 
-FEEDS = (STREAMS, SOCIAL, ACCOUNTS, TICKETS_L, TICKETS_T, MARKET_STREAMS, MARKET_TICKETS_L, MARKET_TICKETS_T)
-WEEKLY_FEEDS = tuple(feed for feed in FEEDS if feed != ACCOUNTS)
+ARTIST_FEEDS = (STREAMS, SOCIAL, ACCOUNTS, TICKETS_L, TICKETS_T)
+MARKET_FEEDS = (MARKET_STREAMS, MARKET_TICKETS_L, MARKET_TICKETS_T)
+FEEDS = ARTIST_FEEDS + MARKET_FEEDS
 
 # The weekly ticket feeds by source letter, in order of precedence.
 TICKET_SOURCES = {"l": TICKETS_L, "t": TICKETS_T}

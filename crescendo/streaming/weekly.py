@@ -10,7 +10,7 @@ from crescendo.functions.windows import running_total
 from crescendo.operators.frames import stack
 from crescendo.operators.reach import PAGE_KEY, WORDS, count_markets, market_pages
 from crescendo.operators.series import Series
-from crescendo.operators.skew import HotKeys, Lookup, spread_left_join
+from crescendo.operators.skew import HotKeys, Lookup
 from crescendo.operators.weeks import ARTIST, ARTIST_MONDAY, ARTIST_WEEK, dated_rows, platform_rows
 from crescendo.sources import storage
 from crescendo.sources.feeds import read_stream
@@ -93,11 +93,12 @@ class SocialMatches(LiveTable):
             rows = Lookup(arrivals.read(only=batch_id).select(*ARTIST_WEEK).distinct(), ARTIST_WEEK).join(rows, "left_semi")
 
         pairs = F.expr("greatest(count_if(is_social), 1D) * greatest(count_if(NOT is_social), 1D)")
-        ordinary, crowded = HotKeys.among(rows, ARTIST_WEEK, pairs).split(rows)
-        streams, social = self._sides(ordinary)
+        hot = HotKeys(rows, ARTIST_WEEK, pairs)
+        streams, social = self._sides(hot.ordinary(rows))
         joined = streams.join(social, list(ARTIST_WEEK), "left")
-        if crowded is not None:
-            joined = joined.unionByName(spread_left_join(*self._sides(crowded), ARTIST_WEEK))
+        if hot:
+            streams, social = self._sides(hot.crowded(rows))
+            joined = joined.unionByName(Lookup(social, ARTIST_WEEK).fan_out(streams))
         self.table.commit(batch_id, joined.fillna(False, ["matched"]))
 
     @staticmethod
