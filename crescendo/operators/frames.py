@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from crescendo.functions.sql import quote
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
@@ -20,6 +22,15 @@ def with_sql(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def complete_rows(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The rows in which none of ``columns`` is null.
+
+    ``dropna`` states this as one condition on all columns, of which the optimizer derives a variant for every
+    subset of their aliases. With dozens of features that exhausts any memory.
+    """
+    return frame.where(" AND ".join(["true", *(f"{quote(column)} IS NOT NULL" for column in columns)]))
+
+
 def present(frame: DataFrame, columns: Iterable[str]) -> list[str]:
     """Those of ``columns`` that the frame has."""
     available = set(frame.columns)

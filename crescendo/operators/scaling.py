@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crescendo.functions.sql import double, doubles, quote
-from crescendo.operators.frames import with_sql
+from crescendo.operators.frames import complete_rows, with_sql
 from crescendo.operators.moments import Moments, feature_moments
 from crescendo.operators.quantiles import QUARTILES, exact_quantiles
 from crescendo.operators.vectors import VECTOR, pack
@@ -67,7 +67,7 @@ def with_principal_components(rows: DataFrame, columns: Sequence[str], count: in
 
     Each axis is signed so that its largest loading is positive. Too few rows to span the axes give no rows.
     """
-    complete = pack(rows.dropna(subset=list(columns)), columns)
+    complete = pack(complete_rows(rows, columns), columns)
     moments = feature_moments(complete, columns)
     scaling = Scaling.standard(columns, moments)
     _, axes = np.linalg.eigh(moments.comoment / np.outer(scaling.scales, scaling.scales))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crescendo.functions.sql import quote
+from crescendo.operators.frames import complete_rows
 from crescendo.operators.moments import Moments, block_moments, feature_moments
 from crescendo.operators.outliers import Z_THRESHOLD, treat_outliers
 from crescendo.operators.scaling import Scaling
@@ -76,7 +77,7 @@ class TrainingSet:
             raise ValueError("There are no features to train on")
         if target not in table.columns:
             raise ValueError(f"The table has no target column {target!r}")
-        complete = pack(table.dropna(subset=[target, *features]), features)
+        complete = pack(complete_rows(table, [target, *features]), features)
         stored = checkpoint(complete.selectExpr(*order, f"double({quote(target)}) AS {LABEL}", VECTOR))
         labelled = treat_outliers(stored, LABEL, outlier_method, outlier_threshold)
         return cls(split_in_time(labelled, order, test_share, n_folds), order, features)

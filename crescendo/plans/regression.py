@@ -14,6 +14,7 @@ from crescendo.models import Model, create_model, load_model
 from crescendo.models.base import SEED
 from crescendo.models.selection import SCORES, SPLITS, split_scores
 from crescendo.operators.features import CUMULATIVE, GROWTH, LEAKY_CUMULATIVE, FeatureOptions, derive_features, select_features
+from crescendo.operators.frames import complete_rows
 from crescendo.operators.training import LABEL, TrainingSet
 from crescendo.plans.features import load_training
 from crescendo.plans.panel import load_panel
@@ -161,7 +162,7 @@ def score_features(spark: SparkSession, data_dir: str, model_dir: str, output_di
     The rows are written with ``y_pred`` in place of their features.
     """
     model = load_model(spark, model_dir)
-    forecasts = model.predict(read_path(spark, data_dir).dropna(subset=model.features)).drop(*model.features)
+    forecasts = model.predict(complete_rows(read_path(spark, data_dir), model.features)).drop(*model.features)
     return write_parquet(forecasts, storage.child(storage.output_folder(spark, output_dir, "forecasts"), FORECASTS_TABLE))
 
 
@@ -199,7 +200,7 @@ def _compare_variants(
     sets = {name: select_features(panel, options) for name, options in variants.items()}
     needed = dict.fromkeys(column for chosen in sets.values() for column in (chosen.target, *chosen.features))
     shared = [column for column in needed if all(column in chosen.features for chosen in sets.values())]
-    table = storage.checkpoint(derive_features(panel, *sets.values()).selectExpr(*ROW, *needed).dropna(subset=shared))
+    table = storage.checkpoint(complete_rows(derive_features(panel, *sets.values()).selectExpr(*ROW, *needed), shared))
 
     def score(name: str) -> dict[str, Any]:
         training = TrainingSet.prepare(table, sets[name].target, sets[name].features, n_folds=0)

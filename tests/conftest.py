@@ -8,11 +8,18 @@ import pytest
 
 from crescendo.operators.skew import MAX_BROADCAST_BYTES_SETTING, MAX_GROUP_ROWS_SETTING
 from crescendo.session import build_session
+from crescendo.sources.schemas import SCHEMAS
+from tests.tables import messy_tables, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -23,6 +30,16 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("messy"), messy_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {table: [] for table in SCHEMAS})
+
+
 @pytest.fixture
 def limits(spark):
     """Lower the size limits for one test, so that a few rows take the routes meant for huge groups."""
