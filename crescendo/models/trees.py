@@ -51,29 +51,37 @@ def _tree_settings(options: Mapping[str, Any]) -> dict[str, Any]:
 
 
 class TreeRegressor(Model):
-    """A Spark ML ensemble. Trees split alike however a feature is shifted or stretched, so none is scaled."""
+    """A Spark ML ensemble. Trees split alike however a feature is shifted or stretched, so none is scaled.
+
+    Labels are fitted as distances from the middle of their range. A tree whose bootstrap draw is empty predicts
+    0, and this keeps that within the range too.
+    """
 
     fitted_type: ClassVar[type]
     ensemble: Transformer
+    middle: float
 
     @abstractmethod
     def _estimator(self) -> Estimator: ...
 
     def _fit(self, examples: Examples) -> None:
-        self.ensemble = self._estimator().fit(labelled_vectors(examples, F.col(VECTOR), F.col(examples.label)))
+        label = F.col(examples.label)
+        self.middle = examples.rows.agg((F.min(label) + F.max(label)) / 2).first()[0]
+        self.ensemble = self._estimator().fit(labelled_vectors(examples, F.col(VECTOR), label - self.middle))
 
     def _predict(self, rows: DataFrame) -> DataFrame:
-        return with_output(rows, self.ensemble, F.col(VECTOR), "predictionCol", "y_pred")
+        distances = with_output(rows, self.ensemble, F.col(VECTOR), "predictionCol", "y_pred")
+        return distances.withColumn("y_pred", F.col("y_pred") + self.middle)
 
     def _importances(self) -> Sequence[float]:
         return self.ensemble.featureImportances.toArray()
 
     def _save_fit(self, folder: str) -> dict[str, Any]:
         self.ensemble.save(child(folder, "ensemble"))
-        return {}
+        return {"middle": self.middle}
 
     def _load_fit(self, fit: dict[str, Any], folder: str) -> None:
-        self.ensemble = self.fitted_type.load(child(folder, "ensemble"))
+        self.ensemble, self.middle = self.fitted_type.load(child(folder, "ensemble")), fit["middle"]
 
 
 class ForestRegressor(TreeRegressor):

@@ -120,23 +120,20 @@ def _expected_tickets(sales: DataFrame, listening: DataFrame, shows: DataFrame,
 def _with_expected_price(pairs: DataFrame) -> DataFrame:
     """Add ``listener_share`` and ``expected_price``.
 
-    The price starts from the artist's usual price, moved by how dear the market is, and gives way to the artist's
-    own price in that market as more tickets have been sold there.
+    A market's price starts from the overall one. An artist's price there starts from the market's, times the
+    premium that the artist gets over market prices elsewhere. Each gives way to what was actually paid as more
+    tickets have been sold.
     """
 
-    def totals(key: str, prefix: str) -> Lookup:
-        sums = (F.sum(name).alias(f"{prefix}{name}") for name in ("revenue", "priced_tickets", "listening"))
-        return Lookup(pairs.groupBy(key).agg(*sums), [key])
+    def blended(prior: Column) -> Column:
+        return (F.col("revenue") + PRICE_PRIOR_TICKETS * prior) / (F.col("priced_tickets") + PRICE_PRIOR_TICKETS)
 
-    def blended(prefix: str, prior: Column) -> Column:
-        return (F.col(f"{prefix}revenue") + PRICE_PRIOR_TICKETS * prior) / (F.col(f"{prefix}priced_tickets") + PRICE_PRIOR_TICKETS)
-
-    artists, markets, (overall,) = run_together(
-        lambda: totals("artist_id", "artist_"),
-        lambda: totals("dma_id", "market_"),
-        pairs.selectExpr("try_divide(sum(revenue), sum(priced_tickets))").first,
+    overall = F.lit(pairs.selectExpr("try_divide(sum(revenue), sum(priced_tickets))").first()[0]).cast("double")
+    markets = pairs.groupBy("dma_id").agg(total("revenue"), total("priced_tickets"))
+    priced = Lookup(markets.select("dma_id", blended(overall).alias("market_price")), ["dma_id"]).join(pairs)
+    artists = priced.groupBy(*ARTIST).agg(
+        F.sum(F.col("revenue") / F.col("market_price")).alias("revenue"), total("priced_tickets"), total("listening")
     )
-    usual = F.lit(overall).cast("double")
-    price = blended("", blended("artist_", usual) * blended("market_", usual) / usual)
-    share = F.expr("coalesce(try_divide(listening, artist_listening), 0)")
-    return artists.join(markets.join(pairs)).withColumns({"expected_price": price, "listener_share": share})
+    premiums = artists.select(*ARTIST, blended(F.lit(1.0)).alias("premium"), F.col("listening").alias("all_listening"))
+    price, share = blended(F.expr("premium * market_price")), F.expr("coalesce(try_divide(listening, all_listening), 0)")
+    return Lookup(premiums, ARTIST).join(priced).withColumns({"expected_price": price, "listener_share": share})

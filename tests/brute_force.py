@@ -17,7 +17,8 @@ def logged(target: np.ndarray) -> np.ndarray:
 
 def scores(y_true, y_pred) -> dict[str, float]:
     error = np.asarray(y_true) - np.asarray(y_pred)
-    return {"rmse": np.sqrt(np.mean(error**2)), "mae": np.abs(error).mean(), "r2": 1 - np.mean(error**2) / np.var(y_true)}
+    r2 = 1 - np.mean(error**2) / np.var(y_true) if np.ptp(np.asarray(y_true)) else np.nan
+    return {"rmse": np.sqrt(np.mean(error**2)), "mae": np.abs(error).mean(), "r2": r2}
 
 
 def ridge(x: np.ndarray, y: np.ndarray, alpha: float) -> tuple[np.ndarray, float]:

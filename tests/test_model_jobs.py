@@ -93,8 +93,9 @@ def test_penalty_search(spark, data_dir, growth):
     errors = {float(trial.alpha): growth.folds(float(trial.alpha))["rmse"] for trial in trials}
     best = min(errors, key=lambda alpha: errors[alpha].mean())
     for trial, (alpha, folds) in zip(trials, errors.items()):
-        test_rmse = growth.figures(growth.predictions(alpha))["test_rmse"] if alpha == best else None
-        assert trial[1:] == pytest.approx((folds.mean(), folds.std(ddof=0), alpha == best, test_rmse), rel=1e-8)
+        test_rmse = pytest.approx(growth.figures(growth.predictions(alpha))["test_rmse"], rel=1e-8)
+        assert (trial.cv_rmse_mean, trial.cv_rmse_std) == pytest.approx((folds.mean(), folds.std(ddof=0)), rel=1e-8)
+        assert (trial.is_best, trial.test_rmse) == ((True, test_rmse) if alpha == best else (False, None))
 
 
 def test_lasso_weights_are_optimal_and_sparse(spark, data_dir, growth):

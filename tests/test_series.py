@@ -87,7 +87,7 @@ def test_features_match_pandas_however_histories_are_cut(spark, limits, group_ro
 
 def test_no_task_gets_a_hot_history_whole(spark, limits):
     limits(group_rows=1000)
-    copies = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS id", "0 AS time", "1L AS x")
+    copies = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, 1 + id % 1000) AS id", "0 AS time", "1L AS x")
     series = Series.ordered(copies, ["id"], ["time"]).with_windows({"lag": windows.lag("x", 1)})
     hot = series.rows.withColumn("task", F.spark_partition_id()).where("id = 0").toPandas()
     assert sorted(hot["seq"]) == list(range(1, 10_001))
