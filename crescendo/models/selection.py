@@ -14,6 +14,7 @@ from crescendo.models.base import Model
 from crescendo.models.linear import NormalEquations, Ridge
 from crescendo.operators.evaluation import errors_by
 from crescendo.operators.training import LABEL, Examples, TrainingSet
+from crescendo.operators.vectors import VECTOR, with_vector
 from crescendo.session import map_together
 
 SCORES = ("rmse", "mae", "r2")
@@ -34,10 +35,13 @@ def cross_validate(model: Model, training: TrainingSet) -> list[dict[str, Any]]:
     folds = training.split.folds
     if not folds:
         return []
-    rows = training.rows.where(F.col("block").between(folds[0], folds[-1]))
-    for fold, fitted in zip(folds, map_together(lambda fold: model.unfitted_copy().fit(training.before(fold)), folds)):
-        rows = fitted.predict(rows).withColumnRenamed("y_pred", f"_fold{fold}")
-    own = F.expr(f"CASE block {' '.join(f'WHEN {fold} THEN _fold{fold}' for fold in folds)} END")
+    fits = map_together(lambda fold: model.unfitted_copy().fit(training.before(fold)), folds)
+    rows = training.rows.where(F.col("block").between(folds[0], folds[-1])).withColumnRenamed(VECTOR, "_values")
+    for fold, fitted in zip(folds, fits):
+        # Other folds' rows are blanked, or every model would work out every row.
+        masked = with_vector(rows, F.expr(f"IF(block = {fold}, _values, NULL)"), training.features)
+        rows = fitted.predict(masked).withColumnRenamed("y_pred", f"_fold{fold}")
+    own = F.coalesce(*(f"_fold{fold}" for fold in folds))
     scores = errors_by(rows.select(F.col("block").alias("fold"), LABEL, own.alias("y_pred")), ["fold"], *SCORES)
     return [
         {**row.asDict(), "n_train": training.split.start(row.fold), "n_validation": training.split.fold_size}

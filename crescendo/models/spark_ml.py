@@ -15,7 +15,7 @@ from crescendo.sources.storage import checkpoint
 
 # Iterative fits run hundreds of short stages: give them a few tasks early, and more as rows outgrow a task.
 _MIN_PARTITION_ROWS = 2_000
-_MAX_PARTITION_ROWS = 200_000
+_MAX_PARTITION_ROWS = 500_000
 _EARLY_PARTITIONS = 8
 
 
@@ -43,7 +43,9 @@ def has_all_features() -> Column:
 
 def with_output(rows: DataFrame, fitted: Transformer, values: Column, output: str, name: str) -> DataFrame:
     """Add as ``name`` one output of a fitted model, such as ``predictionCol``; null for rows that lack a feature."""
-    columns = {"featuresCol": "_vector", "predictionCol": "", "rawPredictionCol": "", "probabilityCol": "", output: name}
+    unwanted = dict.fromkeys(("predictionCol", "rawPredictionCol", "probabilityCol"), "")
+    columns = {"featuresCol": "_vector", **unwanted, output: name}
     settings = {fitted.getParam(key): column for key, column in columns.items() if fitted.hasParam(key)}
-    vectors = rows.withColumn("_vector", array_to_vector(F.transform(values, lambda value: F.coalesce(value, F.lit(0.0)))))
-    return fitted.transform(vectors, settings).withColumn(name, F.when(has_all_features(), F.col(name))).drop("_vector")
+    usable = F.when(has_all_features(), values).otherwise(F.array_repeat(F.lit(0.0), fitted.numFeatures))
+    outputs = fitted.transform(rows.withColumn("_vector", array_to_vector(usable)), settings)
+    return outputs.withColumn(name, F.when(has_all_features(), F.col(name))).drop("_vector")

@@ -77,26 +77,33 @@ def _join_feeds(feeds: Mapping[str, DataFrame], min_rows: int) -> Series:
     weekly, accounts = [*_social_side(feeds), *_ticket_side(feeds)], _account_side(feeds)
     reach, hot = run_together(lambda: _reach_side(feeds), lambda: _hot_artists(stream_rows, weekly + accounts))
     sides = weekly + reach + accounts
-    # Sides that multiply rows go last, and of these the one that joins by artist alone.
-    steps = sorted(sides, key=lambda side: (bool(side.order), -len(side.keys)))
-    streams, *crowded_sides = run_together(
+    streams, *crowded = run_together(
         lambda: _eligible_streams(stream_rows, hot, min_rows),
-        *(partial(Lookup, hot.crowded(side.narrow), side.keys) for side in steps if hot),
+        *(partial(Lookup, hot.crowded(side.narrow), side.keys) for side in sides if hot),
     )
-    short, long = streams.short, streams.long
-    for side in steps:
-        if side.keys == ARTIST:
-            # Numbering needs this shuffle anyway, and it is cheaper before the wide account columns are on.
-            short = partitioned_by(short, ARTIST)
-        short = short.join(hot.ordinary(side.narrow), list(side.keys), "left")
-    for side, crowded in zip(steps, crowded_sides):
-        long = crowded.fan_out(long) if side.order else crowded.join(long, "left")
+    short = _join_ordinary(streams.short, sides, hot)
+    long = _join_crowded(streams.long, sides, crowded) if hot else None
 
     order = ["stream_seq", *(column for side in sides for column in side.order)]
     columns = [*STREAM_COLUMNS, *(column for side in sides for column in side.measures)]
     return Series.from_parts(short, long, ARTIST, order).transform(lambda rows: with_week_keys(rows).selectExpr(*columns))
 
 
+def _join_ordinary(rows: DataFrame, sides: Sequence[_Side], hot: HotKeys) -> DataFrame:
+    """The weekly joins share one shuffle. The join by artist shares the one that numbering needs anyway."""
+    for side in sides:
+        placed = partitioned_by(rows, ARTIST) if side.keys == ARTIST else rows
+        rows = placed.join(hot.ordinary(side.narrow), list(side.keys), "left")
+    return rows
+
+
+def _join_crowded(rows: DataFrame, sides: Sequence[_Side], lookups: Sequence[Lookup]) -> DataFrame:
+    """The weekly sides that multiply a hot artist's rows go last, so that the product is not shuffled again."""
+    for side, lookup in sorted(zip(sides, lookups), key=lambda pair: (bool(pair[0].order), len(pair[0].keys))):
+        rows = lookup.fan_out(rows) if side.order else lookup.join(rows, "left")
+    return rows
+
+
 def _eligible_streams(rows: DataFrame, hot: HotKeys, min_rows: int) -> Series:
     counted = artist_history(rows, STREAM_COUNT, hot).with_totals({"n_rows": "count(*)"})
     eligible = counted.transform(lambda rows: rows.where(F.col("n_rows") >= min_rows))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crescendo.functions.sql import quote
@@ -34,16 +34,15 @@ def partitioned_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class Lookup:
-    """A table computed once and measured, to join onto rows whose keys may be skewed."""
+    """A table of plain values, computed once and measured, to join onto rows whose keys may be skewed."""
 
     def __init__(self, frame: DataFrame, keys: Sequence[str]):
-        measured = Observation()
+        self.rows, self.keys = checkpoint(frame), list(keys)
         texts = [f"coalesce(octet_length({quote(name)}), 0)" for name, kind in frame.dtypes if kind == "string"]
         row_bytes = " + ".join([str(8 * (len(frame.columns) + 1)), *texts])
-        self.keys = list(keys)
-        self.rows = checkpoint(frame.observe(measured, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
-        limit = int(frame.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(64 << 20)))
-        self.is_empty, self.is_small = measured.get["bytes"] == 0, measured.get["bytes"] <= limit
+        size = self.rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+        self.is_empty = size == 0
+        self.is_small = size <= int(frame.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(64 << 20)))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the table onto ``rows``: by broadcast if it measured small enough, else by a shuffle.

@@ -44,7 +44,12 @@ def pack(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The rows with the named columns as the array of doubles ``VECTOR``, whose metadata records the names."""
     if is_packed(rows, features):
         return rows
-    values = F.expr(f"array({', '.join(f'double({quote(feature)})' for feature in features)})")
+    values = ", ".join(f"double({quote(feature)})" for feature in features)
+    return with_vector(rows, F.expr(f"array({values})"), features)
+
+
+def with_vector(rows: DataFrame, values: Column, features: Sequence[str]) -> DataFrame:
+    """The rows with ``values``, an array of the named features, as their ``VECTOR``."""
     return rows.drop(VECTOR).select("*", values.alias(VECTOR, metadata={"features": list(features)}))
 
 

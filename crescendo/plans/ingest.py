@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 REJECTED_FOLDER = "rejected"
 
+_LOADED_SCHEMA = "feed string, kept boolean, artist_id bigint, week string, artist_name string"
+
 
 def ingest_csv_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each delivered CSV feed as a typed table, and report per feed what was kept.
@@ -35,21 +37,27 @@ def ingest_csv_feeds(spark: SparkSession, data_dir: str, output_dir: str | None
             storage.set_aside(spark, earlier)
 
     loaded = map_together(lambda feed: _ingest(read_path(spark, paths[feed]), feed, folder), paths)
-    every_feed = records_frame(
-        spark, ({"feed": feed} for feed in paths), "feed string, kept boolean, artist_id bigint, week string, artist_name string"
+    every_feed = records_frame(spark, ({"feed": feed} for feed in paths), _LOADED_SCHEMA)
+    return _report(stack([every_feed, *loaded]))
+
+
+def _report(rows: DataFrame) -> DataFrame:
+    """Rows are first reduced to one per artist and one per week, which turns the distinct counts into plain ones."""
+    status = ["feed", "kept"]
+    groups = rows.groupingSets([[*status, "artist_id"], [*status, "week"]], *status, "artist_id", "week").agg(
+        F.expr("grouping(week) * count(*) AS n"), F.expr("grouping(week) * sum(length(artist_name)) AS chars")
     )
-    weekly = f"CASE WHEN feed <> '{ACCOUNTS}' THEN count(DISTINCT IF(kept, week, NULL)) END"
     figures = (
-        "count(kept) AS rows_read",
-        "count_if(kept) AS rows_kept",
-        "count_if(NOT kept) AS rows_rejected",
-        "count(DISTINCT IF(kept, artist_id, NULL)) AS n_artists",
-        f"{weekly} AS n_weeks",
-        "min(IF(kept, week, NULL)) AS first_week",
-        "max(IF(kept, week, NULL)) AS last_week",
-        "coalesce(sum(IF(kept, length(artist_name), 0)), 0) AS name_chars",
+        "sum(IF(kept IS NULL, 0, n)) AS rows_read",
+        "sum(IF(kept, n, 0)) AS rows_kept",
+        "sum(IF(NOT kept, n, 0)) AS rows_rejected",
+        "count(artist_id) FILTER (WHERE kept) AS n_artists",
+        f"IF(feed = '{ACCOUNTS}', NULL, count(week) FILTER (WHERE kept)) AS n_weeks",
+        "min(week) FILTER (WHERE kept) AS first_week",
+        "max(week) FILTER (WHERE kept) AS last_week",
+        "sum(IF(kept, chars, 0)) AS name_chars",
     )
-    return stack([every_feed, *loaded]).groupBy("feed").agg(*map(F.expr, figures))
+    return groups.groupBy("feed").agg(*map(F.expr, figures))
 
 
 def _destinations(folder: str, feed: str) -> dict[bool, str]:

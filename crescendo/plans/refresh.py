@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 # Text that makes up most of a feed's bytes and that the panel never reads.
 UNUSED_COLUMNS = ("artist_name", "dma_name", "week_end_date", "end_date")
 
+# A weekly delivery touches most active artists, so versions are large and are folded together early.
+VERSIONS_PER_SNAPSHOT = 4
+
 
 class PanelStore:
     """A folder with every delivery so far and the panel built from them.
@@ -37,7 +40,7 @@ class PanelStore:
 
     def __init__(self, spark: SparkSession, folder: str, min_weeks: int = MIN_HISTORY_ROWS):
         self._spark, self._folder, self._min_weeks = spark, folder, min_weeks
-        self._panel = VersionedTable(spark, storage.child(folder, "panel"), ARTIST)
+        self._panel = VersionedTable(spark, storage.child(folder, "panel"), ARTIST, compact_after=VERSIONS_PER_SNAPSHOT)
 
     def read(self) -> DataFrame:
         """The stored panel."""

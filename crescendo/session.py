@@ -15,21 +15,25 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-DEFAULT_SETTINGS = {
+# Settings that only count when the application starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run generates several hundred classes, and a sweep reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings that apply unless the session already has a value for them.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Feature windows spend far more time per shuffled byte than the usual floor assumes.
+    # Feature work spends far more time per shuffled byte than the usual floor assumes.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.checkpoint.compress": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The feeds compress to a few bytes a row, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
-    # One run generates several hundred classes, and a sweep reuses them.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Streaming state never expires, so it must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,8 +44,12 @@ DEFAULT_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the settings the jobs are tuned for; they run on any other session too."""
-    builder = SparkSession.builder.appName("crescendo").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("crescendo").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_together(*actions: Callable[[], Any]) -> list[Any]:

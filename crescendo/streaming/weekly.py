@@ -10,7 +10,7 @@ from crescendo.functions.windows import running_total
 from crescendo.operators.frames import stack
 from crescendo.operators.reach import PAGE_KEY, WORDS, count_markets, market_pages
 from crescendo.operators.series import Series
-from crescendo.operators.skew import HotKeys, Lookup
+from crescendo.operators.skew import HotKeys, Lookup, partitioned_by
 from crescendo.operators.weeks import ARTIST, ARTIST_MONDAY, ARTIST_WEEK, dated_rows, platform_rows
 from crescendo.sources import storage
 from crescendo.sources.feeds import read_stream
@@ -95,7 +95,7 @@ class SocialMatches(LiveTable):
         pairs = F.expr("greatest(count_if(is_social), 1D) * greatest(count_if(NOT is_social), 1D)")
         hot = HotKeys(rows, ARTIST_WEEK, pairs)
         streams, social = self._sides(hot.ordinary(rows))
-        joined = streams.join(social, list(ARTIST_WEEK), "left")
+        joined = partitioned_by(streams, ARTIST_WEEK).join(social, list(ARTIST_WEEK), "left")
         if hot:
             streams, social = self._sides(hot.crowded(rows))
             joined = joined.unionByName(Lookup(social, ARTIST_WEEK).fan_out(streams))
