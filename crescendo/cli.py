@@ -7,51 +7,33 @@ from __future__ import annotations
 
 import argparse
 import dataclasses
+import importlib
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
-from crescendo.plans import (
-    classification,
-    experiments,
-    features,
-    followers,
-    ingest,
-    markets,
-    outliers,
-    panel,
-    panel_quality,
-    predictions,
-    refresh,
-    regression,
-    results,
-    segments,
-    streams,
-    tickets,
-    touring,
-    tuning,
-)
+from crescendo import plans, streaming
 from crescendo.session import build_session
 from crescendo.sources.sinks import write_parquet
-from crescendo.streaming import latest, scoring, weekly
-
-JOB_MODULES = (
-    *(experiments, ingest, panel, refresh, panel_quality, streams, followers, outliers, tickets, markets, features),
-    *(regression, tuning, classification, segments, touring, predictions, results, weekly, latest, scoring),
-)
 
 Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
     """The public functions from a session and a data folder to a DataFrame, by name."""
+    modules = (
+        importlib.import_module(f"{package.__name__}.{module.name}")
+        for package in (plans, streaming)
+        for module in pkgutil.iter_modules(package.__path__)
+    )
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and not name.startswith("_")
@@ -62,7 +44,9 @@ def find_jobs() -> dict[str, Job]:
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="crescendo", description="Artist panels, growth features and models on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="crescendo", description="Artist panels, growth features and models on Spark."
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
@@ -97,7 +81,11 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
         elif kind is bool:
             command.add_argument(flag, action="store_true")
         elif (reading := _how_to_read(kind)) is not None:
-            presence = {"required": True} if default is inspect.Parameter.empty else {"default": default, "help": "default: %(default)s"}
+            presence = (
+                {"required": True}
+                if default is inspect.Parameter.empty
+                else {"default": default, "help": "default: %(default)s"}
+            )
             command.add_argument(flag, **reading, **presence)
 
 

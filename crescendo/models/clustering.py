@@ -47,4 +47,5 @@ def with_clusters(rows: DataFrame, columns: Sequence[str], k: int, name: str, se
     else:
         log.warning("Only %d of %d clusters have members", len(means), k)
     numbering = F.lit(sorted(means, key=lambda cluster: (-means[cluster], cluster)))
-    return assigned.withColumn(name, F.array_position(numbering, F.col("_cluster")).cast("int")).drop("_point", "_cluster")
+    number = F.array_position(numbering, F.col("_cluster")).cast("int")
+    return assigned.withColumn(name, number).drop("_point", "_cluster")

@@ -104,7 +104,8 @@ class LinearModel(Model):
         return {"scaling": asdict(self.scaling), "weights": self.weights.tolist(), "intercept": self.intercept}
 
     def _load_fit(self, fit: dict[str, Any], folder: str) -> None:
-        self.scaling, self.weights, self.intercept = Scaling(**fit["scaling"]), np.array(fit["weights"]), fit["intercept"]
+        self.scaling = Scaling(**fit["scaling"])
+        self.weights, self.intercept = np.array(fit["weights"]), fit["intercept"]
 
 
 class LeastSquares(LinearModel):

@@ -83,7 +83,9 @@ def with_demand_features(weeks: DataFrame, listening: DataFrame) -> DataFrame:
         totals = rows.groupBy(key, "monday").agg(F.sum("demand").alias("demand"), F.count("demand").alias("n"))
         return Lookup(with_sql(totals, _over(features, key)).drop("demand", "n"), [key, "monday"])
 
-    artists, markets = run_together(lambda: history("artist_id", _ARTIST_FEATURES), lambda: history("dma_id", _MARKET_FEATURES))
+    artists, markets = run_together(
+        lambda: history("artist_id", _ARTIST_FEATURES), lambda: history("dma_id", _MARKET_FEATURES)
+    )
     return artists.join(markets.join(rows)).fillna(0.0, DEMAND_FEATURES).withColumn("week", iso_week("monday"))
 
 

@@ -46,10 +46,14 @@ def residual_bins(predictions: DataFrame, keys: Sequence[str], bins: int = HISTO
     axes = Lookup(residuals.groupBy(*keys).agg(low.alias("low"), ((high - low) / bins).alias("width")), keys)
 
     axis = [*keys, "low", "width"]
-    filled = axes.join(residuals).selectExpr(*axis, f"int(least(floor((residual - low) / width), {bins - 1})) AS bin", "1 AS n")
+    filled = axes.join(residuals).selectExpr(
+        *axis, f"int(least(floor((residual - low) / width), {bins - 1})) AS bin", "1 AS n"
+    )
     empty = axes.rows.selectExpr(*axis, f"explode(sequence(0, {bins - 1})) AS bin", "0 AS n")
     counts = filled.unionByName(empty).groupBy(*axis, "bin").agg(F.sum("n").alias("n"))
-    return counts.selectExpr(*keys, "bin", "low + bin * width AS bin_start", "low + bin * width + width AS bin_end", "n")
+    return counts.selectExpr(
+        *keys, "bin", "low + bin * width AS bin_start", "low + bin * width + width AS bin_end", "n"
+    )
 
 
 def longest_series(predictions: DataFrame, keys: Sequence[str], artists: int = SERIES_ARTISTS) -> DataFrame:
@@ -59,7 +63,9 @@ def longest_series(predictions: DataFrame, keys: Sequence[str], artists: int = S
     chosen = Lookup(top_per_group(scored, keys, [F.desc("n"), F.asc("artist_id")], artists, "artist_rank"), series)
     hot = HotKeys(chosen.rows, series, F.max("n"))
     numbered = Series.ordered(chosen.join(predictions), series, ["week", "y_true", "y_pred"], hot).rows
-    return numbered.selectExpr(*series, "int(seq - 1) AS position", "artist_rank", "week", "y_true", "y_pred", "n", "mae", "r2")
+    return numbered.selectExpr(
+        *series, "int(seq - 1) AS position", "artist_rank", "week", "y_true", "y_pred", "n", "mae", "r2"
+    )
 
 
 def classification_scores(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,7 +78,9 @@ def classification_scores(predictions: DataFrame, keys: Sequence[str]) -> DataFr
         *keys,
         "stack(2, y_true, 1, 0, int(y_true = y_pred), y_pred, 0, 1, 0) AS (class, actual, predicted, correct)",
     )
-    classes = votes.groupBy(*keys, "class").agg(*(F.sum(name).alias(name) for name in ("actual", "predicted", "correct")))
+    classes = votes.groupBy(*keys, "class").agg(
+        *(F.sum(name).alias(name) for name in ("actual", "predicted", "correct"))
+    )
     figures = (
         "coalesce(sum(actual), 0) AS n",
         "count_if(actual > 0) AS n_classes",

@@ -111,18 +111,30 @@ def with_momentum(series: Series, column: str, prefix: str = "") -> Series:
     return derived.transform(lambda rows: rows.drop(change, bridged(column)))
 
 
+def measure_columns(panel: Series) -> list[str]:
+    """The panel's numeric columns other than its keys, in its own order."""
+    return numeric_columns(panel.short, exclude=(*panel.keys, "seq"))
+
+
+def check_target(panel: Series, target_col: str) -> None:
+    """Reject a target that is not one of the panel's measures."""
+    if target_col not in measure_columns(panel):
+        raise ValueError(f"Unknown target column {target_col!r}: the panel has {measure_columns(panel)}")
+
+
 def select_features(panel: Series, options: FeatureOptions = GROWTH) -> FeatureSet:
     """Decide from the panel's schema alone which columns the options call for."""
-    measures = numeric_columns(panel.short, exclude=(*panel.keys, "seq"))
-    if options.target_col not in measures:
-        raise ValueError(f"Unknown target column {options.target_col!r}: the panel has {measures}")
+    check_target(panel, options.target_col)
+    measures = measure_columns(panel)
     cumulative = options.use_cumulative and CUMULATIVE_STREAMS in measures
     if options.use_cumulative and not cumulative:
         log.warning("The panel has no running total: predicting growth instead")
+    barred = set(options.exclude)
     if cumulative and options.include_cumulative_features:
         log.warning("The running total leaks the target into the features: use these scores for comparison only")
+    elif cumulative:
+        barred.add(CUMULATIVE_STREAMS)
 
-    barred = {*options.exclude, *([CUMULATIVE_STREAMS] if cumulative and not options.include_cumulative_features else [])}
     sources = [column for column in measures if options.target_col not in column and column not in barred]
     key_columns = _mentioning(sources, KEY_WORDS)
     growth_sources = _mentioning(sources, GROWTH_WORDS)[:GROWTH_COLUMNS]

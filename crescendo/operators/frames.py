@@ -39,4 +39,6 @@ def present(frame: DataFrame, columns: Iterable[str]) -> list[str]:
 
 def numeric_columns(frame: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     """The frame's numeric columns, in its own order."""
-    return [field.name for field in frame.schema if isinstance(field.dataType, NumericType) and field.name not in exclude]
+    return [
+        field.name for field in frame.schema if isinstance(field.dataType, NumericType) and field.name not in exclude
+    ]

@@ -86,7 +86,7 @@ def feature_moments(rows: DataFrame, features: Sequence[str], *others: str) -> M
 def block_moments(
     rows: DataFrame, features: Sequence[str], others: Sequence[str], block: Column, n_blocks: int
 ) -> list[Moments]:
-    """``feature_moments`` for each value of ``block`` from 0 to ``n_blocks - 1``, in one pass without a shuffle of rows."""
+    """``feature_moments`` for each value of ``block`` from 0 to ``n_blocks - 1``, all in one pass."""
     width = len(features) + len(others)
 
     def summarise(blocks: np.ndarray, *columns: np.ndarray) -> np.ndarray:

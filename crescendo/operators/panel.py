@@ -86,7 +86,8 @@ def _join_feeds(feeds: Mapping[str, DataFrame], min_rows: int) -> Series:
 
     order = ["stream_seq", *(column for side in sides for column in side.order)]
     columns = [*STREAM_COLUMNS, *(column for side in sides for column in side.measures)]
-    return Series.from_parts(short, long, ARTIST, order).transform(lambda rows: with_week_keys(rows).selectExpr(*columns))
+    numbered = Series.from_parts(short, long, ARTIST, order)
+    return numbered.transform(lambda rows: with_week_keys(rows).selectExpr(*columns))
 
 
 def _join_ordinary(rows: DataFrame, sides: Sequence[_Side], hot: HotKeys) -> DataFrame:

@@ -42,13 +42,14 @@ class Summary:
 
 
 def summarise(rows: DataFrame, columns: Sequence[str] = ()) -> Summary:
-    """Summarise rows numbered per artist in one pass. Every artist has one first row, so no distinct count is needed."""
+    """Summarise rows numbered per artist in one pass. Counting first rows saves a distinct count of artists."""
     nulls = {f"n{index}": f"count_if({quote(column)} IS NULL)" for index, column in enumerate(columns)}
     counts = {"n_rows": "count(*)", "n_artists": "count_if(seq = 1)", **nulls}
     weeks = rows.groupBy("week").agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
     totals = f"array({', '.join(f'coalesce(sum({name}), 0)' for name in counts)})"
-    *week_figures, (n_rows, n_artists, *missing) = weeks.selectExpr("count(week)", "min(week)", "max(week)", totals).first()
-    return Summary(n_rows, n_artists, *week_figures, dict(zip(columns, missing)))
+    n_weeks, first_week, last_week, sums = weeks.selectExpr("count(week)", "min(week)", "max(week)", totals).first()
+    n_rows, n_artists, *missing = sums
+    return Summary(n_rows, n_artists, n_weeks, first_week, last_week, dict(zip(columns, missing)))
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -61,7 +62,10 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = ("min_value", *QUARTILE_NAMES, "max_value")
     return records_frame(
         rows.sparkSession,
-        ({"column_name": name, "n": 0, **figures.get(name, {}), **dict(zip(names, quantiles[name]))} for name in columns),
+        (
+            {"column_name": name, "n": 0, **figures.get(name, {}), **dict(zip(names, quantiles[name]))}
+            for name in columns
+        ),
         "column_name string, n bigint, mean double, std double, " + ", ".join(f"{name} double" for name in names),
     )
 

@@ -13,7 +13,9 @@ MIN_HISTORY_ROWS = 20
 TOP_ARTISTS = 100
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank"
+) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
     Spark cuts each partition down to ``k`` rows per group before the shuffle (up to its

@@ -24,11 +24,16 @@ def market_pages(feeds: Iterable[DataFrame]) -> DataFrame:
     """Per artist, week, feed number and page of market ids, a bit for each market seen."""
     markets = stack(
         dated_rows(feed).selectExpr(
-            *ARTIST_MONDAY, f"{number} AS feed", "coalesce(shiftright(dma_id, 8), 0) AS page", "int(dma_id & 255) AS bit"
+            *ARTIST_MONDAY,
+            f"{number} AS feed",
+            "coalesce(shiftright(dma_id, 8), 0) AS page",
+            "int(dma_id & 255) AS bit",
         )
         for number, feed in enumerate(feeds)
     )
-    words = (f"bit_or(IF(shiftright(bit, 6) = {at}, shiftleft(1L, bit & 63), 0L)) AS {word}" for at, word in enumerate(WORDS))
+    words = (
+        f"bit_or(IF(shiftright(bit, 6) = {at}, shiftleft(1L, bit & 63), 0L)) AS {word}" for at, word in enumerate(WORDS)
+    )
     return markets.groupBy(*PAGE_KEY).agg(*map(F.expr, words))
 
 

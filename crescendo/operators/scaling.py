@@ -27,13 +27,16 @@ class Scaling:
     @classmethod
     def standard(cls, columns: Sequence[str], moments: Moments) -> Scaling:
         """By the mean and population deviation of the first columns of ``moments``; constant columns become 0."""
-        width = len(columns)
-        return cls(list(columns), moments.mean[:width].tolist(), [scale or 1.0 for scale in moments.deviation[:width].tolist()])
+        means, deviations = moments.mean[: len(columns)], moments.deviation[: len(columns)]
+        return cls(list(columns), means.tolist(), [deviation or 1.0 for deviation in deviations.tolist()])
 
     def apply(self, rows: DataFrame, suffix: str = "") -> DataFrame:
         """Replace the columns by their scaled values or, given a suffix, add these beside them."""
-        steps = zip(self.columns, self.centres, self.scales)
-        return with_sql(rows, {name + suffix: f"({quote(name)} - {double(c)}) / {double(s)}" for name, c, s in steps})
+        scaled = {
+            column + suffix: f"({quote(column)} - {double(centre)}) / {double(scale)}"
+            for column, centre, scale in zip(self.columns, self.centres, self.scales)
+        }
+        return with_sql(rows, scaled)
 
     def vector(self) -> Column:
         """The scaled values of rows that have the columns packed."""
@@ -41,7 +44,8 @@ class Scaling:
 
     def weighted_sum(self, weights: Sequence[float], start: float = 0.0) -> Column:
         """``start`` plus the weighted sum of a packed row's scaled values; null if any of them is."""
-        products = f"zip_with({self._centred()}, {doubles(np.divide(weights, self.scales))}, (_x, _slope) -> _x * _slope)"
+        slopes = doubles(np.divide(weights, self.scales))
+        products = f"zip_with({self._centred()}, {slopes}, (_x, _slope) -> _x * _slope)"
         return F.expr(f"aggregate({products}, {double(start)}, (_sum, _product) -> _sum + _product)")
 
     def _centred(self) -> str:

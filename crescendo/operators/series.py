@@ -91,7 +91,8 @@ class Series:
         def add_in_blocks(rows: DataFrame) -> DataFrame:
             behind = max(feature.behind for feature in features.values())
             ahead = max(feature.ahead for feature in features.values())
-            readers = F.expr(f"sequence({self._block(f'greatest(seq - {ahead}, 1)')}, {self._block(f'seq + {behind}')})")
+            first_reader, last_reader = self._block(f"greatest(seq - {ahead}, 1)"), self._block(f"seq + {behind}")
+            readers = F.expr(f"sequence({first_reader}, {last_reader})")
             overlapping = partitioned_by(rows.withColumn("_block", F.explode(readers)), [*self.keys, "_block"])
             return add(overlapping, "_block").where(f"_block = {self._block('seq')}").drop("_block")
 

@@ -105,7 +105,8 @@ def _salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], partit
             .otherwise(F.expr("sequence(0L, _pieces - 1)"))
         )
         sized = heavy.join(side.withColumn("_row", F.monotonically_increasing_id()), "left")
-        return sized.withColumn("_piece", F.explode(pieces)).drop("_row", "_pieces").repartition(partitions, *keys, "_piece")
+        dealt = sized.withColumn("_piece", F.explode(pieces)).drop("_row", "_pieces")
+        return dealt.repartition(partitions, *keys, "_piece")
 
     partners = in_pieces(right, ~F.col("_deal_left")).drop("_deal_left").withColumn("_matched", F.lit(True))
     joined = in_pieces(left, F.col("_deal_left")).join(partners.hint("merge"), [*keys, "_piece"], "left")

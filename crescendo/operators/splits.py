@@ -116,7 +116,9 @@ def fold_report(rows: DataFrame, split: TimeSplit) -> DataFrame:
         roles |= {(fold, "train"): f"block < {fold}", (fold, "validation"): f"block = {fold}"}
 
     def memberships(tests: dict[tuple[int, str], str]) -> Column:
-        entries = (f"struct({fold} AS fold, '{role}' AS role, {test} AS member)" for (fold, role), test in tests.items())
+        entries = (
+            f"struct({fold} AS fold, '{role}' AS role, {test} AS member)" for (fold, role), test in tests.items()
+        )
         return F.expr(f"inline(array({', '.join(entries)}))")
 
     spans = rows.groupBy("artist_id", "block").agg(

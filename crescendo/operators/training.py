@@ -95,7 +95,9 @@ class TrainingSet:
         """The moments of the features and the label over some blocks."""
         with self._lock:
             if self._blocks is None:
-                self._blocks = block_moments(self.rows, self.features, [LABEL], F.col("block"), self.split.test_block + 1)
+                self._blocks = block_moments(
+                    self.rows, self.features, [LABEL], F.col("block"), self.split.test_block + 1
+                )
         return sum((self._blocks[block] for block in blocks), Moments.empty(len(self.features) + 1))
 
     @cached_property

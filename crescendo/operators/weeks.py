@@ -31,7 +31,7 @@ def date_column(feed: DataFrame, candidates: Sequence[str] = DATE_COLUMNS) -> st
 
 
 def with_week(feed: DataFrame, candidates: Sequence[str] = DATE_COLUMNS) -> DataFrame:
-    """Add ``week_date``, its ISO ``week`` and that week's ``monday``; all null where the row's date is not a real day."""
+    """Add ``week_date``, its ISO ``week`` and that week's ``monday``; all null without a real date."""
     column = date_column(feed, candidates)
     if column is None:
         raise ValueError(f"No date column: expected one of {list(candidates)} among {feed.columns}")

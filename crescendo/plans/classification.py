@@ -58,7 +58,9 @@ def classify_direction(spark: SparkSession, data_dir: str, classifier: str, outp
         scored = model.predict(training.rows).withColumn(name, F.coalesce(F.col(model.score)[1.0], F.lit(never)))
     else:
         scored = training.rows.withColumn(name, F.lit(never)).limit(0)
-    return scored.selectExpr("artist_id", "seq", "split", f"int({LABEL}) AS y_true", f"int({name} > {threshold}) AS y_pred", name)
+    return scored.selectExpr(
+        "artist_id", "seq", "split", f"int({LABEL}) AS y_true", f"int({name} > {threshold}) AS y_pred", name
+    )
 
 
 def credibility_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,12 +71,18 @@ def credibility_logistic(spark: SparkSession, data_dir: str, output_dir: str | N
     model = Logistic()
     if not labelled.n or len(model.fit(labelled).classes) < 2:
         return records_frame(
-            spark, [], "account_id bigint, class_name string, probability double, is_predicted boolean, is_label boolean"
+            spark,
+            [],
+            "account_id bigint, class_name string, probability double, is_predicted boolean, is_label boolean",
         )
     _save_with_scores(model, labelled.rows, output_dir)
     classes = model.predict(accounts).select("account_id", LABEL, "y_pred", F.explode("probability"))
     return classes.selectExpr(
-        "account_id", "key AS class_name", "value AS probability", "key = y_pred AS is_predicted", f"key = {LABEL} AS is_label"
+        "account_id",
+        "key AS class_name",
+        "value AS probability",
+        "key = y_pred AS is_predicted",
+        f"key = {LABEL} AS is_label",
     )
 
 

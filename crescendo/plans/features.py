@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from crescendo.models.base import SEED
 from crescendo.operators.correlation import contributions, feature_pairs, trend_lines
-from crescendo.operators.features import CUMULATIVE, GROWTH, FeatureOptions, derive_features, select_features, with_momentum
+from crescendo.operators.features import (
+    CUMULATIVE,
+    GROWTH,
+    FeatureOptions,
+    derive_features,
+    select_features,
+    with_momentum,
+)
 from crescendo.operators.profile import summarise
 from crescendo.operators.ranking import top_overall, uniform_sample
 from crescendo.operators.splits import fold_report
@@ -25,7 +32,9 @@ CONTRIBUTIONS_FILE = "feature_contributions.csv"
 CONTRIBUTION_SCHEMA = (
     "feature string, correlation double, abs_correlation double, contribution_type string, rank int, in_top_15 boolean"
 )
-TREND_SCHEMA = "feature string, rank int, correlation double, slope double, intercept double, x_min double, x_max double"
+TREND_SCHEMA = (
+    "feature string, rank int, correlation double, slope double, intercept double, x_min double, x_max double"
+)
 
 
 def feature_table(spark: SparkSession, data_dir: str, options: FeatureOptions) -> DataFrame:

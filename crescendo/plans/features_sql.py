@@ -5,7 +5,15 @@ from crescendo.plans.panel_quality_sql import missing_per_column
 from crescendo.plans.panel_sql import PANEL
 from crescendo.sources.schemas import CUMULATIVE_STREAMS, ETHNICITIES, PANEL_LANGUAGES, REACH_SOURCES, STREAM_COUNT
 
-_SOURCES = (STREAM_COUNT, CUMULATIVE_STREAMS, "st_num_tickets", *REACH_SOURCES, "engagement_rate", *ETHNICITIES, *PANEL_LANGUAGES)
+_SOURCES = (
+    STREAM_COUNT,
+    CUMULATIVE_STREAMS,
+    "st_num_tickets",
+    *REACH_SOURCES,
+    "engagement_rate",
+    *ETHNICITIES,
+    *PANEL_LANGUAGES,
+)
 
 
 def _features(*left_out: str) -> dict[str, str]:
@@ -18,11 +26,16 @@ def _features(*left_out: str) -> dict[str, str]:
         for rows in (4, 8)
         for name, aggregate in (("mean", "avg"), ("std", "stddev_samp"))
     }
-    rates = {f"{column}_growth_{rows}w": clipped(change(f"bridged_{column}", rows)) for column in growing[:3] for rows in (1, 4)}
+    rates = {
+        f"{column}_growth_{rows}w": clipped(change(f"bridged_{column}", rows))
+        for column in growing[:3]
+        for rows in (1, 4)
+    }
     return lags | rolls | rates
 
 
 def _feature_table(target: str, features: dict[str, str]) -> str:
+    bridged = ", ".join(f"{carried(column)} AS bridged_{column}" for column in _SOURCES)
     return f"""
     SELECT artist_id, seq, week, {target} AS number_of_streams_target,
            {", ".join(f"{value} AS {name}" for name, value in features.items())},
@@ -31,7 +44,7 @@ def _feature_table(target: str, features: dict[str, str]) -> str:
            {trailing("avg", "p", 4)} - {trailing("avg", "p", 12)} AS number_of_streams_momentum_12w
     FROM (
         SELECT *, {change("bridged_number_of_streams", 1)} AS p
-        FROM (SELECT *, {", ".join(f"{carried(column)} AS bridged_{column}" for column in _SOURCES)} FROM ({PANEL}) {BY_ARTIST})
+        FROM (SELECT *, {bridged} FROM ({PANEL}) {BY_ARTIST})
         {BY_ARTIST}
     )
     {BY_ARTIST}
@@ -40,7 +53,7 @@ def _feature_table(target: str, features: dict[str, str]) -> str:
 
 def _standardised(column: str) -> str:
     train = f"(CASE WHEN split = 'train' THEN {column} END) OVER ()"
-    return f"CASE WHEN min{train} = max{train} THEN {column} - min{train} ELSE ({column} - avg{train}) / stddev_pop{train} END"
+    return f"IF(min{train} = max{train}, {column} - min{train}, ({column} - avg{train}) / stddev_pop{train})"
 
 
 _MODES = {

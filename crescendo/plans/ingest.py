@@ -62,7 +62,9 @@ def _report(rows: DataFrame) -> DataFrame:
 
 def _destinations(folder: str, feed: str) -> dict[bool, str]:
     """Where a feed's kept and rejected rows go."""
-    return {True: storage.child(folder, f"{feed}.parquet"), False: storage.child(folder, REJECTED_FOLDER, f"{feed}.parquet")}
+    return {
+        True: storage.child(folder, f"{feed}.parquet"), False: storage.child(folder, REJECTED_FOLDER, f"{feed}.parquet")
+    }
 
 
 def _ingest(rows: DataFrame, feed: str, folder: str) -> DataFrame:
@@ -70,7 +72,11 @@ def _ingest(rows: DataFrame, feed: str, folder: str) -> DataFrame:
     spark, usable = rows.sparkSession, F.isnotnull("artist_id")
     if feed != ACCOUNTS:
         dated = feed == STREAMS or date_column(rows)
-        rows = with_week(rows).drop("week_date", "monday") if dated else rows.withColumn("week", F.lit(None).cast("string"))
+        rows = (
+            with_week(rows).drop("week_date", "monday")
+            if dated
+            else rows.withColumn("week", F.lit(None).cast("string"))
+        )
         usable &= F.isnotnull("week")
     draft = storage.child(folder, "_drafts", storage.unique_name(feed))
     rows.withColumn("kept", usable).write.partitionBy("kept").parquet(draft)
@@ -82,6 +88,8 @@ def _ingest(rows: DataFrame, feed: str, folder: str) -> DataFrame:
             storage.publish(spark, half, destination)
         else:
             write_parquet(rows.limit(0), destination)
-        stored = spark.read.schema(rows.schema).parquet(destination).select(present(rows, ["artist_id", "week", "artist_name"]))
+        stored = spark.read.schema(rows.schema).parquet(destination).select(
+            present(rows, ["artist_id", "week", "artist_name"])
+        )
         halves.append(stored.withColumns({"feed": F.lit(feed), "kept": F.lit(kept)}))
     return stack(halves)

@@ -62,6 +62,6 @@ def approx_market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_winsorize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Market streams capped at their approximate 1st and 99th percentiles, in two scans and without a shuffle of rows."""
+    """Market streams capped at their approximate 1st and 99th percentiles, without shuffling any row."""
     rows = read_table(spark, data_dir, MARKET_STREAMS).select(*ARTIST_MARKET, "week_start_date", STREAM_COUNT)
     return winsorize(rows, STREAM_COUNT, "capped_streams", exact=False)

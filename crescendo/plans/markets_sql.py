@@ -12,8 +12,10 @@ def _markets(rows: str, name: str) -> str:
 MARKET_REACH = f"""
 SELECT artist_id, week, dma_count_streams, dma_count_tickets_l, dma_count_tickets_t
 FROM {_markets(MARKET_ROWS, "dma_count_streams")}
-FULL JOIN {_markets(dated("lsecondaryticket_artist_dma_week", "start_date"), "dma_count_tickets_l")} USING (artist_id, week)
-FULL JOIN {_markets(dated("tsecondaryticket_artist_dma_week", "start_date"), "dma_count_tickets_t")} USING (artist_id, week)
+FULL JOIN {_markets(dated("lsecondaryticket_artist_dma_week", "start_date"), "dma_count_tickets_l")}
+    USING (artist_id, week)
+FULL JOIN {_markets(dated("tsecondaryticket_artist_dma_week", "start_date"), "dma_count_tickets_t")}
+    USING (artist_id, week)
 """
 
 SERIES_FEATURES = f"""
@@ -35,7 +37,8 @@ WITH totals AS (
     SELECT dma_id, artist_id, coalesce(sum(number_of_streams), 0)::BIGINT AS total_streams, count(*) AS n_rows
     FROM {MARKET_ROWS} WHERE dma_id IS NOT NULL GROUP BY dma_id, artist_id
 )
-SELECT dma_id, artist_id, row_number() OVER (PARTITION BY dma_id ORDER BY total_streams DESC, artist_id)::INTEGER AS rank,
+SELECT dma_id, artist_id,
+       row_number() OVER (PARTITION BY dma_id ORDER BY total_streams DESC, artist_id)::INTEGER AS rank,
        total_streams, n_rows, market_share
 FROM (SELECT *, total_streams / nullif(sum(total_streams) OVER (PARTITION BY dma_id), 0) AS market_share FROM totals)
 WHERE n_rows >= 20

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crescendo.operators.impute import INDICATOR_COLUMNS, flagged_counts, impute_panel, missing_flag
+from crescendo.operators.impute import INDICATOR_COLUMNS, flagged_counts, impute_panel
 from crescendo.operators.panel import build_panel
 from crescendo.operators.profile import summarise
 from crescendo.operators.ranking import MIN_HISTORY_ROWS, TOP_ARTISTS, most_streamed_first, study_artists
@@ -34,7 +34,9 @@ class Study:
     panel: Series
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, limit: int | None = None, min_weeks: int = MIN_HISTORY_ROWS) -> Study:
+    def load(
+        cls, spark: SparkSession, data_dir: str, limit: int | None = None, min_weeks: int = MIN_HISTORY_ROWS
+    ) -> Study:
         """All artists with ``min_weeks`` stream rows, or the ``limit`` most streamed of them."""
         feeds = read_feeds(spark, data_dir)
         artists = study_artists(platform_rows(feeds[STREAMS]), limit, min_weeks)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crescendo.functions.numeric import percentage, total
-from crescendo.operators.frames import numeric_columns, present, stack
+from crescendo.operators.features import measure_columns
+from crescendo.operators.frames import present, stack
 from crescendo.operators.impute import COLUMN_GROUPS, flagged_counts, impute_panel
 from crescendo.operators.panel import build_panel
 from crescendo.operators.profile import approx_describe, describe, summarise
@@ -18,8 +19,7 @@ from crescendo.plans.panel import load_panel
 from crescendo.sources.feeds import read_feeds
 from crescendo.sources.schemas import ARTIST_FEEDS, TICKET_SOURCES
 from crescendo.sources.sinks import records_frame
-
-_IDENTIFIERS = ("artist_id", "seq")
+from crescendo.sources.storage import checkpoint
 
 
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +39,15 @@ def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every panel measure."""
-    rows = load_panel(spark, data_dir).transform(lambda rows: rows.drop(*_IDENTIFIERS)).checkpointed().rows
-    return describe(rows, numeric_columns(rows))
+    panel = load_panel(spark, data_dir)
+    measures = measure_columns(panel)
+    return describe(checkpoint(panel.rows.selectExpr(*measures)), measures)
 
 
 def approx_panel_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and distinct counts of every panel measure, in one pass and without storing the panel."""
-    rows = load_panel(spark, data_dir).rows
-    return approx_describe(rows, numeric_columns(rows, exclude=_IDENTIFIERS))
+    panel = load_panel(spark, data_dir)
+    return approx_describe(panel.rows, measure_columns(panel))
 
 
 def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,9 @@ def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         "column_group string, columns_with_gaps bigint, missing_before bigint, missing_after bigint",
     )
-    return report.withColumn("reduction_pct", percentage(F.expr("missing_before - missing_after"), F.col("missing_before")))
+    return report.withColumn(
+        "reduction_pct", percentage(F.expr("missing_before - missing_after"), F.col("missing_before"))
+    )
 
 
 def ticket_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +83,9 @@ def ticket_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     turns every distinct count into a sum.
     """
     feeds = read_feeds(spark, data_dir, ARTIST_FEEDS)
-    tickets = [dated_rows(feeds[name]) for name in TICKET_SOURCES.values() if name in feeds and date_column(feeds[name])]
+    tickets = [
+        dated_rows(feeds[name]) for name in TICKET_SOURCES.values() if name in feeds and date_column(feeds[name])
+    ]
     sides = stack(
         [
             build_panel(feeds).rows.selectExpr(*ARTIST_WEEK, "1 AS n_panel", "false AS sold"),

@@ -49,7 +49,8 @@ GROUP BY ROLLUP (kind)
 """
 
 TICKET_COVERAGE = f"""
-WITH panel AS ({PANEL}), tickets AS ({MERGED_TICKETS}), kept AS (SELECT * FROM tickets SEMI JOIN panel USING (artist_id))
+WITH panel AS ({PANEL}), tickets AS ({MERGED_TICKETS}),
+kept AS (SELECT * FROM tickets SEMI JOIN panel USING (artist_id))
 SELECT *, 100 * rows_with_tickets / nullif(panel_rows, 0) AS pct_with_tickets
 FROM (
     SELECT (SELECT count(*) FROM tickets) AS ticket_rows,

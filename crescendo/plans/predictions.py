@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crescendo.operators.encoding import codes_within
-from crescendo.operators.evaluation import classification_scores, errors_by, longest_series, overall_scores, residual_bins
+from crescendo.operators.evaluation import (
+    classification_scores,
+    errors_by,
+    longest_series,
+    overall_scores,
+    residual_bins,
+)
 from crescendo.session import map_together
 from crescendo.sources import storage
 from crescendo.sources.saved_runs import read_predictions

@@ -33,8 +33,8 @@ FROM (SELECT *, unnest(range(50)) AS bin FROM axes) LEFT JOIN counts USING (run_
 
 LONGEST_SERIES = f"""
 SELECT run_name, model, artist_id,
-       (row_number() OVER (PARTITION BY run_name, model, artist_id ORDER BY week, y_true, y_pred) - 1)::INTEGER AS position,
-       artist_rank, week, y_true, y_pred, n, mae, r2
+       (row_number() OVER (PARTITION BY run_name, model, artist_id ORDER BY week, y_true, y_pred) - 1)::INTEGER
+       AS position, artist_rank, week, y_true, y_pred, n, mae, r2
 FROM {JUDGED}
 JOIN (
     SELECT *, row_number() OVER (PARTITION BY run_name, model ORDER BY n DESC, artist_id)::INTEGER AS artist_rank

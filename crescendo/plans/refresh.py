@@ -50,8 +50,8 @@ class PanelStore:
         """Merge a delivery's feeds, given by table name, into the panel. An id that was applied before adds nothing."""
         receipts = self._receipts()
         if all(receipt["delivery"] != delivery_id for receipt in receipts):
-            if not receipts and STREAMS not in feeds:
-                raise ValueError(f"The first delivery must include {STREAMS}")
+            if not feeds or (not receipts and STREAMS not in feeds):
+                raise ValueError(f"A delivery needs at least one feed, and the first one needs {STREAMS}")
             receipts.append(self._land(len(receipts), delivery_id, feeds))
 
         merged = self._panel.version + 1
@@ -60,7 +60,7 @@ class PanelStore:
             return
         # A new feed or column changes the rows of every artist.
         rebuild = _columns(receipts[:merged]) != _columns(receipts)
-        touched = None if rebuild else stack(feed.select(*ARTIST) for feed in self._feeds(receipts[merged:]).values()).distinct()
+        touched = None if rebuild else self._artists(receipts[merged:])
         panel = build_panel(self._feeds(receipts), self._min_weeks, touched)
         self._panel.commit(len(receipts) - 1, panel.rows, snapshot=rebuild)
 
@@ -73,18 +73,24 @@ class PanelStore:
         name = storage.child("deliveries", storage.unique_name(str(number)))
         feeds = {feed: rows.drop(*UNUSED_COLUMNS) for feed, rows in feeds.items()}
         map_together(lambda feed: feeds[feed].write.parquet(storage.child(self._folder, name, feed)), feeds)
-        receipt = {"delivery": delivery_id, "folder": name, "feeds": {feed: dict(rows.dtypes) for feed, rows in feeds.items()}}
+        columns = {feed: dict(rows.dtypes) for feed, rows in feeds.items()}
+        receipt = {"delivery": delivery_id, "folder": name, "feeds": columns}
         write_document(self._spark, storage.child(self._folder, "receipts", f"{number:08d}.json"), receipt)
         return receipt
 
     def _feeds(self, receipts: Sequence[Mapping[str, Any]]) -> dict[str, DataFrame]:
         """Each feed's rows from the given deliveries."""
-        return {
-            feed: self._spark.read.schema(", ".join(f"{quote(name)} {kind}" for name, kind in columns.items())).parquet(
-                *(storage.child(self._folder, receipt["folder"], feed) for receipt in receipts if feed in receipt["feeds"])
-            )
-            for feed, columns in _columns(receipts).items()
-        }
+        feeds = {}
+        for feed, columns in _columns(receipts).items():
+            schema = ", ".join(f"{quote(name)} {kind}" for name, kind in columns.items())
+            folders = [receipt["folder"] for receipt in receipts if feed in receipt["feeds"]]
+            paths = [storage.child(self._folder, folder, feed) for folder in folders]
+            feeds[feed] = self._spark.read.schema(schema).parquet(*paths)
+        return feeds
+
+    def _artists(self, receipts: Sequence[Mapping[str, Any]]) -> DataFrame:
+        """The artists that occur in the given deliveries."""
+        return stack(feed.select(*ARTIST) for feed in self._feeds(receipts).values()).distinct()
 
 
 def refresh_panel(spark: SparkSession, data_dir: str, output_dir: str, delivery_id: str | None = None) -> DataFrame:

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from crescendo.models import Model, create_model, load_model
 from crescendo.models.base import SEED
 from crescendo.models.selection import SCORES, SPLITS, split_scores
-from crescendo.operators.features import CUMULATIVE, GROWTH, LEAKY_CUMULATIVE, FeatureOptions, derive_features, select_features
+from crescendo.operators.features import (
+    CUMULATIVE,
+    GROWTH,
+    LEAKY_CUMULATIVE,
+    FeatureOptions,
+    derive_features,
+    select_features,
+)
 from crescendo.operators.frames import complete_rows
 from crescendo.operators.training import LABEL, TrainingSet
 from crescendo.plans.features import load_training
@@ -149,7 +156,9 @@ def train_forecaster(spark: SparkSession, data_dir: str, output_dir: str) -> boo
     panel = load_panel(spark, data_dir)
     chosen = select_features(panel, CUMULATIVE)
     columns = (*ROW, f"{chosen.target} AS target", *chosen.features)
-    table = write_parquet(derive_features(panel, chosen).selectExpr(*columns), storage.child(output_dir, FEATURES_TABLE))
+    table = write_parquet(
+        derive_features(panel, chosen).selectExpr(*columns), storage.child(output_dir, FEATURES_TABLE)
+    )
     training = TrainingSet.prepare(table, "target", chosen.features, n_folds=0)
     if training.split.n_train:
         standard_model("ridge_regression").fit(training.train).save(spark, storage.child(output_dir, MODEL_FOLDER))
@@ -163,7 +172,9 @@ def score_features(spark: SparkSession, data_dir: str, model_dir: str, output_di
     """
     model = load_model(spark, model_dir)
     forecasts = model.predict(complete_rows(read_path(spark, data_dir), model.features)).drop(*model.features)
-    return write_parquet(forecasts, storage.child(storage.output_folder(spark, output_dir, "forecasts"), FORECASTS_TABLE))
+    return write_parquet(
+        forecasts, storage.child(storage.output_folder(spark, output_dir, "forecasts"), FORECASTS_TABLE)
+    )
 
 
 def model_save_and_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -171,7 +182,9 @@ def model_save_and_score(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = storage.output_folder(spark, output_dir, "forecaster")
     if not train_forecaster(spark, data_dir, folder):
         return records_frame(spark, [], "artist_id bigint, seq bigint, week string, has_target boolean, y_pred double")
-    forecasts = score_features(spark, storage.child(folder, FEATURES_TABLE), storage.child(folder, MODEL_FOLDER), folder)
+    forecasts = score_features(
+        spark, storage.child(folder, FEATURES_TABLE), storage.child(folder, MODEL_FOLDER), folder
+    )
     return forecasts.select(*ROW, F.isnotnull("target").alias("has_target"), "y_pred")
 
 
@@ -214,4 +227,6 @@ def _compare_variants(
 
 
 def _write_importances(spark: SparkSession, model: Model, folder: str) -> None:
-    write_listing(spark, storage.child(folder, IMPORTANCE_FILE), "feature string, importance double", model.top_features())
+    write_listing(
+        spark, storage.child(folder, IMPORTANCE_FILE), "feature string, importance double", model.top_features()
+    )

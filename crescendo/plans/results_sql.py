@@ -3,7 +3,9 @@
 from crescendo.plans.feeds_sql import finite
 
 _MODELS = """(
-    WITH documents AS (SELECT run_name, CASE WHEN json_valid(results_json) THEN results_json::JSON END AS doc FROM saved_results),
+    WITH documents AS (
+        SELECT run_name, CASE WHEN json_valid(results_json) THEN results_json::JSON END AS doc FROM saved_results
+    ),
     entries AS (
         SELECT run_name, doc, item.key AS name, item.value AS entry,
                coalesce((item.value ->> 'is_multihorizon') = 'true', false) AS has_horizons
@@ -12,7 +14,10 @@ _MODELS = """(
     SELECT run_name, doc, name AS model, entry FROM entries WHERE NOT has_horizons
     UNION ALL
     SELECT run_name, doc, name || '_' || horizon.key, horizon.value
-    FROM (SELECT *, unnest(map_entries((entry -> 'horizons')::MAP(VARCHAR, JSON))) AS horizon FROM entries WHERE has_horizons)
+    FROM (
+        SELECT *, unnest(map_entries((entry -> 'horizons')::MAP(VARCHAR, JSON))) AS horizon
+        FROM entries WHERE has_horizons
+    )
 )"""
 
 

@@ -93,7 +93,10 @@ def monthly_stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     weeks = dated_rows(read_table(spark, data_dir, STREAMS)).where("platform_name IS NOT NULL")
     weeks = weeks.selectExpr(
-        "artist_id", "lower(platform_name) AS platform", "trunc(week_date, 'month') AS month", f"{STREAM_COUNT} AS streams"
+        "artist_id",
+        "lower(platform_name) AS platform",
+        "trunc(week_date, 'month') AS month",
+        f"{STREAM_COUNT} AS streams",
     )
     months = weeks.groupBy("artist_id", "platform", "month").agg(total("streams"))
     features = {

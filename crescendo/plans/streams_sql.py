@@ -21,7 +21,7 @@ QUALIFY rank <= 100
 
 LAG_FEATURES = f"""
 SELECT artist_id, seq, week, number_of_streams,
-       {", ".join(f"lag(number_of_streams, {rows}) OVER history AS number_of_streams_lag{rows}" for rows in (1, 2, 4, 8))}
+       {", ".join(f"lag(number_of_streams, {k}) OVER history AS number_of_streams_lag{k}" for k in (1, 2, 4, 8))}
 FROM {STREAM_HISTORY} {BY_ARTIST}
 """
 

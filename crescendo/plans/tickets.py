@@ -29,7 +29,9 @@ def minmax_robust_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     scalings = rank_scalings(rows.where("split = 'train'"), TICKET_SALES)
     for method, scaling in scalings.items():
         rows = scaling.apply(rows, f"_{method}")
-    return rows.select("artist_id", "week", "split", *(f"{sale}_{method}" for sale in TICKET_SALES for method in scalings))
+    return rows.select(
+        "artist_id", "week", "split", *(f"{sale}_{method}" for sale in TICKET_SALES for method in scalings)
+    )
 
 
 def genre_encoding(spark: SparkSession, data_dir: str) -> DataFrame:

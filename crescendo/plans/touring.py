@@ -35,7 +35,12 @@ def market_ticket_forecast(spark: SparkSession, data_dir: str, output_dir: str |
     played = Lookup(sales.select(*ARTIST_MARKET).distinct(), ARTIST_MARKET)
     listening = market_listening(played.join(streams, "left_semi") if played.is_small else streams)
     training = TrainingSet.prepare(
-        with_demand_features(sales, listening), "demand", DEMAND_FEATURES, "none", n_folds=0, order=["week", *ARTIST_MARKET]
+        with_demand_features(sales, listening),
+        "demand",
+        DEMAND_FEATURES,
+        outlier_method="none",
+        n_folds=0,
+        order=["week", *ARTIST_MARKET],
     )
     return predict_all(standard_model("ridge_regression"), training, output_dir, keys=[*ARTIST_MARKET, "week"])
 
@@ -62,7 +67,9 @@ def touring_market_selection(
 
     rested = F.coalesce(F.col("last_played") < show_week - timedelta(weeks=rest_weeks), F.lit(True))
     shows = pairs.where(rested).select(*ARTIST_MARKET, F.lit(show_week).alias("monday"))
-    tickets, prices = run_together(lambda: _expected_tickets(sales, listening, shows, fans), lambda: _with_expected_price(pairs))
+    tickets, prices = run_together(
+        lambda: _expected_tickets(sales, listening, shows, fans), lambda: _with_expected_price(pairs)
+    )
     revenue = F.expr("coalesce(expected_tickets * expected_price, 0)")
     candidates = storage.checkpoint(prices.join(tickets, list(ARTIST_MARKET)).withColumn("expected_revenue", revenue))
 
@@ -103,7 +110,9 @@ def _pair_totals(history: DataFrame, show_week: date) -> DataFrame:
 
 def _engaged_fans(spark: SparkSession, data_dir: str) -> Lookup:
     accounts = read_table(spark, data_dir, ACCOUNTS).where("artist_id IS NOT NULL")
-    fans = accounts.selectExpr("artist_id", "num_followers * engagement_rate * coalesce(audience_credibility, 1) AS fans")
+    fans = accounts.selectExpr(
+        "artist_id", "num_followers * engagement_rate * coalesce(audience_credibility, 1) AS fans"
+    )
     return Lookup(fans.where("fans >= 0").groupBy(*ARTIST).agg(total("fans")), ARTIST)
 
 
@@ -113,7 +122,11 @@ def _expected_tickets(sales: DataFrame, listening: DataFrame, shows: DataFrame,
     rows = with_sql(fans.join(with_demand_features(stack([sales, shows]), listening), "left"), audience)
     past = Examples(rows.where("demand IS NOT NULL"), [*DEMAND_FEATURES, *audience], "demand")
     future = rows.where("demand IS NULL")
-    future = standard_model("ridge_regression").fit(past).predict(future) if past.n else future.withColumn("y_pred", F.lit(0.0))
+    future = (
+        standard_model("ridge_regression").fit(past).predict(future)
+        if past.n
+        else future.withColumn("y_pred", F.lit(0.0))
+    )
     return future.selectExpr(*ARTIST_MARKET, "fans", "expm1(greatest(y_pred, 0)) AS expected_tickets")
 
 
@@ -135,5 +148,6 @@ def _with_expected_price(pairs: DataFrame) -> DataFrame:
         F.sum(F.col("revenue") / F.col("market_price")).alias("revenue"), total("priced_tickets"), total("listening")
     )
     premiums = artists.select(*ARTIST, blended(F.lit(1.0)).alias("premium"), F.col("listening").alias("all_listening"))
-    price, share = blended(F.expr("premium * market_price")), F.expr("coalesce(try_divide(listening, all_listening), 0)")
+    price = blended(F.expr("premium * market_price"))
+    share = F.expr("coalesce(try_divide(listening, all_listening), 0)")
     return Lookup(premiums, ARTIST).join(priced).withColumns({"expected_price": price, "listener_share": share})

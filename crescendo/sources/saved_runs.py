@@ -40,7 +40,9 @@ def read_predictions(spark: SparkSession, location: str) -> DataFrame:
     files = spark.read.options(**CSV_READ_OPTIONS).csv(storage.child(location, "{*,*/*}", PREDICTIONS_FILE))
     tail = rf"/{PREDICTIONS_FILE}(?:/[^/]+)?$"
     run_name, model = _path_part(rf"/([^/]+)/[^/]+{tail}"), _path_part(rf"/([^/]+){tail}")
-    return conform(files.select(run_name.alias("run_name"), model.alias("model"), "artist_id", "week", "y_true", "y_pred"))
+    return conform(
+        files.select(run_name.alias("run_name"), model.alias("model"), "artist_id", "week", "y_true", "y_pred")
+    )
 
 
 def _path_part(pattern: str) -> Column:

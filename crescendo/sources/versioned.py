@@ -31,7 +31,7 @@ class VersionedTable:
         compact_after: int = COMPACT_AFTER,
     ):
         self._spark, self._folder, self._keys, self._schema = spark, folder, list(keys), schema
-        self._compact_after = compact_after
+        self._commits, self._compact_after = storage.child(folder, "commits"), compact_after
 
     @property
     def version(self) -> int:
@@ -58,23 +58,25 @@ class VersionedTable:
         rows = reader.parquet(*map(self._data_folder, markers))
         if self._keys and len(markers) > 1:
             changes = rows.where(F.col("_version") > _version_of(markers[0]))
-            latest = changes.groupBy(*(F.col(key).alias(f"_{key}") for key in self._keys)).agg(F.max("_version").alias("_latest"))
+            latest = changes.groupBy(*(F.col(key).alias(f"_{key}") for key in self._keys)).agg(
+                F.max("_version").alias("_latest")
+            )
             same_key = [F.col(key) == F.col(f"_{key}") for key in self._keys]
             rows = rows.join(latest, [*same_key, F.col("_version") < F.col("_latest")], "left_anti")
         return rows.drop("_version")
 
     def _markers(self) -> list[str]:
         """The markers from the latest snapshot on, in order."""
-        names = [name for name in storage.list_names(self._spark, storage.child(self._folder, "commits")) if name[0].isdigit()]
+        names = [name for name in storage.list_names(self._spark, self._commits) if name[0].isdigit()]
         return names[max((at for at, name in enumerate(names) if name.endswith(".snapshot")), default=0) :]
 
     def _data_folder(self, marker: str) -> str:
-        return storage.child(self._folder, storage.read_text(self._spark, storage.child(self._folder, "commits", marker)))
+        return storage.child(self._folder, storage.read_text(self._spark, storage.child(self._commits, marker)))
 
     def _write(self, version: int, rows: DataFrame, snapshot: bool) -> None:
         name = storage.unique_name(f"rows-{version}")
         rows.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(storage.child(self._folder, name))
-        storage.write_text(self._spark, storage.child(self._folder, "commits", _marker(version, snapshot)), name)
+        storage.write_text(self._spark, storage.child(self._commits, _marker(version, snapshot)), name)
 
 
 def _marker(version: int, snapshot: bool) -> str:

@@ -45,7 +45,9 @@ class LatestFeatures(LiveTable):
         counts = arrived.groupBy(*ARTIST).agg(F.count("*").alias("n_rows"))
         stored = self.table.read().join(counts, list(ARTIST), "left_semi")
         candidates = stack([stored.select(*ARTIST, F.inline("latest")), arrived])
-        kept = top_per_group(candidates, ARTIST, [F.desc("week_date"), F.desc_nulls_first("max_following")], KEPT_ROWS, "place")
+        kept = top_per_group(
+            candidates, ARTIST, [F.desc("week_date"), F.desc_nulls_first("max_following")], KEPT_ROWS, "place"
+        )
         entries = kept.select(*ARTIST, F.struct("place", "week_date", "max_following").alias("entry"))
         artists = stack([entries, stored.select(*ARTIST, "n_rows"), counts]).groupBy(*ARTIST)
         latest = artists.agg(F.sum("n_rows").alias("n_rows"), F.sort_array(F.collect_list("entry")).alias("latest"))

@@ -43,7 +43,7 @@ class ErrorMonitor(LiveTable):
 def score_stream(
     spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Score the feature rows that arrive in the Parquet folder ``data_dir`` with the regressor saved in ``model_dir``."""
+    """Score feature rows as they arrive in the Parquet folder ``data_dir``, with the regressor in ``model_dir``."""
     features = conform(spark.readStream.schema(spark.read.parquet(data_dir).schema).parquet(data_dir))
     table = Predictions(spark, storage.output_folder(spark, output_dir, "predictions"), load_model(spark, model_dir))
     return table.follow(features, every=every)

@@ -6,7 +6,10 @@ from crescendo.plans.predictions_sql import JUDGED, MAE, R2, RMSE
 CUMULATIVE_STREAMS = f"""
 SELECT *, CASE WHEN streams IS NOT NULL THEN sum(streams) OVER (PARTITION BY artist_id ORDER BY week) END::BIGINT
           AS cumulative_streams
-FROM (SELECT artist_id, week, count(*) AS n_rows, sum(number_of_streams)::BIGINT AS streams FROM {STREAM_HISTORY} GROUP BY ALL)
+FROM (
+    SELECT artist_id, week, count(*) AS n_rows, sum(number_of_streams)::BIGINT AS streams
+    FROM {STREAM_HISTORY} GROUP BY ALL
+)
 """
 
 TICKET_TOTALS = f"""

@@ -33,7 +33,8 @@ class CumulativeStreams(LiveTable):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         changed = storage.checkpoint(batch)
         stored = self.table.read().drop("cumulative_streams").join(changed, list(ARTIST), "left_semi")
-        weeks = stack([stored.join(changed, list(ARTIST_WEEK), "left_anti"), changed.withColumn("changed", F.col("week"))])
+        unchanged = stored.join(changed, list(ARTIST_WEEK), "left_anti")
+        weeks = stack([unchanged, changed.withColumn("changed", F.col("week"))])
         history = Series.periodic(weeks, ARTIST, "week").with_running({"cumulative_streams": running_total("streams")})
         moved = history.with_totals({"first_changed": "min(changed)"}).rows.where("week >= first_changed")
         self.table.commit(batch_id, moved.drop("seq", "changed", "first_changed"))
@@ -86,11 +87,14 @@ class SocialMatches(LiveTable):
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = self._table("arrivals", (), f"{_KEY_SCHEMA}, {STREAM_COUNT} bigint, max_following bigint, is_social boolean")
+        arrivals = self._table(
+            "arrivals", (), f"{_KEY_SCHEMA}, {STREAM_COUNT} bigint, max_following bigint, is_social boolean"
+        )
         commit_batch(arrivals, batch, batch_id)
         rows = arrivals.read()
         if batch_id:
-            rows = Lookup(arrivals.read(only=batch_id).select(*ARTIST_WEEK).distinct(), ARTIST_WEEK).join(rows, "left_semi")
+            touched = arrivals.read(only=batch_id).select(*ARTIST_WEEK).distinct()
+            rows = Lookup(touched, ARTIST_WEEK).join(rows, "left_semi")
 
         pairs = F.expr("greatest(count_if(is_social), 1D) * greatest(count_if(NOT is_social), 1D)")
         hot = HotKeys(rows, ARTIST_WEEK, pairs)

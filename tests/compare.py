@@ -32,9 +32,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name, kind in zip(actual.column_names, actual.schema.types):
         if pa.types.is_floating(kind):
             assert actual[name].is_null().to_pylist() == expected[name].is_null().to_pylist(), name
-            np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), tolerance, tolerance, err_msg=name)
+            np.testing.assert_allclose(
+                actual[name].to_numpy(), expected[name].to_numpy(), tolerance, tolerance, err_msg=name
+            )
         else:
-            different = [pair for pair in zip(actual[name].to_pylist(), expected[name].to_pylist()) if pair[0] != pair[1]]
+            different = [
+                pair for pair in zip(actual[name].to_pylist(), expected[name].to_pylist()) if pair[0] != pair[1]
+            ]
             assert not different[:5], name
 
 
@@ -53,5 +57,8 @@ def _kind(kind: pa.DataType) -> str:
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    fields = sorted((field for field in table.schema if not pa.types.is_nested(field.type)), key=lambda field: pa.types.is_floating(field.type))
+    fields = sorted(
+        (field for field in table.schema if not pa.types.is_nested(field.type)),
+        key=lambda field: pa.types.is_floating(field.type),
+    )
     return table.sort_by([(field.name, "ascending") for field in fields])

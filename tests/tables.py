@@ -17,9 +17,13 @@ from crescendo.sources import schemas
 FIRST_MONDAY = date(2020, 10, 5)
 
 BAD_DATES = (None, "", "n/a", "2023-02-30", "2022-W17", "2021-1-4", "2021-01-4 ", " 2021-01-04", "2021-01-04T00")
-ODD_NAMES = ('Say "Hi"', "A, B", "back\\slash\\", "two\nlines", "cr\r\nlf", "  padded  ", "Zoë 🎵", "", None, "#1", "null")
+ODD_NAMES = (
+    'Say "Hi"', "A, B", "back\\slash\\", "two\nlines", "cr\r\nlf", "  padded  ", "Zoë 🎵", "", None, "#1", "null"
+)
 
-_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")
+}
 
 
 def day(week: int, weekday: int = 0) -> str:

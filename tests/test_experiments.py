@@ -13,8 +13,8 @@ import pytest
 from crescendo import cli
 from crescendo.models import load_model
 from crescendo.plans import experiments, features_sql, panel_sql, predictions, regression, results
-from crescendo.plans.experiments import RunOptions
 from crescendo.plans.report_page import LEAKAGE_WARNING
+from crescendo.plans.run import RunOptions
 from tests.brute_force import Prepared
 from tests.compare import run_sql
 
@@ -41,11 +41,14 @@ def test_the_results_folder_is_complete(spark, run):
     analysis = ("feature_contributions", "feature_trend_lines", "weekly_errors", "residual_histogram", "artist_series")
     names = ["panel.parquet", "artists.json", *(f"analysis/{table}.csv" for table in analysis)]
     assert [name for name in names if not (folder / name).exists()] == []
-    pd.testing.assert_frame_equal(pd.read_csv(folder / "model_comparison.csv", index_col=0), comparison, check_dtype=False)
+    pd.testing.assert_frame_equal(
+        pd.read_csv(folder / "model_comparison.csv", index_col=0), comparison, check_dtype=False
+    )
     importances = pd.read_csv(folder / "analysis/feature_importance_comparison.csv")
     assert len(importances) == 15 and set(comparison.index) < set(importances)
+    features = json.loads((folder / "feature_names.json").read_text())
     for model in comparison.index:
-        assert load_model(spark, f"{folder}/{model}/model").features == json.loads((folder / "feature_names.json").read_text())
+        assert load_model(spark, f"{folder}/{model}/model").features == features
         assert len(pd.read_csv(folder / model / "feature_importance.csv")) == 20
         assert model in (folder / "report.html").read_text()
 
@@ -62,9 +65,12 @@ def test_the_report_jobs_read_a_run_back_from_its_folder(spark, run):
         report = results.results_report(spark, str(location)).toPandas().set_index("model").loc[comparison.index]
         assert set(report["run_name"]) == {folder.name}
         pd.testing.assert_frame_equal(report[["rank", "test_r2"]], comparison[["rank", "test_r2"]])
-    scores = predictions.prediction_diagnostics(spark, str(folder.parent)).toPandas().set_index("model").loc[comparison.index]
+    scores = predictions.prediction_diagnostics(spark, str(folder.parent)).toPandas()
+    scores = scores.set_index("model").loc[comparison.index]
     assert set(scores["run_name"]) == {folder.name}
-    np.testing.assert_allclose(scores[["n", "rmse", "mae", "r2"]], comparison[["n_test", "test_rmse", "test_mae", "test_r2"]])
+    np.testing.assert_allclose(
+        scores[["n", "rmse", "mae", "r2"]], comparison[["n_test", "test_rmse", "test_mae", "test_r2"]]
+    )
 
 
 def test_importance_rankings_are_those_of_the_run(spark, data_dir, run):
@@ -76,7 +82,8 @@ def test_importance_rankings_are_those_of_the_run(spark, data_dir, run):
 
 
 def test_the_imputed_run_models_the_filled_panel(spark, messy_dir):
-    table = run_sql(features_sql.GROWTH_FEATURE_TABLE.replace(panel_sql.PANEL, panel_sql.FILLED_PANEL), messy_dir).to_pandas()
+    filled_features = features_sql.GROWTH_FEATURE_TABLE.replace(panel_sql.PANEL, panel_sql.FILLED_PANEL)
+    table = run_sql(filled_features, messy_dir).to_pandas()
     prepared = Prepared.of(
         table, "number_of_streams_target", features_sql.GROWTH_FEATURES, lambda y: y.clip(*np.percentile(y, [1, 99]))
     )
@@ -113,7 +120,8 @@ def test_a_sweep_stops_at_a_failure_and_keeps_what_is_finished(spark, messy_dir,
 
 def test_the_command_line_passes_options_to_the_job(spark, messy_dir, tmp_path, capsys):
     options = "--impute-missing --lags 1 2 --cv-folds 2 --artist-sample-size 3 --outlier-method remove".split()
-    cli.main(["run_experiment", "--data-dir", messy_dir, "--output-dir", str(tmp_path), *options, "--save-result", f"{tmp_path}/result"])
+    folders = ["--data-dir", messy_dir, "--output-dir", str(tmp_path), "--save-result", f"{tmp_path}/result"]
+    cli.main(["run_experiment", *folders, *options])
     document = json.loads((tmp_path / "results.json").read_text())
     assert (document["config"]["lags"], document["data_summary"]["n_artists"]) == ([1, 2], 3)
     assert spark.read.parquet(f"{tmp_path}/result").count() == 1

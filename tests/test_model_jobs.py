@@ -10,7 +10,16 @@ import pandas as pd
 import pytest
 
 from crescendo.operators.features import GROWTH
-from crescendo.plans import classification, experiments, features, features_sql, regression, segments, streams_sql, tuning
+from crescendo.plans import (
+    classification,
+    experiments,
+    features,
+    features_sql,
+    regression,
+    segments,
+    streams_sql,
+    tuning,
+)
 from crescendo.plans.features_sql import CUMULATIVE_FEATURES, GROWTH_FEATURES
 from tests.brute_force import TIME_ORDER, Prepared, ridge
 from tests.compare import run_sql
@@ -22,7 +31,9 @@ def shared_training_sets():
     prepare = cache(features.load_training)
     with pytest.MonkeyPatch.context() as patch:
         for module in (features, regression, tuning):
-            patch.setattr(module, "load_training", lambda spark, folder, options=GROWTH: prepare(spark, folder, options))
+            patch.setattr(
+                module, "load_training", lambda spark, folder, options=GROWTH: prepare(spark, folder, options)
+            )
         yield
 
 
@@ -32,7 +43,9 @@ def table(data_dir) -> pd.DataFrame:
         run_sql(f"FROM ({sql}) ORDER BY artist_id, seq", data_dir).to_pandas()
         for sql in (features_sql.GROWTH_FEATURE_TABLE, features_sql.CUMULATIVE_FEATURE_TABLE)
     )
-    ahead = {f"total_{rows}": totals.groupby("artist_id")["number_of_streams_target"].shift(1 - rows) for rows in (1, 4, 8)}
+    ahead = {
+        f"total_{rows}": totals.groupby("artist_id")["number_of_streams_target"].shift(1 - rows) for rows in (1, 4, 8)
+    }
     return growth.join(totals[totals.columns.difference(growth.columns)]).assign(**ahead)
 
 
@@ -163,7 +176,10 @@ def test_the_scatter_sample_is_uniform_and_repeatable(spark, data_dir, growth):
     assert features.scatter_sample(spark, data_dir).count() == growth.m
 
 
-@pytest.mark.parametrize(("job", "score", "threshold"), [(classification.direction_forest, "p_up", 0.5), (classification.direction_svm, "margin", 0)])
+@pytest.mark.parametrize(
+    ("job", "score", "threshold"),
+    [(classification.direction_forest, "p_up", 0.5), (classification.direction_svm, "margin", 0)],
+)
 def test_direction_beats_guessing_the_larger_class(spark, data_dir, growth, tmp_path, job, score, threshold):
     rows = in_time_order(job(spark, data_dir, str(tmp_path)), growth)
     assert list(rows["y_true"]) == list(growth.rows["number_of_streams_target"] > 0)
@@ -190,7 +206,9 @@ def test_credibility_probabilities_minimise_the_penalised_log_loss(spark, data_d
         gradient = known.T @ (probabilities(known) - labels.to_numpy()) + np.diag([1, 1, 1, 0]) @ coefficients
         coefficients -= gradient / len(known)
 
-    rows = classification.credibility_logistic(spark, data_dir).toPandas().pivot(index="account_id", columns="class_name")
+    rows = classification.credibility_logistic(spark, data_dir).toPandas().pivot(
+        index="account_id", columns="class_name"
+    )
     expected = probabilities(x.to_numpy())
     np.testing.assert_allclose(rows["probability"], expected, atol=1e-6)
     assert list(rows["is_predicted"].to_numpy().argmax(axis=1)) == list(expected.argmax(axis=1))

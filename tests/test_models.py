@@ -23,7 +23,17 @@ def table() -> pd.DataFrame:
     a, b = rng.normal(size=300), rng.normal(size=300)
     amount = 3 * a - b + rng.normal(scale=0.3, size=300)
     grade = np.array(["left", "right", "up"])[np.argmax([-a, a, b + 0.3], axis=0)]
-    return pd.DataFrame({"seq": range(300), "a": a, "b": 1e6 * b + 1e8, "copy_of_a": a, "constant": 0.1, "amount": amount, "grade": grade})
+    return pd.DataFrame(
+        {
+            "seq": range(300),
+            "a": a,
+            "b": 1e6 * b + 1e8,
+            "copy_of_a": a,
+            "constant": 0.1,
+            "amount": amount,
+            "grade": grade,
+        }
+    )
 
 
 def examples(spark, table: pd.DataFrame, label) -> Examples:

@@ -9,7 +9,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from crescendo.operators.features import CUMULATIVE, GROWTH, LEAKY_CUMULATIVE, FeatureOptions, derive_features, select_features
+from crescendo.operators.features import (
+    CUMULATIVE,
+    GROWTH,
+    LEAKY_CUMULATIVE,
+    FeatureOptions,
+    derive_features,
+    select_features,
+)
 from crescendo.operators.impute import impute_panel
 from crescendo.operators.panel import STREAM_COLUMNS, build_panel
 from crescendo.operators.series import Series
@@ -58,11 +65,17 @@ def test_the_panel_is_written_in_order_with_its_artists(spark, messy_dir, tmp_pa
 
 def test_each_kind_of_column_is_filled_its_own_way(spark):
     rows = spark.createDataFrame(
-        [(1, 1, 1.0, None, None, None), (1, 2, None, 5, 4, None), (1, 3, 5.0, None, None, None), (2, 1, None, 8, 0, None)],
+        [
+            (1, 1, 1.0, None, None, None),
+            (1, 2, None, 5, 4, None),
+            (1, 3, 5.0, None, None, None),
+            (2, 1, None, 8, 0, None),
+        ],
         "artist_id int, seq int, ages_13_17 double, max_following bigint, st_event_count bigint, avg_views double",
     )
-    filled = impute_panel(Series.numbered(rows, ["artist_id"]), flag=["st_event_count"]).rows.orderBy("artist_id", "seq")
-    assert filled.drop("artist_id", "seq").collect() == [(1, 5, 0, None, 1), (3, 5, 4, None, 0), (5, 5, 0, None, 1), (3, 8, 0, None, 0)]
+    filled = impute_panel(Series.numbered(rows, ["artist_id"]), flag=["st_event_count"]).rows
+    expected = [(1, 5, 0, None, 1), (3, 5, 4, None, 0), (5, 5, 0, None, 1), (3, 8, 0, None, 0)]
+    assert filled.orderBy("artist_id", "seq").drop("artist_id", "seq").collect() == expected
 
 
 @pytest.mark.parametrize(
@@ -91,12 +104,19 @@ def test_without_a_running_total_the_target_is_growth(panel):
 def test_lagged_features_never_see_their_own_or_a_later_row(panel):
     chosen = select_features(panel, FeatureOptions(lag_growth=True))
     measures = panel.rows.drop("artist_id", "seq", "week", "week_date").columns
-    altered = panel.transform(lambda rows: rows.withColumns({name: F.expr(f"IF(seq >= 15, 77, {name})") for name in measures}))
-    before, after = (derive_features(series, chosen).where("seq <= 15").select("artist_id", "seq", *chosen.features) for series in (panel, altered))
+    altered = panel.transform(
+        lambda rows: rows.withColumns({name: F.expr(f"IF(seq >= 15, 77, {name})") for name in measures})
+    )
+    before, after = (
+        derive_features(series, chosen).where("seq <= 15").select("artist_id", "seq", *chosen.features)
+        for series in (panel, altered)
+    )
     assert_same_rows(after, before, tolerance=0)
 
 
-@pytest.mark.parametrize(("n_rows", "n_train"), [(585, 468), (875, 700), (465, 372), (1, 0), (10**15 + 4, 8 * 10**14 + 3)])
+@pytest.mark.parametrize(
+    ("n_rows", "n_train"), [(585, 468), (875, 700), (465, 372), (1, 0), (10**15 + 4, 8 * 10**14 + 3)]
+)
 def test_four_fifths_of_the_rows_train(n_rows, n_train):
     assert TimeSplit(n_rows).n_train == n_train
 
@@ -107,7 +127,9 @@ def test_folds_end_with_the_train_rows():
 
 
 def test_a_week_may_straddle_the_cut(spark):
-    rows = spark.createDataFrame([(week, artist) for week in ("it's", "later") for artist in range(5)], "week string, artist int")
+    rows = spark.createDataFrame(
+        [(week, artist) for week in ("it's", "later") for artist in range(5)], "week string, artist int"
+    )
     placed = split_in_time(rows, ["week", "artist"], n_folds=2).rows
     assert column(placed, "block", "week", "artist") == [0, 0, 0, 0, 1, 1, 2, 2, 3, 3]
     assert column(placed, "split", "week", "artist") == ["train"] * 8 + ["test"] * 2
@@ -119,7 +141,8 @@ def test_refresh_rewrites_only_touched_artists_and_survives_a_stop(spark, messy_
         is_late = [row["artist_id"] in (2, 3) and number % 4 > 0 for number, row in enumerate(rows)]
         early[table] = [row for row, held in zip(rows, is_late) if not held]
         late[table] = [row for row, held in zip(rows, is_late) if held]
-    first, second, store = write_tables(tmp_path / "first", early), write_tables(tmp_path / "second", late), f"{tmp_path}/store"
+    first, second = write_tables(tmp_path / "first", early), write_tables(tmp_path / "second", late)
+    store = f"{tmp_path}/store"
     assert refresh_panel(spark, first, store).where("artist_id IN (2, 3)").isEmpty()
 
     with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):

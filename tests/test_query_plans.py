@@ -12,7 +12,13 @@ from tests.compare import physical_plan
 
 @pytest.mark.parametrize(
     "job",
-    [streams.momentum_features, streams.horizon_targets, followers.rolling_features, markets.market_series_features, tickets.ticket_feeds_merge],
+    [
+        streams.momentum_features,
+        streams.horizon_targets,
+        followers.rolling_features,
+        markets.market_series_features,
+        tickets.ticket_feeds_merge,
+    ],
 )
 def test_one_shuffle_of_only_the_needed_columns(spark, data_dir, job):
     plan = physical_plan(job(spark, data_dir))

@@ -16,7 +16,11 @@ from tests.tables import write_tables
 
 def entry(r2, rmse=1.0, **importances):
     listed = [{"feature": feature, "importance": value} for feature, value in importances.items()]
-    return {"test_metrics": {"r2": r2, "rmse": rmse}, "cv_scores": {"r2_mean": 0.5, "r2_std": 0.25}, "feature_importance": listed}
+    return {
+        "test_metrics": {"r2": r2, "rmse": rmse},
+        "cv_scores": {"r2_mean": 0.5, "r2_std": 0.25},
+        "feature_importance": listed,
+    }
 
 
 @pytest.fixture(scope="module")
@@ -29,9 +33,13 @@ def results_dir(tmp_path_factory) -> str:
         "bare": {"test_metrics": {"rmse": 1.0}},
         "hollow": {"is_multihorizon": True},
     }
-    whole = json.dumps({"config": {"include_cumulative_features": True}, "data_summary": {"n_weeks": 9}, "models": models}, indent=2)
+    whole = json.dumps(
+        {"config": {"include_cumulative_features": True}, "data_summary": {"n_weeks": 9}, "models": models}, indent=2
+    )
     # All documents but the first are deliberately broken or empty.
-    documents = {"whole": whole, "cut": whole[:-2], "none": None, "blank": "", "list": "[]", "no_models": '{"models": {}}'}
+    documents = {
+        "whole": whole, "cut": whole[:-2], "none": None, "blank": "", "list": "[]", "no_models": '{"models": {}}'
+    }
     rows = [{"run_name": name, "results_json": text} for name, text in documents.items()]
     return write_tables(tmp_path_factory.mktemp("results"), {SAVED_RESULTS: rows})
 
@@ -46,7 +54,9 @@ def test_models_are_ranked_and_graded(spark, results_dir, tmp_path):
         ("rank", "limited", "tree", False),
         ("random_forest_1w", "limited", "tree", False),
     ]
-    lines = [json.loads(line) for part in tmp_path.glob("reports.json/part-*") for line in part.read_text().splitlines()]
+    lines = [
+        json.loads(line) for part in tmp_path.glob("reports.json/part-*") for line in part.read_text().splitlines()
+    ]
     written = {line["run_name"]: line for line in lines}
     assert set(written) == {"whole", "no_models"}
     assert (written["whole"]["data_summary"], written["whole"]["leakage_warning"]) == ({"n_weeks": 9}, True)
@@ -55,7 +65,9 @@ def test_models_are_ranked_and_graded(spark, results_dir, tmp_path):
 def test_stability_of_odd_entries(spark, results_dir):
     stability = results.model_stability(spark, results_dir)
     assert_same_rows(stability, run_sql(results_sql.STABILITY, results_dir))
-    assert stability.where("model = 'random_forest_4w'").select("title", "is_stable").first() == ("Random Forest 4W", True)
+    assert stability.where("model = 'random_forest_4w'").select("title", "is_stable").first() == (
+        "Random Forest 4W", True
+    )
 
 
 def test_every_model_gets_a_column_whatever_its_name(spark, results_dir, tmp_path):
@@ -74,7 +86,9 @@ def test_an_absent_location_is_an_error(spark, tmp_path, job):
 
 def saved(folder, pairs) -> str:
     key = {"run_name": "run", "model": "model", "artist_id": 1, "week": "2021-W01"}
-    return write_tables(folder, {SAVED_PREDICTIONS: [{**key, "y_true": y_true, "y_pred": y_pred} for y_true, y_pred in pairs]})
+    return write_tables(
+        folder, {SAVED_PREDICTIONS: [{**key, "y_true": y_true, "y_pred": y_pred} for y_true, y_pred in pairs]}
+    )
 
 
 def test_constant_labels_and_residuals(spark, tmp_path):

@@ -58,9 +58,15 @@ def test_features_match_pandas_however_histories_are_cut(spark, limits, group_ro
     assert (series.long is None) == (group_rows is None)
     series = with_momentum(series, "x").with_totals({"size": "count(*)"})
     series = series.with_running(
-        {"total": windows.running_total("x"), "forward": windows.forward_fill("x"), "backward": windows.backward_fill("x")}
+        {
+            "total": windows.running_total("x"),
+            "forward": windows.forward_fill("x"),
+            "backward": windows.backward_fill("x"),
+        }
+    )
+    series = series.with_windows(
+        {"lag": windows.lag("x", 4), "lead": windows.lead("x", 8), "spread": windows.rolling_std("x", 12)}
     )
-    series = series.with_windows({"lag": windows.lag("x", 4), "lead": windows.lead("x", 8), "spread": windows.rolling_std("x", 12)})
     actual = series.rows.orderBy("time").toPandas()
 
     def expected_for(x: pd.Series) -> pd.DataFrame:

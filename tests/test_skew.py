@@ -27,7 +27,9 @@ def test_hot_keys_divide_the_rows(spark, limits):
 @pytest.mark.parametrize("broadcast_bytes", [None, 0], ids=["broadcast", "salted"])
 def test_fan_out_is_a_left_join_spread_over_tasks(spark, limits, broadcast_bytes):
     limits(group_rows=20, broadcast_bytes=broadcast_bytes)
-    sizes = {"both": (90, 70), "left": (200, 1), "right": (2, 30), "unmatched": (50, 0), "unused": (0, 50), None: (30, 3)}
+    sizes = {
+        "both": (90, 70), "left": (200, 1), "right": (2, 30), "unmatched": (50, 0), "unused": (0, 50), None: (30, 3)
+    }
     left = spark.createDataFrame([(key, 1) for key, (n, _) in sizes.items() for _ in range(n)], "key string, a int")
     right = spark.createDataFrame([(key, b) for key, (_, n) in sizes.items() for b in range(n)], "key string, b int")
     joined = Lookup(right, ["key"]).fan_out(left)
@@ -39,7 +41,9 @@ def test_fan_out_is_a_left_join_spread_over_tasks(spark, limits, broadcast_bytes
 def test_ordinals_are_gapless_across_many_ranges(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        rows = spark.range(5000).selectExpr("CASE WHEN id % 3 = 0 THEN 7 WHEN id % 50 > 0 THEN id * 7919 % 1000 END AS x")
+        rows = spark.range(5000).selectExpr(
+            "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 50 > 0 THEN id * 7919 % 1000 END AS x"
+        )
         numbered, count = with_ordinal(rows, ["x"])
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

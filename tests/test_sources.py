@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from crescendo.operators.frames import present
 from crescendo.plans.ingest import ingest_csv_feeds
 from crescendo.sources import schemas, storage
 from crescendo.sources.feeds import read_feeds, read_table
@@ -68,7 +69,7 @@ def test_ingest_keeps_every_row_and_value(spark, messy_dir, tmp_path):
         kept, rejected = read_table(spark, output, feed), read_table(spark, f"{output}/rejected", feed)
         assert_same_rows(kept.union(rejected).drop("week"), original)
         assert (report[feed].rows_kept, report[feed].rows_rejected) == (kept.count(), rejected.count())
-        assert kept.count() == kept.dropna(subset=[name for name in ("artist_id", "week") if name in kept.columns]).count()
+        assert kept.count() == kept.dropna(subset=present(kept, ["artist_id", "week"])).count()
 
 
 @pytest.mark.parametrize("compact_after", [16, 2])

@@ -51,10 +51,17 @@ def test_shuffled_deliveries_and_a_replayed_batch(spark, tmp_path, kind):
 def test_a_late_row_rewrites_only_its_week_and_the_later_ones(spark, tmp_path):
     def deliver(*rows):
         records = [
-            {"artist_id": artist, "platform_name": "Spotify", "week_start_date": day(week), "number_of_streams": streams}
+            {
+                "artist_id": artist,
+                "platform_name": "Spotify",
+                "week_start_date": day(week),
+                "number_of_streams": streams,
+            }
             for artist, week, streams in rows
         ]
-        weekly.stream_cumulative_streams(spark, write_tables(tmp_path / "inbox", {schemas.STREAMS: records}), f"{tmp_path}/live")
+        weekly.stream_cumulative_streams(
+            spark, write_tables(tmp_path / "inbox", {schemas.STREAMS: records}), f"{tmp_path}/live"
+        )
 
     deliver((1, 0, 1), (1, 2, None), (1, 3, 4), (2, 3, 9))
     deliver((1, 1, 2))
@@ -62,12 +69,18 @@ def test_a_late_row_rewrites_only_its_week_and_the_later_ones(spark, tmp_path):
     assert rewritten.orderBy("week").select("artist_id", "cumulative_streams").collect() == [(1, 3), (1, None), (1, 7)]
 
 
-@pytest.mark.parametrize(("name", "options"), [("ridge_regression", {}), ("random_forest_regressor", {"n_estimators": 2})])
+@pytest.mark.parametrize(
+    ("name", "options"), [("ridge_regression", {}), ("random_forest_regressor", {"n_estimators": 2})]
+)
 def test_streamed_rows_are_scored_once_as_in_batch(spark, tmp_path, name, options):
-    rows = spark.range(40).selectExpr("id AS artist_id", "1L AS seq", "'2021-W01' AS week", "nullif(id % 7, 3) AS x", "double(id % 7) AS y_true")
+    rows = spark.range(40).selectExpr(
+        "id AS artist_id", "1L AS seq", "'2021-W01' AS week", "nullif(id % 7, 3) AS x", "double(id % 7) AS y_true"
+    )
     model = create_model(name, **options).fit(Examples(rows.dropna(), ["x"]))
     model.save(spark, f"{tmp_path}/model")
     for half in ("artist_id < 25", "artist_id >= 25"):
         rows.where(half).write.mode("append").parquet(f"{tmp_path}/features")
         scored = scoring.score_stream(spark, f"{tmp_path}/features", f"{tmp_path}/model", f"{tmp_path}/live")
-    assert_same_rows(scored, model.predict(rows).select("artist_id", "seq", "week", F.isnotnull("x").alias("scored"), "y_pred"))
+    assert_same_rows(
+        scored, model.predict(rows).select("artist_id", "seq", "week", F.isnotnull("x").alias("scored"), "y_pred")
+    )

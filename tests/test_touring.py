@@ -32,14 +32,22 @@ def world() -> tuple[dict[str, list[dict]], dict[tuple[int, int], float]]:
             tables[schemas.MARKET_STREAMS].append({**pair, "week_start_date": day(week), "number_of_streams": streams})
         for week in {UNPLAYED: [], JUST_PLAYED: [WEEKS - 1]}.get(market, rng.sample(range(2, 50), 4)):
             tickets = int(size * rng.uniform(0.8, 1.2))
-            sale = {**pair, "start_date": day(week), "st_num_tickets": tickets, "st_order_value": tickets * (150.0 if market == DEAR else 50.0)}
+            sale = {
+                **pair,
+                "start_date": day(week),
+                "st_num_tickets": tickets,
+                "st_order_value": tickets * (150.0 if market == DEAR else 50.0),
+            }
             tables[rng.choice([schemas.MARKET_TICKETS_L, schemas.MARKET_TICKETS_T])].append(sale)
-    tables[schemas.ACCOUNTS] = [{"account_id": 1, "artist_id": 0, "num_followers": 1000, "engagement_rate": 0.1, "audience_credibility": 0.5}]
+    tables[schemas.ACCOUNTS] = [
+        {"account_id": 1, "artist_id": 0, "num_followers": 1000, "engagement_rate": 0.1, "audience_credibility": 0.5}
+    ]
     return tables, appeal
 
 
 def forecast(spark, folder, tables) -> pd.DataFrame:
-    return touring.market_ticket_forecast(spark, write_tables(folder, tables)).orderBy("week", "artist_id", "dma_id").toPandas()
+    rows = touring.market_ticket_forecast(spark, write_tables(folder, tables))
+    return rows.orderBy("week", "artist_id", "dma_id").toPandas()
 
 
 def test_the_forecast_is_accurate_and_sees_only_earlier_weeks(spark, tmp_path):
@@ -62,8 +70,8 @@ def test_the_forecast_covers_every_ticketed_week_of_messy_feeds(spark, messy_dir
     feeds = (f"FROM {dated(feed, 'start_date')}" for feed in (schemas.MARKET_TICKETS_L, schemas.MARKET_TICKETS_T))
     expected = f"""
         SELECT artist_id, dma_id, week,
-               IF(row_number() OVER (ORDER BY week, artist_id, dma_id) <= count(*) OVER () * 4 // 5, 'train', 'test') AS split,
-               ln(1 + greatest(sum(st_num_tickets), 0)) AS y_true
+               IF(row_number() OVER (ORDER BY week, artist_id, dma_id) <= count(*) OVER () * 4 // 5, 'train', 'test')
+               AS split, ln(1 + greatest(sum(st_num_tickets), 0)) AS y_true
         FROM ({" UNION ALL ".join(feeds)}) WHERE dma_id IS NOT NULL GROUP BY artist_id, dma_id, week"""
     rows = touring.market_ticket_forecast(spark, messy_dir)
     assert_same_rows(rows.drop("y_pred"), run_sql(expected, messy_dir))
@@ -73,7 +81,9 @@ def test_the_forecast_covers_every_ticketed_week_of_messy_feeds(spark, messy_dir
 def test_recommendations_follow_demand_price_and_listeners(spark, tmp_path):
     tables, appeal = world()
     rows = touring.touring_market_selection(spark, write_tables(tmp_path, tables), markets=3).toPandas()
-    assert sorted(zip(rows["artist_id"], rows["rank"])) == [(artist, rank) for artist in range(12) for rank in (1, 2, 3)]
+    assert sorted(zip(rows["artist_id"], rows["rank"])) == [
+        (artist, rank) for artist in range(12) for rank in (1, 2, 3)
+    ]
     assert JUST_PLAYED not in set(rows["dma_id"])
 
     best = rows[rows["rank"] == 1].set_index("artist_id")
@@ -90,4 +100,6 @@ def test_without_any_sales_listeners_decide(spark, tmp_path):
     tables, appeal = world()
     tables |= {schemas.MARKET_TICKETS_L: [], schemas.MARKET_TICKETS_T: []}
     for row in touring.touring_market_selection(spark, write_tables(tmp_path, tables), markets=1).collect():
-        assert appeal[row.artist_id, row.dma_id] > 0.9 * max(size for pair, size in appeal.items() if pair[0] == row.artist_id)
+        assert appeal[row.artist_id, row.dma_id] > 0.9 * max(
+            size for pair, size in appeal.items() if pair[0] == row.artist_id
+        )
