@@ -16,7 +16,7 @@ from crescendo.operators.training import Examples
 from crescendo.operators.vectors import VECTOR
 from crescendo.sources.storage import child
 
-# A forest exchanges one histogram per node, feature and partition, so each further level doubles its cost.
+# Tasks exchange a histogram per node and feature: each level doubles that cost, and deep trees get fewer bins.
 _TREE_DEFAULTS = {"n_estimators": 100, "min_samples_leaf": 1, "seed": SEED}
 FOREST_DEFAULTS = {**_TREE_DEFAULTS, "max_depth": 6, "max_bins": 32}
 BOOSTING_DEFAULTS = {**_TREE_DEFAULTS, "max_depth": 3, "max_bins": 128, "learning_rate": 0.1, "subsample": 1.0}
@@ -112,4 +112,4 @@ class DeepBoostedRegressor(BoostedRegressor):
     """Spark ML boosting with XGBoost's default depth and learning rate, and no penalty on leaves."""
 
     name = "xgboost"
-    defaults = {**BOOSTING_DEFAULTS, "max_depth": 6, "learning_rate": 0.3}
+    defaults = {**BOOSTING_DEFAULTS, "max_depth": 6, "max_bins": 32, "learning_rate": 0.3}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crescendo.functions.calendar import iso_week
 from crescendo.operators.frames import stack, with_sql
-from crescendo.operators.skew import Lookup
+from crescendo.operators.skew import Lookup, partitioned_by
 from crescendo.operators.weeks import ARTIST_MARKET, market_rows
 from crescendo.session import run_together
 from crescendo.sources.schemas import STREAM_COUNT
@@ -76,11 +76,13 @@ def with_demand_features(weeks: DataFrame, listening: DataFrame) -> DataFrame:
     strictly earlier weeks. Without such history a feature is 0, and its ``has_`` companion says so.
     """
     asked = weeks.select(*ARTIST_MARKET, "monday", "demand", F.lit(True).alias("asked"))
-    timeline = with_sql(stack([asked, listening]), _over(_PAIR_FEATURES, *ARTIST_MARKET))
+    timeline = with_sql(partitioned_by(stack([asked, listening]), ARTIST_MARKET), _over(_PAIR_FEATURES, *ARTIST_MARKET))
     rows = checkpoint(timeline.where("asked").drop("asked", "streams"))
 
     def history(key: str, features: Mapping[str, str]) -> Lookup:
-        totals = rows.groupBy(key, "monday").agg(F.sum("demand").alias("demand"), F.count("demand").alias("n"))
+        # Decimals add up to the same bits in any order, which keeps reruns identical.
+        demand = F.expr("double(sum(CAST(demand AS DECIMAL(12, 9)))) AS demand")
+        totals = rows.groupBy(key, "monday").agg(demand, F.count("demand").alias("n"))
         return Lookup(with_sql(totals, _over(features, key)).drop("demand", "n"), [key, "monday"])
 
     artists, markets = run_together(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crescendo.functions.windows import running_total
 from crescendo.operators.frames import present, stack
 from crescendo.operators.ranking import MIN_HISTORY_ROWS
-from crescendo.operators.reach import count_markets, market_pages
+from crescendo.operators.reach import count_markets, has_markets, is_paged, market_pages
 from crescendo.operators.series import Series
 from crescendo.operators.skew import HotKeys, Lookup, partitioned_by
 from crescendo.operators.tickets import merge_ticket_feeds
@@ -131,7 +131,9 @@ def _hot_artists(stream_rows: DataFrame, sides: Sequence[_Side]) -> HotKeys:
 
 
 def _datable(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    usable = {name: feed for name, feed in feeds.items() if name == schemas.ACCOUNTS or date_column(feed)}
+    usable = {
+        name: feed for name, feed in feeds.items() if name == schemas.ACCOUNTS or date_column(feed) or is_paged(feed)
+    }
     for name in sorted(feeds.keys() - usable.keys()):
         log.warning("Skipping %s: it has no date column", name)
     return usable
@@ -158,7 +160,7 @@ def _reach_side(feeds: Mapping[str, DataFrame]) -> list[_Side]:
     delivered = {
         count: feeds[name]
         for count, name in schemas.REACH_SOURCES.items()
-        if name in feeds and "dma_id" in feeds[name].columns
+        if name in feeds and has_markets(feeds[name])
     }
     if not delivered:
         return []

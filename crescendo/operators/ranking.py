@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crescendo.operators.weeks import ARTIST
 from crescendo.sources.schemas import STREAM_COUNT
 
 MIN_HISTORY_ROWS = 20
@@ -30,10 +31,10 @@ def top_overall(rows: DataFrame, order: Sequence[Column], k: int, rank: str = "r
     return rows.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
-def stream_totals(streams: DataFrame, keys: Sequence[str] = ("artist_id",)) -> DataFrame:
+def stream_totals(streams: DataFrame, keys: Sequence[str] = ARTIST, measure: str = STREAM_COUNT) -> DataFrame:
     """Per key, ``total_streams`` (0 without any value) and ``n_rows``, which counts repeats and nulls too."""
     return streams.groupBy(*keys).agg(
-        F.coalesce(F.sum(STREAM_COUNT), F.lit(0)).alias("total_streams"), F.count("*").alias("n_rows")
+        F.coalesce(F.sum(measure), F.lit(0)).alias("total_streams"), F.count("*").alias("n_rows")
     )
 
 
@@ -42,9 +43,11 @@ def most_streamed_first() -> list[Column]:
     return [F.desc("total_streams"), F.asc("artist_id")]
 
 
-def study_artists(streams: DataFrame, limit: int | None = TOP_ARTISTS, min_rows: int = MIN_HISTORY_ROWS) -> DataFrame:
+def study_artists(
+    streams: DataFrame, limit: int | None = TOP_ARTISTS, min_rows: int = MIN_HISTORY_ROWS, measure: str = STREAM_COUNT
+) -> DataFrame:
     """The artists with at least ``min_rows`` stream rows; given a limit, the most streamed ones with their rank."""
-    eligible = stream_totals(streams).where(F.col("n_rows") >= min_rows)
+    eligible = stream_totals(streams, ARTIST, measure).where(F.col("n_rows") >= min_rows)
     return eligible if limit is None else top_overall(eligible, most_streamed_first(), limit)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crescendo.operators.frames import stack
-from crescendo.operators.weeks import ARTIST_MONDAY, dated_rows, with_week_label
+from crescendo.operators.weeks import ARTIST_MONDAY, date_column, dated_rows, with_week_label
 
 # The 64-bit words of a page.
 WORDS = ("word0", "word1", "word2", "word3")
@@ -21,20 +21,22 @@ PAGE_KEY = (*ARTIST_MONDAY, "feed", "page")
 
 
 def market_pages(feeds: Iterable[DataFrame]) -> DataFrame:
-    """Per artist, week, feed number and page of market ids, a bit for each market seen."""
-    markets = stack(
-        dated_rows(feed).selectExpr(
-            *ARTIST_MONDAY,
-            f"{number} AS feed",
-            "coalesce(shiftright(dma_id, 8), 0) AS page",
-            "int(dma_id & 255) AS bit",
-        )
-        for number, feed in enumerate(feeds)
-    )
-    words = (
-        f"bit_or(IF(shiftright(bit, 6) = {at}, shiftleft(1L, bit & 63), 0L)) AS {word}" for at, word in enumerate(WORDS)
-    )
-    return markets.groupBy(*PAGE_KEY).agg(*map(F.expr, words))
+    """Per artist, week, feed number and page of market ids, a bit for each market seen.
+
+    A feed may itself consist of pages, such as those stored from earlier deliveries.
+    """
+    pages = stack(_row_pages(feed).withColumn("feed", F.lit(number)) for number, feed in enumerate(feeds))
+    return pages.groupBy(*PAGE_KEY).agg(*(F.expr(f"bit_or({word}) AS {word}") for word in WORDS))
+
+
+def is_paged(feed: DataFrame) -> bool:
+    """Whether a market feed has already been reduced by ``market_pages``."""
+    return set(WORDS) <= set(feed.columns)
+
+
+def has_markets(feed: DataFrame) -> bool:
+    """Whether a feed says enough for its markets to be counted."""
+    return is_paged(feed) or ("dma_id" in feed.columns and date_column(feed) is not None)
 
 
 def count_markets(pages: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -47,3 +49,11 @@ def count_markets(pages: DataFrame, names: Iterable[str]) -> DataFrame:
 def market_reach(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per artist and week, the distinct markets in each named feed; null where that feed has no row."""
     return count_markets(market_pages(feeds.values()), feeds)
+
+
+def _row_pages(feed: DataFrame) -> DataFrame:
+    if is_paged(feed):
+        return feed.selectExpr(*ARTIST_MONDAY, "page", *WORDS)
+    bit = "shiftleft(1L, int(dma_id & 63))"
+    words = (f"IF((shiftright(dma_id, 6) & 3) = {at}, {bit}, 0L) AS {word}" for at, word in enumerate(WORDS))
+    return dated_rows(feed).selectExpr(*ARTIST_MONDAY, "coalesce(shiftright(dma_id, 8), 0) AS page", *words)

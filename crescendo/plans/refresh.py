@@ -12,11 +12,12 @@ from crescendo.functions.sql import quote
 from crescendo.operators.frames import stack
 from crescendo.operators.panel import build_panel
 from crescendo.operators.ranking import MIN_HISTORY_ROWS
+from crescendo.operators.reach import has_markets, market_pages
 from crescendo.operators.weeks import ARTIST
 from crescendo.session import map_together
 from crescendo.sources import storage
 from crescendo.sources.feeds import read_feeds
-from crescendo.sources.schemas import STREAMS
+from crescendo.sources.schemas import MARKET_FEEDS, STREAMS
 from crescendo.sources.sinks import read_document, write_document
 from crescendo.sources.versioned import VersionedTable
 
@@ -71,7 +72,7 @@ class PanelStore:
 
     def _land(self, number: int, delivery_id: str, feeds: Mapping[str, DataFrame]) -> dict[str, Any]:
         name = storage.child("deliveries", storage.unique_name(str(number)))
-        feeds = {feed: rows.drop(*UNUSED_COLUMNS) for feed, rows in feeds.items()}
+        feeds = _slimmed(feeds)
         map_together(lambda feed: feeds[feed].write.parquet(storage.child(self._folder, name, feed)), feeds)
         columns = {feed: dict(rows.dtypes) for feed, rows in feeds.items()}
         receipt = {"delivery": delivery_id, "folder": name, "feeds": columns}
@@ -103,6 +104,19 @@ def refresh_panel(spark: SparkSession, data_dir: str, output_dir: str, delivery_
     return store.read()
 
 
+def _slimmed(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """What later refreshes need of a delivery. The large market feeds are reduced once and never read again."""
+    slim = {}
+    for feed, rows in feeds.items():
+        if feed not in MARKET_FEEDS:
+            slim[feed] = rows.drop(*UNUSED_COLUMNS)
+        elif has_markets(rows):
+            slim[feed] = market_pages([rows])
+        else:
+            log.warning("Skipping %s: it has no date or no market column", feed)
+    return slim
+
+
 def _columns(receipts: Sequence[Mapping[str, Any]]) -> dict[str, dict[str, str]]:
     """Each feed's columns and their types over the given deliveries."""
     columns: dict[str, dict[str, str]] = {}

@@ -11,10 +11,11 @@ from crescendo.operators.frames import stack
 from crescendo.operators.reach import PAGE_KEY, WORDS, count_markets, market_pages
 from crescendo.operators.series import Series
 from crescendo.operators.skew import HotKeys, Lookup, partitioned_by
-from crescendo.operators.weeks import ARTIST, ARTIST_MONDAY, ARTIST_WEEK, dated_rows, platform_rows
+from crescendo.operators.weeks import ARTIST, ARTIST_WEEK, dated_rows, platform_rows
 from crescendo.sources import storage
 from crescendo.sources.feeds import read_stream
 from crescendo.sources.schemas import MARKET_STREAMS, SOCIAL, STREAM_COUNT, STREAMS, TICKET_SALES, TICKET_SOURCES
+from crescendo.sources.versioned import VersionedTable
 from crescendo.streaming.live_table import LiveTable, commit_batch
 
 _KEY_SCHEMA = "artist_id bigint, week string"
@@ -64,9 +65,7 @@ class MarketReach(LiveTable):
         words = ", ".join(f"{word} bigint" for word in WORDS)
         pages = self._table("pages", PAGE_KEY, f"artist_id bigint, monday date, feed int, page bigint, {words}")
         commit_batch(pages, batch, batch_id)
-        touched = pages.read()
-        if batch_id:
-            touched = touched.join(pages.read(only=batch_id), list(ARTIST_MONDAY), "left_semi")
+        touched = _touched_weeks(pages, batch_id, "monday")
         self.table.commit(batch_id, count_markets(touched, ["dma_count_streams"]).drop("monday"))
 
 
@@ -91,10 +90,7 @@ class SocialMatches(LiveTable):
             "arrivals", (), f"{_KEY_SCHEMA}, {STREAM_COUNT} bigint, max_following bigint, is_social boolean"
         )
         commit_batch(arrivals, batch, batch_id)
-        rows = arrivals.read()
-        if batch_id:
-            touched = arrivals.read(only=batch_id).select(*ARTIST_WEEK).distinct()
-            rows = Lookup(touched, ARTIST_WEEK).join(rows, "left_semi")
+        rows = _touched_weeks(arrivals, batch_id, "week")
 
         pairs = F.expr("greatest(count_if(is_social), 1D) * greatest(count_if(NOT is_social), 1D)")
         hot = HotKeys(rows, ARTIST_WEEK, pairs)
@@ -143,3 +139,15 @@ def stream_social_join(
     """Match arriving weekly streams with arriving follower counts, whichever comes first."""
     table = SocialMatches(spark, storage.output_folder(spark, output_dir, "social_matches"))
     return table.follow(read_stream(spark, data_dir, STREAMS), read_stream(spark, data_dir, SOCIAL), every=every)
+
+
+def _touched_weeks(table: VersionedTable, batch_id: int, week: str) -> DataFrame:
+    """All of the table's rows for the artist weeks that a batch wrote to.
+
+    Rows arrive roughly in time order, so bounding the weeks lets the scan skip most earlier files.
+    """
+    if batch_id == 0:
+        return table.read()
+    touched = Lookup(table.read(only=batch_id).select(*ARTIST, week).distinct(), [*ARTIST, week])
+    earliest = touched.rows.agg(F.min(week)).first()[0]
+    return touched.join(table.read().where(F.col(week) >= F.lit(earliest)), "left_semi")

@@ -12,10 +12,11 @@ import pytest
 
 from crescendo import cli
 from crescendo.models import load_model
+from crescendo.models.selection import SCORES
 from crescendo.plans import experiments, features_sql, panel_sql, predictions, regression, results
 from crescendo.plans.report_page import LEAKAGE_WARNING
 from crescendo.plans.run import RunOptions
-from tests.brute_force import Prepared
+from tests.brute_force import Prepared, scores
 from tests.compare import run_sql
 
 QUICK = RunOptions(impute_missing=True, lags=(1,), rolling_windows=(4,), cv_folds=2)
@@ -94,6 +95,21 @@ def test_the_imputed_run_models_the_filled_panel(spark, messy_dir):
     assert row == again
 
 
+@pytest.mark.parametrize(
+    ("job", "n_features"),
+    [
+        (experiments.imputed_experiment_run, 84),
+        (experiments.top_artist_experiment_run, 71),
+        (experiments.ticket_experiment_run, 74),
+    ],
+)
+def test_standard_runs_agree_with_their_written_predictions(spark, data_dir, tmp_path, job, n_features):
+    row = job(spark, data_dir, str(tmp_path)).first()
+    written = pd.concat(map(pd.read_csv, tmp_path.glob(f"{row.model}/predictions.csv/part-*")))
+    assert (row.n_features, row.n_test) == (n_features, len(written))
+    assert {score: row[f"test_{score}"] for score in SCORES} == pytest.approx(scores(written.y_true, written.y_pred))
+
+
 def test_unknown_choices_are_rejected_before_any_file_is_written(spark, messy_dir, tmp_path):
     for options in ({"model": "crystal_ball"}, {"outlier_method": "ignore"}, {"target_col": "fame"}):
         with pytest.raises(ValueError, match="Unknown"):

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from crescendo.models.trees import DeepBoostedRegressor
 from crescendo.operators.features import GROWTH
 from crescendo.plans import (
     classification,
@@ -92,6 +93,15 @@ def test_tree_ensembles_explain_held_out_growth(spark, data_dir, growth, job):
     assert figures["test_r2"] > 0.2
 
 
+def test_deep_boosting_fits_the_running_total_closer_than_ridge(spark, data_dir, cumulative, monkeypatch):
+    monkeypatch.setitem(DeepBoostedRegressor.defaults, "n_estimators", 5)
+    rows = in_time_order(regression.boosted_cumulative_model(spark, data_dir), cumulative)
+    np.testing.assert_allclose(rows["y_true"], cumulative.y)
+    boosted, linear = cumulative.figures(rows["y_pred"]), cumulative.figures(cumulative.predictions(10))
+    assert boosted["train_rmse"] < linear["train_rmse"]
+    assert boosted["test_r2"] > 0
+
+
 def test_cross_validation(spark, data_dir, growth):
     folds, expected = tuning.ridge_cross_validation(spark, data_dir).toPandas(), growth.folds(10)
     assert list(folds["n_train"] + folds["n_validation"]) == [*folds["n_train"][1:], growth.m]
