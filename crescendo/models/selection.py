@@ -1,4 +1,4 @@
-"""Judge and choose models on time-ordered folds, so that no fit is ever validated on its own past."""
+"""Score and choose models on time-ordered folds, so that no fit is ever validated on its own past."""
 
 from __future__ import annotations
 

@@ -124,10 +124,10 @@ def _hot_artists(stream_rows: DataFrame, sides: Sequence[_Side]) -> HotKeys:
     weekly = " * ".join(n for n, side in named.items() if "monday" in side.keys)
     timeless = "".join(f" * max({n})" for n, side in named.items() if "monday" not in side.keys)
 
-    def judged_by(grain: Sequence[str]) -> HotKeys:
+    def sized_by(grain: Sequence[str]) -> HotKeys:
         return HotKeys(keys.groupBy(*grain).agg(*counts), ARTIST, F.expr(f"sum({weekly}){timeless}"))
 
-    return judged_by(ARTIST) and judged_by(ARTIST_MONDAY)
+    return sized_by(ARTIST) and sized_by(ARTIST_MONDAY)
 
 
 def _datable(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

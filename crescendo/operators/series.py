@@ -109,13 +109,15 @@ class Series:
             return with_sql(rows, {name: _value(feature, so_far(feature)) for name, feature in features.items()})
 
         def add_in_blocks(rows: DataFrame) -> DataFrame:
-            blocks = checkpoint(rows).withColumn("_block", F.expr(self._block("seq")))
+            blocks = rows.withColumn("_block", F.expr(self._block("seq")))
             carried = {name: f"_carried{index}" for index, name in enumerate(features)}
             carries = self._carries(blocks, {carried[name]: feature for name, feature in features.items()})
             values = {
                 name: _value(feature, so_far(feature, "_block"), carried[name]) for name, feature in features.items()
             }
-            return with_sql(blocks.join(carries, [*self.keys, "_block"]), values).drop("_block", *carried.values())
+            block_key = [*self.keys, "_block"]
+            joined = partitioned_by(blocks, block_key).join(carries, block_key)
+            return with_sql(joined, values).drop("_block", *carried.values())
 
         return self._each(add, add_in_blocks) if features else self
 

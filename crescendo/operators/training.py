@@ -1,4 +1,4 @@
-"""Turn a feature table into the rows that models are fitted and judged on."""
+"""Turn a feature table into the rows that models are fitted and scored on."""
 
 from __future__ import annotations
 

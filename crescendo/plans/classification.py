@@ -86,11 +86,12 @@ def credibility_logistic(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def _save_with_scores(model: Classifier, judged: DataFrame, output_dir: str | None) -> None:
-    spark = judged.sparkSession
+def _save_with_scores(model: Classifier, labelled: DataFrame, output_dir: str | None) -> None:
+    spark = labelled.sparkSession
     folder = storage.output_folder(spark, output_dir, model.name)
     scores, _ = run_together(
-        lambda: model.evaluate(judged).first().asDict(), lambda: model.save(spark, storage.child(folder, MODEL_FOLDER))
+        lambda: model.evaluate(labelled).first().asDict(),
+        lambda: model.save(spark, storage.child(folder, MODEL_FOLDER)),
     )
     write_document(spark, storage.child(folder, METRICS_FILE), scores)
     log.info("%s: %s", model.name, scores)

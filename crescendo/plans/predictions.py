@@ -35,35 +35,35 @@ def write_error_tables(predictions: DataFrame, keys: Sequence[str], folder: str)
 
 def prediction_diagnostics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every saved model's overall scores. The error tables behind its charts are written as CSV."""
-    predictions = _judged(spark, data_dir)
+    predictions = _scorable(spark, data_dir)
     write_error_tables(predictions, RUN_MODEL, storage.output_folder(spark, output_dir, "diagnostics"))
     return overall_scores(predictions, RUN_MODEL)
 
 
 def artist_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's scores for every artist."""
-    return errors_by(_judged(spark, data_dir), [*RUN_MODEL, "artist_id"])
+    return errors_by(_scorable(spark, data_dir), [*RUN_MODEL, "artist_id"])
 
 
 def weekly_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's error week by week, across all artists."""
-    return _weekly(_judged(spark, data_dir), RUN_MODEL)
+    return _weekly(_scorable(spark, data_dir), RUN_MODEL)
 
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's residuals counted in 50 equal bins."""
-    return residual_bins(_judged(spark, data_dir), RUN_MODEL)
+    return residual_bins(_scorable(spark, data_dir), RUN_MODEL)
 
 
 def top_artist_prediction_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted series of each saved model's eight artists with the most predictions."""
-    return longest_series(_judged(spark, data_dir), RUN_MODEL)
+    return longest_series(_scorable(spark, data_dir), RUN_MODEL)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each saved model hits the whole number below the label, which on a logged scale is a size class."""
     classes = {name: F.expr(f"rint({name}) - int(rint({name}) > {name})") for name in ("y_true", "y_pred")}
-    return classification_scores(_judged(spark, data_dir).withColumns(classes), RUN_MODEL)
+    return classification_scores(_scorable(spark, data_dir).withColumns(classes), RUN_MODEL)
 
 
 def artist_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def artist_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes_within(read_predictions(spark, data_dir), RUN_MODEL, "artist_id", "artist_code")
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scorable(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_predictions(spark, data_dir).where("y_true IS NOT NULL AND y_pred IS NOT NULL")
 
 

@@ -1,6 +1,6 @@
 """DuckDB SQL for what the jobs over saved predictions return."""
 
-JUDGED = "(SELECT *, y_true - y_pred AS error FROM saved_predictions WHERE isfinite(y_true) AND isfinite(y_pred))"
+SCORABLE = "(SELECT *, y_true - y_pred AS error FROM saved_predictions WHERE isfinite(y_true) AND isfinite(y_pred))"
 
 MAE = "avg(abs(error)) AS mae"
 RMSE = "sqrt(avg(error * error)) AS rmse"
@@ -9,22 +9,22 @@ R2 = "CASE WHEN min(y_true) < max(y_true) THEN 1 - avg(error * error) / var_pop(
 OVERALL_SCORES = f"""
 SELECT run_name, model, count(*) AS n, count(DISTINCT artist_id) AS n_artists, count(DISTINCT week) AS n_weeks,
        {RMSE}, {MAE}, {R2}, least(min(y_true), min(y_pred)) AS axis_min, greatest(max(y_true), max(y_pred)) AS axis_max
-FROM {JUDGED} GROUP BY run_name, model
+FROM {SCORABLE} GROUP BY run_name, model
 """
 
-ARTIST_ERRORS = f"SELECT run_name, model, artist_id, count(*) AS n, {MAE}, {RMSE}, {R2} FROM {JUDGED} GROUP BY ALL"
+ARTIST_ERRORS = f"SELECT run_name, model, artist_id, count(*) AS n, {MAE}, {RMSE}, {R2} FROM {SCORABLE} GROUP BY ALL"
 
-WEEKLY_ERRORS = f"SELECT run_name, model, week, count(*) AS n, {MAE}, {RMSE} FROM {JUDGED} GROUP BY ALL"
+WEEKLY_ERRORS = f"SELECT run_name, model, week, count(*) AS n, {MAE}, {RMSE} FROM {SCORABLE} GROUP BY ALL"
 
 RESIDUAL_HISTOGRAM = f"""
 WITH axes AS (
     SELECT run_name, model, CASE WHEN min(error) = max(error) THEN 0.5 ELSE 0 END AS padding,
            min(error) - padding AS low, (max(error) + padding - low) / 50 AS width
-    FROM {JUDGED} GROUP BY run_name, model
+    FROM {SCORABLE} GROUP BY run_name, model
 ),
 counts AS (
     SELECT run_name, model, least(floor((error - low) / width), 49) AS bin, count(*) AS n
-    FROM {JUDGED} JOIN axes USING (run_name, model) GROUP BY ALL
+    FROM {SCORABLE} JOIN axes USING (run_name, model) GROUP BY ALL
 )
 SELECT run_name, model, bin::INTEGER AS bin, low + bin * width AS bin_start, bin_start + width AS bin_end,
        coalesce(n, 0) AS n
@@ -35,7 +35,7 @@ LONGEST_SERIES = f"""
 SELECT run_name, model, artist_id,
        (row_number() OVER (PARTITION BY run_name, model, artist_id ORDER BY week, y_true, y_pred) - 1)::INTEGER
        AS position, artist_rank, week, y_true, y_pred, n, mae, r2
-FROM {JUDGED}
+FROM {SCORABLE}
 JOIN (
     SELECT *, row_number() OVER (PARTITION BY run_name, model ORDER BY n DESC, artist_id)::INTEGER AS artist_rank
     FROM ({ARTIST_ERRORS}) QUALIFY artist_rank <= 8
@@ -43,7 +43,7 @@ JOIN (
 """
 
 CLASSIFICATION_SCORES = f"""
-WITH classed AS (SELECT run_name, model, floor(y_true) AS actual, floor(y_pred) AS predicted FROM {JUDGED}),
+WITH classed AS (SELECT run_name, model, floor(y_true) AS actual, floor(y_pred) AS predicted FROM {SCORABLE}),
 classes AS (
     SELECT run_name, model, size, hits, coalesce(hits / n_predicted, 0) AS exactness, hits / size AS recall
     FROM (

@@ -41,7 +41,14 @@ AUDIENCE_QUALITY = ("notable_users_ratio", "audience_credibility")
 AGES = ("ages_13_17", "ages_18_24", "ages_25_34", "ages_35_44", "ages_45_64", "ages_65_")
 GENDERS = ("male_amount", "female_amount")
 ETHNICITIES = ("follower_white", "follower_african_american", "follower_asian", "follower_hispanic")
-PANEL_LANGUAGES = tuple(f"follower_lang_{code}" for code in ("en", "es", "pt", "de", "fr", "zh"))
+PANEL_LANGUAGES = (
+    "follower_lang_en",
+    "follower_lang_es",
+    "follower_lang_pt",
+    "follower_lang_de",
+    "follower_lang_fr",
+    "follower_lang_zh",
+)
 OTHER_LANGUAGES = ("follower_lang_id", "follower_lang_ru")
 
 AUDIENCE_COUNTS = GENDERS + AGES + ETHNICITIES + PANEL_LANGUAGES + OTHER_LANGUAGES

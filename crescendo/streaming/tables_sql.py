@@ -1,7 +1,7 @@
 """DuckDB SQL for what each live table holds once all rows have arrived, in whatever order and batches."""
 
 from crescendo.plans.feeds_sql import FOLLOWER_HISTORY, MARKET_ROWS, STREAM_HISTORY, TICKET_ROWS, finite
-from crescendo.plans.predictions_sql import JUDGED, MAE, R2, RMSE
+from crescendo.plans.predictions_sql import MAE, R2, RMSE, SCORABLE
 
 CUMULATIVE_STREAMS = f"""
 SELECT *, CASE WHEN streams IS NOT NULL THEN sum(streams) OVER (PARTITION BY artist_id ORDER BY week) END::BIGINT
@@ -42,8 +42,8 @@ GROUP BY artist_id
 """
 
 ERROR_MONITOR = f"""
-SELECT run_name, model, coalesce(n_judged, 0) AS n, n_all - n AS n_skipped, mae, rmse, r2
+SELECT run_name, model, coalesce(n_scorable, 0) AS n, n_all - n AS n_skipped, mae, rmse, r2
 FROM (SELECT run_name, model, count(*) AS n_all FROM saved_predictions GROUP BY ALL)
-LEFT JOIN (SELECT run_name, model, count(*) AS n_judged, {MAE}, {RMSE}, {R2} FROM {JUDGED} GROUP BY ALL)
+LEFT JOIN (SELECT run_name, model, count(*) AS n_scorable, {MAE}, {RMSE}, {R2} FROM {SCORABLE} GROUP BY ALL)
 USING (run_name, model)
 """

@@ -37,7 +37,8 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
         schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in schemas.SCHEMAS[table].items()})
         parts = Path(folder, f"{table}.parquet")
         parts.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(list(records), schema), parts / f"{uuid.uuid4().hex}.parquet")
+        pq.write_table(pa.Table.from_pylist(list(records), schema), parts / "_draft")
+        (parts / "_draft").rename(parts / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

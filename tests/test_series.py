@@ -98,3 +98,16 @@ def test_no_task_gets_a_hot_history_whole(spark, limits):
     hot = series.rows.withColumn("task", F.spark_partition_id()).where("id = 0").toPandas()
     assert sorted(hot["seq"]) == list(range(1, 10_001))
     assert hot["task"].value_counts().max() < 2500
+
+
+def test_lost_shuffle_files_are_rebuilt_to_the_same_rows(spark, limits):
+    limits(group_rows=100)
+    ties = spark.range(0, 3000, 1, 5).selectExpr("IF(id % 3 = 0, 0, id) AS key", "0 AS time", "id AS x")
+    series = Series.ordered(ties, ["key"], ["time"]).with_running({"total": windows.running_total("x")})
+    rows = series.with_windows({"lag": windows.lag("x", 1)}).rows
+    before = rows.collect()
+
+    # This is what Spark does with the shuffle files of an executor that it has lost.
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows.collect() == before

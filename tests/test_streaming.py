@@ -48,6 +48,22 @@ def test_shuffled_deliveries_and_a_replayed_batch(spark, tmp_path, kind):
     assert_same_rows(kind(spark, folder).follow(*deliver(2)), run_sql(expected, str(inbox)))
 
 
+def test_a_running_query_picks_up_new_files(spark, tmp_path):
+    rows, inbox = messy_tables()[schemas.SAVED_PREDICTIONS], tmp_path / "inbox"
+    stream = read_stream(spark, write_tables(inbox, {schemas.SAVED_PREDICTIONS: rows[:10]}), schemas.SAVED_PREDICTIONS)
+    monitor = scoring.ErrorMonitor(spark, f"{tmp_path}/live")
+    query = monitor.start(stream, every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_tables(inbox, {schemas.SAVED_PREDICTIONS: rows[10:]})
+        # The first wait may end on a look at the folder that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(monitor.read(), run_sql(tables_sql.ERROR_MONITOR, str(inbox)))
+
+
 def test_a_late_row_rewrites_only_its_week_and_the_later_ones(spark, tmp_path):
     def deliver(*rows):
         records = [
