@@ -14,7 +14,7 @@ from crescendo.operators.vectors import VECTOR, pack
 from crescendo.sources.storage import checkpoint
 
 # Iterative fits run hundreds of short stages: give them a few tasks early, and more as rows outgrow a task.
-_MIN_PARTITION_ROWS = 2_000
+_MIN_PARTITION_ROWS = 4_000
 _MAX_PARTITION_ROWS = 500_000
 _EARLY_PARTITIONS = 8
 

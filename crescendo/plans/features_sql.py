@@ -104,9 +104,11 @@ SELECT fold, role, count(ordinal) AS n_rows, count(DISTINCT artist_id) AS n_arti
 FROM roles LEFT JOIN prepared ON ordinal >= low AND ordinal < high GROUP BY fold, role
 """
 
+# One empty cell per feature keeps it in the results when there are no train rows.
 _TRAIN_CELLS = f"""(
     SELECT ordinal, label, feature, x FROM (SELECT * FROM {_UNSCALED} WHERE split = 'train')
     UNPIVOT (x FOR feature IN ({", ".join(GROWTH_FEATURES)}))
+    UNION ALL SELECT -1, NULL, unnest({GROWTH_FEATURES}), NULL
 )"""
 
 _RANKED_FEATURES = f"""(

@@ -12,6 +12,9 @@ from crescendo.sources.schemas import SAVED_PREDICTIONS, SAVED_RESULTS
 RESULTS_FILE = "results.json"
 PREDICTIONS_FILE = "predictions.csv"
 
+# Folders one or two levels down, except those of replaced results, which begin with an underscore.
+_MODEL_FOLDERS = "{[!_]*,[!_]*/[!_]*}"
+
 
 def read_results(spark: SparkSession, location: str) -> DataFrame:
     """``run_name`` and ``results_json`` of every run at a location.
@@ -37,7 +40,7 @@ def read_predictions(spark: SparkSession, location: str) -> DataFrame:
         return read_path(spark, table)
     if not storage.exists(spark, location):
         raise FileNotFoundError(f"No predictions at {location}")
-    files = spark.read.options(**CSV_READ_OPTIONS).csv(storage.child(location, "{*,*/*}", PREDICTIONS_FILE))
+    files = spark.read.options(**CSV_READ_OPTIONS).csv(storage.child(location, _MODEL_FOLDERS, PREDICTIONS_FILE))
     tail = rf"/{PREDICTIONS_FILE}(?:/[^/]+)?$"
     run_name, model = _path_part(rf"/([^/]+)/[^/]+{tail}"), _path_part(rf"/([^/]+){tail}")
     return conform(

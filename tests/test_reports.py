@@ -9,6 +9,8 @@ import pandas as pd
 import pytest
 
 from crescendo.plans import predictions, results, results_sql
+from crescendo.sources import storage
+from crescendo.sources.saved_runs import read_predictions
 from crescendo.sources.schemas import SAVED_PREDICTIONS, SAVED_RESULTS
 from tests.compare import assert_same_rows, column, run_sql
 from tests.tables import write_tables
@@ -84,6 +86,18 @@ def test_an_absent_location_is_an_error(spark, tmp_path, job):
         job(spark, f"{tmp_path}/nowhere")
 
 
+def test_replaced_results_are_not_read_back(spark, tmp_path):
+    for y_pred in (1.0, 2.0):
+        storage.set_aside(spark, f"{tmp_path}/run/ridge")
+        storage.write_text(spark, f"{tmp_path}/run/results.json", json.dumps({"models": {"ridge": entry(y_pred)}}))
+        storage.write_text(
+            spark, f"{tmp_path}/run/ridge/predictions.csv", f"artist_id,week,y_true,y_pred\n1,2021-W01,0,{y_pred}\n"
+        )
+    for location in (f"{tmp_path}/run", str(tmp_path)):
+        assert read_predictions(spark, location).collect() == [("run", "ridge", 1, "2021-W01", 0, 2)]
+        assert results.model_stability(spark, location).select("run_name", "test_r2").collect() == [("run", 2)]
+
+
 def saved(folder, pairs) -> str:
     key = {"run_name": "run", "model": "model", "artist_id": 1, "week": "2021-W01"}
     return write_tables(
