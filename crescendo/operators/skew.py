@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from crescendo.functions.sql import quote
 from crescendo.sources.storage import checkpoint
@@ -34,12 +35,11 @@ def partitioned_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class Lookup:
-    """A table of plain values, computed once and measured, to join onto rows whose keys may be skewed."""
+    """A table, computed once and measured, to join onto rows whose keys may be skewed."""
 
     def __init__(self, frame: DataFrame, keys: Sequence[str]):
         self.rows, self.keys = checkpoint(frame), list(keys)
-        texts = [f"coalesce(octet_length({quote(name)}), 0)" for name, kind in frame.dtypes if kind == "string"]
-        row_bytes = " + ".join([str(8 * (len(frame.columns) + 1)), *texts])
+        row_bytes = " + ".join(["8L", *(_byte_size(quote(field.name), field.dataType) for field in frame.schema)])
         size = self.rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
         self.is_empty = size == 0
         self.is_small = size <= int(frame.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(64 << 20)))
@@ -82,6 +82,18 @@ class HotKeys:
         return self._keys.join(rows, "left_semi") if self else None
 
 
+def _byte_size(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes in memory, with all that it nests."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType):
+        item = _byte_size("item", kind.elementType)
+        return f"16 + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_byte_size(f"{value}.{quote(field.name)}", field.dataType) for field in kind)])
+    return "8"
+
+
 def _salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], partitions: int) -> DataFrame:
     """Deal the larger side of each heavy key into pieces, and copy its smaller side to each piece.
 
