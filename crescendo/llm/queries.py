@@ -5,12 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crescendo.llm.decontamination import find_leaks
+from crescendo.llm.lm_scoring import score_documents
+from crescendo.llm.near_duplicates import near_duplicate_classes
 from crescendo.llm.packing import pack_documents
 from crescendo.llm.quality import judge_quality
+from crescendo.llm.secret_scan import PATTERNS, RANDOM, find_secrets
 from crescendo.llm.substrings import remove_repeats
 from crescendo.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from crescendo.llm.url_filter import judge_urls
 from crescendo.sources.storage import child
 
+# The URL policy: action, host and path prefix.
+URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table of that name in a data folder."""
@@ -27,6 +40,11 @@ def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
     return fit_toxicity(documents, read_table(documents.sparkSession, data_dir, "labels").where(~in_fold(0, 5)))
 
 
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic, and whether its label was held out."""
     documents = read_table(spark, data_dir, "documents")
@@ -47,11 +65,50 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly", "threshold")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and the closest with its similarity."""
+    judged = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    closest = ["get(leaks, 0).item_id AS item_id", "coalesce(get(leaks, 0).similarity, 0) AS similarity"]
+    return judged.selectExpr("doc_id", "contaminated", "bigint(size(leaks)) AS n_items", *closest)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 1,024 tokens, with a checksum of its ids."""
-    pieces = pack_documents(read_table(spark, data_dir, "documents"))
+    return piece_digests(pack_documents(read_table(spark, data_dir, "documents")))
+
+
+def piece_digests(pieces: DataFrame, *more: str) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids in place of the ids, and then any ``more`` of their columns."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", *more)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that patterns found."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    by_pattern = f"filter(spans, span -> span.kind != '{RANDOM}')"
+    counts = {kind: f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in (*PATTERNS, RANDOM)}
+    return find_secrets(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        *(counts[kind] for kind in PATTERNS),
+        f"sha2({listed(by_pattern)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+        counts[RANDOM],
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by ``URL_RULES`` or as an alias of a blocked URL."""
+    rules = spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, URL_RULES))} AS rules(action, host, path)")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under models of the six sevenths of the corpus that are not held out."""
+    return score_documents(read_table(spark, data_dir, "documents"), held_out=in_fold(2, 7))
 
 
 def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
