@@ -25,8 +25,8 @@ def pack_documents(
     vocabulary_path: str | None = None,
     capacity: int = 1024,
     end_id: int = 2,
-    groups: int = 512,
-    small_share: float = 1 / 16,
+    groups: int = 192,
+    small_share: float = 1 / 8,
 ) -> DataFrame:
     """Place every document in a sequence of at most ``capacity`` tokens, cutting only those that are longer.
 

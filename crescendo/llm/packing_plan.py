@@ -39,8 +39,7 @@ def plan_packing(histogram: np.ndarray, groups: int, small_share: float) -> list
         sizes = np.array([lengths[0] for lengths in members])
         demand = np.array([waiting[lengths].sum() for lengths in members])
         for configuration, count in best_configurations(sizes, demand, capacity):
-            slots = [members[group] for group in np.repeat(np.arange(len(members)), configuration)]
-            runs.extend(_substitute(slots, int(count), waiting))
+            runs.extend(_substitute(np.repeat(sizes, configuration), int(count), waiting, large[-1]))
     return best_fit(runs, waiting)
 
 
@@ -95,12 +94,19 @@ def best_fit(runs: list[Run], waiting: np.ndarray) -> list[Run]:
     return [run for same_room in by_room[:capacity] for run in same_room]
 
 
-def _substitute(slots: list[np.ndarray], count: int, waiting: np.ndarray) -> Iterator[Run]:
-    """Fill ``count`` sequences, each slot with the longest piece of its group that is still ``waiting``."""
+def _substitute(slots: np.ndarray, count: int, waiting: np.ndarray, shortest: int) -> Iterator[Run]:
+    """Fill ``count`` sequences, each slot with the longest large piece still ``waiting`` that fits it.
+
+    What a piece leaves of its rounded-up slot goes to the next slot, which wins most of the rounding back.
+    """
     while count > 0:
-        taken = np.zeros_like(waiting)
-        for lengths in slots:
-            taken[lengths[waiting[lengths] > taken[lengths]][:1]] += 1
+        taken, room = np.zeros_like(waiting), 0
+        for size in slots:
+            room += size
+            fitting = shortest + np.flatnonzero(waiting[shortest : room + 1] > taken[shortest : room + 1])
+            if len(fitting):
+                taken[fitting[-1]] += 1
+                room -= fitting[-1]
         used = np.flatnonzero(taken)[::-1]
         if not len(used):
             return
