@@ -26,9 +26,11 @@ CHARACTER_COUNTS = {
     "n_exclamations": "!?",
     "n_non_letters": string.punctuation + string.digits,
 }
-STATISTICS = ("n_words", "word_chars", *CHARACTER_COUNTS, "n_odd_words", "n_lines", "n_dup_lines", "n_repeat_words")
+WORD_COUNTS = ("n_words", "word_chars", "n_odd_words", "n_echoed_words", "n_repeat_words")
+STATISTICS = (*WORD_COUNTS, *CHARACTER_COUNTS, "n_lines", "n_dup_lines")
 
 # What the forest sees. Shares are damped for short texts, and length is left out: neither kind is a fault.
+# Nor is a little repetition, though it is rare enough to isolate a text, so those shares have a floor.
 FEATURES = (
     "(word_chars + 250) / (n_words + 50)",
     "n_symbols / (n_words + 20)",
@@ -36,8 +38,9 @@ FEATURES = (
     "n_capitals / (word_chars + 100)",
     "n_non_letters / (word_chars + 100)",
     "n_odd_words / (n_words + 20)",
-    "n_dup_lines / (n_lines + 5)",
-    "n_repeat_words / (n_words + 20)",
+    "n_echoed_words / (n_words + 20)",
+    "greatest(n_dup_lines / (n_lines + 5), 0.2D)",
+    "greatest(n_repeat_words / (n_words + 20), 0.1D)",
 )
 
 _SCORE_STEPS = 1000
@@ -46,9 +49,10 @@ _SCORE_STEPS = 1000
 def text_statistics(documents: DataFrame) -> DataFrame:
     """Per input row: doc_id and the counts in ``STATISTICS``, over the whole text. All are 0 for a null text.
 
-    Words are runs of anything but ASCII white space, and word_chars counts their code points. An odd word does not
-    end in a letter, nor in a letter and one more character. Lines end at line feeds and count if they hold a word;
-    a duplicate equals an earlier line. n_repeat_words counts the words in five-word windows that occur twice or more.
+    Words are runs of anything but ASCII white space, and word_chars counts their code points. An odd word has no
+    letter among its last two characters, and an echoed word equals the one before. n_repeat_words counts the words in
+    five-word windows that occur twice or more. Lines end at line feeds and count if they hold a word; a duplicate
+    equals an earlier line.
     """
     schema = ", ".join(f"{name} long" for name in ("doc_id", *STATISTICS))
     return documents.select(document_id(), whole_text()).mapInArrow(_count, schema)
@@ -125,6 +129,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "n_words": words.sizes,
             "word_chars": words.sums(ends - starts) - continuation_bytes,
             "n_odd_words": words.sums(last_two.all(axis=0)),
+            "n_echoed_words": words.sums(~arrays.opens_run(words.values, words.rows())),
             "n_repeat_words": _repeated_words(words),
             **_line_counts(text, starts),
         }
