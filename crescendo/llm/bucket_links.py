@@ -109,7 +109,7 @@ def _by_rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
     Texts that merely have a popular passage in common part ways here. Band -1 says that no pair may be skipped.
     """
     uses = texts.select("node", "length", F.explode("shingles").alias("bucket"))
-    spread = uses.groupBy("bucket").agg(F.count("*").alias("frequency"), (F.min("node") < F.max("node")).alias("shared"))
+    spread = uses.groupBy("bucket").agg(F.count("*").alias("frequency"), F.expr("min(node) < max(node) AS shared"))
     uses = Lookup(spread.where("shared").drop("shared"), ["bucket"]).join(uses, "left")
     rarer = F.row_number().over(Window.partitionBy("node").orderBy(F.asc_nulls_first("frequency"), "bucket")) - 1
     prefixes = uses.withColumn("rarer", rarer).where(F.col("rarer") <= (1 - similarity) * F.col("length") + 1e-9)

@@ -11,7 +11,7 @@ occur in items of that size at all. Windows that fail this count are not fingerp
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,7 +80,7 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks: int
     reach = radius // blocks
 
     def parts(value: str) -> list[str]:
-        return [f"(shiftrightunsigned({value}, {low}) & {(1 << high - low) - 1}L)" for low, high in zip(edges, edges[1:])]
+        return [f"(shiftrightunsigned({value}, {low}) & {(1 << high - low) - 1}L)" for low, high in pairwise(edges)]
 
     def flips(bits: int) -> str:
         chosen = (some for count in range(reach + 1) for some in combinations(range(bits), count))
@@ -89,7 +89,7 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks: int
     def by_block(rows: DataFrame, value: str) -> DataFrame:
         return rows.selectExpr("*", f"posexplode(array({', '.join(parts(value))})) AS (block, part)")
 
-    all_flips = f"array({', '.join(flips(high - low) for low, high in zip(edges, edges[1:]))})"
+    all_flips = f"array({', '.join(flips(high - low) for low, high in pairwise(edges))})"
     variants = by_block(items, "item_fingerprint").selectExpr("*", f"explode({all_flips}[block]) AS flip")
     index = Lookup(variants.withColumn("part", F.expr("part ^ flip")).drop("flip"), ["size", "block", "part"])
 
@@ -124,7 +124,8 @@ def _items(benchmark: DataFrame, options: LeakOptions) -> DataFrame:
     """
     words = benchmark.select("item_id", whole_text()).distinct().selectExpr("item_id", f"{_WORDS} AS words")
     sized = words.withColumn("size", F.size("words") - options.width + 1).where("size > 0")
-    items = sized.selectExpr("item_id", "size", f"array_distinct({_shingles('0', 'size - 1', options)}) AS item_shingles")
+    shingles = f"array_distinct({_shingles('0', 'size - 1', options)}) AS item_shingles"
+    items = sized.selectExpr("item_id", "size", shingles)
     heaviest_first = f"sort_array(transform(item_shingles, shingle -> pow(shingle & {_MAX_WEIGHT}, 2)), false)"
     lacking = f"{options.similarity**2 - 1e-9}D * {_squared_norm('item_shingles')}"
     needed = (

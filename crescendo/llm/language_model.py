@@ -92,7 +92,8 @@ def train_language_model(encoded: DataFrame, vocabulary_size: int, shape: Shape,
     if shape.classes > vocabulary_size:
         raise ValueError("There cannot be more classes than subwords")
     encoded = encoded.select("ids")
-    model = LanguageModel.untrained(_summed(encoded, partial(_count, size=vocabulary_size), vocabulary_size), shape, seed)
+    counts = _summed(encoded, partial(_count, size=vocabulary_size), vocabulary_size)
+    model = LanguageModel.untrained(counts, shape, seed)
     for first, last, rate in _SCHEDULE:
         rows = encoded.where((F.crc32("ids") % 16).between(first, last))
         totals = _summed(rows, partial(_train, model=model, rate=rate, seed=seed), len(model.weights) + 1)

@@ -101,7 +101,8 @@ def _similar_groups(nodes: DataFrame, keyed: DataFrame, options: NearDuplicateOp
     members = checkpoint(Lookup(buckets.where("size > 1"), ["bucket"]).join(entries))
     candidates = nodes.join(members.select("node").distinct(), "node").select("text_key", "node", "keys")
     texts = Lookup(candidates, ["text_key"]).join(keyed).select("node", "keys", "text").dropDuplicates(["node"])
-    texts = texts.mapInArrow(partial(_shingle, width=options.width), "node long, keys array<long>, shingles array<long>")
+    schema = "node long, keys array<long>, shingles array<long>"
+    texts = texts.mapInArrow(partial(_shingle, width=options.width), schema)
     texts = checkpoint(texts.withColumn("length", F.size("shingles")))
     return link_groups(members, texts, options.similarity, options.block_shingles)
 

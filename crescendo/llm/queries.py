@@ -89,14 +89,16 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
+    def counted(kind: str) -> str:
+        return f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}"
+
     by_pattern = f"filter(spans, span -> span.kind != '{RANDOM}')"
-    counts = {kind: f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in (*PATTERNS, RANDOM)}
     return find_secrets(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
-        *(counts[kind] for kind in PATTERNS),
+        *map(counted, PATTERNS),
         f"sha2({listed(by_pattern)}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
-        counts[RANDOM],
+        counted(RANDOM),
     )
 
 

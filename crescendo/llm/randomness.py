@@ -42,7 +42,6 @@ def run_battery(tokens: DataFrame) -> DataFrame:
     fits = " ".join(f"WHEN token RLIKE '^[{''.join(classes)}]*$' THEN '{name}'" for name, classes in ENCODINGS.items())
     classes = ", ".join(f"'{name}', array{classes}" for name, classes in ENCODINGS.items())
     power_sum = "aggregate(classes, 0D, (total, members) -> total + pow(length(members) / k, {}))".format
-    pairs = "aggregate(zip_with({0}, slice({0}, 2, n), (one, next) -> coalesce({1}, 0D)), 0D, (sum, x) -> sum + x)".format
     steps = (
         {"token": "translate(token, '-_=', '+/')"},
         {"encoding": f"CASE WHEN token RLIKE '^[A-Za-z]*$' THEN 'base62' {fits} END", "n": "length(token)"},
@@ -59,9 +58,9 @@ def run_battery(tokens: DataFrame) -> DataFrame:
         {
             "z_symbols": _normalised("symbol_misfit", "(k - 1)"),
             "z_classes": _normalised("class_misfit", "(size(classes) - 1)"),
-            "z_runs": f"abs(try_divide({pairs('kinds', 'double(one = next)')} - (n - 1) * same,"
+            "z_runs": f"abs(try_divide({_over_neighbours('kinds', 'double(one = next)')} - (n - 1) * same,"
             " sqrt((n - 1) * same * (1 - same) + 2 * (n - 2) * (thrice - same * same))))",
-            "z_serial": f"abs(try_divide({pairs('centred', 'one * next')}, (k * k - 1) / 12 * sqrt(n - 1)))",
+            "z_serial": f"abs(try_divide({_over_neighbours('centred', 'one * next')}, (k * k - 1) / 12 * sqrt(n - 1)))",
         },
         {
             "p_symbols": _upper_tail("z_symbols"),
@@ -104,6 +103,12 @@ def _chi_squared(cells: str) -> str:
     return f"aggregate({cells}, 0D, (total, cell) -> total + pow({count}, 2) / length(cell)) * k / nullif(n, 0) - n"
 
 
+def _over_neighbours(values: str, term: str) -> str:
+    """The sum of a term in ``one`` and ``next`` over all adjacent values of an array."""
+    terms = f"zip_with({values}, slice({values}, 2, n), (one, next) -> coalesce({term}, 0D))"
+    return f"aggregate({terms}, 0D, (total, term) -> total + term)"
+
+
 def _normalised(statistic: str, freedom: str) -> str:
     """A chi-squared statistic as a standard normal one (Wilson and Hilferty, 1931)."""
     return f"(cbrt({statistic} / {freedom}) - 1 + 2 / (9 * {freedom})) / sqrt(2 / (9 * {freedom}))"

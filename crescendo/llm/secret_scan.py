@@ -50,8 +50,8 @@ def redact_secrets(
     def redacted(characters: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), F.col(spans)["end"])
         ends = F.concat(F.col(spans)["start"], F.array(F.size(characters)))
-        clear = F.zip_with(starts, ends, lambda start, end: F.array_join(F.slice(characters, start + 1, end - start), ""))
-        return F.array_join(clear, marker)
+        clear = F.zip_with(starts, ends, lambda start, end: F.slice(characters, start + 1, end - start))
+        return F.array_join(F.transform(clear, lambda stretch: F.array_join(stretch, "")), marker)
 
     text = F.when(F.isnull(spans), F.col("text")).otherwise(F.transform(F.array(F.split("text", "")), redacted)[0])
     return found.join(documents.withColumn(key, text_key()), "left").withColumn("text", text).drop(key, spans)

@@ -39,7 +39,8 @@ def words_of(text: str | None) -> list[str]:
 
 def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
     """Null, empty and very long texts, unusual characters, a repeated row, a shared id and a missing one."""
-    texts = [None, "", " \t\r\n", "one", "nul\0byte no\u00a0break \U0001f600 İß\x0bx\x1cy", "z" * 70_000, prose(-1, 40_000)]
+    unusual = "nul\0byte no\u00a0break \U0001f600 İß\x0bx\x1cy"
+    texts = [None, "", " \t\r\n", "one", unusual, "z" * 70_000, prose(-1, 40_000)]
     rows = list(enumerate(texts, first_id))
     twice = (first_id + 10, prose(-20002, 60))
     return [*rows, twice, twice, (first_id + 10, prose(-20003, 60)), (None, prose(-20004, 60))]

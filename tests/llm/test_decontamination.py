@@ -57,7 +57,8 @@ def test_leaks_are_those_of_comparing_every_window(spark, limits, skip_hopeless,
 def test_the_index_finds_every_fingerprint_within_the_radius_once(spark, radius, blocks):
     draw = random.Random(radius)
     items = [draw.getrandbits(64) for _ in range(20)]
-    probes = {item ^ sum(1 << bit for bit in draw.sample(range(64), radius + more)) for item in items for more in (0, 1)}
+    flips = (draw.sample(range(64), radius + more) for more in (0, 1) for _ in items)
+    probes = {item ^ sum(1 << bit for bit in bits) for item, bits in zip(items * 2, flips)}
     expected = [(a - 2**63, b - 2**63) for a in probes for b in items if (a ^ b).bit_count() <= radius]
     windows = table(spark, [(9, value - 2**63) for value in probes], size=pa.int32(), fingerprint=pa.int64())
     known = table(spark, [(9, value - 2**63) for value in items], size=pa.int32(), item_fingerprint=pa.int64())
@@ -68,7 +69,8 @@ def test_the_index_finds_every_fingerprint_within_the_radius_once(spark, radius,
 def test_odd_rows_stay_and_a_leak_at_the_end_of_a_long_text_goes(spark):
     leaking = [(None, ITEMS[1][1]), *[(1, f"{prose(1, 30_000)} {ITEMS[2][1]}")] * 2]
     frame = documents(spark, [*odd_rows(), (1, "same id, other text"), *leaking])
-    kept = drop_contaminated(frame, benchmark(spark, [*ITEMS, *ITEMS, (7, None), (8, ""), (9, "one"), (None, prose(9, 9))]))
+    odd_items = [*ITEMS, *ITEMS, (7, None), (8, ""), (9, "one"), (None, prose(9, 9))]
+    kept = drop_contaminated(frame, benchmark(spark, odd_items))
     assert kept.columns == frame.columns and "Python" not in physical_plan(kept)
     assert ordered(kept.select("doc_id", "text").collect()) == ordered([*odd_rows(), (1, "same id, other text")])
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import random
 from itertools import product
 
 import numpy as np
@@ -17,7 +16,7 @@ from tests.llm.corpus import ordered, prose, table
 
 def page(seed: int, tag: str) -> tuple[str, str]:
     """A page whose article is in the given tag, and its main text. The advert repeats a paragraph."""
-    paragraphs = [prose(seed * 20 + number, 8 + 9 * number) + "." for number in range(random.Random(seed).randint(1, 6))]
+    paragraphs = [prose(seed * 20 + number, 8 + 9 * number) + "." for number in range(1 + seed % 6)]
     body = "".join(f"<p>{paragraph}" for paragraph in paragraphs)
     html = (
         f"<title>t</title><ul><li><a href=/>Home</a><li><a href=/b>{prose(seed, 2)}</a></ul>"

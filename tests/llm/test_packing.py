@@ -28,7 +28,8 @@ def pieces_by_brute_force(rows, capacity: int) -> list[tuple]:
 
 
 def assert_gapless(pieces, capacity: int) -> None:
-    for _, sequence in groupby(sorted(pieces, key=lambda row: (row.sequence_id, row.offset)), lambda row: row.sequence_id):
+    in_order = sorted(pieces, key=lambda row: (row.sequence_id, row.offset))
+    for _, sequence in groupby(in_order, lambda row: row.sequence_id):
         filled = 0
         for piece in sequence:
             assert piece.offset == filled

@@ -32,7 +32,8 @@ def labels(spark, rows):
 
 def test_statistics_of_odd_rows_and_no_rejection_without_bad_labels(spark):
     at_the_limit = f"{prose(1, 5)} {prose(2, 40)} {prose(1, 5)}"
-    rows = [*odd_rows(), (1, "a b\n\na b\n \n \na b \na b\r\na b"), (2, "x " * 12), (3, "<#é> $%&|*"), (4, at_the_limit)]
+    texts = ["a b\n\na b\n \n \na b \na b\r\na b", "x " * 12, "<#é> $%&|*", at_the_limit]
+    rows = [*odd_rows(), *enumerate(texts, 1)]
     judged = judge_quality(documents(spark, rows), labels(spark, [(4, 1), (4, 0), (None, 0), (1, None)]))
     assert ordered(judged.select(BASE).collect()) == ordered(base_by_brute_force(*row) for row in rows)
     assert judged.where("kept = base_failed").count() == 0

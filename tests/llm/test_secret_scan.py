@@ -47,7 +47,8 @@ def random_key(draw: random.Random, encoding: str, length: int) -> str:
 
 def test_pattern_spans_are_exact_in_code_points(spark):
     draw = random.Random(0)
-    bits = ["Token", "PASSWD", "api_key", "ſecret", "=", " : ", '"', "abc", "0f" * 6, "AKIA", "Q7" * 4, " ", "\U0001f600"]
+    bits = ["Token", "PASSWD", "api_key", "ſecret", "=", " : ", '"', " ", "\U0001f600"]
+    bits += ["abc", "0f" * 6, "AKIA", "Q7" * 4]
     texts = ["".join(draw.choices(bits, k=60)) for _ in range(300)]
     texts += ["token: token : abcdefg", "token=abcde token=abcdef", "é token=abcdef " * 3000, "f" * 50_000]
     rows = [*enumerate(texts), *odd_rows(), (None, texts[1]), (2, texts[2])]

@@ -67,7 +67,8 @@ def test_the_job_is_accurate_on_labels_it_never_reads(spark, data_dir, tmp_path)
     scored = queries.toxicity_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     truth = dict(marks.select("doc_id", "toxic").collect())
-    assert np.mean([row.predicted == truth[row.doc_id] for row in scored if row.held_out and row.doc_id in truth]) > 0.95
+    unseen = [row for row in scored if row.held_out and row.doc_id in truth]
+    assert np.mean([row.predicted == truth[row.doc_id] for row in unseen]) > 0.95
 
     held_out = {row.doc_id for row in scored if row.held_out}
     flipped = [(key, 1 - toxic if key in held_out else toxic) for key, toxic in truth.items()]

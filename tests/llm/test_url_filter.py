@@ -41,7 +41,8 @@ def test_the_longest_rule_decides(spark):
         "http://tie.io/" + "a" * 50_000: ("tie.io", "/" + "a" * 50_000, "tie.io/", "allow"),
         **dict.fromkeys(["a.net/", "", None], ("", "", None, "allow")),
     }
-    policy = [*queries.URL_RULES, ("block", "tie.io", "/"), ("allow", "TIE.io", "/"), (None, "io", "/"), ("block", None, "")]
+    policy = [*queries.URL_RULES, ("block", "tie.io", "/"), ("allow", "TIE.io", "/")]
+    policy += [(None, "io", "/"), ("block", None, "")]
     rows = [(number or None, url, None) for number, url in enumerate(cases)] * 2
     judged = judge_urls(pages(spark, rows), rules(spark, policy)).drop("blocked_alias")
     assert ordered(judged.collect()) == ordered((key, *cases[url]) for key, url, _ in rows)
