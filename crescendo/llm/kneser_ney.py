@@ -67,6 +67,11 @@ class KneserNeyPair:
         pair_logs = np.log(own + backoff[:, context] * words[:, word])
         return cls(vocabulary, np.log(words[:, :-1]), np.log(backoff), pd.Index(pairs[kept]), pair_logs)
 
+    @property
+    def neutral_margin(self) -> float:
+        """The second model's lead per word on a text that has none of the expressions on which the classes differ."""
+        return float(self.word_logs[1, -1] - self.word_logs[0, -1])
+
     def log_likelihoods(self, texts: Ragged) -> np.ndarray:
         """Each text's log-likelihood per word, in one row per class; 0 for a text without words."""
         context, word = _numbered(self.vocabulary, texts)

@@ -43,7 +43,7 @@ class ToxicityModel:
 
     def _score(self, words: Ragged) -> np.ndarray:
         ordinary, toxic = self.languages.log_likelihoods(words)
-        score = _logistic(self.slope * (toxic - ordinary) + self.intercept)
+        score = _logistic(self.slope * _evidence(self.languages, toxic - ordinary) + self.intercept)
         return np.stack([np.where(words.sizes > 0, score, 0), ordinary, toxic])
 
 
@@ -88,6 +88,11 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(model.scores()["score"] < threshold)
 
 
+def _evidence(languages: KneserNeyPair, margins: np.ndarray) -> np.ndarray:
+    """How far margins exceed a neutral text's, so that merely lacking the marks of ordinary texts is not toxic."""
+    return np.maximum(margins - languages.neutral_margin, 0)
+
+
 def _words(texts: pa.Array) -> Ragged:
     text = utf8_bytes(pc.utf8_lower(texts))
     data = _WITHOUT_PUNCTUATION[text.values]
@@ -122,7 +127,7 @@ def _calibrate(classes: list[Ragged], totals: list[int]) -> tuple[float, float]:
         languages = KneserNeyPair.fit([texts.where(~words) for texts, words in zip(classes, hidden)])
         for label, texts in enumerate(classes):
             ordinary, toxic = languages.log_likelihoods(texts.where(hidden[label]))
-            margins[label].append((toxic - ordinary)[unseen[label]])
+            margins[label].append(_evidence(languages, toxic - ordinary)[unseen[label]])
     sizes = np.array([len(texts) for texts in classes])
     # Targets just inside 0 and 1 keep the curve finite when the classes separate (Platt, 1999).
     targets = np.repeat([1 / (sizes[0] + 2), 1 - 1 / (sizes[1] + 2)], sizes)
