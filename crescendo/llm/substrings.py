@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from crescendo.llm import batches as arrays
@@ -62,11 +62,11 @@ def remove_repeats(documents: DataFrame, width: int = 20, shard_bytes: int = 12
 
     with releasing_shuffles(spark):
         anchors = texts.select("version", "text").mapInArrow(partial(_anchors, block=block, shards=shards), _ANCHORS)
-        hits = anchors.groupBy("shard").applyInArrow(_hits, "version long, positions array<int>")
+        hits = _by_shard(anchors, shards).applyInArrow(_hits, "version long, position int")
         around_hits = Lookup(_merged(hits, ["version"], before=width - block, after=1), ["version"])
 
         windows = around_hits.join(texts).mapInArrow(partial(_extend, width=width, shards=shards), _WINDOWS)
-        later = windows.groupBy("shard").applyInArrow(_later_windows, "rank long, version long, positions array<int>")
+        later = _by_shard(windows, shards).applyInArrow(_later_windows, "rank long, version long, position int")
         repeats = Lookup(_merged(later, ["rank", "version"], before=0, after=width), ["rank", "version"])
 
     cut = repeats.join(texts, "left").mapInArrow(_cut, _RESULT)
@@ -74,6 +74,11 @@ def remove_repeats(documents: DataFrame, width: int = 20, shard_bytes: int = 12
     return cut.selectExpr("doc_id", "n_words", "n_removed", spans, "kept_text")
 
 
+def _by_shard(parcels: DataFrame, shards: int) -> GroupedData:
+    """Give every shard a task of its own; hashing would put several into some tasks and none into others."""
+    return parcels.repartitionById(shards, "shard").groupBy("shard")
+
+
 def _merged(found: DataFrame, keys: list[str], before: int, after: int) -> DataFrame:
     """Widen each document's positions to half-open intervals, and join those that touch: starts and ends."""
     reach = before + after
@@ -81,7 +86,7 @@ def _merged(found: DataFrame, keys: list[str], before: int, after: int) -> DataF
     lasts = f"filter(at, (place, i) -> i = size(at) - 1 OR get(at, i + 1) - place > {reach})"
     return (
         found.groupBy(*keys)
-        .agg(F.sort_array(F.flatten(F.collect_list("positions"))).alias("at"))
+        .agg(F.sort_array(F.collect_list("position")).alias("at"))
         .selectExpr(
             *keys,
             f"transform({firsts}, place -> greatest(place - {before}, 0)) AS starts",
@@ -110,7 +115,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], block: int, shards: int) -> Iter
 
 
 def _hits(shard: pa.Table) -> pa.Table:
-    """The blocks and probes of one shard that meet another, as positions by document."""
+    """The places of the blocks and probes of one shard that meet another."""
     role, entries = _unpacked(shard)
     blocks, probes = np.flatnonzero(role == _BLOCK), np.flatnonzero(role == _PROBE)
     slot_of_block, index = pd.factorize(entries["hash"][blocks])
@@ -118,7 +123,7 @@ def _hits(shard: pa.Table) -> pa.Table:
     meeting = np.bincount(np.append(slot_of_block, slot_of_probe[slot_of_probe >= 0]))
     is_hit = role == _DECIDED
     is_hit[blocks], is_hit[probes] = meeting[slot_of_block] > 1, slot_of_probe >= 0
-    return _by_document(entries, np.flatnonzero(is_hit), ["version"])
+    return _places(entries, np.flatnonzero(is_hit), ["version"])
 
 
 def _extend(batches: Iterator[pa.RecordBatch], width: int, shards: int) -> Iterator[pa.RecordBatch]:
@@ -146,7 +151,7 @@ def _extend(batches: Iterator[pa.RecordBatch], width: int, shards: int) -> Itera
 def _later_windows(shard: pa.Table) -> pa.Table:
     role, entries = _unpacked(shard)
     later, _ = _split_by_age(entries, np.flatnonzero(role == _PROBE))
-    return _by_document(entries, np.append(later, np.flatnonzero(role == _DECIDED)), ["rank", "version"])
+    return _places(entries, np.append(later, np.flatnonzero(role == _DECIDED)), ["rank", "version"])
 
 
 def _split_by_age(windows: dict[str, np.ndarray], among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -201,12 +206,7 @@ def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     return role, {name: column.values for name, column in lists.items()}
 
 
-def _by_document(entries: dict[str, np.ndarray], chosen: np.ndarray, keys: list[str]) -> pa.Table:
-    """The distinct positions of the chosen entries, in one row per document."""
-    columns = [entries[name][chosen] for name in (*keys, "position")]
-    order = np.lexsort(columns[::-1])
-    order = order[arrays.opens_run(*(column[order] for column in columns))]
-    *owners, positions = (column[order] for column in columns)
-    firsts = np.flatnonzero(arrays.opens_run(*owners))
-    lists = Ragged(positions, np.append(firsts, len(order))).to_arrow()
-    return pa.table({**{name: owner[firsts] for name, owner in zip(keys, owners)}, "positions": lists})
+def _places(entries: dict[str, np.ndarray], chosen: np.ndarray, keys: list[str]) -> pa.Table:
+    """The distinct documents and positions of the chosen entries."""
+    names = [*keys, "position"]
+    return pa.table({name: entries[name][chosen] for name in names}).group_by(names, use_threads=False).aggregate([])
