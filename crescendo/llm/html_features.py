@@ -34,10 +34,14 @@ _NOTABLE_ANCESTORS = CHROME_TAGS | CONTENT_TAGS | frozenset("blockquote figure l
 
 @dataclass(frozen=True)
 class _Context:
-    """What an element's blocks inherit from it and from its ancestors."""
+    """What an element's blocks inherit from it and from its ancestors.
+
+    The container is the nearest of these that is no part of a text, and the box the nearest container with a name.
+    """
 
     ancestors: frozenset[str] = frozenset()
     container: int = 0
+    box: int = 0
     in_chrome: bool = False
     in_named_content: bool = False
 
@@ -53,42 +57,52 @@ def marked_as_main(page: Page) -> list[bool]:
 def block_features(page: Page) -> list[list[str]]:
     """The names of the features that each block has."""
     contexts = _contexts(page)
-    prose = [0.0] * len(page.elements)
+    prose, linked = [0.0] * len(page.elements), [0.0] * len(page.elements)
     free = [number for number, block in enumerate(page.blocks) if not contexts[block.element].in_chrome]
     for number in free:
         block = page.blocks[number]
         prose[contexts[block.element].container] += len(block.text) * (1 - block.link_share)
+        linked[contexts[block.element].container] += len(block.text) * block.link_share
     densest = max(range(len(prose)), key=prose.__getitem__)
     headline = next((number for number in free if _is_headline(page, page.blocks[number])), None)
     below_densest = _descendants(page, densest)
     below_headline = _descendants(page, -1 if headline is None else contexts[page.blocks[headline].element].container)
     declared = CONTENT_TAGS & frozenset().union(*(contexts[page.blocks[number].element].ancestors for number in free))
 
-    described = []
+    described, previous = [], None
     for number, block in enumerate(page.blocks):
         context, tag = contexts[block.element], page.elements[block.element].tag
+        ancestry = [f"under {ancestor}" for ancestor in sorted(context.ancestors)]
+        if context.in_chrome:
+            # Comments and teasers read like the article, so what speaks for it elsewhere says nothing here.
+            described.append(["chrome", *(f"chrome {feature}" for feature in ancestry)])
+            continue
         container, dense = page.elements[context.container], page.elements[densest]
+        is_declared = bool(declared) and declared <= context.ancestors
         flags = {
-            "chrome": context.in_chrome,
-            "named content": context.in_named_content and not context.in_chrome,
-            "declared": bool(declared) and declared <= context.ancestors and not context.in_chrome,
+            "named content": context.in_named_content,
+            "declared": is_declared,
+            "resumes after chrome": previous == context.box and described[-1][0] == "chrome",
             "outside declared": not declared <= context.ancestors,
             "in densest": context.container == densest,
             "below densest": below_densest[block.element],
-            "like densest": container == dense,
+            "like densest": container == dense and dense.tag != "td",
+            "in densest box": context.box == contexts[densest].box,
+            "among links": linked[context.container] > prose[context.container],
             "headline": number == headline,
-            "before headline": headline is not None and number < headline,
+            "before headline": headline is not None and number < headline and not is_declared,
             "with headline": below_headline[block.element],
             "chrome phrase": len(block.text) < 300 and bool(_CHROME_PHRASES.search(block.text.lower())),
             "sentence end": block.text[-1] in ".!?…。\"”",
-            "only block": len(free) == 1 and not context.in_chrome,
+            "only block": len(free) == 1,
         }
+        previous = context.box
         described.append(
             [
                 f"tag {'heading' if tag in HEADINGS else tag if tag in _TEXT_TAGS else 'other'}",
                 f"length {min(len(block.text).bit_length(), 10)}",
                 f"links {round(block.link_share * 3)}",
-                *(f"under {ancestor}" for ancestor in sorted(context.ancestors)),
+                *ancestry,
                 *(name for name, holds in flags.items() if holds),
             ]
         )
@@ -96,7 +110,7 @@ def block_features(page: Page) -> list[list[str]]:
 
 
 def _contexts(page: Page) -> list[_Context]:
-    wrappers = _wrappers(page)
+    wrappers, parents = _wrappers(page), {element.parent for element in page.elements}
     contexts = [_Context()]
     for number, element in enumerate(page.elements[1:], 1):
         outer, words = contexts[element.parent], _name_words(element)
@@ -106,10 +120,14 @@ def _contexts(page: Page) -> list[_Context]:
         if element.tag == "h1" and parent.tag == "header" and "article" in outer.ancestors:
             in_chrome = contexts[parent.parent].in_chrome
         is_notable = element.tag in _NOTABLE_ANCESTORS and not (element.tag in CHROME_TAGS and wrappers[number])
+        is_named = "class" in element.attributes or "id" in element.attributes
+        is_text = element.tag in _TEXT_TAGS or element.tag == "div" and not is_named and number not in parents
+        is_box = element.tag in CONTENT_TAGS or is_named and not is_text
         contexts.append(
             _Context(
                 outer.ancestors | {element.tag} if is_notable else outer.ancestors,
-                outer.container if element.tag in _TEXT_TAGS else number,
+                outer.container if is_text else number,
+                number if is_box else outer.box,
                 in_chrome,
                 outer.in_named_content or not CONTENT_WORDS.isdisjoint(words),
             )
@@ -148,7 +166,8 @@ def _is_hidden(element: Element) -> bool:
 
 def _is_headline(page: Page, block: Block) -> bool:
     tag = page.elements[block.element].tag
-    return block.link_share < 0.5 and (tag == "h1" or tag in HEADINGS and page.title.startswith(block.text))
+    is_title = block.text in page.title and 2 * len(block.text) >= len(page.title)
+    return block.link_share < 0.5 and (tag == "h1" or tag in HEADINGS and is_title)
 
 
 def _descendants(page: Page, ancestor: int) -> list[bool]:
