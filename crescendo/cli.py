@@ -18,6 +18,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame
 
 from crescendo import plans, streaming
+from crescendo.operators.features import ColumnCount
 from crescendo.session import build_session
 from crescendo.sources.sinks import write_parquet
 
@@ -91,12 +92,18 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
 
 def _how_to_read(kind: Any) -> dict[str, Any] | None:
     """Parser settings for a plain value, an optional one or a list; None for what only Python can pass."""
-    if get_origin(kind) in (tuple, Sequence):
-        return {"type": get_args(kind)[0], "nargs": "+"}
+    if kind == ColumnCount:
+        return {"type": _count_or_all}
     plain = get_args(kind)[0] if get_origin(kind) is UnionType else kind
+    if get_origin(plain) in (tuple, Sequence):
+        return {"type": get_args(plain)[0], "nargs": "+"}
     return {"type": plain} if plain in (str, int, float) else None
 
 
+def _count_or_all(text: str) -> ColumnCount:
+    return text if text == "all" else int(text)
+
+
 def _arguments(target: Callable, given: dict[str, Any]) -> dict[str, Any]:
     arguments = {}
     for name, kind, _ in _parameters(target):

@@ -93,6 +93,11 @@ def growth(column: str, rows: int, delay: int = 0) -> Windowed:
     return Windowed(_clipped(change.template), change.behind)
 
 
+def where_present(feature: Windowed, column: str) -> Windowed:
+    """The feature, but null in rows where the column is."""
+    return Windowed(f"CASE WHEN {quote(column)} IS NOT NULL THEN {feature.template} END", feature.behind, feature.ahead)
+
+
 def log_growth(column: str, rows: int) -> Windowed:
     """The clipped change in ln(1 + value) over ``rows`` rows; null if either value is null or at most -1."""
     value = quote(column)

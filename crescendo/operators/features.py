@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
@@ -20,9 +21,7 @@ log = logging.getLogger(__name__)
 KEY_WORDS = ("stream", "follower", "engagement", "ticket", "sales")
 GROWTH_WORDS = ("stream", "follower")
 
-# How many of these columns, in panel order, get rolling and growth features.
-ROLLING_COLUMNS = 5
-GROWTH_COLUMNS = 3
+ColumnCount = int | Literal["all"]
 
 GROWTH_DISTANCES = (1, 4)
 MOMENTUM_WINDOWS = (8, 12)
@@ -37,8 +36,13 @@ class FeatureOptions:
         use_cumulative: Predict the running total of streams ``horizon`` rows ahead instead.
         include_cumulative_features: Keep that running total among the features although it is the target. This
             leaks the answer and is for comparison only.
-        lags: The lags to compute. Only those also in ``model_lags`` become features.
+        observed_target_only: Give no target to rows that lack the measure. Otherwise its last value stands in, which
+            reads as no growth: right for a gap in a steady feed, wrong for one that only reports weeks with sales.
+        lags: The lags to compute. All become features, unless ``model_lags`` names only some of them.
         rolling_windows: Sizes of the trailing windows, each of which needs ``min_window_share`` of its values.
+        key_words: Words in a column's name that earn it lags. The first ``rolling_columns`` of these columns, in
+            panel order, also get rolling features; ``all`` for every one.
+        growth_words: Likewise for growth features, which the first ``growth_columns`` get.
         lag_growth: Take growth features from the previous row, so that no feature sees the current week.
         exclude: Further columns to derive nothing from.
     """
@@ -46,14 +50,27 @@ class FeatureOptions:
     target_col: str = STREAM_COUNT
     use_cumulative: bool = False
     include_cumulative_features: bool = False
+    observed_target_only: bool = False
     horizon: int = 1
     lags: tuple[int, ...] = (1, 2, 4)
-    model_lags: tuple[int, ...] = (1, 2, 4)
+    model_lags: tuple[int, ...] | None = None
     rolling_windows: tuple[int, ...] = (4, 8)
     min_window_share: float = windows.MIN_WINDOW_SHARE
+    key_words: tuple[str, ...] = KEY_WORDS
+    rolling_columns: ColumnCount = 5
+    growth_words: tuple[str, ...] = GROWTH_WORDS
+    growth_columns: ColumnCount = 3
     lag_growth: bool = False
     exclude: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        if self.use_cumulative and self.target_col != STREAM_COUNT:
+            raise ValueError(f"Only {STREAM_COUNT} has a running total to predict, not {self.target_col}")
+        if not set(self.model_lags or ()) <= set(self.lags):
+            raise ValueError(f"model_lags {self.model_lags} must be among the lags {self.lags}")
+        if any(count != "all" and count < 0 for count in (self.rolling_columns, self.growth_columns)):
+            raise ValueError("A number of columns is 'all' or at least 0")
+
 
 GROWTH = FeatureOptions()
 CUMULATIVE = FeatureOptions(use_cumulative=True)
@@ -136,14 +153,14 @@ def select_features(panel: Series, options: FeatureOptions = GROWTH) -> FeatureS
         barred.add(CUMULATIVE_STREAMS)
 
     sources = [column for column in measures if options.target_col not in column and column not in barred]
-    key_columns = _mentioning(sources, KEY_WORDS)
-    growth_sources = _mentioning(sources, GROWTH_WORDS)[:GROWTH_COLUMNS]
+    growth_sources = _mentioning(sources, options.growth_words, options.growth_columns)
+    model_lags = options.lags if options.model_lags is None else options.model_lags
 
     features, extras = {}, {}
-    for column in key_columns:
-        features |= lag_columns(column, [rows for rows in options.lags if rows in options.model_lags], f"{column}_")
-        extras |= lag_columns(column, [rows for rows in options.lags if rows not in options.model_lags], f"{column}_")
-    for column in key_columns[:ROLLING_COLUMNS]:
+    for column in _mentioning(sources, options.key_words):
+        features |= lag_columns(column, [rows for rows in options.lags if rows in model_lags], f"{column}_")
+        extras |= lag_columns(column, [rows for rows in options.lags if rows not in model_lags], f"{column}_")
+    for column in _mentioning(sources, options.key_words, options.rolling_columns):
         features |= rolling_columns(column, options.rolling_windows, f"{column}_", options.min_window_share)
     for column in growth_sources:
         features |= growth_columns(column, f"{column}_", delay=int(options.lag_growth))
@@ -155,6 +172,7 @@ def select_features(panel: Series, options: FeatureOptions = GROWTH) -> FeatureS
     else:
         growth_sources.append(options.target_col)
         label = windows.growth(bridged(options.target_col), 1)
+        label = windows.where_present(label, options.target_col) if options.observed_target_only else label
     return FeatureSet(target, tuple(features), {target: label, **features, **extras}, tuple(growth_sources))
 
 
@@ -165,5 +183,6 @@ def derive_features(panel: Series, *feature_sets: FeatureSet) -> DataFrame:
     return with_bridged(panel.spread(), sources).with_windows(columns).rows.drop(*map(bridged, sources))
 
 
-def _mentioning(columns: Sequence[str], words: Sequence[str]) -> list[str]:
-    return [column for column in columns if any(word in column.lower() for word in words)]
+def _mentioning(columns: Sequence[str], words: Sequence[str], count: ColumnCount = "all") -> list[str]:
+    found = [column for column in columns if any(word.lower() in column.lower() for word in words)]
+    return found if count == "all" else found[:count]
