@@ -28,6 +28,11 @@ def total(column: str) -> Column:
     return F.expr(f"coalesce(sum({quote(column)}), 0) AS {quote(column)}")
 
 
+def sample_deviation(column: str) -> Column:
+    """The sample standard deviation, exactly 0 for equal values. Merging partial results alone leaves a tiny error."""
+    return F.stddev_samp(column) * (F.min(column) < F.max(column)).cast("int")
+
+
 def percentage(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``; null when ``whole`` is 0."""
     return F.try_divide(100.0 * part, whole)

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crescendo.functions.numeric import clip
+from crescendo.functions.numeric import clip, sample_deviation
 from crescendo.operators.quantiles import exact_quantiles
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ def remove_outliers(rows: DataFrame, column: str, threshold: float = Z_THRESHOLD
 
     Values that do not vary have no deviation to be measured in, and then no row is kept.
     """
-    mean, deviation = rows.agg(F.avg(column), F.stddev_samp(column)).first()
+    mean, deviation = rows.agg(F.avg(column), sample_deviation(column)).first()
     z = F.try_divide(F.col(column) - F.lit(mean), F.lit(deviation).cast("double"))
     return rows.withColumn("z", z).where(F.abs("z") < threshold)
 

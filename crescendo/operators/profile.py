@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crescendo.functions.numeric import sample_deviation
 from crescendo.functions.sql import quote
 from crescendo.operators.outliers import SKETCH_ACCURACY
 from crescendo.operators.quantiles import QUARTILES, exact_quantiles, numbered_values
@@ -54,9 +55,9 @@ def summarise(rows: DataFrame, columns: Sequence[str] = ()) -> Summary:
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, extremes and exact quartiles. ``rows`` is read several times."""
-    aggregates = ("count(*) AS n", "avg(value) AS mean", "stddev_samp(value) AS std")
+    aggregates = [F.count("*").alias("n"), F.avg("value").alias("mean"), sample_deviation("value").alias("std")]
     figures, quantiles = run_together(
-        lambda: _per_column(rows, columns, [F.expr(aggregate) for aggregate in aggregates]),
+        lambda: _per_column(rows, columns, aggregates),
         lambda: exact_quantiles(rows, columns, (0.0, *QUARTILES, 1.0)),
     )
     names = ("min_value", *QUARTILE_NAMES, "max_value")
