@@ -1,6 +1,14 @@
 """Regressors and classifiers behind one interface: create by name, fit, predict, evaluate, save and load."""
 
-from crescendo.models.base import Model, NotFittedError
+from crescendo.models.base import Model, NotConvergedError, NotFittedError
 from crescendo.models.registry import create_model, load_model, model_names, register_model
 
-__all__ = ["Model", "NotFittedError", "create_model", "load_model", "model_names", "register_model"]
+__all__ = [
+    "Model",
+    "NotConvergedError",
+    "NotFittedError",
+    "create_model",
+    "load_model",
+    "model_names",
+    "register_model",
+]

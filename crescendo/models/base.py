@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crescendo.operators.evaluation import errors_by
-from crescendo.operators.training import Examples
+from crescendo.operators.training import LABEL, Examples
 from crescendo.operators.vectors import VECTOR, is_packed, pack
 from crescendo.sources import storage
 from crescendo.sources.sinks import write_document
@@ -23,6 +24,10 @@ class NotFittedError(ValueError):
     """A model was used before it was fitted or loaded."""
 
 
+class NotConvergedError(RuntimeError):
+    """An iterative fit reached its limit of steps before its goal."""
+
+
 class Model(ABC):
     """A predictor of one column from named feature columns.
 
@@ -80,6 +85,11 @@ class Model(ABC):
         """Score the predictions for labelled rows against their ``y_true``, per group."""
         return errors_by(self.predict(rows), by)
 
+    def fit_figures(self, examples: Examples) -> dict[str, Any]:
+        """How closely the model follows the examples it was fitted to: ``train_r2``, and for trees their ``depth``."""
+        labelled = examples.rows.withColumn(LABEL, F.col(examples.label))
+        return {"train_r2": self.evaluate(labelled).first()["r2"], "depth": None}
+
     def importances(self) -> dict[str, float]:
         """Each feature's importance, in the sense of ``importance_kind``, largest first."""
         pairs = zip(self.features, map(float, self._importances()))

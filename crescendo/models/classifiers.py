@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from crescendo.models.base import Model
 from crescendo.models.hinge import fit_hinge
-from crescendo.models.spark_ml import has_all_features, labelled_vectors, repeatable_layout, with_output
+from crescendo.models.spark_ml import fit_estimator, has_all_features, with_output
 from crescendo.models.trees import BOOSTING_DEFAULTS, FOREST_DEFAULTS, boosting_settings, forest_settings
 from crescendo.operators.evaluation import classification_scores
 from crescendo.operators.scaling import Scaling
-from crescendo.operators.training import Examples
+from crescendo.operators.training import Examples, repeatable_layout
 from crescendo.operators.vectors import VECTOR, pack
 from crescendo.session import map_together
 from crescendo.sources.storage import child
@@ -163,7 +163,7 @@ class SparkClassifier(Classifier):
     def _estimator(self, n_rows: int) -> Estimator: ...
 
     def _fit_part(self, examples: Examples, target: Column) -> Transformer:
-        return self._estimator(examples.n).fit(labelled_vectors(examples, self._values(), target))
+        return fit_estimator(self._estimator(examples.n), examples, self._values(), target)
 
     def _with_part_scores(self, rows: DataFrame, part: Transformer, name: str) -> DataFrame:
         return with_output(rows, part, self._values(), "probabilityCol", name).withColumn(

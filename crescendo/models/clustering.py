@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -10,15 +9,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crescendo.models.base import SEED
-from crescendo.models.spark_ml import repeatable_layout
+from crescendo.models.base import SEED, NotConvergedError
 from crescendo.operators.moments import feature_moments
 from crescendo.operators.scaling import Scaling
+from crescendo.operators.training import repeatable_layout
 from crescendo.operators.vectors import VECTOR, pack
 from crescendo.sources.storage import checkpoint
 
-log = logging.getLogger(__name__)
-
 MAX_ITERATIONS = 300
 MAX_STARTS = 5
 
@@ -45,7 +42,7 @@ def with_clusters(rows: DataFrame, columns: Sequence[str], k: int, name: str, se
         if len(means) == k:
             break
     else:
-        log.warning("Only %d of %d clusters have members", len(means), k)
+        raise NotConvergedError(f"After {MAX_STARTS} starts only {len(means)} of {k} clusters have members")
     numbering = F.lit(sorted(means, key=lambda cluster: (-means[cluster], cluster)))
     number = F.array_position(numbering, F.col("_cluster")).cast("int")
     return assigned.withColumn(name, number).drop("_point", "_cluster")

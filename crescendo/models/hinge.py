@@ -8,17 +8,15 @@ ends once the duality gap proves it good enough.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from crescendo.models.base import NotConvergedError
 from crescendo.operators.vectors import reduce_batches, ship_with_tasks
 
-log = logging.getLogger(__name__)
-
 ship_with_tasks(__name__)
 
 # Each pass tries these shares of the Newton step at once.
@@ -79,8 +77,7 @@ def fit_hinge(rows: DataFrame, width: int, cost: float, tolerance: float, max_pa
         candidates = current.coefficients + np.outer(STEP_SHARES, step)
         if promised < 0.1 * (current.smoothed - current.hinge) > 0.1 * tolerance * least:
             smoothing *= SMOOTHING_DECAY
-    log.warning("The hinge fit stopped after %d passes at %g, above a bound of %g", max_passes, least, bound)
-    return best
+    raise NotConvergedError(f"After {max_passes} passes the hinge fit is at {least:g}, above a bound of {bound:g}")
 
 
 def _evaluate(rows: DataFrame, candidates: np.ndarray, smoothing: float, cost: float) -> list[_Point]:

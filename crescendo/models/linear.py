@@ -7,7 +7,6 @@ features, and refits on other folds, penalties or feature subsets without readin
 
 from __future__ import annotations
 
-import logging
 import math
 from abc import abstractmethod
 from collections.abc import Sequence
@@ -17,13 +16,11 @@ from typing import Any
 import numpy as np
 from pyspark.sql import DataFrame
 
-from crescendo.models.base import Model
+from crescendo.models.base import Model, NotConvergedError
 from crescendo.operators.moments import Moments
 from crescendo.operators.scaling import Scaling
 from crescendo.operators.training import Examples
 
-log = logging.getLogger(__name__)
-
 # Directions that spread less than this share of the widest one count as collinear.
 COLLINEAR_SPREAD = 1e-7
 
@@ -86,6 +83,13 @@ class LinearModel(Model):
     @abstractmethod
     def _solve(self, equations: NormalEquations) -> np.ndarray: ...
 
+    def fit_figures(self, examples: Examples) -> dict[str, Any]:
+        """The figures follow from the examples' moments, without another pass."""
+        equations = NormalEquations.of(examples.moments, self.scaling)
+        squared_error = equations.n * equations.rmse(self.weights, self.intercept) ** 2
+        spread = equations.label_squares
+        return {"train_r2": 1 - squared_error / spread if spread else None, "depth": None}
+
     def _fit(self, examples: Examples) -> None:
         if self._options.get("alpha", 0) < 0:
             raise ValueError("The penalty alpha cannot be negative")
@@ -152,7 +156,5 @@ class Lasso(LinearModel):
                     weights[position] = weight
             slack = np.where(weights == 0, np.abs(pull) - alpha, np.abs(pull - alpha * np.sign(weights)))
             if slack.max() <= tolerance:
-                break
-        else:
-            log.warning("The lasso fit stopped after %d sweeps without converging", self._options["max_sweeps"])
-        return weights
+                return weights
+        raise NotConvergedError(f"The lasso fit needs more than max_sweeps={self._options['max_sweeps']} sweeps")

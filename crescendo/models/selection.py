@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from crescendo.models.base import Model
 from crescendo.models.linear import NormalEquations, Ridge
 from crescendo.operators.evaluation import errors_by
+from crescendo.operators.frames import stack
 from crescendo.operators.training import LABEL, Examples, TrainingSet
-from crescendo.operators.vectors import VECTOR, with_vector
-from crescendo.session import map_together
+from crescendo.session import map_together, run_together
 
 SCORES = ("rmse", "mae", "r2")
 SPLITS = ("train", "test")
@@ -31,21 +31,22 @@ def split_scores(predictions: DataFrame) -> dict[str, Any]:
 
 
 def cross_validate(model: Model, training: TrainingSet) -> list[dict[str, Any]]:
-    """Fit a copy of a regressor per fold, side by side, and score all folds in one pass over the rows."""
+    """Fit a copy of a regressor per fold, side by side: each fold's sizes, scores and ``fit_figures``."""
     folds = training.split.folds
     if not folds:
         return []
     fits = map_together(lambda fold: model.unfitted_copy().fit(training.before(fold)), folds)
-    rows = training.rows.where(F.col("block").between(folds[0], folds[-1])).withColumnRenamed(VECTOR, "_values")
-    for fold, fitted in zip(folds, fits):
-        # Other folds' rows are blanked, or every model would work out every row.
-        masked = with_vector(rows, F.expr(f"IF(block = {fold}, _values, NULL)"), training.features)
-        rows = fitted.predict(masked).withColumnRenamed("y_pred", f"_fold{fold}")
-    own = F.coalesce(*(f"_fold{fold}" for fold in folds))
-    scores = errors_by(rows.select(F.col("block").alias("fold"), LABEL, own.alias("y_pred")), ["fold"], *SCORES)
+    held_out = stack(
+        fitted.predict(training.rows.where(F.col("block") == fold)).selectExpr("block AS fold", LABEL, "y_pred")
+        for fold, fitted in zip(folds, fits)
+    )
+    scores, figures = run_together(
+        lambda: sorted(errors_by(held_out, ["fold"], *SCORES).collect()),
+        lambda: map_together(lambda fold: fits[fold - folds[0]].fit_figures(training.before(fold)), folds),
+    )
     return [
-        {**row.asDict(), "n_train": training.split.start(row.fold), "n_validation": training.split.fold_size}
-        for row in sorted(scores.collect())
+        {**row.asDict(), **own, "n_train": training.split.start(row.fold), "n_validation": training.split.fold_size}
+        for row, own in zip(scores, figures)
     ]
 
 

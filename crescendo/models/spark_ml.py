@@ -2,38 +2,26 @@
 
 from __future__ import annotations
 
-import math
+import threading
 
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crescendo.operators.training import Examples
-from crescendo.operators.vectors import VECTOR, pack
-from crescendo.sources.storage import checkpoint
+from crescendo.operators.vectors import VECTOR
+from crescendo.session import MAX_CONCURRENT_ACTIONS
 
-# Iterative fits run hundreds of short stages: give them a few tasks early, and more as rows outgrow a task.
-_MIN_PARTITION_ROWS = 4_000
-_MAX_PARTITION_ROWS = 500_000
-_EARLY_PARTITIONS = 8
+# Pools of models and of folds nest, so the fits themselves share one limit.
+_FIT_SLOTS = threading.BoundedSemaphore(MAX_CONCURRENT_ACTIONS)
 
 
-def repeatable_layout(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Checkpoint rows in partitions and an order that follow from their content alone.
-
-    Spark ML seeds its draws per partition, so only then does one seed always give one model.
-    """
-    few = min(math.ceil(n_rows / _MIN_PARTITION_ROWS), _EARLY_PARTITIONS)
-    partitions = max(1, few, math.ceil(n_rows / _MAX_PARTITION_ROWS))
-    placed = rows.withColumn("_place", F.expr("xxhash64(*)")).repartition(partitions, "_place")
-    return checkpoint(placed.sortWithinPartitions("_place").drop("_place"))
-
-
-def labelled_vectors(examples: Examples, values: Column, label: Column) -> DataFrame:
-    """The examples as Spark ML takes them: ``values``, an array from the packed features, and a label."""
-    rows = repeatable_layout(pack(examples.rows, examples.features), examples.n)
-    return rows.select(array_to_vector(values).alias("features"), label.cast("double").alias("label"))
+def fit_estimator(estimator: Estimator, examples: Examples, values: Column, label: Column) -> Transformer:
+    """Fit to the examples' shared layout, with ``values``, an array from the packed features, and a label."""
+    rows = examples.layout.select(array_to_vector(values).alias("features"), label.cast("double").alias("label"))
+    with _FIT_SLOTS:
+        return estimator.fit(rows)
 
 
 def has_all_features() -> Column:

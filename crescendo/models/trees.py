@@ -7,15 +7,19 @@ from collections.abc import Mapping, Sequence
 from typing import Any, ClassVar
 
 from pyspark.ml import Estimator, Transformer, regression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crescendo.models.base import SEED, Model
-from crescendo.models.spark_ml import labelled_vectors, with_output
+from crescendo.models.shapley import Leaf, tree_leaves
+from crescendo.models.spark_ml import fit_estimator, with_output
 from crescendo.operators.training import Examples
 from crescendo.operators.vectors import VECTOR
 from crescendo.sources.storage import child
 
+# The deepest trees that Spark ML grows.
+MAX_DEPTH = 30
+
 # Tasks exchange a histogram per node and feature: each level doubles that cost, and deep trees get fewer bins.
 _TREE_DEFAULTS = {"n_estimators": 100, "min_samples_leaf": 1, "seed": SEED}
 FOREST_DEFAULTS = {**_TREE_DEFAULTS, "max_depth": 6, "max_bins": 32}
@@ -25,7 +29,9 @@ BOOSTING_DEFAULTS = {**_TREE_DEFAULTS, "max_depth": 3, "max_bins": 128, "learnin
 def forest_settings(options: Mapping[str, Any]) -> dict[str, Any]:
     """A forest's options as Spark ML parameters."""
     subset = str(options["max_features"])
-    return {**_tree_settings(options), "numTrees": options["n_estimators"], "featureSubsetStrategy": subset}
+    # A deep level has thousands of nodes. Taking fewer per pass leaves memory for the fits that run alongside.
+    sizes = {"numTrees": options["n_estimators"], "maxMemoryInMB": 64}
+    return {**_tree_settings(options), **sizes, "featureSubsetStrategy": subset}
 
 
 def boosting_settings(options: Mapping[str, Any]) -> dict[str, Any]:
@@ -64,10 +70,23 @@ class TreeRegressor(Model):
     @abstractmethod
     def _estimator(self) -> Estimator: ...
 
+    def fit_figures(self, examples: Examples) -> dict[str, Any]:
+        """Also the depth of the deepest tree."""
+        return {**super().fit_figures(examples), "depth": max(tree.depth for tree in self.ensemble.trees)}
+
+    def saved_leaves(self, spark: SparkSession, folder: str) -> list[Leaf]:
+        """The leaves that add up to the prediction less ``middle``, read from where the model was saved."""
+        trees = spark.read.parquet(child(folder, "ensemble", "data")).groupBy("treeID").agg(F.collect_list("nodeData"))
+        weights = self._tree_weights()
+        return [leaf for number, nodes in sorted(trees.collect()) for leaf in tree_leaves(nodes, weights[number])]
+
+    def _tree_weights(self) -> list[float]:
+        return self.ensemble.treeWeights
+
     def _fit(self, examples: Examples) -> None:
         label = F.col(examples.label)
         self.middle = examples.rows.agg((F.min(label) + F.max(label)) / 2).first()[0]
-        self.ensemble = self._estimator().fit(labelled_vectors(examples, F.col(VECTOR), label - self.middle))
+        self.ensemble = fit_estimator(self._estimator(), examples, F.col(VECTOR), label - self.middle)
 
     def _predict(self, rows: DataFrame) -> DataFrame:
         distances = with_output(rows, self.ensemble, F.col(VECTOR), "predictionCol", "y_pred")
@@ -95,6 +114,9 @@ class ForestRegressor(TreeRegressor):
     def _estimator(self) -> Estimator:
         return regression.RandomForestRegressor(**forest_settings(self._options))
 
+    def _tree_weights(self) -> list[float]:
+        return [1 / self.ensemble.getNumTrees] * self.ensemble.getNumTrees
+
 
 class BoostedRegressor(TreeRegressor):
     """Shallow regression trees, each fitted to the errors of those before it."""

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from crescendo.functions.sql import literal, quote
 from crescendo.operators.ordinal import with_ordinal
+from crescendo.operators.series import Series
 
 TEST_SHARE = 0.2
 CV_FOLDS = 5
@@ -65,11 +68,10 @@ class TimeSplit:
 
 @dataclass(frozen=True)
 class SplitRows:
-    """Rows with their ``block`` and ``split``, the block sizes, and the ``ordinal`` of each row's order key."""
+    """Rows with their ``block`` and ``split``, and the block sizes."""
 
     rows: DataFrame
     split: TimeSplit
-    ordinals: DataFrame
 
 
 def number_in_time(
@@ -86,10 +88,12 @@ def split_in_time(
 ) -> SplitRows:
     """Split wide rows by ``order``, a unique and non-null key that begins with time, without shuffling them.
 
-    Only the key columns are sorted. The few keys at which blocks begin then place every row by comparison.
+    Counts per period tell in which periods the blocks begin, and only the keys of those are sorted. The few keys at
+    which blocks begin then place every row by comparison.
     """
-    ordinals, split = number_in_time(rows.select(*order), order, test_share, n_folds)
-    first_rows = {row.ordinal: row for row in ordinals.where(F.col("ordinal").isin(split.boundaries)).collect()}
+    periods = sorted(rows.groupBy(order[0]).count().collect())
+    split = TimeSplit(sum(size for _, size in periods), test_share, n_folds)
+    first_rows = _keys_at(rows.select(*order), periods, [start for start in split.boundaries if start < split.n_rows])
     kinds = dict(rows.dtypes)
 
     def has_reached(start: int) -> str:
@@ -100,7 +104,22 @@ def split_in_time(
         return test
 
     reached = (has_reached(start) for start in split.boundaries if start in first_rows)
-    return SplitRows(_with_blocks(rows, split, reached), split, ordinals)
+    return SplitRows(_with_blocks(rows, split, reached), split)
+
+
+def _keys_at(keys: DataFrame, periods: Sequence[Row], ordinals: Sequence[int]) -> dict[int, Row]:
+    """The keys at some positions of the overall order, given each period with its number of rows."""
+    if not ordinals:
+        return {}
+    period = keys.columns[0]
+    starts = list(accumulate((size for _, size in periods), initial=0))
+    holding = {ordinal: bisect_right(starts, ordinal) - 1 for ordinal in ordinals}
+    places = {ordinal: (periods[at][0], ordinal - starts[at] + 1) for ordinal, at in holding.items()}
+    names, numbers = map(list, zip(*places.values()))
+    nearby = keys.where(F.col(period).isin(names)).select(F.col(period).alias("period"), F.struct("*").alias("key"))
+    numbered = Series.ordered(nearby, ["period"], ["key"]).rows
+    found = {(row.period, row.seq): row.key for row in numbered.where(F.col("seq").isin(numbers)).collect()}
+    return {ordinal: found[place] for ordinal, place in places.items()}
 
 
 def _with_blocks(rows: DataFrame, split: TimeSplit, reached: Iterable[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Sequence
 from functools import cached_property
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from crescendo.functions.sql import quote
 from crescendo.operators.frames import complete_rows
 from crescendo.operators.moments import Moments, block_moments, feature_moments
+from crescendo.operators.ordinal import with_ordinal
 from crescendo.operators.outliers import Z_THRESHOLD, treat_outliers
 from crescendo.operators.scaling import Scaling
 from crescendo.operators.splits import CV_FOLDS, TEST_SHARE, SplitRows, split_in_time
@@ -21,12 +23,33 @@ from crescendo.sources.storage import checkpoint
 LABEL = "y_true"
 TIME_ORDER = ("week", "artist_id", "seq")
 
+FIT_PARTITIONS_SETTING = "spark.crescendo.fitPartitions"
+FIT_PARTITION_ROWS_SETTING = "spark.crescendo.fitPartitionRows"
+
+# Iterative fits run hundreds of short stages, in which a task with fewer rows is not worth starting.
+_MIN_PARTITION_ROWS = 4_000
+
+
+def repeatable_layout(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Checkpoint rows in partitions and an order that follow from their content and two settings alone.
+
+    Spark ML seeds its draws per partition, so only then does one seed always give one model. The rows spread over
+    up to ``fitPartitions`` tasks, and over more as soon as a task would hold more than ``fitPartitionRows``.
+    """
+    settings = rows.sparkSession.conf
+    few = min(math.ceil(n_rows / _MIN_PARTITION_ROWS), int(settings.get(FIT_PARTITIONS_SETTING, "8")))
+    partitions = max(1, few, math.ceil(n_rows / int(settings.get(FIT_PARTITION_ROWS_SETTING, "500000"))))
+    placed = rows.withColumn("_place", F.expr("xxhash64(*)")).repartition(partitions, "_place")
+    return checkpoint(placed.sortWithinPartitions("_place").drop("_place"))
+
 
 class Examples:
     """Complete rows to fit a model on, with the statistics that models ask for, each computed on first use."""
 
-    def __init__(self, rows: DataFrame, features: Sequence[str], label: str = LABEL):
+    def __init__(self, rows: DataFrame, features: Sequence[str], label: str = LABEL, moments: Moments | None = None):
         self.rows, self.features, self.label = rows, list(features), label
+        if moments is not None:
+            self.moments, self.n = moments, moments.n
 
     @cached_property
     def n(self) -> int:
@@ -43,6 +66,11 @@ class Examples:
         """The standard scaling that scale-sensitive models see the features through."""
         return Scaling.standard(self.features, feature_moments(self.rows, self.features))
 
+    @cached_property
+    def layout(self) -> DataFrame:
+        """The packed rows in their ``repeatable_layout``."""
+        return repeatable_layout(pack(self.rows, self.features), self.n)
+
 
 class TrainingSet:
     """Complete, labelled rows divided in time. Features are stored packed and unscaled.
@@ -52,9 +80,10 @@ class TrainingSet:
     """
 
     def __init__(self, placed: SplitRows, order: Sequence[str], features: Sequence[str]):
-        self.rows, self.split, self.ordinals = placed.rows, placed.split, placed.ordinals
+        self.rows, self.split = placed.rows, placed.split
         self.order, self.features = list(order), list(features)
         self._blocks: list[Moments] | None = None
+        self._layout: DataFrame | None = None
         self._lock = threading.Lock()
 
     @classmethod
@@ -100,6 +129,13 @@ class TrainingSet:
                 )
         return sum((self._blocks[block] for block in blocks), Moments.empty(len(self.features) + 1))
 
+    def layout(self) -> DataFrame:
+        """The train rows in their ``repeatable_layout``, which is made once for all models and folds."""
+        with self._lock:
+            if self._layout is None:
+                self._layout = repeatable_layout(self.train.rows, self.split.n_train)
+        return self._layout
+
     @cached_property
     def scaling(self) -> Scaling:
         """Standard scaling fitted on the train rows."""
@@ -107,7 +143,8 @@ class TrainingSet:
 
     def with_ordinal(self, rows: DataFrame) -> DataFrame:
         """Add to some of the set's rows their position from 0 in time order."""
-        return rows.join(self.ordinals.select(*self.order, "ordinal"), self.order)
+        ordinals, _ = with_ordinal(self.rows.select(*self.order), self.order)
+        return rows.join(ordinals, self.order)
 
 
 class _EarlierBlocks(Examples):
@@ -126,3 +163,7 @@ class _EarlierBlocks(Examples):
     @cached_property
     def scaling(self) -> Scaling:
         return self._training.scaling
+
+    @cached_property
+    def layout(self) -> DataFrame:
+        return self._training.layout().where(F.col("block") < self._block)
