@@ -4,20 +4,29 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crescendo.functions.sql import quote, quote_all
 from crescendo.functions.windows import running_total
 from crescendo.operators.frames import present, stack
 from crescendo.operators.ranking import MIN_HISTORY_ROWS
 from crescendo.operators.reach import count_markets, has_markets, is_paged, market_pages
 from crescendo.operators.series import Series
 from crescendo.operators.skew import HotKeys, Lookup, partitioned_by
-from crescendo.operators.tickets import merge_ticket_feeds
-from crescendo.operators.weeks import ARTIST, ARTIST_MONDAY, date_column, dated_rows, platform_rows, with_week_keys
+from crescendo.operators.tickets import merge_ticket_feeds, ticket_measures
+from crescendo.operators.weeks import (
+    ARTIST,
+    ARTIST_MONDAY,
+    DATE_COLUMNS,
+    date_column,
+    dated_rows,
+    platform_rows,
+    with_week_keys,
+)
 from crescendo.session import run_together
 from crescendo.sources import schemas
 from crescendo.sources.schemas import CUMULATIVE_STREAMS, STREAM_COUNT
@@ -35,16 +44,32 @@ class _Side:
     rows: DataFrame
     keys: Sequence[str]
     measures: Sequence[str]
+    suffix: str
     order: Sequence[str] = ()
 
     @property
-    def narrow(self) -> DataFrame:
-        return self.rows.selectExpr(*dict.fromkeys([*self.keys, *self.order, *self.measures]))
-
+    def values(self) -> list[str]:
+        return list(dict.fromkeys([*self.order, *self.measures]))
 
-def artist_history(rows: DataFrame, measure: str, hot: HotKeys | None = None) -> Series:
-    """Each artist's dated rows of one measure, ordered by date and then by the measure."""
-    order = ["week_date", measure]
+    @property
+    def narrow(self) -> DataFrame:
+        return self.rows.selectExpr(*self.keys, *map(quote, self.values))
+
+    def apart_from(self, taken: Sequence[str]) -> _Side:
+        """The side with its suffix on each column whose name is already taken."""
+        names, used = {}, {name.lower() for name in taken}
+        for name in self.values:
+            names[name] = name
+            while names[name].lower() in used or (names[name] != name and names[name] in self.values):
+                names[name] += self.suffix
+            used.add(names[name].lower())
+        rows = self.narrow.toDF(*self.keys, *names.values())
+        return replace(self, rows=rows, measures=[*map(names.get, self.measures)], order=[*map(names.get, self.order)])
+
+
+def artist_history(rows: DataFrame, measure: str, hot: HotKeys | None = None, carried: Sequence[str] = ()) -> Series:
+    """Each artist's dated rows of one measure and any ``carried`` columns, ordered by date and then by these."""
+    order = ["week_date", measure, *map(quote, carried)]
     return Series.ordered(rows.select(*ARTIST, *order), ARTIST, order, hot).transform(with_week_keys)
 
 
@@ -61,40 +86,61 @@ def build_panel(
     ``feeds`` holds the delivered feeds by table name; absent ones add no columns. Artists need ``min_rows``
     stream rows and, if ``artists`` is given, a row there. Nothing is deduplicated or filled: there is one row per
     combination of stream row, matching social row and matching account.
-    """
-    chosen = None if artists is None else Lookup(artists.select(*ARTIST), ARTIST)
-    if chosen is not None and chosen.is_small:
-        feeds = {name: chosen.join(feed, "left_semi") for name, feed in feeds.items()}
-    panel = _join_feeds(feeds, min_rows)
-    if chosen is not None and not chosen.is_small:
-        # Filtering first would shuffle every raw feed before it has been aggregated.
-        panel = panel.transform(lambda rows: chosen.join(rows, "left_semi"))
-    return panel
-
 
-def _join_feeds(feeds: Mapping[str, DataFrame], min_rows: int) -> Series:
+    Columns that the streams and social feeds have beyond their usual ones are carried along, and all numeric ticket
+    columns are summed. A name that is already taken gets the suffix ``_social`` or ``_ticket``.
+    """
+    if artists is not None:
+        feeds = _of_artists(feeds, Lookup(artists.select(*ARTIST), ARTIST))
     stream_rows, feeds = platform_rows(feeds[schemas.STREAMS]), _datable(feeds)
+    carried = _further_columns(stream_rows, schemas.STREAMS, reserved=STREAM_COLUMNS)
     weekly, accounts = [*_social_side(feeds), *_ticket_side(feeds)], _account_side(feeds)
     reach, hot = run_together(lambda: _reach_side(feeds), lambda: _hot_artists(stream_rows, weekly + accounts))
-    sides = weekly + reach + accounts
+    sides: list[_Side] = []
+    for side in weekly + reach + accounts:
+        sides.append(side.apart_from([*STREAM_COLUMNS, *carried, *(name for done in sides for name in done.values)]))
     streams, *crowded = run_together(
-        lambda: _eligible_streams(stream_rows, hot, min_rows),
+        lambda: _eligible_streams(stream_rows, hot, min_rows, carried),
         *(partial(Lookup, hot.crowded(side.narrow), side.keys) for side in sides if hot),
     )
     short = _join_ordinary(streams.short, sides, hot)
     long = _join_crowded(streams.long, sides, crowded) if hot else None
 
-    order = ["stream_seq", *(column for side in sides for column in side.order)]
-    columns = [*STREAM_COLUMNS, *(column for side in sides for column in side.measures)]
-    numbered = Series.from_parts(short, long, ARTIST, order)
-    return numbered.transform(lambda rows: with_week_keys(rows).selectExpr(*columns))
+    ranking = [column for side in sides for column in side.order]
+    tie_breaks = [column for side in sides if side.order and side.keys != ARTIST for column in side.measures]
+    order = dict.fromkeys(["stream_seq", *ranking, *tie_breaks])
+    columns = [*STREAM_COLUMNS, *carried, *(column for side in sides for column in side.measures)]
+    numbered = Series.from_parts(short, long, ARTIST, list(map(quote, order)))
+    return numbered.transform(lambda rows: with_week_keys(rows).selectExpr(*map(quote, columns)))
+
+
+def _of_artists(feeds: Mapping[str, DataFrame], chosen: Lookup) -> dict[str, DataFrame]:
+    """The chosen artists' rows. Where choosing takes a shuffle, the large market feeds are reduced ahead of it."""
+
+    def reduced(name: str, feed: DataFrame) -> DataFrame:
+        is_large = name in schemas.MARKET_FEEDS and has_markets(feed)
+        return market_pages([feed]) if is_large and not chosen.is_small else feed
+
+    return {name: chosen.join(reduced(name, feed), "left_semi") for name, feed in feeds.items()}
 
 
 def _join_ordinary(rows: DataFrame, sides: Sequence[_Side], hot: HotKeys) -> DataFrame:
-    """The weekly joins share one shuffle. The join by artist shares the one that numbering needs anyway."""
+    """Join by artist alone, so that the stream rows stay where numbering them has put them.
+
+    A weekly side comes as one map per artist from the week to its rows. Artists with many rows are not here.
+    """
     for side in sides:
-        placed = partitioned_by(rows, ARTIST) if side.keys == ARTIST else rows
-        rows = placed.join(hot.ordinary(side.narrow), list(side.keys), "left")
+        partners = partitioned_by(hot.ordinary(side.narrow), ARTIST)
+        if side.keys == ARTIST:
+            rows = rows.join(partners, list(ARTIST), "left")
+            continue
+        entry = F.expr(f"struct({quote_all(side.values)})")
+        if side.order:
+            weeks = partners.groupBy(*side.keys).agg(F.collect_list(entry).alias("entries"))
+        else:
+            weeks = partners.select(*side.keys, F.array(entry).alias("entries"))
+        by_week = weeks.groupBy(*ARTIST).agg(F.expr("map_from_entries(collect_list((monday, entries))) AS _weeks"))
+        rows = rows.join(by_week, list(ARTIST), "left").selectExpr("* EXCEPT (_weeks)", "inline_outer(_weeks[monday])")
     return rows
 
 
@@ -105,9 +151,9 @@ def _join_crowded(rows: DataFrame, sides: Sequence[_Side], lookups: Sequence[Loo
     return rows
 
 
-def _eligible_streams(rows: DataFrame, hot: HotKeys, min_rows: int) -> Series:
-    counted = artist_history(rows, STREAM_COUNT, hot).with_totals({"n_rows": "count(*)"})
-    eligible = counted.transform(lambda rows: rows.where(F.col("n_rows") >= min_rows))
+def _eligible_streams(rows: DataFrame, hot: HotKeys, min_rows: int, carried: Sequence[str]) -> Series:
+    counted = artist_history(rows, STREAM_COUNT, hot, carried).with_totals({"_n_rows": "count(*)"})
+    eligible = counted.transform(lambda rows: rows.where(F.col("_n_rows") >= min_rows))
     return with_cumulative_streams(eligible).transform(lambda rows: rows.withColumnRenamed("seq", "stream_seq"))
 
 
@@ -117,7 +163,7 @@ def _hot_artists(stream_rows: DataFrame, sides: Sequence[_Side]) -> HotKeys:
     Counts per artist shuffle next to nothing and bound the result as if all rows fell into one week. Counts per
     week are only taken if some artist fails that test.
     """
-    repeating = [_Side(stream_rows, ARTIST_MONDAY, ()), *(side for side in sides if side.order)]
+    repeating = [_Side(stream_rows, ARTIST_MONDAY, (), ""), *(side for side in sides if side.order)]
     named = {f"n{index}": side for index, side in enumerate(repeating)}
     keys = stack(side.rows.selectExpr(*side.keys, f"1 AS {n}") for n, side in named.items())
     counts = [F.expr(f"greatest(double(count({n})), 1) AS {n}") for n in named]
@@ -139,9 +185,18 @@ def _datable(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return usable
 
 
+def _further_columns(feed: DataFrame, table: str, reserved: Sequence[str] = ()) -> list[str]:
+    """The feed's columns that neither its declared schema nor its dating accounts for."""
+    known = {*schemas.SCHEMAS[table], *DATE_COLUMNS, "week_date", "monday", *reserved}
+    return [column for column in feed.columns if column.lower() not in known]
+
+
 def _social_side(feeds: Mapping[str, DataFrame]) -> list[_Side]:
-    measures = present(feeds[schemas.SOCIAL], ["max_following"]) if schemas.SOCIAL in feeds else []
-    return [_Side(platform_rows(feeds[schemas.SOCIAL]), ARTIST_MONDAY, measures, order=measures)] if measures else []
+    if schemas.SOCIAL not in feeds:
+        return []
+    social = feeds[schemas.SOCIAL]
+    measures = [*present(social, ["max_following"]), *_further_columns(social, schemas.SOCIAL)]
+    return [_Side(platform_rows(social), ARTIST_MONDAY, measures, "_social", order=measures[:1])] if measures else []
 
 
 def _ticket_side(feeds: Mapping[str, DataFrame]) -> list[_Side]:
@@ -151,8 +206,8 @@ def _ticket_side(feeds: Mapping[str, DataFrame]) -> list[_Side]:
         return []
     is_lone = len(delivered) == 1
     rows = dated_rows(delivered[0]) if is_lone else merge_ticket_feeds(delivered)
-    measures = present(rows, schemas.TICKET_MEASURES)
-    return [_Side(rows, ARTIST_MONDAY, measures, order=measures if is_lone else ())] if measures else []
+    measures = ticket_measures(rows)
+    return [_Side(rows, ARTIST_MONDAY, measures, "_ticket", order=measures if is_lone else ())] if measures else []
 
 
 def _reach_side(feeds: Mapping[str, DataFrame]) -> list[_Side]:
@@ -165,7 +220,7 @@ def _reach_side(feeds: Mapping[str, DataFrame]) -> list[_Side]:
     if not delivered:
         return []
     pages = checkpoint(market_pages(delivered.values()))
-    return [_Side(count_markets(pages, delivered), ARTIST_MONDAY, list(delivered))]
+    return [_Side(count_markets(pages, delivered), ARTIST_MONDAY, list(delivered), "_reach")]
 
 
 def _account_side(feeds: Mapping[str, DataFrame]) -> list[_Side]:
@@ -173,4 +228,5 @@ def _account_side(feeds: Mapping[str, DataFrame]) -> list[_Side]:
         return []
     accounts = feeds[schemas.ACCOUNTS].where("artist_id IS NOT NULL")
     measures = present(accounts, schemas.ENGAGEMENT + schemas.PANEL_AUDIENCE)
-    return [_Side(accounts, ARTIST, measures, order=present(accounts, ["account_id"]) or measures)] if measures else []
+    order = present(accounts, ["account_id"]) or measures
+    return [_Side(accounts, ARTIST, measures, "_account", order)] if measures else []

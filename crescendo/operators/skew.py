@@ -68,10 +68,11 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str], size: Column | None = None):
         """Find the hot keys of ``rows``. ``size`` is the aggregate that sizes a group, by default its row count."""
         sizes = rows.groupBy(*keys).agg((F.count("*") if size is None else size).alias("_size"))
-        self._keys = Lookup(sizes.where(F.col("_size") > max_group_rows(rows.sparkSession)).select(*keys), keys)
+        hot = sizes.where(F.col("_size") > max_group_rows(rows.sparkSession)).select(*keys)
+        self._keys = None if hot.isEmpty() else Lookup(hot, keys)
 
     def __bool__(self) -> bool:
-        return not self._keys.is_empty
+        return self._keys is not None
 
     def ordinary(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""

@@ -8,16 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crescendo.functions.numeric import total
-from crescendo.operators.frames import stack
+from crescendo.operators.frames import numeric_columns, present, stack
 from crescendo.operators.ranking import top_per_group
 from crescendo.operators.weeks import ARTIST_MONDAY, ARTIST_WEEK, dated_rows, with_week_label
 from crescendo.sources.schemas import TICKET_MEASURES
 
 
-def merge_ticket_feeds(feeds: Iterable[DataFrame], measures: Sequence[str] = TICKET_MEASURES) -> DataFrame:
-    """One row per artist and week, with the sum of each of ``measures`` that any feed has."""
+def ticket_measures(feed: DataFrame) -> list[str]:
+    """A ticket feed's numeric columns: the usual ones in their fixed order, and then any others."""
+    return [*present(feed, TICKET_MEASURES), *numeric_columns(feed, exclude=("artist_id", *TICKET_MEASURES))]
+
+
+def merge_ticket_feeds(feeds: Iterable[DataFrame], measures: Sequence[str] | None = None) -> DataFrame:
+    """One row per artist and week, with the sum of each of ``measures`` that any feed has; by default of all."""
     rows = stack(map(dated_rows, feeds))
-    sums = [total(measure) for measure in measures if measure in rows.columns]
+    sums = [total(measure) for measure in (ticket_measures(rows) if measures is None else present(rows, measures))]
     return with_week_label(rows.groupBy(*ARTIST_MONDAY).agg(*sums) if sums else rows.select(*ARTIST_MONDAY).distinct())
 
 

@@ -27,6 +27,17 @@ def test_one_shuffle_of_only_the_needed_columns(spark, data_dir, job):
     assert "artist_name" not in plan and "Python" not in plan
 
 
+def test_the_panel_shuffles_its_stream_rows_once(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = physical_plan(load_panel(spark, data_dir).rows)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    above_the_streams, first_scan = plan.split("FileScan")[:2]
+    assert "number_of_streams" in first_scan.splitlines()[0]
+    assert (above_the_streams.count("SortMergeJoin"), above_the_streams.count("Exchange")) == (4, 1)
+
+
 def test_all_features_share_one_shuffle_and_one_sort(spark, data_dir):
     panel = load_panel(spark, data_dir).checkpointed()
     plan = physical_plan(derive_features(panel, select_features(panel)))
@@ -41,4 +52,4 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(spark, data_dir, job):
 
 def test_documents_are_parsed_once_and_never_shuffled(spark, data_dir):
     plan = physical_plan(results.model_stability(spark, data_dir))
-    assert (plan.count("from_json"), plan.count("Exchange")) == (1, 0)
+    assert (plan.count("from_json(StructField"), plan.count("Exchange")) == (1, 0)
