@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Mapping, Sequence
+from itertools import count, takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crescendo.functions.sql import quote
 from crescendo.operators.frames import stack
 from crescendo.operators.panel import build_panel
 from crescendo.operators.ranking import MIN_HISTORY_ROWS
@@ -17,8 +18,8 @@ from crescendo.operators.weeks import ARTIST
 from crescendo.session import map_together
 from crescendo.sources import storage
 from crescendo.sources.feeds import read_feeds
-from crescendo.sources.schemas import MARKET_FEEDS, STREAMS
-from crescendo.sources.sinks import read_document, write_document
+from crescendo.sources.schemas import ACCOUNTS, MARKET_FEEDS, STREAMS
+from crescendo.sources.sinks import read_document, records_frame, write_document, write_parquet
 from crescendo.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -26,22 +27,20 @@ log = logging.getLogger(__name__)
 # Text that makes up most of a feed's bytes and that the panel never reads.
 UNUSED_COLUMNS = ("artist_name", "dma_name", "week_end_date", "end_date")
 
-# A weekly delivery touches most active artists, so versions are large and are folded together early.
-VERSIONS_PER_SNAPSHOT = 4
-
 
 class PanelStore:
-    """A folder with every delivery so far and the panel built from them.
+    """A folder with the rows of every delivery so far, bucketed by artist, and the panel built from them.
 
     A late row changes an artist's later running totals and row numbers, and can make the artist eligible at
-    last. So a refresh rebuilds the whole history of each artist that a delivery touches, and leaves all other
-    artists as they are stored. A delivery and the panel version made from it each count only once they are
-    complete; after a stop, apply the delivery again.
+    last. So a refresh rebuilds the whole history of each artist that a delivery touches, reading only their
+    buckets, and leaves all other artists as they are stored. Weekly rows accumulate, but an account that is
+    delivered again replaces its earlier row. A delivery counts once its receipt is written, and every later step
+    can be repeated; after a stop, apply the delivery again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_weeks: int = MIN_HISTORY_ROWS):
         self._spark, self._folder, self._min_weeks = spark, folder, min_weeks
-        self._panel = VersionedTable(spark, storage.child(folder, "panel"), ARTIST, compact_after=VERSIONS_PER_SNAPSHOT)
+        self._panel = VersionedTable(spark, storage.child(folder, "panel"), ARTIST)
 
     def read(self) -> DataFrame:
         """The stored panel."""
@@ -49,49 +48,76 @@ class PanelStore:
 
     def apply(self, delivery_id: str, feeds: Mapping[str, DataFrame]) -> None:
         """Merge a delivery's feeds, given by table name, into the panel. An id that was applied before adds nothing."""
-        receipts = self._receipts()
-        if all(receipt["delivery"] != delivery_id for receipt in receipts):
-            if not feeds or (not receipts and STREAMS not in feeds):
+        merged = self._panel.version
+        known = self._receipt(merged)["columns"] if merged >= 0 else {}
+        pending = list(takewhile(bool, map(self._receipt, count(merged + 1))))
+        is_pending = any(receipt["delivery"] == delivery_id for receipt in pending)
+        if not is_pending and not storage.exists(self._spark, self._stamp(delivery_id)):
+            columns = pending[-1]["columns"] if pending else known
+            if not feeds or STREAMS not in {*feeds, *columns}:
                 raise ValueError(f"A delivery needs at least one feed, and the first one needs {STREAMS}")
-            receipts.append(self._land(len(receipts), delivery_id, feeds))
-
-        merged = self._panel.version + 1
-        if merged == len(receipts):
+            pending.append(self._land(merged + len(pending) + 1, delivery_id, feeds, columns))
+        if pending:
+            # A new feed or column changes the rows of every artist.
+            self._merge(pending, rebuild=pending[-1]["columns"] != known)
+        else:
             log.info("Delivery %s is already in the panel", delivery_id)
-            return
-        # A new feed or column changes the rows of every artist.
-        rebuild = _columns(receipts[:merged]) != _columns(receipts)
-        touched = None if rebuild else self._artists(receipts[merged:])
-        panel = build_panel(self._feeds(receipts), self._min_weeks, touched)
-        self._panel.commit(len(receipts) - 1, panel.rows, snapshot=rebuild)
-
-    def _receipts(self) -> list[dict[str, Any]]:
-        folder = storage.child(self._folder, "receipts")
-        names = [name for name in storage.list_names(self._spark, folder) if name.endswith(".json")]
-        return [read_document(self._spark, storage.child(folder, name)) for name in names]
-
-    def _land(self, number: int, delivery_id: str, feeds: Mapping[str, DataFrame]) -> dict[str, Any]:
-        name = storage.child("deliveries", storage.unique_name(str(number)))
-        feeds = _slimmed(feeds)
-        map_together(lambda feed: feeds[feed].write.parquet(storage.child(self._folder, name, feed)), feeds)
-        columns = {feed: dict(rows.dtypes) for feed, rows in feeds.items()}
-        receipt = {"delivery": delivery_id, "folder": name, "feeds": columns}
-        write_document(self._spark, storage.child(self._folder, "receipts", f"{number:08d}.json"), receipt)
+
+    def _merge(self, pending: Sequence[Mapping[str, Any]], rebuild: bool) -> None:
+        tables = {feed: self._table(feed, columns) for feed, columns in pending[-1]["columns"].items()}
+
+        def absorb(feed: str) -> None:
+            for receipt in pending:
+                if feed in receipt["feeds"]:
+                    tables[feed].commit(receipt["number"], self._landed(receipt, feed))
+
+        map_together(absorb, tables)
+        for receipt in pending:
+            storage.write_text(self._spark, self._stamp(receipt["delivery"]), str(receipt["number"]))
+        touched = None
+        if not rebuild:
+            touched = storage.checkpoint(stack(self._landed(receipt, "artists") for receipt in pending).distinct())
+        stored = map_together(lambda feed: tables[feed].read(near=None if feed == ACCOUNTS else touched), tables)
+        panel = build_panel(dict(zip(tables, stored)), self._min_weeks, touched)
+        self._panel.commit(pending[-1]["number"], panel.rows, snapshot=rebuild)
+
+    def _land(
+        self, number: int, delivery_id: str, feeds: Mapping[str, DataFrame], known: Mapping[str, list[str]]
+    ) -> dict[str, Any]:
+        """Copy a delivery and the artists it touches into the store, and then write its receipt."""
+        feeds, name = _slimmed(feeds), storage.child("deliveries", storage.unique_name(str(number)))
+        columns = {**known, **{feed: sorted({*known.get(feed, ()), *rows.columns}) for feed, rows in feeds.items()}}
+        receipt = {"number": number, "delivery": delivery_id, "folder": name, "feeds": list(feeds), "columns": columns}
+        landed = map_together(lambda feed: write_parquet(feeds[feed], storage.child(self._folder, name, feed)), feeds)
+        if "account_id" in known.get(ACCOUNTS, ()) and ACCOUNTS in feeds:
+            # An account may have passed to another artist, which touches its earlier one too.
+            accounts = self._table(ACCOUNTS, known[ACCOUNTS]).read(near=feeds[ACCOUNTS])
+            landed.append(accounts.join(feeds[ACCOUNTS], "account_id", "left_semi"))
+        nobody = records_frame(self._spark, [], "artist_id bigint")
+        artists = stack(rows.select(*ARTIST) for rows in (nobody, *landed)).distinct()
+        write_parquet(artists, storage.child(self._folder, name, "artists"))
+        write_document(self._spark, self._receipt_path(number), receipt)
         return receipt
 
-    def _feeds(self, receipts: Sequence[Mapping[str, Any]]) -> dict[str, DataFrame]:
-        """Each feed's rows from the given deliveries."""
-        feeds = {}
-        for feed, columns in _columns(receipts).items():
-            schema = ", ".join(f"{quote(name)} {kind}" for name, kind in columns.items())
-            folders = [receipt["folder"] for receipt in receipts if feed in receipt["feeds"]]
-            paths = [storage.child(self._folder, folder, feed) for folder in folders]
-            feeds[feed] = self._spark.read.schema(schema).parquet(*paths)
-        return feeds
+    def _landed(self, receipt: Mapping[str, Any], name: str) -> DataFrame:
+        return self._spark.read.parquet(storage.child(self._folder, receipt["folder"], name))
+
+    def _table(self, feed: str, columns: Sequence[str]) -> VersionedTable:
+        folder = storage.child(self._folder, "feeds", feed)
+        if feed == ACCOUNTS:
+            return VersionedTable(self._spark, folder, ["account_id"] if "account_id" in columns else ARTIST)
+        return VersionedTable(self._spark, folder, bucket_by="artist_id")
 
-    def _artists(self, receipts: Sequence[Mapping[str, Any]]) -> DataFrame:
-        """The artists that occur in the given deliveries."""
-        return stack(feed.select(*ARTIST) for feed in self._feeds(receipts).values()).distinct()
+    def _receipt(self, number: int) -> dict[str, Any] | None:
+        path = self._receipt_path(number)
+        return read_document(self._spark, path) if storage.exists(self._spark, path) else None
+
+    def _receipt_path(self, number: int) -> str:
+        return storage.child(self._folder, "receipts", f"{number:08d}.json")
+
+    def _stamp(self, delivery_id: str) -> str:
+        """The file that marks a delivery as taken in, so that no old receipt has to be read."""
+        return storage.child(self._folder, "applied", hashlib.sha256(delivery_id.encode()).hexdigest())
 
 
 def refresh_panel(spark: SparkSession, data_dir: str, output_dir: str, delivery_id: str | None = None) -> DataFrame:
@@ -115,12 +141,3 @@ def _slimmed(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         else:
             log.warning("Skipping %s: it has no date or no market column", feed)
     return slim
-
-
-def _columns(receipts: Sequence[Mapping[str, Any]]) -> dict[str, dict[str, str]]:
-    """Each feed's columns and their types over the given deliveries."""
-    columns: dict[str, dict[str, str]] = {}
-    for receipt in receipts:
-        for feed, types in receipt["feeds"].items():
-            columns.setdefault(feed, {}).update(types)
-    return columns

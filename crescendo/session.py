@@ -18,6 +18,8 @@ MAX_CONCURRENT_ACTIONS = 8
 # Settings that only count when the application starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark then removes its own checkpoints once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One run generates several hundred classes, and a sweep reuses them.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crescendo.functions.sql import quote
 from crescendo.sources import storage
-from crescendo.sources.sinks import records_frame
+from crescendo.sources.sinks import read_document, records_frame, write_document
 
-COMPACT_AFTER = 16
+BUCKETS_SETTING = "spark.crescendo.tableBuckets"
+COMPACT_AFTER = 4
 
 
 class VersionedTable:
     """Each version adds only its own rows, which supersede all earlier rows with the same ``keys``.
 
-    Without keys, versions are simply appended. A version's rows go to a new folder and count only once a small
-    marker file names that folder. So a stopped write leaves no trace in the table, and a repeated one is skipped.
-    Every ``compact_after`` versions the table is rewritten as a snapshot, which bounds the work of reading it.
-    There must be one writer at a time.
+    Without keys, versions are simply appended. Rows are divided into buckets by the hash of ``bucket_by``, by default
+    the first key; the setting ``tableBuckets`` fixes their number when the table is made. A version adds a piece to
+    the buckets it touches. Once a bucket ends in ``compact_after`` pieces of one generation, they merge into one of
+    the next. So a bucket's pieces, and the times that a row is rewritten, grow with the logarithm of the versions.
+
+    Pieces count only once a numbered marker lists them, and only the latest marker is read. A stopped write thus
+    leaves no trace in the table, and a repeated one is skipped. There must be one writer at a time.
     """
 
     def __init__(
@@ -29,59 +36,98 @@ class VersionedTable:
         keys: Sequence[str] = (),
         schema: str | None = None,
         compact_after: int = COMPACT_AFTER,
+        bucket_by: str | None = None,
     ):
         self._spark, self._folder, self._keys, self._schema = spark, folder, list(keys), schema
-        self._commits, self._compact_after = storage.child(folder, "commits"), compact_after
+        self._compact_after, self._bucket_by = compact_after, bucket_by or next(iter(keys), None)
 
     @property
     def version(self) -> int:
         """The latest committed version, or -1 for an empty table."""
-        return max(map(_version_of, self._markers()), default=-1)
+        return self._marker(self._commits() - 1)["version"]
 
     def commit(self, version: int, rows: DataFrame, snapshot: bool = False) -> bool:
         """Add ``rows`` as ``version``, or as the whole table if ``snapshot``. False if the version is already there."""
-        if version <= self.version:
+        number = self._commits()
+        state = self._marker(number - 1)
+        if version <= state["version"]:
             return False
-        self._write(version, rows, snapshot)
-        if self._keys and len(self._markers()) > self._compact_after:
-            self._write(version, self.read(), snapshot=True)
+        state |= {"version": version} | ({"columns": {}, "pieces": {}} if snapshot else {})
+        state["columns"] |= dict(rows.dtypes)
+        state["added"] = self._write(state, rows.withColumn("_version", F.lit(version).cast("bigint")))
+        for bucket, path in state["added"].items():
+            state["pieces"].setdefault(bucket, []).append({"path": path, "generation": 0})
+        self._compact(state)
+        write_document(self._spark, self._marker_path(number), state)
         return True
 
-    def read(self, only: int | None = None) -> DataFrame:
-        """The table's current rows, or just the rows that version ``only`` added."""
-        markers = self._markers() if only is None else [_marker(only, snapshot=False)]
-        if not markers:
-            if self._schema is None:
-                raise FileNotFoundError(f"Nothing has been committed to {self._folder}")
-            return records_frame(self._spark, [], self._schema)
-        reader = self._spark.read.schema(f"{self._schema}, _version bigint") if self._schema else self._spark.read
-        rows = reader.parquet(*map(self._data_folder, markers))
-        if self._keys and len(markers) > 1:
-            changes = rows.where(F.col("_version") > _version_of(markers[0]))
-            latest = changes.groupBy(*(F.col(key).alias(f"_{key}") for key in self._keys)).agg(
-                F.max("_version").alias("_latest")
-            )
-            same_key = [F.col(key) == F.col(f"_{key}") for key in self._keys]
-            rows = rows.join(latest, [*same_key, F.col("_version") < F.col("_latest")], "left_anti")
-        return rows.drop("_version")
-
-    def _markers(self) -> list[str]:
-        """The markers from the latest snapshot on, in order."""
-        names = [name for name in storage.list_names(self._spark, self._commits) if name[0].isdigit()]
-        return names[max((at for at, name in enumerate(names) if name.endswith(".snapshot")), default=0) :]
-
-    def _data_folder(self, marker: str) -> str:
-        return storage.child(self._folder, storage.read_text(self._spark, storage.child(self._commits, marker)))
-
-    def _write(self, version: int, rows: DataFrame, snapshot: bool) -> None:
-        name = storage.unique_name(f"rows-{version}")
-        rows.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(storage.child(self._folder, name))
-        storage.write_text(self._spark, storage.child(self._commits, _marker(version, snapshot)), name)
-
-
-def _marker(version: int, snapshot: bool) -> str:
-    return f"{version:012d}.{'snapshot' if snapshot else 'changes'}"
-
-
-def _version_of(marker: str) -> int:
-    return int(marker.split(".")[0])
+    def read(self, only: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or of the buckets that the rows ``near`` fall in. Or what version ``only`` added."""
+        markers = map(self._marker, range(self._commits() - 1, -2, -1))
+        state = next(marker for marker in markers if only is None or marker["version"] <= only)
+        if not state["columns"] and self._schema is None:
+            raise FileNotFoundError(f"Nothing has been committed to {self._folder}")
+        if only is not None:
+            return self._scan(state, state["added"].values() if state["version"] == only else ()).drop("_version")
+        buckets = state["pieces"].keys()
+        if near is not None and buckets:
+            buckets &= {str(row[0]) for row in near.select(self._bucket(state)).distinct().collect()}
+        return self._current(state, [state["pieces"][bucket] for bucket in sorted(buckets)]).drop("_version")
+
+    def _compact(self, state: dict[str, Any]) -> None:
+        while True:
+            tails = {bucket: pieces[-self._compact_after :] for bucket, pieces in state["pieces"].items()}
+            due = {
+                bucket: tail
+                for bucket, tail in tails.items()
+                if len(tail) == self._compact_after and tail[0]["generation"] == tail[-1]["generation"]
+            }
+            if not due:
+                return
+            for bucket, path in self._write(state, self._current(state, list(due.values()))).items():
+                merged = {"path": path, "generation": due[bucket][0]["generation"] + 1}
+                state["pieces"][bucket][-self._compact_after :] = [merged]
+
+    def _current(self, state: dict[str, Any], buckets: Sequence[Sequence[dict[str, Any]]]) -> DataFrame:
+        """The rows of some buckets' pieces that no later one of these supersedes."""
+        rows = self._scan(state, (piece["path"] for pieces in buckets for piece in pieces))
+        later = [piece["path"] for pieces in buckets for piece in pieces[1:]]
+        if not self._keys or not later:
+            return rows
+        changes = self._scan(state, later).groupBy(*(F.col(key).alias(f"_{key}") for key in self._keys))
+        same_key = [F.col(key) == F.col(f"_{key}") for key in self._keys]
+        latest = changes.agg(F.max("_version").alias("_latest"))
+        return rows.join(latest, [*same_key, F.col("_version") < F.col("_latest")], "left_anti")
+
+    def _scan(self, state: dict[str, Any], pieces: Iterable[str]) -> DataFrame:
+        columns = self._schema or ", ".join(f"{quote(name)} {kind}" for name, kind in state["columns"].items())
+        schema, paths = f"{columns}, _version bigint", [storage.child(self._folder, piece) for piece in pieces]
+        return self._spark.read.schema(schema).parquet(*paths) if paths else records_frame(self._spark, [], schema)
+
+    def _write(self, state: dict[str, Any], rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder, and return its pieces by bucket."""
+        name = storage.unique_name(f"rows-{state['version']}")
+        placed = rows.withColumn("bucket_", self._bucket(state)).hint("rebalance", "bucket_")
+        placed.write.partitionBy("bucket_").parquet(storage.child(self._folder, name))
+        parts = storage.list_names(self._spark, storage.child(self._folder, name))
+        return {part.split("=")[1]: storage.child(name, part) for part in parts if part.startswith("bucket_=")}
+
+    def _bucket(self, state: dict[str, Any]) -> Column:
+        return F.pmod(F.xxhash64(self._bucket_by), state["buckets"]) if self._bucket_by else F.lit(0)
+
+    def _commits(self) -> int:
+        """The number of markers, found by probing rather than by listing them all."""
+
+        def is_absent(number: int) -> bool:
+            return not storage.exists(self._spark, self._marker_path(number))
+
+        beyond = next(2**power for power in range(63) if is_absent(2**power - 1))
+        return bisect_left(range(beyond), True, key=is_absent)
+
+    def _marker(self, number: int) -> dict[str, Any]:
+        if number >= 0:
+            return read_document(self._spark, self._marker_path(number))
+        return {"version": -1, "buckets": int(self._spark.conf.get(BUCKETS_SETTING, "16")), "columns": {}, "pieces": {}}
+
+    def _marker_path(self, number: int) -> str:
+        return storage.child(self._folder, "commits", f"{number:012d}.json")

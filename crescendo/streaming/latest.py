@@ -14,7 +14,7 @@ from crescendo.operators.weeks import ARTIST, platform_rows
 from crescendo.sources import storage
 from crescendo.sources.feeds import read_stream
 from crescendo.sources.schemas import SOCIAL
-from crescendo.streaming.live_table import LiveTable
+from crescendo.streaming.live_table import LiveTable, held
 
 LAGS, WINDOWS = GROWTH.lags, GROWTH.rolling_windows
 KEPT_ROWS = max(*LAGS, *WINDOWS)
@@ -41,17 +41,19 @@ class LatestFeatures(LiveTable):
         return platform_rows(social).select("artist_id", "week_date", "max_following")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = storage.checkpoint(batch)
+        with held(batch):
+            self.table.commit(batch_id, _with_features(self._latest(batch)))
+
+    def _latest(self, arrived: DataFrame) -> DataFrame:
         counts = arrived.groupBy(*ARTIST).agg(F.count("*").alias("n_rows"))
-        stored = self.table.read().join(counts, list(ARTIST), "left_semi")
+        stored = self.table.read(near=arrived).join(counts, list(ARTIST), "left_semi")
         candidates = stack([stored.select(*ARTIST, F.inline("latest")), arrived])
         kept = top_per_group(
             candidates, ARTIST, [F.desc("week_date"), F.desc_nulls_first("max_following")], KEPT_ROWS, "place"
         )
         entries = kept.select(*ARTIST, F.struct("place", "week_date", "max_following").alias("entry"))
         artists = stack([entries, stored.select(*ARTIST, "n_rows"), counts]).groupBy(*ARTIST)
-        latest = artists.agg(F.sum("n_rows").alias("n_rows"), F.sort_array(F.collect_list("entry")).alias("latest"))
-        self.table.commit(batch_id, _with_features(latest))
+        return artists.agg(F.sum("n_rows").alias("n_rows"), F.sort_array(F.collect_list("entry")).alias("latest"))
 
     def read(self) -> DataFrame:
         return super().read().drop("latest")

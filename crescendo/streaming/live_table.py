@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ class LiveTable(ABC):
 
     keys: ClassVar[Sequence[str]]
     schema: ClassVar[str]
+    bucket_by: ClassVar[str] = "artist_id"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -52,7 +54,17 @@ class LiveTable(ABC):
         return self.read()
 
     def _table(self, name: str, keys: Sequence[str], schema: str) -> VersionedTable:
-        return VersionedTable(self.spark, storage.child(self.folder, name), keys, schema)
+        return VersionedTable(self.spark, storage.child(self.folder, name), keys, schema, bucket_by=self.bucket_by)
+
+
+@contextmanager
+def held(batch: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch that may be read several times. It is released afterwards, so a long run accumulates nothing."""
+    try:
+        batch.persist().count()
+        yield batch
+    finally:
+        batch.unpersist()
 
 
 def commit_batch(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:

@@ -33,6 +33,7 @@ class ErrorMonitor(LiveTable):
     """Every model's running error figures. The state is a handful of numbers per model."""
 
     keys = RUN_MODEL
+    bucket_by = "run_name"
     schema = "run_name string, model string, n bigint, n_skipped bigint, mae double, rmse double, r2 double"
 
     def changes(self, predictions: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from crescendo.sources import storage
 from crescendo.sources.feeds import read_stream
 from crescendo.sources.schemas import MARKET_STREAMS, SOCIAL, STREAM_COUNT, STREAMS, TICKET_SALES, TICKET_SOURCES
 from crescendo.sources.versioned import VersionedTable
-from crescendo.streaming.live_table import LiveTable, commit_batch
+from crescendo.streaming.live_table import LiveTable, commit_batch, held
 
 _KEY_SCHEMA = "artist_id bigint, week string"
 
@@ -32,13 +32,16 @@ class CumulativeStreams(LiveTable):
         return weeks.agg(F.count("*").alias("n_rows"), F.sum(STREAM_COUNT).alias("streams"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        changed = storage.checkpoint(batch)
-        stored = self.table.read().drop("cumulative_streams").join(changed, list(ARTIST), "left_semi")
+        with held(batch):
+            self.table.commit(batch_id, self._moved_weeks(batch))
+
+    def _moved_weeks(self, changed: DataFrame) -> DataFrame:
+        stored = self.table.read(near=changed).drop("cumulative_streams").join(changed, list(ARTIST), "left_semi")
         unchanged = stored.join(changed, list(ARTIST_WEEK), "left_anti")
         weeks = stack([unchanged, changed.withColumn("changed", F.col("week"))])
         history = Series.periodic(weeks, ARTIST, "week").with_running({"cumulative_streams": running_total("streams")})
         moved = history.with_totals({"first_changed": "min(changed)"}).rows.where("week >= first_changed")
-        self.table.commit(batch_id, moved.drop("seq", "changed", "first_changed"))
+        return moved.drop("seq", "changed", "first_changed")
 
 
 class TicketTotals(LiveTable):
@@ -144,10 +147,12 @@ def stream_social_join(
 def _touched_weeks(table: VersionedTable, batch_id: int, week: str) -> DataFrame:
     """All of the table's rows for the artist weeks that a batch wrote to.
 
-    Rows arrive roughly in time order, so bounding the weeks lets the scan skip most earlier files.
+    Only those artists' buckets are read. Rows arrive roughly in time order, so naming the weeks lets the scan skip
+    most of their files too.
     """
     if batch_id == 0:
         return table.read()
-    touched = Lookup(table.read(only=batch_id).select(*ARTIST, week).distinct(), [*ARTIST, week])
-    earliest = touched.rows.agg(F.min(week)).first()[0]
-    return touched.join(table.read().where(F.col(week) >= F.lit(earliest)), "left_semi")
+    touched = table.read(only=batch_id).select(*ARTIST, week).distinct()
+    weeks = [row[0] for row in touched.select(week).distinct().collect()]
+    candidates = table.read(near=touched).where(F.col(week).isin(weeks))
+    return candidates.join(touched, [*ARTIST, week], "left_semi").hint("rebalance")

@@ -85,8 +85,10 @@ def test_each_kind_of_column_is_filled_its_own_way(spark):
         (CUMULATIVE, 71),
         (LEAKY_CUMULATIVE, 74),
         (replace(CUMULATIVE, lags=(1,), rolling_windows=(4,)), 31),
-        (replace(CUMULATIVE, lags=(1, 2, 4, 8), rolling_windows=(4, 8, 12)), 81),
-        (replace(GROWTH, lags=(1, 8), model_lags=(1, 8)), 58),
+        (replace(CUMULATIVE, lags=(1, 2, 4, 8), model_lags=(1, 2, 4), rolling_windows=(4, 8, 12)), 81),
+        (replace(GROWTH, lags=(3, 6)), 58),
+        (replace(GROWTH, rolling_columns="all", growth_columns=0), 16 * (3 + 4)),
+        (replace(GROWTH, key_words=("Following",), growth_words=("follow",), growth_columns="all"), 3 + 4 + 11 * 2),
         (replace(GROWTH, exclude=(schemas.CUMULATIVE_STREAMS,)), 71),
     ],
 )
@@ -96,6 +98,32 @@ def test_feature_counts(panel, options, count):
     assert not [feature for feature in features if options.target_col in feature]
 
 
+@pytest.mark.parametrize(
+    "options", [{"use_cumulative": True, "target_col": "st_num_tickets"}, {"model_lags": (8,)}, {"rolling_columns": -1}]
+)
+def test_contradictory_options_are_rejected(options):
+    with pytest.raises(ValueError):
+        FeatureOptions(**options)
+
+
+@pytest.mark.parametrize("group_rows", [None, 60])
+def test_further_measures_reach_the_panel_and_can_be_the_target(spark, messy_dir, panel, limits, group_rows):
+    limits(group_rows=group_rows)
+    feeds = read_feeds(spark, messy_dir)
+    added = {
+        schemas.STREAMS: ["number_of_streams AS sales", "'x' AS `note.1`"],
+        schemas.SOCIAL: ["max_following AS Sales"],
+        schemas.TICKETS_L: ["st_num_tickets AS sales"],
+        schemas.TICKETS_T: ["st_num_tickets AS sales"],
+    }
+    widened = build_panel({name: feed.selectExpr("*", *added.get(name, ())) for name, feed in feeds.items()})
+    rows = widened.checkpointed().rows
+    assert_same_rows(rows.drop("sales", "note.1", "Sales_social", "sales_ticket"), panel.rows)
+    copies = "sales <=> number_of_streams AND Sales_social <=> max_following AND sales_ticket <=> st_num_tickets"
+    assert rows.where(f"NOT ({copies})").isEmpty()
+    assert "sales_lag1" in select_features(widened, FeatureOptions(target_col="sales_ticket")).features
+
+
 def test_without_a_running_total_the_target_is_growth(panel):
     plain = panel.transform(lambda rows: rows.drop(schemas.CUMULATIVE_STREAMS))
     assert select_features(plain, CUMULATIVE) == select_features(plain, GROWTH)
@@ -126,13 +154,15 @@ def test_folds_end_with_the_train_rows():
     assert not TimeSplit(7).folds
 
 
-def test_a_week_may_straddle_the_cut(spark):
+@pytest.mark.parametrize("group_rows", [None, 3])
+def test_a_week_may_straddle_the_cut(spark, limits, group_rows):
+    limits(group_rows=group_rows)
     rows = spark.createDataFrame(
-        [(week, artist) for week in ("it's", "later") for artist in range(5)], "week string, artist int"
+        [(week, seq) for week in ("it's", "later") for seq in range(10, 15)], "week string, seq int"
     )
-    placed = split_in_time(rows, ["week", "artist"], n_folds=2).rows
-    assert column(placed, "block", "week", "artist") == [0, 0, 0, 0, 1, 1, 2, 2, 3, 3]
-    assert column(placed, "split", "week", "artist") == ["train"] * 8 + ["test"] * 2
+    placed = split_in_time(rows, ["week", "seq"], n_folds=2).rows
+    assert column(placed, "block", "week", "seq") == [0, 0, 0, 0, 1, 1, 2, 2, 3, 3]
+    assert column(placed, "split", "week", "seq") == ["train"] * 8 + ["test"] * 2
 
 
 def test_refresh_rewrites_only_touched_artists_and_survives_a_stop(spark, messy_dir, tmp_path, monkeypatch):
@@ -160,3 +190,15 @@ def test_a_new_feed_reaches_every_stored_artist(spark, messy_dir, tmp_path):
     for name, feed in feeds.items():
         store.apply(name, {name: feed})
     assert_same_rows(store.read(), build_panel(feeds).rows)
+
+
+def test_redelivered_accounts_replace_their_earlier_rows(spark, messy_dir, tmp_path):
+    feeds = read_feeds(spark, messy_dir, [schemas.STREAMS, schemas.ACCOUNTS])
+    store = PanelStore(spark, str(tmp_path))
+    store.apply("first", feeds)
+    store.apply("same accounts", {schemas.ACCOUNTS: feeds[schemas.ACCOUNTS]})
+    assert_same_rows(store.read(), build_panel(feeds).rows)
+
+    accounts = feeds[schemas.ACCOUNTS].withColumn("artist_id", F.expr("IF(account_id = 100, 4, artist_id)"))
+    store.apply("one changes hands", {schemas.ACCOUNTS: accounts.where("account_id = 100")})
+    assert_same_rows(store.read(), build_panel(feeds | {schemas.ACCOUNTS: accounts}).rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from crescendo.models import create_model
 from crescendo.operators.training import Examples
-from crescendo.sources import schemas
+from crescendo.sources import schemas, storage
 from crescendo.sources.feeds import read_stream
+from crescendo.sources.versioned import VersionedTable
 from crescendo.streaming import latest, scoring, tables_sql, weekly
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import day, messy_tables, write_tables
@@ -48,6 +50,27 @@ def test_shuffled_deliveries_and_a_replayed_batch(spark, tmp_path, kind):
     assert_same_rows(kind(spark, folder).follow(*deliver(2)), run_sql(expected, str(inbox)))
 
 
+@pytest.mark.parametrize("kind", [kind for kind in LIVE_TABLES if kind is not scoring.ErrorMonitor])
+def test_a_batch_of_one_artist_reads_one_bucket_and_leaves_no_checkpoint(spark, tmp_path, monkeypatch, kind):
+    feeds, tables, scanned = LIVE_TABLES[kind][0], messy_tables(), set()
+
+    def deliver(artists: set) -> None:
+        delivery = {feed: [row for row in tables[feed] if row["artist_id"] in artists] for feed in feeds}
+        inbox = write_tables(tmp_path / "inbox", delivery)
+        kind(spark, f"{tmp_path}/live").start(*(read_stream(spark, inbox, feed) for feed in feeds)).awaitTermination()
+
+    def recording_scan(table, state, pieces, scan=VersionedTable._scan):
+        pieces = list(pieces)
+        scanned.update(Path(piece).name for piece in pieces)
+        return scan(table, state, pieces)
+
+    deliver({1, 2, 3, 4, 5})
+    monkeypatch.setattr(VersionedTable, "_scan", recording_scan)
+    checkpoints = set(Path(storage.shared_folder(spark)).glob("*/rdd-*"))
+    deliver({2})
+    assert len(scanned) <= 1 and set(Path(storage.shared_folder(spark)).glob("*/rdd-*")) <= checkpoints
+
+
 def test_a_running_query_picks_up_new_files(spark, tmp_path):
     rows, inbox = messy_tables()[schemas.SAVED_PREDICTIONS], tmp_path / "inbox"
     stream = read_stream(spark, write_tables(inbox, {schemas.SAVED_PREDICTIONS: rows[:10]}), schemas.SAVED_PREDICTIONS)
