@@ -22,6 +22,16 @@ def real_date(column: str) -> Column:
     )
 
 
+def formatted_date(column: str, pattern: str) -> Column:
+    """The day that a text column names in a Spark datetime pattern without a zone; null for any other text.
+
+    The time is read and cut off in UTC, so the session's time zone cannot move the day.
+    """
+    instant = F.try_to_timestamp(F.concat(F.col(quote(column)), F.lit(" Z")), F.lit(f"{pattern} X"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+    return F.when(F.year(day).between(1, 9999), day)
+
+
 def iso_week(column: str) -> Column:
     """A date column's ISO year and week as ``YYYY-Www``, which sorts in time order."""
     day = quote(column)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crescendo.functions.calendar import iso_week, real_date
+from crescendo.functions.calendar import formatted_date, iso_week, real_date
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +30,16 @@ def date_column(feed: DataFrame, candidates: Sequence[str] = DATE_COLUMNS) -> st
     return next((column for column in candidates if column in feed.columns), None)
 
 
-def with_week(feed: DataFrame, candidates: Sequence[str] = DATE_COLUMNS) -> DataFrame:
-    """Add ``week_date``, its ISO ``week`` and that week's ``monday``; all null without a real date."""
+def with_week(feed: DataFrame, candidates: Sequence[str] = DATE_COLUMNS, date_format: str | None = None) -> DataFrame:
+    """Add ``week_date``, its ISO ``week`` and that week's ``monday``; all null without a real date.
+
+    Dates are written exactly ``YYYY-MM-DD``, unless ``date_format`` gives a Spark datetime pattern.
+    """
     column = date_column(feed, candidates)
     if column is None:
         raise ValueError(f"No date column: expected one of {list(candidates)} among {feed.columns}")
-    day = real_date(column) if dict(feed.dtypes)[column] == "string" else F.to_date(column)
+    written = formatted_date(column, date_format) if date_format else real_date(column)
+    day = written if dict(feed.dtypes)[column] == "string" else F.to_date(column)
     # Filters are not pushed through a generator, so the date is parsed once and not again for each filter on it.
     return with_week_keys(feed.withColumn("week_date", F.explode(F.array(day))))
 

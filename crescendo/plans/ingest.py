@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,34 +12,69 @@ from crescendo.operators.frames import present, stack
 from crescendo.operators.weeks import date_column, with_week
 from crescendo.session import map_together
 from crescendo.sources import storage
-from crescendo.sources.feeds import find_table, read_path, require_table
+from crescendo.sources.feeds import (
+    conform,
+    csv_column_types,
+    find_table,
+    read_csv_text,
+    require_table,
+    typed_sql,
+    unreadable_sql,
+)
 from crescendo.sources.schemas import ACCOUNTS, FEEDS, STREAMS
-from crescendo.sources.sinks import records_frame, write_parquet
+from crescendo.sources.sinks import records_frame, write_listing, write_parquet
 
 log = logging.getLogger(__name__)
 
 REJECTED_FOLDER = "rejected"
+REASON = "rejected_for"
+STATUS_FILE = "row_status.csv"
 
-_LOADED_SCHEMA = "feed string, kept boolean, artist_id bigint, week string, artist_name string"
+_LOADED_SCHEMA = "feed string, status string, artist_id bigint, week string, artist_name string"
 
 
-def ingest_csv_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_csv_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feeds: Sequence[str] = FEEDS,
+    date_format: str | None = None,
+    single_line: bool = False,
+) -> DataFrame:
     """Write each delivered CSV feed as a typed table, and report per feed what was kept.
 
-    Weekly feeds gain their ISO week. Rows without an artist or a real date go to ``rejected`` instead. The output
-    folder can serve as the data folder of every other job. Only the streams file is required.
+    Weekly feeds gain their ISO week. Their dates are written exactly ``YYYY-MM-DD``, unless ``date_format`` gives a
+    Spark pattern such as ``yyyy-MM-dd HH:mm:ss``. No value is ever altered to fit: a row goes to ``rejected`` with its
+    original text, ``rejected_for`` ``no_artist``, ``bad_date`` or ``bad_number``, and ``row_status.csv`` counts these.
+    ``single_line`` declares that no field holds a line break, which lets many tasks share a file.
+
+    The output folder can serve as the data folder of every other job. Of the ``feeds``, only streams are required.
     """
-    require_table(spark, data_dir, STREAMS, [".csv"])
+    if STREAMS in feeds:
+        require_table(spark, data_dir, STREAMS, [".csv"])
     folder = storage.output_folder(spark, output_dir, "ingested")
-    paths = {feed: path for feed in FEEDS if (path := find_table(spark, data_dir, feed, [".csv"]))}
-    for feed in (feed for feed in FEEDS if feed not in paths):
+    paths = {feed: path for feed in feeds if (path := find_table(spark, data_dir, feed, [".csv"]))}
+    for feed in (feed for feed in feeds if feed not in paths):
         log.warning("Skipping %s: it is absent from %s", feed, data_dir)
         for earlier in _destinations(folder, feed).values():
             storage.set_aside(spark, earlier)
 
-    loaded = map_together(lambda feed: _ingest(read_path(spark, paths[feed]), feed, folder), paths)
-    every_feed = records_frame(spark, ({"feed": feed} for feed in paths), _LOADED_SCHEMA)
-    return _report(stack([every_feed, *loaded]))
+    loaded = map_together(
+        lambda feed: _ingest(read_csv_text(spark, paths[feed], single_line), feed, folder, date_format), paths
+    )
+    rows = stack([records_frame(spark, ({"feed": feed} for feed in paths), _LOADED_SCHEMA), *loaded])
+    counts = rows.where("status IS NOT NULL").groupBy("feed", "status").agg(F.count("*").alias("n_rows"))
+    listing = [row.asDict() for row in sorted(counts.collect())]
+    write_listing(spark, storage.child(folder, STATUS_FILE), counts.schema.toDDL(), listing)
+    return _report(rows.withColumn("kept", F.col("status") == "kept"))
+
+
+def ingested_rows(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """Every row of a feed in an ingest job's output folder, typed, with its status: ``kept``, or why it was not."""
+    kept, rejected = map(spark.read.parquet, _destinations(data_dir, feed).values())
+    rejected = conform(rejected, dict(kept.dtypes))
+    dated = with_week(kept).drop("monday") if date_column(kept) else kept
+    return stack([dated.withColumn("status", F.lit("kept")), rejected.withColumn("status", F.col(REASON)).drop(REASON)])
 
 
 def _report(rows: DataFrame) -> DataFrame:
@@ -67,29 +103,29 @@ def _destinations(folder: str, feed: str) -> dict[bool, str]:
     }
 
 
-def _ingest(rows: DataFrame, feed: str, folder: str) -> DataFrame:
-    """Parsing is the costly part, so one write divides the rows and each half is then moved into place."""
-    spark, usable = rows.sparkSession, F.isnotnull("artist_id")
-    if feed != ACCOUNTS:
-        dated = feed == STREAMS or date_column(rows)
-        rows = (
-            with_week(rows).drop("week_date", "monday")
-            if dated
-            else rows.withColumn("week", F.lit(None).cast("string"))
-        )
-        usable &= F.isnotnull("week")
-    draft = storage.child(folder, "_drafts", storage.unique_name(feed))
-    rows.withColumn("kept", usable).write.partitionBy("kept").parquet(draft)
-
-    halves = []
-    for kept, destination in _destinations(folder, feed).items():
-        half = storage.child(draft, f"kept={str(kept).lower()}")
-        if storage.exists(spark, half):
-            storage.publish(spark, half, destination)
-        else:
-            write_parquet(rows.limit(0), destination)
-        stored = spark.read.schema(rows.schema).parquet(destination).select(
-            present(rows, ["artist_id", "week", "artist_name"])
-        )
-        halves.append(stored.withColumns({"feed": F.lit(feed), "kept": F.lit(kept)}))
-    return stack(halves)
+def _ingest(texts: DataFrame, feed: str, folder: str, date_format: str | None) -> DataFrame:
+    """Write a feed's kept and rejected rows, and return what the report needs of both."""
+    types, dating = csv_column_types(texts), None if feed == ACCOUNTS else date_column(texts)
+    rows = texts.withColumn("_original", F.struct("*"))
+    if dating or feed == STREAMS:
+        rows = with_week(rows, date_format=date_format)
+    elif feed != ACCOUNTS:
+        rows = rows.withColumns({"week_date": F.lit(None).cast("date"), "week": F.lit(None).cast("string")})
+    unreadable = [unreadable_sql(name, kind) for name, kind in types.items() if kind in ("bigint", "double")]
+    status = (
+        F.when(F.expr(typed_sql("artist_id", "string", "bigint")).isNull(), "no_artist")
+        .when(F.lit(False) if feed == ACCOUNTS else F.isnull("week"), "bad_date")
+        .when(F.expr(" OR ".join(unreadable)), "bad_number")
+        .otherwise("kept")
+    )
+
+    kept = rows.where(status == "kept")
+    if dating:
+        # Whatever their format was, stored dates are plain days, as the other jobs expect them.
+        kept = kept.withColumn(dating, F.col("week_date").cast("string"))
+    added = [column for column in present(rows, ["week_date", "week"]) if column not in types]
+    rejected = rows.where(status != "kept").select("_original.*", *added, status.alias(REASON))
+    halves = {True: conform(kept.drop("_original", "week_date", "monday"), types), False: rejected}
+    kept, rejected = map_together(lambda half: write_parquet(halves[half], _destinations(folder, feed)[half]), halves)
+    described = kept.select(*present(kept, ["artist_id", "week", "artist_name"]), F.lit("kept").alias("status"))
+    return stack([described, rejected.select(F.col(REASON).alias("status"))]).withColumn("feed", F.lit(feed))

@@ -21,8 +21,9 @@ log = logging.getLogger(__name__)
 
 SUFFIXES = (".parquet", ".csv", "")
 
-# Names hold quotes and line breaks, so quotes are doubled and a record may span lines (RFC 4180).
-CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+# Quotes within a field are doubled (RFC 4180).
+CSV_READ_OPTIONS = {"header": True, "escape": '"'}
+SINGLE_LINE_CSV_SETTING = "spark.crescendo.singleLineCsv"
 
 
 def find_table(spark: SparkSession, folder: str, table: str, suffixes: Sequence[str] = SUFFIXES) -> str | None:
@@ -39,10 +40,23 @@ def require_table(spark: SparkSession, folder: str, table: str, suffixes: Sequen
     return path
 
 
+def read_csv_text(spark: SparkSession, path: str, single_line: bool = False) -> DataFrame:
+    """Parse a CSV table once, into evenly sized partitions of text columns.
+
+    Names may hold line breaks, and a file with such records can only be parsed by one task. Declare that there are
+    none, by ``single_line`` or the setting ``singleLineCsv``, and many tasks share each file.
+    """
+    single_line = single_line or spark.conf.get(SINGLE_LINE_CSV_SETTING, "false").lower() == "true"
+    rows = spark.read.options(**CSV_READ_OPTIONS, multiLine=not single_line).csv(path)
+    return storage.checkpoint(rows if single_line else rows.hint("rebalance"))
+
+
 def read_path(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV or Parquet table and give its known columns their declared types."""
-    is_csv = path.endswith(".csv")
-    return conform(spark.read.options(**CSV_READ_OPTIONS).csv(path) if is_csv else spark.read.parquet(path))
+    if not path.endswith(".csv"):
+        return conform(spark.read.parquet(path))
+    texts = read_csv_text(spark, path)
+    return conform(texts, csv_column_types(texts))
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -84,18 +98,42 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return conform(reader.parquet(storage.child(folder, f"{{{table}.parquet}}")))
 
 
-def conform(frame: DataFrame) -> DataFrame:
-    """Cast known columns to their declared types. Unreadable and non-finite numbers become null."""
-    return frame.selectExpr(*(f"{_typed(name, kind)} AS {quote(name)}" for name, kind in frame.dtypes))
-
-
-def _typed(name: str, actual: str) -> str:
-    value, declared = quote(name), COLUMN_TYPES.get(name, actual)
-    if actual == "string" and declared == "bigint":
-        # Exports write whole numbers as 12.0 once a column has a gap.
-        return f"coalesce(try_cast({value} AS BIGINT), try_cast(try_cast({value} AS DOUBLE) AS BIGINT))"
+def conform(frame: DataFrame, types: Mapping[str, str] = COLUMN_TYPES) -> DataFrame:
+    """Cast known columns to their declared types. Unreadable and non-finite numbers become null; none is rounded."""
+    return frame.selectExpr(
+        *(f"{typed_sql(name, kind, types.get(name, kind))} AS {quote(name)}" for name, kind in frame.dtypes)
+    )
+
+
+def csv_column_types(texts: DataFrame) -> dict[str, str]:
+    """Each text column's declared type. An undeclared one is numeric if all its values are, and else stays text."""
+    unknown = [name for name in texts.columns if name not in COLUMN_TYPES and name not in ("week", "date")]
+    found = [
+        f"CASE WHEN count({quote(name)}) = 0 OR any({unreadable_sql(name, 'double')}) THEN 'string'"
+        f" WHEN any({unreadable_sql(name, 'bigint')}) THEN 'double' ELSE 'bigint' END"
+        for name in unknown
+    ]
+    inferred = dict(zip(unknown, texts.selectExpr(*found).first())) if unknown else {}
+    return {name: COLUMN_TYPES.get(name, inferred.get(name, "string")) for name in texts.columns}
+
+
+def typed_sql(name: str, actual: str, declared: str) -> str:
+    """SQL for a column of the ``actual`` type as the ``declared`` one."""
+    value = quote(name)
+    if declared == "bigint" and actual.startswith(("string", "double", "float", "decimal")):
+        # Exports write whole numbers as 12.0 once a column has a gap. But 12.7 is not 12.
+        exact = f"try_cast({value} AS DECIMAL(38, 18))"
+        whole = f"CASE WHEN {exact} % 1 = 0 THEN try_cast({exact} AS BIGINT) END"
+        return f"coalesce(try_cast({value} AS BIGINT), {whole})" if actual == "string" else whole
     if actual.startswith("timestamp") and declared == "string":
         return f"string(date({value}))"
     if actual != declared:
         value = f"try_cast({value} AS {declared})"
     return finite_sql(value) if declared == "double" else value
+
+
+def unreadable_sql(name: str, declared: str) -> str:
+    """SQL for whether a text is no number of the ``declared`` type. Empty and non-finite values are merely missing."""
+    value = quote(name)
+    is_missing = f"coalesce({value} = '' OR abs(try_cast({value} AS DOUBLE)) >= double('inf'), {value} IS NULL)"
+    return f"({typed_sql(name, 'string', declared)} IS NULL AND NOT {is_missing})"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from crescendo.operators.frames import present
-from crescendo.plans.ingest import ingest_csv_feeds
-from crescendo.sources import schemas, storage
-from crescendo.sources.feeds import read_feeds, read_table
+from crescendo.plans.ingest import REASON, STATUS_FILE, ingest_csv_feeds, ingested_rows
+from crescendo.sources import schemas, storage, versioned
+from crescendo.sources.feeds import read_csv_text, read_feeds, read_table
 from crescendo.sources.sinks import read_document, write_csv, write_document, write_parquet
 from crescendo.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows, column
@@ -52,7 +53,7 @@ def test_only_the_streams_feed_is_required(spark, tmp_path):
     Path(tmp_path, f"{schemas.SOCIAL}.csv").write_text("artist_id,week_start_date\n")
     feeds = read_feeds(spark, str(tmp_path))
     assert list(feeds) == [schemas.STREAMS]
-    assert feeds[schemas.STREAMS].collect() == [(12, 9007199254740993), (None, 2)]
+    assert feeds[schemas.STREAMS].orderBy("artist_id").collect() == [(None, 2), (12, 9007199254740993)]
 
 
 def test_ingest_keeps_every_row_and_value(spark, messy_dir, tmp_path):
@@ -67,11 +68,62 @@ def test_ingest_keeps_every_row_and_value(spark, messy_dir, tmp_path):
     for feed in delivered:
         original = read_table(spark, messy_dir, feed).replace("", None)
         kept, rejected = read_table(spark, output, feed), read_table(spark, f"{output}/rejected", feed)
-        assert_same_rows(kept.union(rejected).drop("week"), original)
+        assert_same_rows(kept.union(rejected.drop("week_date", REASON)).drop("week"), original)
         assert (report[feed].rows_kept, report[feed].rows_rejected) == (kept.count(), rejected.count())
         assert kept.count() == kept.dropna(subset=present(kept, ["artist_id", "week"])).count()
 
 
+def test_unreadable_values_are_rejected_with_their_text_and_never_rounded(spark, tmp_path):
+    # All lines but the first three are deliberately broken.
+    lines = {
+        "1,2021-03-14 02:30:00,120.0,1.5": "kept",
+        "2,2021-01-03 23:30:00,,NaN": "kept",
+        "3,2021-01-04 00:00:00,1.2e3,2": "kept",
+        "7.9,2021-01-04 10:00:00,1,2": "no_artist",
+        "4,2021-01-04,1,2": "bad_date",
+        "5,2021-1-4 10:00:00,1,2": "bad_date",
+        "6,2021-02-30 10:00:00,1,2": "bad_date",
+        "8,2021-01-04 10:00:00 ,1,2": "bad_date",
+        "9,2021-01-04 10:00:00,12.7,2": "bad_number",
+        '10,2021-01-04 10:00:00,"1,200",2': "bad_number",
+    }
+    header = "artist_id,week_start_date,number_of_streams,fees"
+    Path(tmp_path, f"{schemas.STREAMS}.csv").write_text("\n".join([header, *lines]))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ingest_csv_feeds(spark, str(tmp_path), f"{tmp_path}/typed", date_format="yyyy-MM-dd HH:mm:ss")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    rows = ingested_rows(spark, f"{tmp_path}/typed", schemas.STREAMS)
+    assert column(rows, "status", "status") == sorted(lines.values())
+    kept = rows.where("status = 'kept'").orderBy("artist_id").select("week_date", "number_of_streams", "fees")
+    expected = [(date(2021, 3, 14), 120, 1.5), (date(2021, 1, 3), None, None), (date(2021, 1, 4), 1200, 2)]
+    assert kept.collect() == expected
+    rejected = spark.read.parquet(f"{tmp_path}/typed/rejected/{schemas.STREAMS}.parquet")
+    assert column(rejected.where(f"{REASON} = 'bad_number'"), "number_of_streams", "artist_id") == ["1,200", "12.7"]
+    assert f"{schemas.STREAMS},bad_date,4" in Path(tmp_path, "typed", STATUS_FILE).read_text()
+
+
+def test_a_file_declared_free_of_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    Path(tmp_path, "large.csv").write_text("artist_id,artist_name\n" + f"1,{'n' * 60}\n" * 50_000)
+    rows = read_csv_text(spark, f"{tmp_path}/large.csv", single_line=True)
+    assert rows.count() == 50_000 and rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_reading_stays_cheap_over_many_versions(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), bucket_by="id")
+    table.commit(0, spark.range(200))
+    untouched = set(table.read().inputFiles()) - set(table.read(near=spark.range(1)).inputFiles())
+    for version in range(1, 41):
+        table.commit(version, spark.range(1, numPartitions=1))
+
+    opened, read = [], versioned.read_document
+    monkeypatch.setattr(versioned, "read_document", lambda *where: opened.append(where) or read(*where))
+    nearby = table.read(near=spark.range(1))
+    assert len(opened) == 1 and len(nearby.inputFiles()) == 5 and nearby.where("id = 0").count() == 41
+    assert set(table.read().inputFiles()) - set(nearby.inputFiles()) == untouched and len(untouched) == 15
+
+
 @pytest.mark.parametrize("compact_after", [16, 2])
 def test_later_versions_supersede_all_rows_of_their_keys(spark, tmp_path, compact_after):
     table = VersionedTable(spark, str(tmp_path), ["key"], "key int, value string", compact_after)
