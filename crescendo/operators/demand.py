@@ -5,7 +5,10 @@ Every window here runs over rows that were first reduced to one or two per week,
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
+from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,13 +53,14 @@ DEMAND_FEATURES = (*_PAIR_FEATURES, *_ARTIST_FEATURES, *_MARKET_FEATURES)
 
 
 def market_sales(feeds: Iterable[DataFrame]) -> DataFrame:
-    """Per artist, market and ``monday`` with ticket rows: ``demand``, which is ln(1 + tickets sold).
+    """Per artist, market and ``monday`` with ticket rows: ``tickets`` sold, and ``demand``, ln(1 + tickets).
 
     ``revenue`` and ``priced_tickets`` come only from rows that have both, so that their ratio is a price.
     """
     rows = stack(map(market_rows, feeds))
     priced = "st_order_value > 0 AND st_num_tickets > 0"
     return rows.groupBy(*ARTIST_MARKET, "monday").agg(
+        F.expr("coalesce(sum(st_num_tickets), 0) AS tickets"),
         F.expr("log1p(greatest(sum(st_num_tickets), 0)) AS demand"),
         F.expr(f"sum(st_order_value) FILTER (WHERE {priced}) AS revenue"),
         F.expr(f"sum(st_num_tickets) FILTER (WHERE {priced}) AS priced_tickets"),
@@ -69,6 +73,24 @@ def market_listening(feed: DataFrame) -> DataFrame:
     return rows.groupBy(*ARTIST_MARKET, "monday").agg(F.greatest(F.sum(STREAM_COUNT), F.lit(0)).alias("streams"))
 
 
+def last_full_week(history: DataFrame) -> date | None:
+    """The ``monday`` at which the data ends, whatever stray dates lie beyond; None without rows.
+
+    From the week that holds the middle row, the data goes on through all weeks that have a twentieth of its rows,
+    until there is none for a year.
+    """
+    weeks = sorted(history.groupBy("monday").count().collect())
+    totals = list(accumulate(size for _, size in weeks))
+    if not weeks:
+        return None
+    middle = bisect_left(totals, totals[-1] / 2)
+    last, usual_size = weeks[middle]
+    for monday, size in weeks[middle:]:
+        if 20 * size >= usual_size and monday - last <= timedelta(weeks=52):
+            last = monday
+    return last
+
+
 def with_demand_features(weeks: DataFrame, listening: DataFrame) -> DataFrame:
     """Add ``week`` and ``DEMAND_FEATURES`` to ``market_sales`` rows, or to future ones with a null demand.
 

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crescendo.functions.numeric import total
-from crescendo.operators.demand import DEMAND_FEATURES, market_listening, market_sales, with_demand_features
+from crescendo.operators.demand import (
+    DEMAND_FEATURES,
+    last_full_week,
+    market_listening,
+    market_sales,
+    with_demand_features,
+)
 from crescendo.operators.frames import stack, with_sql
 from crescendo.operators.ranking import top_per_group
 from crescendo.operators.skew import Lookup
@@ -19,11 +25,13 @@ from crescendo.session import map_together, run_together
 from crescendo.sources import storage
 from crescendo.sources.feeds import read_table
 from crescendo.sources.schemas import ACCOUNTS, MARKET_FEEDS
+from crescendo.sources.sinks import write_document
 
 RECOMMENDED_MARKETS = 5
 LISTENER_WEIGHT = 0.3
 REST_WEEKS = 8
 LISTENING_HALF_LIFE_WEEKS = 26
+HELD_OUT_WEEKS = 52
 
 # A price seen on this many tickets counts as much as the broader price it is blended with.
 PRICE_PRIOR_TICKETS = 20
@@ -33,7 +41,7 @@ def market_ticket_forecast(spark: SparkSession, data_dir: str, output_dir: str |
     """Forecast logged ticket sales per artist, market and week from earlier sales and local listening."""
     sales, streams = _sales_and_streams(spark, data_dir)
     played = Lookup(sales.select(*ARTIST_MARKET).distinct(), ARTIST_MARKET)
-    listening = market_listening(played.join(streams, "left_semi") if played.is_small else streams)
+    listening = played.join(market_listening(streams), "left_semi")
     training = TrainingSet.prepare(
         with_demand_features(sales, listening),
         "demand",
@@ -51,18 +59,101 @@ def touring_market_selection(
     markets: int = RECOMMENDED_MARKETS,
     listener_weight: float = LISTENER_WEIGHT,
     rest_weeks: int = REST_WEEKS,
+    as_of_week: str | None = None,
 ) -> DataFrame:
-    """The best markets for each artist to play in the week after the data ends.
+    """The best markets for each artist to play in the week after ``as_of_week``, by default the data's last full one.
+
+    The week is written ``YYYY-Www``, and later rows play no part.
 
     Candidates are the markets where the artist has listeners or has sold tickets, unless played in the last
     ``rest_weeks``. A candidate's score blends its share of the artist's expected revenue (forecast tickets times
     expected price) with its share of the artist's recent listening. ``local_fans`` is that share of the artist's
     credible, engaged followers.
     """
+    sales, listening, as_of = _history(spark, data_dir, as_of_week)
+    scored = _scored_markets(spark, data_dir, sales, listening, as_of, listener_weight, rest_weeks)
+    return _best(scored, F.round("score", 12), markets).selectExpr(
+        *ARTIST_MARKET,
+        "rank",
+        "score",
+        "expected_tickets",
+        "expected_price",
+        "expected_revenue",
+        "streams",
+        "listener_share",
+        "listener_share * fans AS local_fans",
+        "last_played",
+        f"'{as_of:%G-W%V}' AS as_of_week",
+    )
+
+
+def touring_market_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    markets: int = RECOMMENDED_MARKETS,
+    listener_weight: float = LISTENER_WEIGHT,
+    rest_weeks: int = REST_WEEKS,
+    as_of_week: str | None = None,
+    held_out_weeks: int = HELD_OUT_WEEKS,
+) -> DataFrame:
+    """Judge the markets recommended a year ago by the tickets sold since, beside a ranking by streams alone.
+
+    One row per artist who sold tickets in the held-out weeks and rank. ``hit_rate`` is the share of rows whose market
+    sold any, and ``ticket_share`` the share of these artists' tickets sold in the listed markets. Both are also
+    written to ``backtest.json``.
+    """
+    sales, listening, as_of = _history(spark, data_dir, as_of_week)
+    cut = as_of - timedelta(weeks=held_out_weeks)
+    scored = storage.checkpoint(_scored_markets(spark, data_dir, sales, listening, cut, listener_weight, rest_weeks))
+    since = sales.where((F.col("monday") > cut) & (F.col("monday") <= as_of))
+    sold = since.groupBy(*ARTIST_MARKET).agg(total("tickets"))
+    touring = sold.groupBy(*ARTIST).agg(F.sum("tickets").alias("all_tickets")).where("all_tickets > 0")
+
+    def outcomes(merit: Column, prefix: str) -> DataFrame:
+        rows = _best(scored, merit, markets).select(*ARTIST_MARKET, "rank").join(sold, list(ARTIST_MARKET), "left")
+        return rows.selectExpr(*ARTIST, "rank", f"dma_id AS {prefix}dma_id", f"coalesce(tickets, 0) AS {prefix}tickets")
+
+    both = outcomes(F.round("score", 12), "").join(outcomes(F.col("streams"), "baseline_"), [*ARTIST, "rank"])
+    rows = storage.checkpoint(both.join(touring, list(ARTIST)))
+    measures = {
+        "hit_rate": "avg(double({}tickets > 0))",
+        "ticket_share": "try_divide(sum({}tickets), sum(all_tickets) FILTER (WHERE rank = 1))",
+    }
+    prefixes = ("", "baseline_")
+    wanted = (f"{sql.format(prefix)} AS {prefix}{name}" for prefix in prefixes for name, sql in measures.items())
+    figures = rows.selectExpr(*wanted).first().asDict()
+    write_document(spark, storage.child(storage.output_folder(spark, output_dir, "backtest"), "backtest.json"), figures)
+    rows = rows.withColumns({name: F.lit(value).cast("double") for name, value in figures.items()})
+    columns = [prefix + name for prefix in prefixes for name in ("dma_id", "tickets", *measures)]
+    return rows.select(*ARTIST, "rank", *columns)
+
+
+def _history(spark: SparkSession, data_dir: str, as_of_week: str | None) -> tuple[DataFrame, DataFrame, date]:
+    """The weekly sales and listening by market, and the Monday of the week to look back from."""
     sales, streams = _sales_and_streams(spark, data_dir)
     listening = storage.checkpoint(market_listening(streams))
-    history = stack([sales, listening])
-    show_week = (history.agg(F.max("monday")).first()[0] or date.today()) + timedelta(weeks=1)
+    as_of = date.fromisoformat(f"{as_of_week}-1") if as_of_week else last_full_week(stack([sales, listening]))
+    # Without rows, any week gives the same empty result.
+    return sales, listening, as_of or date.fromisocalendar(2000, 1, 1)
+
+
+def _best(candidates: DataFrame, merit: Column, markets: int) -> DataFrame:
+    return top_per_group(candidates, ARTIST, [merit.desc(), F.asc("dma_id")], markets)
+
+
+def _scored_markets(
+    spark: SparkSession,
+    data_dir: str,
+    sales: DataFrame,
+    listening: DataFrame,
+    as_of: date,
+    listener_weight: float,
+    rest_weeks: int,
+) -> DataFrame:
+    """Every artist's candidate markets with their score, from the weeks up to ``as_of`` alone."""
+    sales, listening = (rows.where(F.col("monday") <= as_of) for rows in (sales, listening))
+    history, show_week = stack([sales, listening]), as_of + timedelta(weeks=1)
     pairs, fans = run_together(lambda: _pair_totals(history, show_week), lambda: _engaged_fans(spark, data_dir))
 
     rested = F.coalesce(F.col("last_played") < show_week - timedelta(weeks=rest_weeks), F.lit(True))
@@ -75,20 +166,9 @@ def touring_market_selection(
 
     revenues = Lookup(candidates.groupBy(*ARTIST).agg(F.sum("expected_revenue").alias("all_revenue")), ARTIST)
     revenue_share = F.expr("coalesce(try_divide(expected_revenue, all_revenue), 0)")
-    scored = revenues.join(candidates).withColumn(
+    return revenues.join(candidates).withColumn(
         "score", (1 - listener_weight) * revenue_share + listener_weight * F.col("listener_share")
     )
-    return top_per_group(scored, ARTIST, [F.desc(F.round("score", 12)), F.asc("dma_id")], markets).selectExpr(
-        *ARTIST_MARKET,
-        "rank",
-        "score",
-        "expected_tickets",
-        "expected_price",
-        "expected_revenue",
-        "listener_share",
-        "listener_share * fans AS local_fans",
-        "last_played",
-    )
 
 
 def _sales_and_streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -102,6 +182,7 @@ def _pair_totals(history: DataFrame, show_week: date) -> DataFrame:
     totals = history.groupBy(*ARTIST_MARKET).agg(
         total("revenue"),
         total("priced_tickets"),
+        total("streams"),
         F.coalesce(F.sum(F.col("streams") * fading), F.lit(0.0)).alias("listening"),
         F.expr("max(IF(demand IS NULL, NULL, monday)) AS last_played"),
     )

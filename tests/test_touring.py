@@ -103,3 +103,36 @@ def test_without_any_sales_listeners_decide(spark, tmp_path):
         assert appeal[row.artist_id, row.dma_id] > 0.9 * max(
             size for pair, size in appeal.items() if pair[0] == row.artist_id
         )
+
+
+def test_stray_dates_and_weeks_after_the_given_one_change_nothing(spark, tmp_path):
+    tables, _ = world()
+    plain = touring.touring_market_selection(spark, write_tables(tmp_path, tables)).toArrow()
+    sale = {"artist_id": 1, "dma_id": 2, "st_num_tickets": 9}
+    strays = [{**sale, "start_date": start} for start in (day(70), "9999-12-31")]
+    folder = write_tables(tmp_path, {schemas.MARKET_TICKETS_L: strays})
+    assert_same_rows(touring.touring_market_selection(spark, folder), plain)
+
+    later = [{**row, "week_start_date": day(WEEKS)} for row in tables[schemas.MARKET_STREAMS][:200]]
+    write_tables(tmp_path, {schemas.MARKET_STREAMS: later})
+    assert_same_rows(touring.touring_market_selection(spark, folder, as_of_week=plain["as_of_week"][0].as_py()), plain)
+
+
+def test_the_backtest_scores_earlier_recommendations_by_later_sales(spark, tmp_path):
+    tables, appeal = world()
+    folder, cut = write_tables(tmp_path, tables), WEEKS - 1 - 25
+    rows = touring.touring_market_backtest(spark, folder, markets=2, rest_weeks=0, held_out_weeks=25).toPandas()
+    week = f"{date.fromisoformat(day(cut)):%G-W%V}"
+    earlier = touring.touring_market_selection(spark, folder, markets=2, rest_weeks=0, as_of_week=week).toPandas()
+    assert len(rows.merge(earlier, on=["artist_id", "rank", "dma_id"])) == len(rows) == 24
+
+    sales = pd.DataFrame(tables[schemas.MARKET_TICKETS_L] + tables[schemas.MARKET_TICKETS_T])
+    sold = sales[sales["start_date"] > day(cut)].groupby(["artist_id", "dma_id"])["st_num_tickets"].sum()
+    for prefix in ("", "baseline_"):
+        tickets = sold.reindex(zip(rows["artist_id"], rows[f"{prefix}dma_id"]), fill_value=0)
+        assert list(rows[f"{prefix}tickets"]) == list(tickets)
+        np.testing.assert_allclose(rows[f"{prefix}hit_rate"], (tickets > 0).mean())
+        np.testing.assert_allclose(rows[f"{prefix}ticket_share"], tickets.sum() / sold.sum())
+    for row in rows[rows["rank"] == 1].itertuples():
+        largest = max(size for pair, size in appeal.items() if pair[0] == row.artist_id)
+        assert appeal[row.artist_id, row.baseline_dma_id] > 0.9 * largest
