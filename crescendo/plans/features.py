@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crescendo.models.base import SEED
-from crescendo.operators.correlation import contributions, feature_pairs, trend_lines
+from crescendo.operators.correlation import (
+    SCATTER_POINTS,
+    contributions,
+    draw_train_rows,
+    feature_pairs,
+    scatter_points,
+    trend_lines,
+)
 from crescendo.operators.features import (
     CUMULATIVE,
     GROWTH,
@@ -16,18 +22,19 @@ from crescendo.operators.features import (
     with_momentum,
 )
 from crescendo.operators.profile import summarise
-from crescendo.operators.ranking import top_overall, uniform_sample
+from crescendo.operators.series import Series
 from crescendo.operators.splits import fold_report
 from crescendo.operators.training import LABEL, TrainingSet
 from crescendo.operators.vectors import unpack
-from crescendo.plans.panel import load_panel
+from crescendo.plans.panel import load_panel, panel_build
 from crescendo.plans.streams import ROW
 from crescendo.sources import storage
-from crescendo.sources.sinks import records_frame, write_listing
+from crescendo.sources.sinks import records_frame, write_csv, write_document, write_listing
 
-SCATTER_POINTS = 5_000
 TARGET_MODES = {"growth": GROWTH, "cumulative": CUMULATIVE, "tickets": FeatureOptions(target_col="st_num_tickets")}
 
+FEATURE_NAMES_FILE = "feature_names.json"
+SCATTER_FILE = "feature_scatter_points.csv"
 CONTRIBUTIONS_FILE = "feature_contributions.csv"
 CONTRIBUTION_SCHEMA = (
     "feature string, correlation double, abs_correlation double, contribution_type string, rank int, in_top_15 boolean"
@@ -45,6 +52,17 @@ def feature_table(spark: SparkSession, data_dir: str, options: FeatureOptions) -
     return table.selectExpr(*ROW, *chosen.columns, *table.drop(*panel.short.columns, *chosen.columns).columns)
 
 
+def export_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: FeatureOptions = GROWTH
+) -> DataFrame:
+    """Write the panel and the names of the features chosen from it, and return its rows with target and features."""
+    folder = storage.output_folder(spark, output_dir, "features")
+    panel = Series.numbered(panel_build(spark, data_dir, folder), ["artist_id"])
+    chosen = select_features(panel, options)
+    write_document(spark, storage.child(folder, FEATURE_NAMES_FILE), chosen.features)
+    return derive_features(panel, chosen)
+
+
 def growth_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel row's weekly growth in streams, with the 74 features that predict it."""
     return feature_table(spark, data_dir, GROWTH)
@@ -101,11 +119,19 @@ def split_and_fold_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def scatter_sample(spark: SparkSession, data_dir: str, size: int = SCATTER_POINTS, seed: int = SEED) -> DataFrame:
     """A repeatable uniform sample of train rows for scatter charts, numbered in time order."""
     training = load_training(spark, data_dir)
-    drawn = uniform_sample(training.train.rows.select(*ROW, LABEL), ["artist_id", "seq"], size, seed)
-    numbered = top_overall(training.with_ordinal(drawn), [F.asc("ordinal")], size, "draw")
+    numbered = training.with_ordinal(draw_train_rows(training, size, seed)).orderBy("draw")
     return numbered.selectExpr("draw", *ROW, "ordinal", f"{LABEL} AS label")
 
 
+def feature_scatter_points(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = SCATTER_POINTS, seed: int = SEED
+) -> DataFrame:
+    """The points and trend lines of the six most correlated features' scatter charts, also written as CSV."""
+    points = storage.checkpoint(scatter_points(load_training(spark, data_dir), seed, size))
+    write_csv(points, storage.child(storage.output_folder(spark, output_dir, "scatter"), "analysis", SCATTER_FILE))
+    return points
+
+
 def feature_contributions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All features ranked by their correlation with the growth label, also written as CSV."""
     ranked = contributions(load_training(spark, data_dir).train)

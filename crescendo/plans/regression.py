@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,7 @@ from crescendo.plans.streams import HORIZONS, ROW
 from crescendo.session import map_together, run_together
 from crescendo.sources import storage
 from crescendo.sources.feeds import read_path
-from crescendo.sources.saved_runs import PREDICTIONS_FILE
+from crescendo.sources.saved_runs import PREDICTIONS_FILE, RESULTS_FILE
 from crescendo.sources.sinks import records_frame, write_csv, write_document, write_listing, write_parquet
 
 log = logging.getLogger(__name__)
@@ -63,13 +63,14 @@ class Fit:
     scores: dict[str, float | None]
 
 
-def standard_model(name: str, seed: int = SEED) -> Model:
-    """A new model from ``STANDARD_MODELS``."""
+def standard_model(name: str, seed: int = SEED, **wishes: Any) -> Model:
+    """A new model from ``STANDARD_MODELS``, with those of the wished options that it has and that are not None."""
     if name not in STANDARD_MODELS:
         raise ValueError(f"Unknown model {name!r}: choose from {list(STANDARD_MODELS)}")
     kind, options = STANDARD_MODELS[name]
     model = create_model(kind, **options)
-    return model.set_options(seed=seed) if "seed" in model.options else model
+    given = {option: value for option, value in {"seed": seed, **wishes}.items() if value is not None}
+    return model.set_options(**{option: given[option] for option in given.keys() & model.options.keys()})
 
 
 def fit_sizes(training: TrainingSet) -> dict[str, int]:
@@ -77,6 +78,16 @@ def fit_sizes(training: TrainingSet) -> dict[str, int]:
     return {"n_features": len(training.features), "n_train": training.split.n_train, "n_test": training.split.n_test}
 
 
+def results_entry(model: Model, figures: Mapping[str, Any]) -> dict[str, Any]:
+    """A fitted model's entry in a results document, from its ``fit_sizes`` and ``split_scores``."""
+
+    def metrics(split: str) -> dict[str, Any]:
+        return {**{score: figures[f"{split}_{score}"] for score in SCORES}, "n_samples": figures[f"n_{split}"]}
+
+    entry = {f"{split}_metrics": metrics(split) for split in SPLITS}
+    return {"options": model.options, **entry, "feature_importance": model.top_features()}
+
+
 def fit_and_save(model: Model, training: TrainingSet, folder: str, keys: Sequence[str] = ROW) -> Fit:
     """Fit a regressor and write it to ``folder`` with its test predictions, top features and scores."""
     spark = training.rows.sparkSession
@@ -198,9 +209,17 @@ def leakage_comparison(spark: SparkSession, data_dir: str, output_dir: str | Non
 def multi_horizon_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
-    """Train, save and score one model of the running total for each forecast horizon."""
+    """Train, save and score one model of the running total per forecast horizon, with one results document for all."""
     variants = {f"{horizon}w": replace(CUMULATIVE, horizon=horizon) for horizon in horizons}
-    scores = _compare_variants(spark, data_dir, variants, output_dir)
+    folder = storage.output_folder(spark, output_dir, "horizons")
+    scores = _compare_variants(spark, data_dir, variants, folder)
+    entries = {name: figures["entry"] for name, figures in scores.items() if "entry" in figures}
+    document = {
+        "config": {"data_dir": str(data_dir), "output": folder, **asdict(CUMULATIVE), "horizon": list(horizons)},
+        "data_summary": {"n_features": max((figures["n_features"] for figures in scores.values()), default=0)},
+        "models": {"ridge_regression": {"is_multihorizon": True, "horizons": entries}},
+    }
+    write_document(spark, storage.child(folder, RESULTS_FILE), document)
     records = ({"horizon": variants[name].horizon, **figures} for name, figures in scores.items())
     return records_frame(spark, records, f"horizon int, {FIT_SCHEMA}, {SCORE_SCHEMA}")
 
@@ -221,7 +240,8 @@ def _compare_variants(
             return fit_sizes(training)
         model = standard_model("ridge_regression").fit(training.train)
         model.save(spark, storage.child(folder, name, MODEL_FOLDER))
-        return {**fit_sizes(training), **split_scores(model.predict(training.rows))}
+        figures = {**fit_sizes(training), **split_scores(model.predict(training.rows))}
+        return {**figures, "entry": results_entry(model, figures)}
 
     return dict(zip(variants, map_together(score, variants)))
 

@@ -13,6 +13,7 @@ import pytest
 from crescendo import cli
 from crescendo.models import load_model
 from crescendo.models.selection import SCORES
+from crescendo.operators import training
 from crescendo.plans import experiments, features_sql, panel_sql, predictions, regression, results
 from crescendo.plans.report_page import LEAKAGE_WARNING
 from crescendo.plans.run import RunOptions
@@ -40,7 +41,8 @@ def run(spark, data_dir, tmp_path_factory) -> tuple[Path, pd.DataFrame]:
 def test_the_results_folder_is_complete(spark, run):
     folder, comparison = run
     analysis = ("feature_contributions", "feature_trend_lines", "weekly_errors", "residual_histogram", "artist_series")
-    names = ["panel.parquet", "artists.json", *(f"analysis/{table}.csv" for table in analysis)]
+    analysis += ("model_stability", "feature_scatter_points")
+    names = ["panel.parquet", "artists.json", "fold_scores.csv", *(f"analysis/{table}.csv" for table in analysis)]
     assert [name for name in names if not (folder / name).exists()] == []
     pd.testing.assert_frame_equal(
         pd.read_csv(folder / "model_comparison.csv", index_col=0), comparison, check_dtype=False
@@ -95,16 +97,103 @@ def test_the_imputed_run_models_the_filled_panel(spark, messy_dir):
     assert row == again
 
 
+def assert_direct_fit(row, prepared: Prepared, alpha: float) -> None:
+    """Without a penalty, collinear features leave the test figures open."""
+    expected = prepared.figures(prepared.predictions(alpha))
+    expected = {name: value for name, value in expected.items() if alpha or not name.startswith("test_")}
+    assert {name: row[name] for name in expected} == pytest.approx(expected, rel=1e-6)
+
+
+def features_by_pandas(panel: pd.DataFrame, target: str, windows: tuple[int, ...], delay: int) -> pd.DataFrame:
+    def mentioning(*words: str) -> list[str]:
+        return [name for name in panel if target not in name and any(word in name for word in words)]
+
+    def earlier(values: pd.Series, rows: int) -> pd.Series:
+        return values.astype(float).groupby(panel["artist_id"]).shift(rows)
+
+    def growth(name: str, rows: int) -> pd.Series:
+        filled = panel.groupby("artist_id")[name].ffill()
+        return (filled / earlier(filled, rows).replace(0, np.nan) - 1).clip(-10, 10)
+
+    sources, columns = mentioning("stream", "follower", "engagement", "ticket", "sales"), {}
+    for name in sources:
+        columns |= {f"{name}_lag{rows}": earlier(panel[name], rows) for rows in (1, 2, 4)}
+    for name, size in ((name, size) for name in sources[:5] for size in windows):
+        past = pd.concat([earlier(panel[name], rows + 1) for rows in range(size)], axis=1)
+        past = past.where(past.count(axis=1) >= size // 2)
+        spread = past.std(axis=1) * (past.min(axis=1) < past.max(axis=1))
+        columns |= {f"{name}_mean{size}": past.mean(axis=1), f"{name}_std{size}": spread}
+    for name in mentioning("stream", "follower")[:3]:
+        columns |= {f"{name}_growth{rows}": earlier(growth(name, rows), delay) for rows in (1, 4)}
+    return pd.DataFrame({**panel[["week", "artist_id", "seq"]], "target": growth(target, 1), **columns})
+
+
+def test_the_default_run_is_a_direct_fit(spark, data_dir):
+    table = run_sql(features_sql.GROWTH_FEATURE_TABLE, data_dir).to_pandas()
+    prepared = Prepared.of(table, "number_of_streams_target", features_sql.GROWTH_FEATURES)
+    assert_direct_fit(experiments.growth_experiment_run(spark, data_dir).first(), prepared, alpha=0)
+
+
+def top_artist_rows(data_dir: str) -> Prepared:
+    top_features = features_sql.CUMULATIVE_FEATURE_TABLE.replace(panel_sql.PANEL, panel_sql.TOP_ARTIST_PANEL)
+    table = run_sql(top_features, data_dir)
+    return Prepared.of(table.to_pandas(), "number_of_streams_target", features_sql.CUMULATIVE_FEATURES)
+
+
+def imputed_rows(data_dir: str) -> Prepared:
+    panel = run_sql(f"FROM ({panel_sql.FILLED_PANEL}) ORDER BY artist_id, seq", data_dir).to_pandas()
+    table = features_by_pandas(panel, "number_of_streams", (4, 8, 12), delay=0)
+    return Prepared.of(table, "target", table.columns[4:], lambda y: y.clip(*np.percentile(y, [1, 99])))
+
+
+def ticket_rows(data_dir: str) -> Prepared:
+    panel = run_sql(f"FROM ({panel_sql.PANEL}) ORDER BY artist_id, seq", data_dir).to_pandas()
+    table = features_by_pandas(panel, "st_num_tickets", (4, 8), delay=1)[panel["st_num_tickets"].notna()].dropna()
+    usual = table[(table["target"] - table["target"].mean()).abs() < 3 * table["target"].std()]
+    return Prepared.of(usual, "target", table.columns[4:], lambda y: y)
+
+
+def test_the_standard_sweep(spark, data_dir):
+    rows = {(row.experiment, row.model): row for row in experiments.experiment_sweep(spark, data_dir).collect()}
+    assert {key: (row.n_features, row.n_folds) for key, row in rows.items()} == {
+        ("baseline", "linear_regression"): (31, 5),
+        **{("extended", model): (81, 5) for model in regression.STANDARD_MODELS},
+        ("forest", "random_forest"): (71, 10),
+        **{("leakage", model): (74, 5) for model in regression.STANDARD_MODELS},
+    }
+    assert rows["leakage", "ridge_regression"].train_r2 > rows["extended", "ridge_regression"].train_r2
+
+
+def test_the_deep_forest_run_reports_every_fold_from_one_layout(spark, data_dir, tmp_path, monkeypatch):
+    layouts, lay_out = [], training.repeatable_layout
+    monkeypatch.setattr(training, "repeatable_layout", lambda *rows: layouts.append(rows) or lay_out(*rows))
+    folds = experiments.deep_forest_run(spark, data_dir, str(tmp_path)).toPandas().set_index(["model", "fold"])
+    assert len(layouts) == 1 and len(folds) == 12
+    forest, linear = folds.loc["random_forest"], folds.loc["ridge_regression"]
+    assert (forest["depth"] > 10).all() and linear["depth"].isna().all()
+    assert (forest["train_r2"] > linear["train_r2"]).all()
+
+    table = run_sql(features_sql.GROWTH_FEATURE_TABLE, data_dir).to_pandas()
+    prepared = Prepared.of(table, "number_of_streams_target", features_sql.GROWTH_FEATURES)
+    np.testing.assert_allclose(linear.loc[1:, list(SCORES)], prepared.folds(10), rtol=1e-7)
+    fitted = [scores(prepared.y[:n], prepared.predictions(10, n)[:n])["r2"] for n in linear["n_train"]]
+    np.testing.assert_allclose(linear["train_r2"], fitted, rtol=1e-7)
+    stability = pd.read_csv(tmp_path / "analysis/model_stability.csv", index_col="model")["is_stable"]
+    assert dict(stability) == dict(folds.xs(0, level="fold")["is_stable"])
+    assert json.loads((tmp_path / "results.json").read_text())["models"]["random_forest"]["options"]["max_depth"] == 30
+
+
 @pytest.mark.parametrize(
-    ("job", "n_features"),
+    ("job", "n_features", "expected_rows", "alpha"),
     [
-        (experiments.imputed_experiment_run, 84),
-        (experiments.top_artist_experiment_run, 71),
-        (experiments.ticket_experiment_run, 74),
+        (experiments.imputed_experiment_run, 84, imputed_rows, 0),
+        (experiments.top_artist_experiment_run, 71, top_artist_rows, 10),
+        (experiments.ticket_experiment_run, 74, ticket_rows, 10),
     ],
 )
-def test_standard_runs_agree_with_their_written_predictions(spark, data_dir, tmp_path, job, n_features):
+def test_standard_runs_are_direct_fits(spark, data_dir, tmp_path, job, n_features, expected_rows, alpha):
     row = job(spark, data_dir, str(tmp_path)).first()
+    assert_direct_fit(row, expected_rows(data_dir), alpha)
     written = pd.concat(map(pd.read_csv, tmp_path.glob(f"{row.model}/predictions.csv/part-*")))
     assert (row.n_features, row.n_test) == (n_features, len(written))
     assert {score: row[f"test_{score}"] for score in SCORES} == pytest.approx(scores(written.y_true, written.y_pred))
@@ -136,10 +225,12 @@ def test_a_sweep_stops_at_a_failure_and_keeps_what_is_finished(spark, messy_dir,
 
 def test_the_command_line_passes_options_to_the_job(spark, messy_dir, tmp_path, capsys):
     options = "--impute-missing --lags 1 2 --cv-folds 2 --artist-sample-size 3 --outlier-method remove".split()
+    options += "--model-lags 1 --growth-columns all --rolling-columns 2 --max-depth 9".split()
     folders = ["--data-dir", messy_dir, "--output-dir", str(tmp_path), "--save-result", f"{tmp_path}/result"]
     cli.main(["run_experiment", *folders, *options])
     document = json.loads((tmp_path / "results.json").read_text())
     assert (document["config"]["lags"], document["data_summary"]["n_artists"]) == ([1, 2], 3)
+    assert [document["config"][name] for name in ("growth_columns", "rolling_columns", "max_depth")] == ["all", 2, 9]
     assert spark.read.parquet(f"{tmp_path}/result").count() == 1
     assert "linear_regression" in capsys.readouterr().out
 
