@@ -19,6 +19,9 @@ from crescendo.operators.skew import HotKeys, Lookup
 HISTOGRAM_BINS = 50
 SERIES_ARTISTS = 8
 
+# Standard errors beyond which a difference is significant at the 5% level.
+SIGNIFICANT_Z = 1.96
+
 
 def errors_by(predictions: DataFrame, keys: Sequence[str], *scores: str) -> DataFrame:
     """The named ``regression_scores``, by default all of them, per group."""
@@ -37,6 +40,30 @@ def overall_scores(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def paired_comparison(predictions: DataFrame, run: Sequence[str]) -> DataFrame:
+    """Per two models of a run, their squared errors on the artist weeks that both predicted, and any clear winner.
+
+    An artist's weeks are not independent, so artists weigh equally and are the units of the paired test.
+    """
+    week = [*run, "artist_id", "week"]
+    losses = predictions.groupBy(*week, "model").agg(F.expr("avg(pow(y_true - y_pred, 2)) AS loss"))
+    first, second = (losses.selectExpr(*week, f"model AS model_{side}", f"loss AS loss_{side}") for side in "ab")
+    pair = [*run, "model_a", "model_b"]
+    artists = first.join(second, week).where("model_a < model_b").groupBy(*pair, "artist_id")
+    artists = artists.agg(F.count("*").alias("n"), F.avg("loss_a").alias("a"), F.avg("loss_b").alias("b"))
+    figures = (
+        "sum(n) AS n_shared",
+        "count(*) AS n_artists",
+        "avg(a) AS mse_a",
+        "avg(b) AS mse_b",
+        "avg(a - b) AS mean_diff",
+        "stddev_samp(a - b) / sqrt(count(*)) AS std_error",
+    )
+    is_clear = f"std_error IS NOT NULL AND abs(mean_diff) > greatest({SIGNIFICANT_Z} * std_error, 1e-12)"
+    winner = F.expr(f"CASE WHEN {is_clear} THEN IF(mean_diff < 0, model_a, model_b) END")
+    return artists.groupBy(*pair).agg(*map(F.expr, figures)).withColumn("winner", winner)
+
+
 def residual_bins(predictions: DataFrame, keys: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Per model, the residuals counted in equal bins over their range, empty bins included."""
     residuals = predictions.select(*keys, (F.col("y_true") - F.col("y_pred")).alias("residual"))

@@ -13,6 +13,7 @@ from crescendo.operators.evaluation import (
     errors_by,
     longest_series,
     overall_scores,
+    paired_comparison,
     residual_bins,
 )
 from crescendo.session import map_together
@@ -45,6 +46,11 @@ def artist_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors_by(_scorable(spark, data_dir), [*RUN_MODEL, "artist_id"])
 
 
+def model_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's saved models compared two by two on the same artist weeks, and whether one is clearly better."""
+    return paired_comparison(_scorable(spark, data_dir), ["run_name"])
+
+
 def weekly_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's error week by week, across all artists."""
     return _weekly(_scorable(spark, data_dir), RUN_MODEL)

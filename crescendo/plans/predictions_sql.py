@@ -64,3 +64,19 @@ SELECT run_name, model, artist_id, rank() OVER (PARTITION BY run_name, model ORD
        count(*) AS n_rows
 FROM saved_predictions GROUP BY run_name, model, artist_id
 """
+
+PAIRED_COMPARISON = """
+WITH losses AS (
+    SELECT run_name, model, artist_id, week, avg((y_true - y_pred) ** 2) AS loss
+    FROM saved_predictions WHERE isfinite(y_true) AND isfinite(y_pred) GROUP BY ALL
+), artists AS (
+    SELECT run_name, one.model AS model_a, other.model AS model_b, artist_id,
+           count(*) AS n, avg(one.loss) AS a, avg(other.loss) AS b
+    FROM losses AS one JOIN losses AS other USING (run_name, artist_id, week) WHERE one.model < other.model GROUP BY ALL
+), pairs AS (
+    SELECT run_name, model_a, model_b, sum(n)::BIGINT AS n_shared, count(*) AS n_artists, avg(a) AS mse_a,
+           avg(b) AS mse_b, avg(a - b) AS mean_diff, stddev_samp(a - b) / sqrt(count(*)) AS std_error
+    FROM artists GROUP BY ALL
+)
+SELECT *, CASE WHEN abs(mean_diff) > 1.96 * std_error THEN IF(mse_a < mse_b, model_a, model_b) END AS winner FROM pairs
+"""

@@ -64,6 +64,44 @@ def test_models_are_ranked_and_graded(spark, results_dir, tmp_path):
     assert (written["whole"]["data_summary"], written["whole"]["leakage_warning"]) == ({"n_weeks": 9}, True)
 
 
+def test_the_whole_text_must_be_valid_but_a_mistyped_member_is_only_null(spark, tmp_path):
+    sound = {"models": {"sound": entry(0.5, a=1)}}
+    mistyped = {"cv_scores": [], "test_metrics": {"r2": "high", "rmse": 2.0}, "feature_importance": {"a": [1]}}
+    # The first three documents are deliberately broken, and the others mistyped.
+    documents = {
+        "junk": json.dumps(sound) + " junk {",
+        "twice": json.dumps(sound) + "," + json.dumps(sound),
+        "bracket": json.dumps(sound) + "]",
+        "first": json.dumps({"config": 3, "models": {"odd": mistyped, **sound["models"]}}),
+        "last": json.dumps({"models": {**sound["models"], "odd": mistyped}}) + "\n ",
+    }
+    rows = [{"run_name": name, "results_json": text} for name, text in documents.items()]
+    folder = write_tables(tmp_path, {SAVED_RESULTS: rows})
+
+    def listed(job, *columns):
+        return sorted(map(tuple, job(spark, folder).select("run_name", "model", *columns).collect()))
+
+    def per_run(*rows):
+        return [(run, *row) for run in ("first", "last") for row in rows]
+
+    assert listed(results.results_report, "test_r2", "test_rmse") == per_run(("odd", 0, 2), ("sound", 0.5, 1))
+    assert listed(results.model_stability, "cv_r2_mean", "gap") == per_run(("odd", None, None), ("sound", 0.5, 0))
+    assert listed(results.importance_matrix, "feature", "importance") == per_run(("sound", "a", 1))
+
+
+def test_only_a_steady_lead_on_shared_weeks_wins(spark, tmp_path):
+    errors = {"close": [1, 1, 1], "far": [2, 2, 2], "erratic": [0, 3], "lone": [9]}
+    rows = [
+        {"run_name": "r", "model": model, "artist_id": artist, "week": "2021-W01", "y_true": 0.0, "y_pred": error}
+        for model, own in errors.items()
+        for artist, error in enumerate(own)
+    ]
+    pairs = predictions.model_ab_test(spark, write_tables(tmp_path, {SAVED_PREDICTIONS: rows + rows[:1]}))
+    against_close = pairs.where("model_a = 'close'").select("model_b", "n_shared", "mean_diff", "std_error", "winner")
+    expected = [("erratic", 2, -3.5, 4.5, None), ("far", 3, -3, 0, "close"), ("lone", 1, -80, None, None)]
+    assert sorted(map(tuple, against_close.collect())) == list(map(pytest.approx, expected))
+
+
 def test_stability_of_odd_entries(spark, results_dir):
     stability = results.model_stability(spark, results_dir)
     assert_same_rows(stability, run_sql(results_sql.STABILITY, results_dir))
