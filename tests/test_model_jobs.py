@@ -9,21 +9,27 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from crescendo.models.trees import DeepBoostedRegressor
+from crescendo.models import load_model
+from crescendo.models.group_effects import ShrunkenEffects
 from crescendo.operators.features import GROWTH
 from crescendo.plans import (
     classification,
+    effects,
     experiments,
+    explanations,
     features,
     features_sql,
     regression,
+    results,
+    retraining,
     segments,
     streams_sql,
+    touring,
     tuning,
 )
 from crescendo.plans.features_sql import CUMULATIVE_FEATURES, GROWTH_FEATURES
 from tests.brute_force import TIME_ORDER, Prepared, ridge
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -31,7 +37,7 @@ def shared_training_sets():
     """Prepare each training set once for all jobs that start from it."""
     prepare = cache(features.load_training)
     with pytest.MonkeyPatch.context() as patch:
-        for module in (features, regression, tuning):
+        for module in (effects, explanations, features, regression, tuning):
             patch.setattr(
                 module, "load_training", lambda spark, folder, options=GROWTH: prepare(spark, folder, options)
             )
@@ -93,8 +99,7 @@ def test_tree_ensembles_explain_held_out_growth(spark, data_dir, growth, job):
     assert figures["test_r2"] > 0.2
 
 
-def test_deep_boosting_fits_the_running_total_closer_than_ridge(spark, data_dir, cumulative, monkeypatch):
-    monkeypatch.setitem(DeepBoostedRegressor.defaults, "n_estimators", 5)
+def test_deep_boosting_fits_the_running_total_closer_than_ridge(spark, data_dir, cumulative):
     rows = in_time_order(regression.boosted_cumulative_model(spark, data_dir), cumulative)
     np.testing.assert_allclose(rows["y_true"], cumulative.y)
     boosted, linear = cumulative.figures(rows["y_pred"]), cumulative.figures(cumulative.predictions(10))
@@ -168,6 +173,8 @@ def test_each_horizon_has_its_own_rows_and_model(spark, data_dir, table, tmp_pat
         prepared = Prepared.of(table, f"total_{row.horizon}", CUMULATIVE_FEATURES)
         assert_figures(row, prepared.figures(prepared.predictions(10)))
         assert (tmp_path / f"{row.horizon}w/model/model.json").exists()
+    reported = results.results_report(spark, str(tmp_path)).select("model", "test_r2")
+    assert dict(reported.collect()) == {f"ridge_regression_{row.horizon}w": row.test_r2 for row in rows}
 
 
 def test_the_cumulative_run_scores_in_streams(spark, data_dir, table):
@@ -188,7 +195,11 @@ def test_the_scatter_sample_is_uniform_and_repeatable(spark, data_dir, growth):
 
 @pytest.mark.parametrize(
     ("job", "score", "threshold"),
-    [(classification.direction_forest, "p_up", 0.5), (classification.direction_svm, "margin", 0)],
+    [
+        (classification.direction_forest, "p_up", 0.5),
+        (classification.direction_boosting, "p_up", 0.5),
+        (classification.direction_svm, "margin", 0),
+    ],
 )
 def test_direction_beats_guessing_the_larger_class(spark, data_dir, growth, tmp_path, job, score, threshold):
     rows = in_time_order(job(spark, data_dir, str(tmp_path)), growth)
@@ -200,6 +211,64 @@ def test_direction_beats_guessing_the_larger_class(spark, data_dir, growth, tmp_
     assert json.loads((tmp_path / "metrics.json").read_text())["accuracy"] == pytest.approx(accuracy)
 
 
+def test_scatter_points_lie_around_the_trend_lines(spark, data_dir, growth):
+    points = features.feature_scatter_points(spark, data_dir).toPandas().sort_values("draw")
+    train = growth.rows[: growth.m]
+    lines = features.feature_trend_lines(spark, data_dir).collect()
+    assert len(points) == 6 * growth.m
+    for line in lines:
+        own = points[(points["feature"] == line.feature) & (points["rank"] == line.rank)]
+        np.testing.assert_allclose(own[["x", "label"]], np.column_stack([train[line.feature], growth.y[: growth.m]]))
+        np.testing.assert_allclose(own["trend"], line.intercept + line.slope * own["x"])
+        assert list(own["artist_code"]) == list(train["artist_id"].rank(method="dense") - 1)
+
+
+def test_each_quarter_is_predicted_from_earlier_ones_and_finished_versions_stay(spark, data_dir, growth, tmp_path):
+    first = retraining.walk_forward_retraining(spark, data_dir, str(tmp_path)).toArrow()
+    rows = growth.rows.merge(first.to_pandas(), how="left")
+    quarters = pd.to_datetime(rows["week"] + "-1", format="%G-W%V-%u").dt.to_period("Q").dt.strftime("%Y-Q%q")
+    assert list(rows["version"].fillna(quarters.min())) == list(quarters)
+    for version, own in rows.groupby("version"):
+        past = rows[quarters < version]
+        raw = past[growth.features].to_numpy(float)
+        centre, scale = raw.mean(axis=0), np.where(np.ptp(raw, axis=0) > 0, raw.std(axis=0), 1)
+        weights, intercept = ridge((raw - centre) / scale, past["number_of_streams_target"].to_numpy(), 10)
+        expected = (own[growth.features].to_numpy(float) - centre) / scale @ weights + intercept
+        np.testing.assert_allclose(own["y_pred"], expected, atol=1e-7)
+        assert set(own["n_train"]) == {len(past)}
+
+    unfinished, *finished = sorted(tmp_path.glob("versions/*/training.json"))
+    unfinished.unlink()
+    written = [path.stat().st_mtime_ns for path in finished]
+    assert_same_rows(retraining.walk_forward_retraining(spark, data_dir, str(tmp_path)), first)
+    assert [path.stat().st_mtime_ns for path in finished] == written
+    assert len(pd.read_csv(tmp_path / "versions.csv")) == len(finished) + 1
+
+
+def test_artist_effects_are_those_of_a_ridge_fit_with_one_column_per_artist(spark, data_dir, growth, tmp_path):
+    rows = in_time_order(effects.artist_effects_model(spark, data_dir, str(tmp_path)), growth)
+    indicators = pd.get_dummies(rows["artist_id"]).to_numpy(float)
+    design = np.hstack([growth.x, indicators])
+    weights, intercept = ridge(design[: growth.m], growth.y[: growth.m], 10)
+    np.testing.assert_allclose(rows["y_pred"], design @ weights + intercept, atol=1e-9)
+    np.testing.assert_allclose(rows["artist_effect"], indicators @ weights[len(growth.features) :], atol=1e-9)
+    assert ShrunkenEffects.load(spark, f"{tmp_path}/model").effects.count() == rows["artist_id"][: growth.m].nunique()
+
+
+def test_contributions_add_up_to_the_predictions_and_repeat(spark, data_dir, growth, tmp_path, monkeypatch):
+    few_trees = ("gradient_boosting_regressor", {"n_estimators": 8})
+    monkeypatch.setitem(regression.STANDARD_MODELS, "gradient_boosting", few_trees)
+    explained = explanations.prediction_explanations(spark, data_dir, str(tmp_path))
+    assert_same_rows(explanations.prediction_explanations(spark, data_dir), explained, tolerance=0)
+    parts = explained.toPandas().groupby(["artist_id", "seq", "ridge_base", "boosted_base"]).sum(numeric_only=True)
+    boosted = load_model(spark, f"{tmp_path}/boosted/model").predict(features.load_training(spark, data_dir).rows)
+    rows = in_time_order(boosted, growth).merge(parts.reset_index())
+    np.testing.assert_allclose(rows["ridge_base"] + rows["ridge_contribution"], growth.predictions(10), atol=1e-9)
+    np.testing.assert_allclose(rows["boosted_base"] + rows["boosted_contribution"], rows["y_pred"], atol=1e-9)
+    np.testing.assert_allclose(rows["boosted_base"], rows["y_pred"][: growth.m].mean(), atol=1e-9)
+    assert len(pd.read_csv(tmp_path / "boosted/feature_ranking.csv")) == 74
+
+
 def test_credibility_probabilities_minimise_the_penalised_log_loss(spark, data_dir):
     accounts = run_sql("FROM artist_instagram ORDER BY account_id", data_dir).to_pandas()
     raw = accounts[list(classification.CREDIBILITY_FEATURES)]
@@ -253,6 +322,13 @@ def test_cohorts_are_settled_and_ordered_by_popularity(spark, data_dir):
         tuning.recursive_feature_elimination,
         features.feature_trend_lines,
         features.scatter_sample,
+        features.feature_scatter_points,
+        effects.artist_effects_model,
+        effects.artist_trend_decomposition,
+        experiments.deep_forest_run,
+        explanations.prediction_explanations,
+        retraining.walk_forward_retraining,
+        touring.touring_market_backtest,
         classification.direction_boosting,
         classification.credibility_logistic,
         segments.artist_cohorts,
