@@ -19,6 +19,9 @@ from crescendo.sources.storage import checkpoint
 _FIELDS = ("score", "ordinary_log_likelihood", "toxic_log_likelihood")
 _CALIBRATION_FOLDS = 3
 
+# The margin of a text of this many words counts half.
+_HALF_TRUSTED_WORDS = 100
+
 # Every byte as itself, but ASCII other than letters and digits as a space.
 _WITHOUT_PUNCTUATION = np.array([code if code > 127 or chr(code).isalnum() else 32 for code in range(256)], np.uint8)
 
@@ -43,7 +46,7 @@ class ToxicityModel:
 
     def _score(self, words: Ragged) -> np.ndarray:
         ordinary, toxic = self.languages.log_likelihoods(words)
-        score = _logistic(self.slope * _evidence(self.languages, toxic - ordinary) + self.intercept)
+        score = _logistic(self.slope * _evidence(self.languages, toxic - ordinary, words.sizes) + self.intercept)
         return np.stack([np.where(words.sizes > 0, score, 0), ordinary, toxic])
 
 
@@ -88,9 +91,12 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(model.scores()["score"] < threshold)
 
 
-def _evidence(languages: KneserNeyPair, margins: np.ndarray) -> np.ndarray:
-    """How far margins exceed a neutral text's, so that merely lacking the marks of ordinary texts is not toxic."""
-    return np.maximum(margins - languages.neutral_margin, 0)
+def _evidence(languages: KneserNeyPair, margins: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """How far margins exceed a neutral text's, so that merely lacking the marks of ordinary texts is not toxic.
+
+    Short texts are trusted less, since one word sways them. The root spreads out the small excesses that decide.
+    """
+    return np.sqrt(np.maximum(margins - languages.neutral_margin, 0) * n_words / (n_words + _HALF_TRUSTED_WORDS))
 
 
 def _words(texts: pa.Array) -> Ragged:
@@ -127,7 +133,7 @@ def _calibrate(classes: list[Ragged], totals: list[int]) -> tuple[float, float]:
         languages = KneserNeyPair.fit([texts.where(~words) for texts, words in zip(classes, hidden)])
         for label, texts in enumerate(classes):
             ordinary, toxic = languages.log_likelihoods(texts.where(hidden[label]))
-            margins[label].append(_evidence(languages, toxic - ordinary)[unseen[label]])
+            margins[label].append(_evidence(languages, toxic - ordinary, texts.sizes)[unseen[label]])
     sizes = np.array([len(texts) for texts in classes])
     # Targets just inside 0 and 1 keep the curve finite when the classes separate (Platt, 1999).
     targets = np.repeat([1 / (sizes[0] + 2), 1 - 1 / (sizes[1] + 2)], sizes)
