@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crescendo.llm.crf import ChainModel
+from crescendo.llm.frames import lowest_draws
 from crescendo.llm.html_blocks import Page, parse_page
 from crescendo.llm.html_features import block_features, marked_as_main
 
@@ -25,7 +26,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = 2000) -> ChainModel:
     A uniform sample of at most ``max_pages`` pages is used, which bounds the memory of the fit. Pages with null HTML
     or a null main text are ignored. Without any pages the model extracts nothing.
     """
-    sample = labelled.select("html", "main_text").dropna().orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
+    sample = lowest_draws(labelled.select("html", "main_text").dropna(), F.xxhash64("html", "main_text"), max_pages)
     examples = sample.mapInArrow(_examples, "features array<array<string>>, labels array<boolean>").toArrow()
     return ChainModel.fit(examples["features"].to_pylist(), examples["labels"].to_pylist())
 
@@ -36,8 +37,8 @@ def label_by_markup(pages: DataFrame, max_pages: int = 500) -> DataFrame:
     def declared_text(pages: pa.Array) -> pa.Array:
         return pa.array([_joined(page, marked_as_main(page)) for page in _parsed(pages)], pa.string())
 
-    declaring = pages.select("html").where(F.col("html").rlike(r"(?i)<(article|main)[\s>]"))
-    sample = declaring.orderBy(F.xxhash64("html")).limit(max_pages)
+    declaring = pages.where(F.col("html").rlike(r"(?i)<(article|main)[\s>]"))
+    sample = lowest_draws(declaring, F.xxhash64("page_id", "html"), max_pages).select("html")
     return sample.withColumn("main_text", F.arrow_udf(declared_text, "string")("html"))
 
 

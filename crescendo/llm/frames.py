@@ -36,6 +36,16 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def lowest_draws(frame: DataFrame, draw: Column, size: int) -> DataFrame:
+    """The ``size`` rows with the smallest ``draw``, a 64-bit hash, in its order: a repeatable uniform sample.
+
+    Draws far too large to be among them are left out first, or every partition would send ``size`` rows to one task.
+    """
+    share = (2 * size + 100) / max(frame.count(), 1)
+    hopeful = frame.where(draw < int(2**64 * share) - 2**63) if share < 1 else frame
+    return hopeful.orderBy(draw).limit(size)
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder.
 

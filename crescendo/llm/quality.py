@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crescendo.llm import batches as arrays
 from crescendo.llm.batches import Ragged
-from crescendo.llm.frames import document_id, whole_text
+from crescendo.llm.frames import document_id, lowest_draws, whole_text
 from crescendo.llm.isolation_forest import IsolationForest
 from crescendo.operators.skew import Lookup
 from crescendo.sources.storage import checkpoint
@@ -83,7 +83,7 @@ def judge_quality(
     features = F.array(*map(F.expr, FEATURES))
 
     draw = F.xxhash64(F.lit(seed), "doc_id", *STATISTICS)
-    sample = counted.where("NOT base_failed").orderBy(draw).limit(n_trees * tree_size).select(features).toArrow()
+    sample = lowest_draws(counted.where("NOT base_failed"), draw, n_trees * tree_size).select(features).toArrow()
     forest = IsolationForest.fit(_points(sample.column(0)), n_trees, tree_size, seed)
 
     def anomaly(points: pa.Array) -> pa.Array:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crescendo.llm.batches import Ragged, slices, utf8_bytes, word_hashes
-from crescendo.llm.frames import document_id, whole_text
+from crescendo.llm.frames import document_id, lowest_draws, whole_text
 from crescendo.llm.kneser_ney import KneserNeyPair
 from crescendo.operators.skew import Lookup
 from crescendo.sources.storage import checkpoint
@@ -112,7 +112,7 @@ def _words(texts: pa.Array) -> Ragged:
 def _sample(texts: DataFrame, max_texts: int, max_bytes: int) -> pa.Array:
     """The smallest draws whose texts fit the bounds."""
     draws = []
-    for draw, size in texts.select("draw", "bytes").orderBy("draw").limit(max_texts).collect():
+    for draw, size in lowest_draws(texts.select("draw", "bytes"), F.col("draw"), max_texts).collect():
         if size <= max_bytes:
             draws.append(draw)
             max_bytes -= size
