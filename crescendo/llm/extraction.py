@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crescendo.llm.crf import ChainModel
-from crescendo.llm.frames import lowest_draws
+from crescendo.llm.frames import lowest_draws, whole_text
 from crescendo.llm.html_blocks import Page, parse_page
 from crescendo.llm.html_features import block_features, marked_as_main
 
@@ -27,6 +27,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = 2000) -> ChainModel:
     or a null main text are ignored. Without any pages the model extracts nothing.
     """
     sample = lowest_draws(labelled.select("html", "main_text").dropna(), F.xxhash64("html", "main_text"), max_pages)
+    sample = sample.select(whole_text("html"), whole_text("main_text"))
     examples = sample.mapInArrow(_examples, "features array<array<string>>, labels array<boolean>").toArrow()
     return ChainModel.fit(examples["features"].to_pylist(), examples["labels"].to_pylist())
 
@@ -38,7 +39,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 500) -> DataFrame:
         return pa.array([_joined(page, marked_as_main(page)) for page in _parsed(pages)], pa.string())
 
     declaring = pages.where(F.col("html").rlike(r"(?i)<(article|main)[\s>]"))
-    sample = lowest_draws(declaring, F.xxhash64("page_id", "html"), max_pages).select("html")
+    sample = lowest_draws(declaring, F.xxhash64("page_id", "html"), max_pages).select(whole_text("html"))
     return sample.withColumn("main_text", F.arrow_udf(declared_text, "string")("html"))
 
 
@@ -54,7 +55,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     def main_text(pages: pa.Array) -> pa.Array:
         return pa.array([_joined(page, model.decode(block_features(page))) for page in _parsed(pages)], pa.string())
 
-    text = F.arrow_udf(main_text, "string")(F.col("html").cast("string"))
+    text = F.arrow_udf(main_text, "string")(whole_text("html"))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 

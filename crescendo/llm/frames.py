@@ -13,9 +13,9 @@ from crescendo.sources.storage import output_folder
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def whole_text() -> Column:
-    """The ``text`` column, a null being the empty text."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+def whole_text(column: str = "text") -> Column:
+    """A text column in which a null is the empty text, and bytes that are no UTF-8 are the replacement character."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
 
 
 def document_id() -> Column:

@@ -53,7 +53,8 @@ def redact_secrets(
         clear = F.zip_with(starts, ends, lambda start, end: F.slice(characters, start + 1, end - start))
         return F.array_join(F.transform(clear, lambda stretch: F.array_join(stretch, "")), marker)
 
-    text = F.when(F.isnull(spans), F.col("text")).otherwise(F.transform(F.array(F.split("text", "")), redacted)[0])
+    changed = F.transform(F.array(F.split(whole_text(), "")), redacted)[0]
+    text = F.when(F.isnull(spans), F.col("text")).otherwise(changed)
     return found.join(documents.withColumn(key, text_key()), "left").withColumn("text", text).drop(key, spans)
 
 

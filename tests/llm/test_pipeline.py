@@ -15,7 +15,9 @@ ITEM = prose(7001, 30)
 
 
 def write_folder(spark, folder, rows, labels, items) -> str:
-    frame = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    # One text deliberately ends in bytes that are no UTF-8.
+    frame = documents(spark, rows).withColumn("text", F.expr("IF(doc_id = 3, text || string(X'C2'), text)"))
+    frame = frame.withColumn("n_chars", F.length("text").cast("long"))
     frame.write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, doc_id=pa.int64(), toxic=pa.int32()).write.parquet(f"{folder}/labels.parquet")
     table(spark, items, item_id=pa.int64(), text=pa.string()).write.parquet(f"{folder}/benchmark.parquet")
