@@ -38,6 +38,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Keep every document, but redact its secrets and correct its n_chars. Other rows do not change."""
     before = unused_name(docs, "length_before")
     redacted = redact_secrets(docs.withColumn(before, F.length("text")))
+    if "n_chars" not in docs.columns:
+        return redacted.drop(before)
     n_chars = F.when(F.length("text") != F.col(before), F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars).drop(before)
 
