@@ -67,13 +67,13 @@ class _BlockReader(HTMLParser):
         self.elements, self.blocks, self.title = [Element("", {}, 0)], [], []
         self._open, self._open_tags = [0], Counter()
         self._parts, self._linked, self._in_link, self._after_break = [], 0, False, False
-        self._skipping, self._skip_depth = "", 0
+        self._skipping, self._skipped_tags = "", Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._skipping:
-            self._skip_depth += tag == self._skipping
+            self._skipped_tags[tag] += 1
         elif tag in UNRENDERED:
-            self._skipping, self._skip_depth = tag, 1
+            self._skipping, self._skipped_tags = tag, Counter([tag])
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
         elif tag == "br" and not self._after_break:
@@ -91,12 +91,13 @@ class _BlockReader(HTMLParser):
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._skipping:
-            self._skip_depth -= tag == self._skipping
-            self._skipping = self._skipping if self._skip_depth else ""
+        if self._skipping and self._skipped_tags[tag]:
+            self._skipped_tags[tag] -= 1
+            self._skipping = self._skipping if self._skipped_tags[self._skipping] else ""
         elif tag == "a":
             self._in_link = False
         elif self._open_tags[tag]:
+            self._skipping = ""
             self._end_block()
             while self._pop() != tag:
                 pass

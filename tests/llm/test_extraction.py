@@ -38,6 +38,7 @@ def pages(spark, rows):
         ("a<br>b<br> <br/>c<hr>d", ["a b", "c", "d"]),
         ("<div>a<p>b</p>c</div></span></div>d", ["a", "b", "c", "d"]),
         ("<svg><svg></svg><text>no</text></svg><svg/>1 < 2<![odd[ x ]]><a href='>'> ok", ["1 < 2 ok"]),
+        ("<div><button><div>no</div>no</div><p>yes", ["yes"]),
         ("<p>cut<div class='x", ["cut"]),
         (None, []),
     ],
