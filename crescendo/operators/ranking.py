@@ -19,9 +19,13 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
-    Spark cuts each partition down to ``k`` rows per group before the shuffle (up to its
-    ``windowGroupLimitThreshold``, 1000 by default), so no task ever receives a whole group.
+    Each partition is first cut down to ``k`` rows per group, so no task ever receives a whole group. Spark does
+    that by itself before the shuffle, but only up to its ``windowGroupLimitThreshold``.
     """
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        in_part = F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*order))
+        rows = rows.withColumn("_part", F.spark_partition_id()).withColumn(rank, in_part)
+        rows = rows.where(F.col(rank) <= k).drop("_part", rank)
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
 

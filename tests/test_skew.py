@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crescendo.operators.ordinal import with_ordinal
+from crescendo.operators.ranking import top_per_group
 from crescendo.operators.skew import HotKeys, Lookup
 from tests.compare import assert_same_rows, column
 
@@ -52,3 +53,9 @@ def test_ordinals_are_gapless_across_many_ranges(spark):
     assert column(numbered, "ordinal", "ordinal") == list(range(5000))
     values = column(numbered, "x", "ordinal")
     assert values == sorted(values, key=lambda value: (value is None, value))
+
+
+def test_a_long_top_list_is_cut_in_two_steps(spark):
+    rows = spark.range(9000, numPartitions=3).selectExpr("id", "id > 10 AS key")
+    top = top_per_group(rows, ["key"], [rows["id"].desc()], 1500)
+    assert top.where("key").orderBy("rank").collect() == [(9000 - rank, True, rank) for rank in range(1, 1501)]
