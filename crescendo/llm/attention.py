@@ -7,13 +7,17 @@ gathers is added to its own embedding, and a hidden layer turns the sum into the
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import prod
+from math import e, gcd, log2, prod
 from types import SimpleNamespace
 
 import numpy as np
 
-# Logits are clipped to this size, which keeps exp finite without a pass to find each row's maximum.
-_MAX_LOGIT = 30
+# Logits are taken to base 2, which is faster, and clipped, which saves a pass to find each row's maximum.
+_TO_BASE_2 = log2(e)
+_MAX_LOGIT = 50
+
+# Products of such narrow matrices run about twice as fast in blocks of rows that stay in the first-level cache.
+_BLOCK_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -84,27 +88,26 @@ class Network:
         d_logits = state.odds
         d_logits *= share / _row_sums(d_logits)
         d_logits[np.arange(targets.size), targets.ravel()] -= share[:, 0]
-        slopes.output[:] = state.hidden.T @ d_logits
-        d_hidden = d_logits @ parts.output.T
+        slopes.output[:] = _summed_outer(state.hidden, d_logits)
+        d_hidden = _times(d_logits, parts.output.T)
         d_hidden *= state.hidden > 0
-        slopes.expand[:] = state.mixed.T @ d_hidden
-        d_mixed = d_hidden @ parts.expand.T
+        slopes.expand[:] = _summed_outer(state.mixed, d_hidden)
+        d_embedded = _times(d_hidden, parts.expand.T).reshape(state.embedded.shape)
 
-        d_gathered = d_mixed.reshape(state.values.shape)
-        d_scores = d_gathered @ _transposed(state.values)
+        query, key, value = parts.projections
+        slopes.projections[2] = _summed_outer(state.gathered, d_embedded)
+        d_gathered = _times(d_embedded, value.T)
+        d_scores = d_gathered @ state.across
         d_scores -= _row_sums(d_scores * state.attention)
         d_scores *= state.attention
-        by_distance = np.bincount(np.maximum(self._distance, 0).ravel(), d_scores.sum(axis=0).ravel())
-        slopes.distance_bias[:] = by_distance
-        d_projected = (
-            d_scores @ state.keys,
-            _transposed(d_scores) @ state.queries,
-            _transposed(state.attention) @ d_gathered,
-        )
-        for slope, projection, d_part in zip(slopes.projections, parts.projections, d_projected):
-            slope[:] = state.embedded.T @ d_part.reshape(-1, width)
-            d_mixed += d_part.reshape(-1, width) @ projection.T
-        for column, amounts in enumerate(d_mixed.T):
+        slopes.distance_bias[:] = np.bincount(np.maximum(self._distance, 0).ravel(), d_scores.sum(axis=0).ravel())
+        d_wanted = d_scores @ state.embedded
+        d_match = _summed_outer(state.embedded, d_wanted)
+        slopes.projections[:2] = d_match @ key, d_match.T @ query
+        d_embedded += _times(d_wanted, key @ query.T)
+        d_embedded += d_scores.mT @ state.wanted
+        d_embedded += state.attention.mT @ d_gathered
+        for column, amounts in enumerate(d_embedded.reshape(-1, width).T):
             slopes.embedding[:, column] = np.bincount(windows.ravel(), amounts, self.shape.inputs)
         return flat
 
@@ -119,34 +122,31 @@ class Network:
         self.weights -= unbiased_rate * self._momentum / (np.sqrt(self._energy) + 1e-6)
 
     def _forward(self, windows: np.ndarray, scored: int) -> SimpleNamespace:
-        parts, width = self._parts, self.shape.width
-        embedded = parts.embedding.take(windows.ravel(), axis=0)
-        own = parts.embedding.take(windows[:, -scored:].ravel(), axis=0)
-        queries = (own @ parts.projections[0]).reshape(len(windows), scored, width)
-        keys, values = ((embedded @ projection).reshape(*windows.shape, width) for projection in parts.projections[1:])
-
-        attention = queries @ _transposed(keys)
-        attention += parts.distance_bias[self._distance[-scored:]]
-        _exponentiate(attention)
-        attention *= self._is_visible[-scored:]
-        attention /= _row_sums(attention)
-        mixed = own + (attention @ values).reshape(-1, width)
-        hidden = np.maximum(mixed @ parts.expand, 0)
-        odds = _exponentiate(hidden @ parts.output)
-        return SimpleNamespace(
-            embedded=embedded,
-            queries=queries,
-            keys=keys,
-            values=values,
-            attention=attention,
-            mixed=mixed,
-            hidden=hidden,
-            odds=odds,
-        )
-
-
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+        """Keys and values are never formed: their projections are applied to the scored positions instead."""
+        parts = self._parts
+        query, key, value = parts.projections
+        state = SimpleNamespace(embedded=parts.embedding.take(windows, axis=0))
+        own, state.across = map(np.ascontiguousarray, (state.embedded[:, -scored:], state.embedded.mT))
+        state.wanted = _times(own, query @ key.T)
+
+        scores = state.wanted @ state.across
+        scores += parts.distance_bias[self._distance[-scored:]]
+        scores *= _TO_BASE_2
+        state.attention = _powers_of_two(scores)
+        state.attention *= self._is_visible[-scored:]
+        state.attention /= _row_sums(state.attention)
+        state.gathered = state.attention @ state.embedded
+        state.mixed = (own + _times(state.gathered, value)).reshape(-1, self.shape.width)
+        state.hidden = _times(state.mixed, parts.expand)
+        np.maximum(state.hidden, np.zeros_like(state.hidden), out=state.hidden)
+        state.odds = _powers_of_two(_times(state.hidden, parts.output * _TO_BASE_2))
+        return state
+
+
+def _powers_of_two(logits: np.ndarray) -> np.ndarray:
+    if max(logits.max(), -logits.min()) > _MAX_LOGIT:
+        np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    return np.exp2(logits, out=logits)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
@@ -155,5 +155,14 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*values.shape[:-1], 1)
 
 
-def _transposed(matrices: np.ndarray) -> np.ndarray:
-    return matrices.transpose(0, 2, 1)
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_in_blocks(rows) @ np.ascontiguousarray(matrix)).reshape(*rows.shape[:-1], -1)
+
+
+def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum of the outer products of corresponding rows."""
+    return (_in_blocks(left).mT @ _in_blocks(right)).sum(axis=0)
+
+
+def _in_blocks(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(-1, gcd(prod(rows.shape[:-1]), _BLOCK_ROWS), rows.shape[-1])

@@ -8,10 +8,11 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from crescendo.llm.batches import Ragged, is_space, strings_between, utf8_bytes
+from crescendo.llm.batches import Ragged, is_space, opens_run, strings_between, utf8_bytes
 from crescendo.sources.storage import read_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -21,6 +22,11 @@ BATCH_BYTES = 12 << 20
 
 _WORDS_PER_STRING = 256
 _STRINGS_PER_CALL = 64
+_LONGEST_PLAIN_WORD = 200
+
+# How a byte-level tokenizer cuts text before merging, and the bytes that it spells as themselves.
+_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
 def read_vocabulary(spark: SparkSession, path: str | None = None) -> str:
@@ -33,7 +39,11 @@ def read_vocabulary(spark: SparkSession, path: str | None = None) -> str:
 
 
 class SubwordEncoder:
-    """Gives the ids that the tokenizer gives for whole texts, without added special tokens, truncation or padding."""
+    """Gives the ids that the tokenizer gives for whole texts, without added special tokens, truncation or padding.
+
+    For a byte-level BPE, words of ordinary length in the alphabets below U+0800 are merged by ``tiktoken`` with the
+    same file's ranks, which is several times faster. All else goes through the tokenizer itself.
+    """
 
     def __init__(self, vocabulary: str):
         # Spark already runs one task per core.
@@ -41,7 +51,10 @@ class SubwordEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._is_byte_level = _is_plain_byte_level(json.loads(vocabulary))
+        settings = json.loads(vocabulary)
+        self._merger = _merger(settings["model"]["vocab"]) if _is_plain_byte_level(settings) else None
+        self._is_unusual = np.arange(256) >= 0xE0
+        self._is_unusual[[token["content"].encode()[0] for token in settings.get("added_tokens", [])]] = True
         tokens = self._tokenizer.get_vocab()
         self.size = max(tokens.values()) + 1
         # A byte-level token is spelled with one character per byte.
@@ -50,7 +63,7 @@ class SubwordEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``. A null is the empty text."""
-        ids = self._by_word(utf8_bytes(texts)) if self._is_byte_level else self._whole(texts.fill_null(""))
+        ids = self._by_word(utf8_bytes(texts)) if self._merger else self._whole(texts.fill_null(""))
         return Ragged.of_sizes(np.insert(ids.values, ids.bounds[1:], end_id), ids.sizes + 1)
 
     def _whole(self, strings: pa.Array) -> Ragged:
@@ -63,9 +76,9 @@ class SubwordEncoder:
         return Ragged.of_sizes(np.concatenate(values), np.array(sizes, np.int64))
 
     def _by_word(self, text: Ragged) -> Ragged:
-        is_edge = _token_boundaries(text.values)
-        is_edge[text.bounds] = True
-        edges = np.flatnonzero(is_edge)
+        edges = _token_boundaries(text.values)
+        edges[text.bounds] = True
+        edges = np.flatnonzero(edges)
         words = strings_between(text.values, edges).dictionary_encode()
         ids = self._distinct(utf8_bytes(words.dictionary)).to_arrow().take(words.indices)
         bounds = ids.offsets.to_numpy()[np.searchsorted(edges, text.bounds)]
@@ -73,9 +86,17 @@ class SubwordEncoder:
 
     def _distinct(self, words: Ragged) -> Ragged:
         """Encode many words per string, wherever no token can span their joint, and tell them apart by bytes."""
+        is_plain = (words.sizes <= _LONGEST_PLAIN_WORD) & (words.where(self._is_unusual[words.values]).sizes == 0)
         breaks = ~_token_boundaries(words.values)[words.bounds]
+        breaks[:-1] |= opens_run(is_plain)
         breaks[::_WORDS_PER_STRING] = True
-        ids = self._whole(strings_between(words.values, words.bounds[breaks])).values
+        strings, is_plain = strings_between(words.values, words.bounds[breaks]), is_plain[breaks[:-1]]
+        others, other_row = self._whole(strings.filter(~is_plain)), np.cumsum(~is_plain) - 1
+        parts = (
+            np.array(self._merger.encode_ordinary(string), np.uint32) if plain else others[row]
+            for string, plain, row in zip(strings.to_pylist(), is_plain, other_row)
+        )
+        ids = np.concatenate([others.values[:0], *parts])
         return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), words.bounds, side="right"))
 
 
@@ -92,15 +113,29 @@ def _token_boundaries(data: np.ndarray) -> np.ndarray:
     return boundaries
 
 
+def _merger(vocabulary: dict[str, int]) -> tiktoken.Encoding:
+    unprintable = (code for code in range(256) if code not in _PRINTABLE_BYTES)
+    to_bytes = dict(enumerate(unprintable, start=256))
+    ranks = {token.translate(to_bytes).encode("latin-1"): number for token, number in vocabulary.items()}
+    return tiktoken.Encoding("byte level", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether the file is a BPE of unchanged bytes whose ids follow the order of its merges."""
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    if model.get("type") != "BPE":
+        return False
+    merged = [model["vocab"].get("".join(merge).replace(" ", ""), -1) for merge in model["merges"]]
+    added = settings.get("added_tokens", [])
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter.get("add_prefix_space") or settings.get("normalizer"))
         and not any(model.get(option) for option in ("unk_token", "continuing_subword_prefix", "end_of_word_suffix"))
+        and len(model["vocab"].keys() - {token["content"] for token in added}) == 256 + len(merged)
+        and merged == sorted(set(merged))
         and all(
             all("!" <= character <= "~" for character in token["content"]) and not (token["lstrip"] or token["rstrip"])
-            for token in settings.get("added_tokens", [])
+            for token in added
         )
     )
