@@ -11,13 +11,16 @@ from crescendo.session import build_session
 from crescendo.sources.schemas import SCHEMAS
 from tests.tables import messy_tables, write_tables
 
+# The tests run thousands of tiny jobs, for which the quick compiler is enough.
+JAVA_OPTIONS = "-XX:+UseParallelGC -Xms4g -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
