@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from crescendo.llm.batches import Ragged, opens_run
+from crescendo.llm.batches import Ragged, is_repeated, opens_run
 
 DISCOUNT = 0.75
 
@@ -39,8 +39,7 @@ class KneserNeyPair:
     @classmethod
     def fit(cls, classes: Sequence[Ragged]) -> KneserNeyPair:
         """Estimate both models from the word hashes of each class's texts. Words seen once stand for unknown ones."""
-        seen, counts = np.unique(np.concatenate([texts.values for texts in classes]), return_counts=True)
-        vocabulary = pd.Index(seen[counts > 1])
+        vocabulary = _recurring_words(classes)
         size = len(vocabulary) + 2
         tallies = [_Tally(vocabulary, texts) for texts in classes]
 
@@ -56,7 +55,7 @@ class KneserNeyPair:
         own /= np.maximum(totals, 1)
         words = own + (1 - own.sum(axis=1, keepdims=True)) * shared / shared.sum()
 
-        pairs = np.unique(np.concatenate([tally.pairs[tally.pair_counts > 1] for tally in tallies]))
+        pairs = np.union1d(*(tally.pairs for tally in tallies))
         context, word = np.divmod(pairs, size)
         pair_counts, pair_uses = np.stack([tally.of_pairs(pairs) for tally in tallies], axis=1)
         context_counts = np.stack([tally.contexts[context] for tally in tallies])
@@ -86,21 +85,20 @@ class KneserNeyPair:
 
 
 class _Tally:
-    """The counts of one class."""
+    """The counts of one class. Pairs seen once, which are most, count for their words but are not listed."""
 
     def __init__(self, vocabulary: pd.Index, texts: Ragged):
         size = len(vocabulary) + 2
         context, word = _numbered(vocabulary, texts)
-        triples = np.sort((context * size + word) * size + np.roll(context, 1))
-        firsts = np.flatnonzero(opens_run(triples // size))
-        by_pair = Ragged(triples, np.append(firsts, len(triples)))
-        self.pairs, self.pair_counts = triples[firsts] // size, by_pair.sizes
-        self._pair_continuations = by_pair.sums(opens_run(triples))
-        self._pair_continuations[self.pairs // size == size - 1] = 1
         self.contexts = np.bincount(context, minlength=size)
-        self.continuations = np.bincount(self.pairs % size, minlength=size)
-        placed = np.sort(texts.rows() * size + word)
-        self.texts_with = np.bincount(placed[opens_run(placed)] % size, minlength=size)
+        self.texts_with = np.bincount(_distinct(texts.rows() * size + word) % size, minlength=size)
+        self.continuations = np.bincount(_distinct(context * size + word) % size, minlength=size)
+
+        recurring = np.flatnonzero(is_repeated(context * size + word))
+        pairs = context[recurring] * size + word[recurring]
+        self.pairs, self.pair_counts = np.unique(pairs, return_counts=True)
+        before = np.where(context[recurring] == size - 1, size - 1, context[recurring - 1])
+        self._pair_continuations = np.bincount(_distinct(np.searchsorted(self.pairs, pairs) * size + before) // size)
 
     def of_pairs(self, pairs: np.ndarray) -> np.ndarray:
         """Two rows: how often each pair occurs, and after how many different words."""
@@ -111,6 +109,18 @@ class _Tally:
         return counts
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, but it sorts its argument rather than a copy."""
+    values.sort()
+    return values[opens_run(values)]
+
+
+def _recurring_words(classes: Sequence[Ragged]) -> pd.Index:
+    words = np.concatenate([texts.values for texts in classes])
+    words.sort()
+    return pd.Index(_distinct(words[~opens_run(words)]))
+
+
 def _numbered(vocabulary: pd.Index, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """The number of each word's context, and its own."""
     word = vocabulary.get_indexer(texts.values)

@@ -71,8 +71,8 @@ def fit_toxicity(
     totals = dict(labelled.groupBy("toxic").count().collect())
     draws = [_sample(labelled.where(F.col("toxic") == label), max_texts, max_bytes) for label in (0, 1)]
     chosen = documents.sparkSession.createDataFrame(pa.table({"draw": pa.concat_arrays(draws)}))
-    sample = texts.join(F.broadcast(chosen), "draw", "left_semi").select("draw", "text").distinct().toArrow()
-    classes = [_sample_words(sample.filter(pc.is_in(sample["draw"], own)).sort_by("draw")) for own in draws]
+    sample = texts.join(F.broadcast(chosen), "draw", "left_semi").select("draw", "text").distinct()
+    classes = _words_by_class(sample.toArrow(), draws)
     curve = _calibrate(classes, [totals[0], totals[1]]) if all(map(len, classes)) else (0.0, -np.inf)
     return ToxicityModel(KneserNeyPair.fit(classes), *curve)
 
@@ -119,9 +119,14 @@ def _sample(texts: DataFrame, max_texts: int, max_bytes: int) -> pa.Array:
     return pa.array(draws, pa.int64())
 
 
-def _sample_words(sample: pa.Table) -> Ragged:
-    parts = [_words(batch["text"]).to_arrow() for batch in slices(sample.to_batches())]
-    return Ragged.from_arrow(pa.chunked_array(parts, pa.list_(pa.uint64())))
+def _words_by_class(sample: pa.Table, draws: list[pa.Array]) -> list[Ragged]:
+    """The word hashes of each class's sampled texts, in the order of their draws."""
+    by_draw = {}
+    for batch in slices(sample.to_batches()):
+        words = _words(batch["text"])
+        by_draw |= {draw: words[row] for row, draw in enumerate(batch["draw"].to_pylist())}
+    classes = ([by_draw[draw] for draw in own.to_pylist()] for own in draws)
+    return [Ragged.of_sizes(np.concatenate([np.zeros(0, np.uint64), *rows]), list(map(len, rows))) for rows in classes]
 
 
 def _calibrate(classes: list[Ragged], totals: list[int]) -> tuple[float, float]:
