@@ -26,14 +26,15 @@ class NearDuplicateOptions:
     Two texts are linked if they share one of ``bands`` sketch keys, and their sequences of ``width``-word shingles
     have an edit similarity (1 - edits / longer length) of at least ``similarity``. A key agrees with probability
     about J ** ``picks`` at a Jaccard similarity J. With the defaults, a pair right at the threshold (J = 2/3) is
-    missed once in a thousand times, and one with J = 0.8 less than once in a million.
+    missed once in a thousand times, and one with J = 0.8 less than once in a million. ``block_shingles``
+    sizes the pieces that a large bucket is cut into, and loses no link.
     """
 
     width: int = 5
     similarity: float = 0.8
     bands: int = 32
     picks: int = 4
-    block_shingles: int = 250_000
+    block_shingles: int = 50_000
 
     def __post_init__(self) -> None:
         if min(self.width, self.bands, self.picks, self.block_shingles) < 1 or not 0 < self.similarity <= 1:
