@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crescendo.llm.frames import document_id, text_key, unused_name, whole_text
-from crescendo.operators.skew import Lookup, partitioned_by
+from crescendo.operators.skew import Lookup, shuffle_partitions
 from crescendo.sources.storage import checkpoint
 
 _BITS = 64
@@ -143,7 +143,8 @@ def _windows(texts: DataFrame, items: DataFrame, options: LeakOptions) -> DataFr
         sizes = items.agg(F.collect_set("size")).scalar()
         every = "transform(sizes, size -> struct(size, sequence(0, length(text)) AS starts))"
         texts = texts.withColumn("sizes", sizes).withColumn("wanted", F.expr(every))
-    distinct = partitioned_by(texts.dropDuplicates(["text_key"]), ["text_key"])
+    # Fingerprints take long for their few bytes, so the texts go to more tasks than adaptive execution would choose.
+    distinct = texts.dropDuplicates(["text_key"]).repartition(shuffle_partitions(texts.sparkSession))
     words = distinct.selectExpr("text_key", "wanted", f"explode(array({_WORDS})) AS words")
     count = f"(size(words) - {options.width - 1})"
     places = (
