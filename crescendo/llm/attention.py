@@ -69,6 +69,7 @@ class Network:
     def __init__(self, shape: Shape, weights: np.ndarray):
         self.shape, self.weights = shape, weights.copy()
         self._parts = shape.views(self.weights)
+        self._cells = shape.views(np.arange(len(weights))).embedding
         self._distance = np.subtract.outer(np.arange(shape.window), np.arange(shape.window))
         self._is_visible = (self._distance >= 0).astype(weights.dtype)
         self._momentum, self._energy, self._steps = np.zeros_like(weights), np.zeros_like(weights), 0
@@ -76,18 +77,18 @@ class Network:
     def log_probabilities(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural-log probability of each target."""
         odds = self._forward(windows, targets.shape[1]).odds
-        return np.log(odds[np.arange(targets.size), targets.ravel()] / _row_sums(odds)[:, 0]).reshape(targets.shape)
+        return np.log(odds.take(self._target_cells(targets)) / _row_sums(odds)[:, 0]).reshape(targets.shape)
 
     def gradient(self, windows: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The gradient of the mean loss of the targets that count. Every position needs a target."""
-        parts, state, width = self._parts, self._forward(windows, self.shape.window), self.shape.width
+        parts, state = self._parts, self._forward(windows, self.shape.window)
         flat = np.empty_like(self.weights)
         slopes = self.shape.views(flat)
 
         share = (counts.reshape(-1, 1) / counts.sum()).astype(flat.dtype)
         d_logits = state.odds
         d_logits *= share / _row_sums(d_logits)
-        d_logits[np.arange(targets.size), targets.ravel()] -= share[:, 0]
+        d_logits.ravel()[self._target_cells(targets)] -= share[:, 0]
         slopes.output[:] = _summed_outer(state.hidden, d_logits)
         d_hidden = _times(d_logits, parts.output.T)
         d_hidden *= state.hidden > 0
@@ -98,17 +99,18 @@ class Network:
         slopes.projections[2] = _summed_outer(state.gathered, d_embedded)
         d_gathered = _times(d_embedded, value.T)
         d_scores = d_gathered @ state.across
-        d_scores -= _row_sums(d_scores * state.attention)
+        d_scores -= _spread_sums(d_scores * state.attention)
         d_scores *= state.attention
         slopes.distance_bias[:] = np.bincount(np.maximum(self._distance, 0).ravel(), d_scores.sum(axis=0).ravel())
         d_wanted = d_scores @ state.embedded
         d_match = _summed_outer(state.embedded, d_wanted)
         slopes.projections[:2] = d_match @ key, d_match.T @ query
         d_embedded += _times(d_wanted, key @ query.T)
+        state.wanted *= 1 / _TO_BASE_2
         d_embedded += d_scores.mT @ state.wanted
         d_embedded += state.attention.mT @ d_gathered
-        for column, amounts in enumerate(d_embedded.reshape(-1, width).T):
-            slopes.embedding[:, column] = np.bincount(windows.ravel(), amounts, self.shape.inputs)
+        slopes.embedding[:] = 0
+        np.add.at(flat, self._cells.take(windows.ravel(), axis=0).ravel(), d_embedded.ravel())
         return flat
 
     def learn(self, windows: np.ndarray, targets: np.ndarray, counts: np.ndarray, rate: float) -> None:
@@ -121,20 +123,26 @@ class Network:
         unbiased_rate = rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         self.weights -= unbiased_rate * self._momentum / (np.sqrt(self._energy) + 1e-6)
 
+    def _target_cells(self, targets: np.ndarray) -> np.ndarray:
+        return np.arange(targets.size) * self.shape.classes + targets.ravel()
+
     def _forward(self, windows: np.ndarray, scored: int) -> SimpleNamespace:
         """Keys and values are never formed: their projections are applied to the scored positions instead."""
         parts = self._parts
         query, key, value = parts.projections
         state = SimpleNamespace(embedded=parts.embedding.take(windows, axis=0))
         own, state.across = map(np.ascontiguousarray, (state.embedded[:, -scored:], state.embedded.mT))
-        state.wanted = _times(own, query @ key.T)
+        state.wanted = _times(own, query @ key.T * _TO_BASE_2)
 
         scores = state.wanted @ state.across
-        scores += parts.distance_bias[self._distance[-scored:]]
-        scores *= _TO_BASE_2
+        scores += parts.distance_bias[self._distance[-scored:]] * _TO_BASE_2
         state.attention = _powers_of_two(scores)
         state.attention *= self._is_visible[-scored:]
-        state.attention /= _row_sums(state.attention)
+        state.attention /= _spread_sums(state.attention)
+        # Adding and removing 1 turns weights below the precision of their sum into 0. Their products would be
+        # subnormal numbers, which are very slow.
+        state.attention += 1
+        state.attention -= 1
         state.gathered = state.attention @ state.embedded
         state.mixed = (own + _times(state.gathered, value)).reshape(-1, self.shape.width)
         state.hidden = _times(state.mixed, parts.expand)
@@ -144,8 +152,10 @@ class Network:
 
 
 def _powers_of_two(logits: np.ndarray) -> np.ndarray:
-    if max(logits.max(), -logits.min()) > _MAX_LOGIT:
-        np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    # Against an array these are vectorised, which ``clip`` with scalar limits is not.
+    blocks = _in_blocks(logits)
+    limit = np.full(blocks.shape[1:], _MAX_LOGIT, logits.dtype)
+    np.maximum(np.minimum(blocks, limit, out=blocks), -limit, out=blocks)
     return np.exp2(logits, out=logits)
 
 
@@ -155,6 +165,11 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*values.shape[:-1], 1)
 
 
+def _spread_sums(values: np.ndarray) -> np.ndarray:
+    """Each row's sum in all its places, which is faster than broadcasting it."""
+    return _times(values, np.ones((values.shape[-1],) * 2, values.dtype))
+
+
 def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return (_in_blocks(rows) @ np.ascontiguousarray(matrix)).reshape(*rows.shape[:-1], -1)
 
