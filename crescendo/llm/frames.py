@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crescendo.sources.storage import output_folder
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -46,6 +47,15 @@ def lowest_draws(frame: DataFrame, draw: Column, size: int) -> DataFrame:
     return hopeful.orderBy(draw).limit(size)
 
 
+def bound_text_batches(spark: SparkSession) -> None:
+    """Have the session hand Python 8 MB at a time, unless it has a limit of its own.
+
+    Ten thousand texts, the usual batch, take buffers of several times their size on both sides, outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(8 << 20))
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder.
 

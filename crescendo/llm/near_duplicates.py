@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crescendo.llm.batches import Ragged, slices
 from crescendo.llm.bucket_links import link_groups
-from crescendo.llm.frames import document_id, releasing_shuffles, text_key, unused_name, whole_text
+from crescendo.llm.frames import bound_text_batches, document_id, releasing_shuffles, text_key, unused_name, whole_text
 from crescendo.llm.order_minhash import shingles, sketch
 from crescendo.operators.skew import Lookup
 from crescendo.sources.storage import checkpoint
@@ -69,6 +69,7 @@ def drop_near_duplicates(documents: DataFrame, options: NearDuplicateOptions = N
 
 
 def _classify(documents: DataFrame, options: NearDuplicateOptions) -> DataFrame:
+    bound_text_batches(documents.sparkSession)
     keyed = documents.select(document_id(), text_key(), whole_text())
     with releasing_shuffles(documents.sparkSession):
         rows = keyed.mapInArrow(partial(_sketch, options=options), "doc_id long, text_key binary, keys array<long>")

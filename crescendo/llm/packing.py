@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crescendo.llm.batches import Ragged, ranges, slices
-from crescendo.llm.frames import document_id, stored, whole_text
+from crescendo.llm.frames import bound_text_batches, document_id, stored, whole_text
 from crescendo.llm.packing_plan import Run, plan_packing
 from crescendo.llm.subwords import BATCH_BYTES, SubwordEncoder, read_vocabulary
 from crescendo.operators.skew import Lookup
@@ -45,6 +45,7 @@ def pack_documents(
     if capacity < 1 or groups < 1:
         raise ValueError("capacity and groups must be at least 1")
     spark = documents.sparkSession
+    bound_text_batches(spark)
     cut = partial(_cut_pieces, vocabulary=read_vocabulary(spark, vocabulary_path), capacity=capacity, end_id=end_id)
     pieces = documents.select(document_id(), whole_text()).mapInArrow(cut, _PIECES)
     pieces = stored(pieces.withColumn("task", F.spark_partition_id()), "pieces")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -18,7 +19,7 @@ from crescendo.sources.storage import read_text
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # The more text is encoded at once, the smaller the share of its words that are new.
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 9 << 20
 
 _WORDS_PER_STRING = 256
 _STRINGS_PER_CALL = 64
@@ -46,16 +47,13 @@ class SubwordEncoder:
     """
 
     def __init__(self, vocabulary: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._vocabulary = vocabulary
         settings = json.loads(vocabulary)
         self._merger = _merger(settings["model"]["vocab"]) if _is_plain_byte_level(settings) else None
         self._is_unusual = np.arange(256) >= 0xE0
-        self._is_unusual[[token["content"].encode()[0] for token in settings.get("added_tokens", [])]] = True
-        tokens = self._tokenizer.get_vocab()
+        added = {token["content"]: token["id"] for token in settings.get("added_tokens", [])}
+        self._is_unusual[[token.encode()[0] for token in added]] = True
+        tokens = settings["model"]["vocab"] | added if self._merger else self._tokenizer.get_vocab()
         self.size = max(tokens.values()) + 1
         # A byte-level token is spelled with one character per byte.
         self._token_bytes = np.zeros(self.size, np.int64)
@@ -64,8 +62,19 @@ class SubwordEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``. A null is the empty text."""
         ids = self._by_word(utf8_bytes(texts)) if self._merger else self._whole(texts.fill_null(""))
+        # Arrow's allocator would otherwise hold on to the word table, also while the worker is idle.
+        pa.default_memory_pool().release_unused()
         return Ragged.of_sizes(np.insert(ids.values, ids.bounds[1:], end_id), ids.sizes + 1)
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._vocabulary)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def _whole(self, strings: pa.Array) -> Ragged:
         values, sizes = [np.zeros(0, np.uint32)], []
         for start in range(0, len(strings), _STRINGS_PER_CALL):

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crescendo.llm.batches import Ragged, slices, utf8_bytes, word_hashes
-from crescendo.llm.frames import document_id, lowest_draws, whole_text
+from crescendo.llm.frames import bound_text_batches, document_id, lowest_draws, whole_text
 from crescendo.llm.kneser_ney import KneserNeyPair
 from crescendo.operators.skew import Lookup
 from crescendo.sources.storage import checkpoint
@@ -62,6 +62,7 @@ def fit_toxicity(
     Labels that are null or lack a document are ignored, and a text with both labels is toxic. Unless both classes
     have a text there is nothing to compare, and the model scores everything 0.
     """
+    bound_text_batches(documents.sparkSession)
     marks = labels.select(document_id(), F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
     marks = Lookup(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), ["doc_id"])
     texts = documents.select(document_id(), whole_text()).withColumn("draw", F.xxhash64("text"))
