@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crescendo.llm.batches import Ragged, slices, utf8_bytes, word_hashes
+from crescendo.llm.batches import Ragged, slices, span_hashes, utf8_bytes, word_extents
 from crescendo.llm.frames import bound_text_batches, document_id, lowest_draws, whole_text
 from crescendo.llm.kneser_ney import KneserNeyPair
 from crescendo.operators.skew import Lookup
@@ -22,15 +22,42 @@ _CALIBRATION_FOLDS = 3
 # The margin of a text of this many words counts half.
 _HALF_TRUSTED_WORDS = 100
 
+# A word's stem is this many of its first bytes, which needs no knowledge of its language.
+_STEM_BYTES = 6
+
 # Every byte as itself, but ASCII other than letters and digits as a space.
 _WITHOUT_PUNCTUATION = np.array([code if code > 127 or chr(code).isalnum() else 32 for code in range(256)], np.uint8)
 
 
+@dataclass(frozen=True)
+class Languages:
+    """Ordinary and toxic language, each modelled once over words and once over their stems.
+
+    An inflected form that the labelled texts lack thus still draws on the counts of its relatives.
+    """
+
+    pairs: tuple[KneserNeyPair, ...]
+
+    @classmethod
+    def fit(cls, classes: list[Ragged]) -> Languages:
+        """Estimate the models from the word and stem hashes of each class's texts."""
+        return cls(tuple(map(KneserNeyPair.fit, zip(*map(_readings, classes)))))
+
+    @property
+    def neutral_margin(self) -> float:
+        """The toxic lead per word on a text that has none of the expressions on which the classes differ."""
+        return float(np.mean([pair.neutral_margin for pair in self.pairs]))
+
+    def log_likelihoods(self, words: Ragged) -> np.ndarray:
+        """Each text's log-likelihood per word, averaged over words and stems, in one row per class."""
+        return np.mean([pair.log_likelihoods(texts) for pair, texts in zip(self.pairs, _readings(words))], axis=0)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The two language models, and the logistic curve that turns their difference per word into a probability."""
 
-    languages: KneserNeyPair
+    languages: Languages
     slope: float
     intercept: float
 
@@ -75,7 +102,7 @@ def fit_toxicity(
     sample = texts.join(F.broadcast(chosen), "draw", "left_semi").select("draw", "text").distinct()
     classes = _words_by_class(sample.toArrow(), draws)
     curve = _calibrate(classes, [totals[0], totals[1]]) if all(map(len, classes)) else (0.0, -np.inf)
-    return ToxicityModel(KneserNeyPair.fit(classes), *curve)
+    return ToxicityModel(Languages.fit(classes), *curve)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -92,7 +119,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(model.scores()["score"] < threshold)
 
 
-def _evidence(languages: KneserNeyPair, margins: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+def _evidence(languages: Languages, margins: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     """How far margins exceed a neutral text's, so that merely lacking the marks of ordinary texts is not toxic.
 
     Short texts are trusted less, since one word sways them. The root spreads out the small excesses that decide.
@@ -101,13 +128,21 @@ def _evidence(languages: KneserNeyPair, margins: np.ndarray, n_words: np.ndarray
 
 
 def _words(texts: pa.Array) -> Ragged:
+    """Two hashes for every word of each text: its own and its stem's."""
     text = utf8_bytes(pc.utf8_lower(texts))
     data = _WITHOUT_PUNCTUATION[text.values]
     # C2 opens the Latin-1 signs, and E2 80 the typographic spaces, dashes and quotes.
     latin = np.flatnonzero(data == 0xC2)
     typographic = np.flatnonzero((data[:-1] == 0xE2) & (data[1:] == 0x80))
     data[np.concatenate([latin, latin + 1, typographic, typographic + 1, typographic + 2])] = 32
-    return word_hashes(Ragged(data, text.bounds))
+    text = Ragged(data, text.bounds)
+    starts, ends = word_extents(text)
+    words, stems = span_hashes(text, starts, ends), span_hashes(text, starts, np.minimum(ends, starts + _STEM_BYTES))
+    return Ragged(np.column_stack([words.values, stems.values]), words.bounds)
+
+
+def _readings(words: Ragged) -> list[Ragged]:
+    return [Ragged(hashes, words.bounds) for hashes in words.values.T]
 
 
 def _sample(texts: DataFrame, max_texts: int, max_bytes: int) -> pa.Array:
@@ -121,13 +156,13 @@ def _sample(texts: DataFrame, max_texts: int, max_bytes: int) -> pa.Array:
 
 
 def _words_by_class(sample: pa.Table, draws: list[pa.Array]) -> list[Ragged]:
-    """The word hashes of each class's sampled texts, in the order of their draws."""
+    """The word and stem hashes of each class's sampled texts, in the order of their draws."""
     by_draw = {}
     for batch in slices(sample.to_batches()):
         words = _words(batch["text"])
         by_draw |= {draw: words[row] for row, draw in enumerate(batch["draw"].to_pylist())}
-    classes = ([by_draw[draw] for draw in own.to_pylist()] for own in draws)
-    return [Ragged.of_sizes(np.concatenate([np.zeros(0, np.uint64), *rows]), list(map(len, rows))) for rows in classes]
+    classes, none = ([by_draw[draw] for draw in own.to_pylist()] for own in draws), np.zeros((0, 2), np.uint64)
+    return [Ragged.of_sizes(np.concatenate([none, *rows]), list(map(len, rows))) for rows in classes]
 
 
 def _calibrate(classes: list[Ragged], totals: list[int]) -> tuple[float, float]:
@@ -136,7 +171,7 @@ def _calibrate(classes: list[Ragged], totals: list[int]) -> tuple[float, float]:
     for fold in range(_CALIBRATION_FOLDS):
         unseen = [np.arange(len(texts)) % _CALIBRATION_FOLDS == fold for texts in classes]
         hidden = [np.repeat(rows, texts.sizes) for rows, texts in zip(unseen, classes)]
-        languages = KneserNeyPair.fit([texts.where(~words) for texts, words in zip(classes, hidden)])
+        languages = Languages.fit([texts.where(~words) for texts, words in zip(classes, hidden)])
         for label, texts in enumerate(classes):
             ordinary, toxic = languages.log_likelihoods(texts.where(hidden[label]))
             margins[label].append(_evidence(languages, toxic - ordinary, texts.sizes)[unseen[label]])

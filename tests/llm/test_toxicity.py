@@ -54,6 +54,16 @@ def test_unseen_texts_and_odd_rows_are_told_apart(spark):
     assert kept.columns == frame.columns and kept.count() == sum(row.score < 0.5 for row in scores)
 
 
+def test_unseen_forms_of_a_known_stem_are_toxic(spark):
+    def inflected(number: int) -> str:
+        stem = "snorfl" if number % 4 == 0 else "mellow"
+        return " ".join(f"{prose(3 * number + part, 20)} {stem}{number}x{part}" for part in range(3))
+
+    frame = documents(spark, [(number, inflected(number)) for number in range(300)])
+    model = fit_toxicity(frame, labels(spark, [(number, int(number % 4 == 0)) for number in range(200)]))
+    assert {row.doc_id for row in score_toxicity(frame, model).where("score >= 0.5").collect()} == {*range(0, 300, 4)}
+
+
 def test_without_both_classes_nothing_is_toxic(spark):
     frame = documents(spark, [(1, "some text"), (2, None)])
     model = fit_toxicity(frame, labels(spark, [(1, 1)]))
