@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crescendo.functions.sql import quote
+from crescendo.operators.skew import HotKeys, Lookup
 from crescendo.sources import storage
 from crescendo.sources.sinks import read_document, records_frame, write_document
 
@@ -89,15 +90,21 @@ class VersionedTable:
                 state["pieces"][bucket][-self._compact_after :] = [merged]
 
     def _current(self, state: dict[str, Any], buckets: Sequence[Sequence[dict[str, Any]]]) -> DataFrame:
-        """The rows of some buckets' pieces that no later one of these supersedes."""
+        """The rows of some buckets' pieces that no later one of these supersedes.
+
+        Adaptive execution cannot split a join with an aggregate, so the rows of hot keys are joined apart. Counting
+        by the first key alone finds them all and shuffles next to nothing.
+        """
         rows = self._scan(state, (piece["path"] for pieces in buckets for piece in pieces))
         later = [piece["path"] for pieces in buckets for piece in pieces[1:]]
         if not self._keys or not later:
             return rows
-        changes = self._scan(state, later).groupBy(*(F.col(key).alias(f"_{key}") for key in self._keys))
-        same_key = [F.col(key) == F.col(f"_{key}") for key in self._keys]
-        latest = changes.agg(F.max("_version").alias("_latest"))
-        return rows.join(latest, [*same_key, F.col("_version") < F.col("_latest")], "left_anti")
+        latest = self._scan(state, later).groupBy(*self._keys).agg(F.max("_version").alias("_latest"))
+        hot = HotKeys(rows, self._keys[:1])
+        dated = hot.ordinary(rows).join(latest, self._keys, "left")
+        if hot:
+            dated = dated.unionByName(Lookup(hot.crowded(latest), self._keys).join(hot.crowded(rows), "left"))
+        return dated.where("_latest IS NULL OR _version >= _latest").selectExpr(*map(quote, rows.columns))
 
     def _scan(self, state: dict[str, Any], pieces: Iterable[str]) -> DataFrame:
         columns = self._schema or ", ".join(f"{quote(name)} {kind}" for name, kind in state["columns"].items())

@@ -15,7 +15,7 @@ from crescendo.sources import schemas, storage, versioned
 from crescendo.sources.feeds import read_csv_text, read_feeds, read_table
 from crescendo.sources.sinks import read_document, write_csv, write_document, write_parquet
 from crescendo.sources.versioned import VersionedTable
-from tests.compare import assert_same_rows, column
+from tests.compare import assert_same_rows, column, physical_plan
 
 
 def session_on(master: str, setting: str | None):
@@ -135,6 +135,23 @@ def test_later_versions_supersede_all_rows_of_their_keys(spark, tmp_path, compac
     assert column(table.read(only=1), "value", "value") == ["e"]
 
 
+def test_the_rows_of_hot_keys_are_superseded_without_a_shuffle(spark, tmp_path, limits):
+    limits(group_rows=10)
+    schema = "value string, key int"
+    table = VersionedTable(spark, str(tmp_path), ["key"], schema)
+    untouched, changes = [*[("old", 2)] * 30, ("old", 4), ("old", None)], [*[("new", 1)] * 20, ("new", 3)]
+    table.commit(0, spark.createDataFrame([*[("old", 1)] * 40, ("old", 3), *untouched], schema))
+    table.commit(1, spark.createDataFrame(changes, schema))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = physical_plan(table.read())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    hot_branch = plan[plan.index("\n   +- ", plan.index("Union")) :]
+    assert "LeftSemi" in hot_branch and "hashpartitioning" not in hot_branch
+    assert_same_rows(table.read(), spark.createDataFrame(untouched + changes, schema))
+
+
 def test_failed_and_repeated_commits_leave_no_trace(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.commit(0, spark.range(2))
