@@ -25,6 +25,9 @@ _BITS = 64
 # A shingle is one long: its hash, with its weight, the number of its letters and digits, in the low byte.
 _MAX_WEIGHT = 255
 
+# Windows are listed by stretch of a text: one long has a bit for each of this many consecutive starts.
+_STRETCH = 64
+
 _WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+', 0)"
 
 
@@ -137,32 +140,52 @@ def _items(benchmark: DataFrame, options: LeakOptions) -> DataFrame:
 
 def _windows(texts: DataFrame, items: DataFrame, options: LeakOptions) -> DataFrame:
     """The windows of each distinct text that are worth a fingerprint: text_key, size, start, end and shingles."""
+    distinct = _stretches(texts, items, options).dropDuplicates(["text_key", "size", "origin"])
+    # Fingerprints take long for their few bytes, so they go to more tasks than adaptive execution would choose.
+    spread = distinct.repartition(shuffle_partitions(texts.sparkSession))
+    hashed = spread.withColumn("hashes", F.expr(_shingles("0", f"size(words) - {options.width}", options)))
+    is_window = "getbit(starts, shift) = 1 AND (origin + shift = 0 OR shift + size <= size(hashes))"
+    shifts = F.expr(f"explode_outer(filter(sequence(0, {_STRETCH - 1}), shift -> {is_window}))")
+    places = hashed.withColumn("shift", shifts).where("shift IS NOT NULL")
+    return places.selectExpr(
+        "text_key",
+        "size",
+        "origin + shift AS start",
+        f"origin + least(shift + size, size(hashes)) + {options.width - 1} AS end",
+        "array_distinct(slice(hashes, shift + 1, size)) AS shingles",
+    )
+
+
+def _stretches(texts: DataFrame, items: DataFrame, options: LeakOptions) -> DataFrame:
+    """The wanted stretches of each text, with only the words that their windows cover.
+
+    A task holds all rows made from one text at once, so none of them may carry the whole text.
+    """
     if options.skip_hopeless:
         texts = Lookup(_hopeful_windows(texts, items, options), ["text_key"]).join(texts)
     else:
         sizes = items.agg(F.collect_set("size")).scalar()
-        every = "transform(sizes, size -> struct(size, sequence(0, length(text)) AS starts))"
+        of_size = f"transform(sequence(0, length(text), {_STRETCH}), origin -> struct(size, origin, -1L AS starts))"
+        every = f"flatten(transform(sizes, size -> {of_size}))"
         texts = texts.withColumn("sizes", sizes).withColumn("wanted", F.expr(every))
-    # Fingerprints take long for their few bytes, so the texts go to more tasks than adaptive execution would choose.
-    distinct = texts.dropDuplicates(["text_key"]).repartition(shuffle_partitions(texts.sparkSession))
-    words = distinct.selectExpr("text_key", "wanted", f"explode(array({_WORDS})) AS words")
-    count = f"(size(words) - {options.width - 1})"
-    places = (
-        words.selectExpr("text_key", "words", "inline(wanted)")
-        .selectExpr("text_key", "words", "size", "explode(starts) AS start")
-        .where(f"{count} > 0 AND (start = 0 OR start + size <= {count})")
-    )
-    last = f"least(start + size, {count}) - 1"
-    shingles = f"array_distinct({_shingles('start', last, options)}) AS shingles"
-    return places.selectExpr("text_key", "size", "start", f"{last} + {options.width} AS end", shingles)
+    words = texts.selectExpr("text_key", "wanted", f"explode(array({_WORDS})) AS words")
+    covered = f"slice(words, part.origin + 1, part.size + {_STRETCH + options.width - 2})"
+    cut = f"transform(wanted, part -> struct(part.size, part.origin, part.starts, {covered}))"
+    stretches = words.selectExpr("text_key", f"inline({cut}) AS (size, origin, starts, words)")
+    return stretches.where(f"size(words) >= {options.width}")
 
 
 def _hopeful_windows(texts: DataFrame, items: DataFrame, options: LeakOptions) -> DataFrame:
-    """By text, the sizes and starts of windows with as many shingles known from items of that size as a leak needs."""
+    """By text, the windows with as many shingles known from items of their size as a leak needs.
+
+    ``wanted`` lists them as a size, the first word of a stretch, and the bits of their starts within it.
+    """
     known = items.selectExpr("explode(item_shingles) AS shingle", "size", "needed")
     known = known.groupBy(F.expr(f"shingle | {_MAX_WEIGHT}").alias("hash"), "size").agg(F.min("needed").alias("needed"))
     starts = f"if(size(words) < {options.width}, array(), sequence(0, size(words) - {options.width}))"
-    places = texts.selectExpr("text_key", f"{_WORDS} AS words").selectExpr("*", f"explode({starts}) AS place")
+    # Coming from a generator, the key is computed once per text and not again for each hit.
+    words = texts.selectExpr(f"inline(array(struct(text_key, {_WORDS} AS words)))")
+    places = words.selectExpr("*", f"explode({starts}) AS place")
     unweighted = f"xxhash64({', '.join(_words_at('place', options))}) | {_MAX_WEIGHT}"
     hashes = places.selectExpr("text_key", "place", f"{unweighted} AS hash")
     hits = Lookup(known, ["hash"]).join(hashes).groupBy("text_key", "size")
@@ -172,9 +195,12 @@ def _hopeful_windows(texts: DataFrame, items: DataFrame, options: LeakOptions) -
     earliest = "greatest(coalesce(get(at, i - 1) + 1, 0), at[i + needed - 1] - size + 1)"
     from_hit = f"if({earliest} <= at[i], sequence({earliest}, at[i]), array())"
     sized = hits.where("size(at) >= needed").selectExpr(
-        "text_key", "size", f"flatten(transform(sequence(0, size(at) - needed), i -> {from_hit})) AS starts"
+        "text_key", "size", f"explode(flatten(transform(sequence(0, size(at) - needed), i -> {from_hit}))) AS start"
+    )
+    stretches = sized.groupBy("text_key", "size", F.expr(f"start - start % {_STRETCH}").alias("origin")).agg(
+        F.expr(f"bit_or(shiftleft(1L, start % {_STRETCH})) AS starts")
     )
-    return sized.groupBy("text_key").agg(F.collect_list(F.struct("size", "starts")).alias("wanted"))
+    return stretches.groupBy("text_key").agg(F.collect_list(F.struct("size", "origin", "starts")).alias("wanted"))
 
 
 def _words_at(place: str, options: LeakOptions) -> list[str]:

@@ -89,3 +89,13 @@ def test_the_job_flags_the_documents_that_quote_an_item(spark, data_dir):
     quoting = {key for key, text in spelled("documents").items() if any(item in text for item in items)}
     flagged = queries.benchmark_leaks(spark, data_dir).where("contaminated").collect()
     assert quoting and {row.doc_id for row in flagged if row.similarity == 1} == quoting
+
+
+def much_quoting_text() -> str:
+    """So long, and with so many windows, that a copy of its words for each would not fit in memory."""
+    return f"{prose(1, 800)} {ITEMS[2][1]} " * 200
+
+
+def test_a_long_text_full_of_quotes_goes_without_exhausting_memory(spark):
+    frame = documents(spark, [(1, much_quoting_text()), (2, prose(2, 50))])
+    assert [row.doc_id for row in drop_contaminated(frame, benchmark(spark, ITEMS)).collect()] == [2]
