@@ -112,9 +112,8 @@ def _leaks_by_text(documents: DataFrame, benchmark: DataFrame, options: LeakOpti
 
     shared = _squared_norm("array_intersect(shingles, item_shingles)")
     cosine = f"{shared} / sqrt(double({_squared_norm('shingles')}) * {_squared_norm('item_shingles')})"
-    best = candidates.groupBy("text_key", "item_id").agg(
-        F.expr(f"max(struct({cosine} AS similarity, -start AS early, end))").alias("best")
-    )
+    fits = candidates.selectExpr("text_key", "item_id", f"struct({cosine} AS similarity, -start AS early, end) AS fit")
+    best = fits.groupBy("text_key", "item_id").agg(F.max("fit").alias("best"))
     leak = "named_struct('similarity', best.similarity, 'item_id', item_id, 'start', -best.early, 'end', best.end)"
     leaks = best.where(F.col("best.similarity") >= options.similarity).groupBy("text_key")
     return Lookup(leaks.agg(F.expr(f"sort_array(collect_list({leak}), false)").alias("leaks")), ["text_key"])

@@ -99,3 +99,10 @@ def much_quoting_text() -> str:
 def test_a_long_text_full_of_quotes_goes_without_exhausting_memory(spark):
     frame = documents(spark, [(1, much_quoting_text()), (2, prose(2, 50))])
     assert [row.doc_id for row in drop_contaminated(frame, benchmark(spark, ITEMS)).collect()] == [2]
+
+
+def test_the_first_quote_is_located_wherever_it_starts_and_however_many_follow(spark):
+    rows = [(start, f"{prose(start, start)} {ITEMS[2][1]}") for start in (0, 40, 63, 64, 65, 127, 128)]
+    judged = find_leaks(documents(spark, [*rows, (800, much_quoting_text())]), benchmark(spark, ITEMS)).collect()
+    assert len(judged) == 8
+    assert all(row.leaks == [(1.0, 2, row.doc_id, row.doc_id + 30)] for row in judged)
