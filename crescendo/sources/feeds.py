@@ -25,6 +25,9 @@ SUFFIXES = (".parquet", ".csv", "")
 CSV_READ_OPTIONS = {"header": True, "escape": '"'}
 SINGLE_LINE_CSV_SETTING = "spark.crescendo.singleLineCsv"
 
+# A file that one task parsed is stored in parts of this many rows, so that many tasks share it afterwards.
+_PARSED_PART_ROWS = 1_000_000
+
 
 def find_table(spark: SparkSession, folder: str, table: str, suffixes: Sequence[str] = SUFFIXES) -> str | None:
     """The path of a table in ``folder``, or None if it was not delivered."""
@@ -41,14 +44,18 @@ def require_table(spark: SparkSession, folder: str, table: str, suffixes: Sequen
 
 
 def read_csv_text(spark: SparkSession, path: str, single_line: bool = False) -> DataFrame:
-    """Parse a CSV table once, into evenly sized partitions of text columns.
+    """Parse a CSV table once, into a compact Parquet table of text columns in the shared folder.
 
     Names may hold line breaks, and a file with such records can only be parsed by one task. Declare that there are
     none, by ``single_line`` or the setting ``singleLineCsv``, and many tasks share each file.
     """
     single_line = single_line or spark.conf.get(SINGLE_LINE_CSV_SETTING, "false").lower() == "true"
     rows = spark.read.options(**CSV_READ_OPTIONS, multiLine=not single_line).csv(path)
-    return storage.checkpoint(rows if single_line else rows.hint("rebalance"))
+    if not rows.columns:
+        return rows
+    parsed = storage.output_folder(spark, None, "parsed")
+    rows.write.option("maxRecordsPerFile", _PARSED_PART_ROWS).parquet(parsed, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(parsed)
 
 
 def read_path(spark: SparkSession, path: str) -> DataFrame:

@@ -26,11 +26,12 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write CSV parts with a header, from which every value can be read back unchanged."""
-    _writer(frame, path).options(**CSV_WRITE_OPTIONS).csv(path)
+def write_csv(frame: DataFrame, path: str, gzip: bool = False) -> None:
+    """Write CSV parts with a header, plain or gzipped, from which every value can be read back unchanged."""
+    _writer(frame, path).options(**CSV_WRITE_OPTIONS, **(_GZIP_OPTIONS if gzip else {})).csv(path)
 
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:

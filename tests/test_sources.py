@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -160,3 +161,24 @@ def test_failed_and_repeated_commits_leave_no_trace(spark, tmp_path):
     assert not table.commit(0, spark.range(9))
     assert table.commit(1, spark.range(1))
     assert column(table.read(), "id", "id") == [0, 0, 1]
+
+
+def test_a_parsed_file_takes_little_room_in_the_shared_folder(spark, tmp_path):
+    def shared_files() -> set[Path]:
+        return {Path(folder, name) for folder, _, names in os.walk(shared) for name in names}
+
+    shared = storage.shared_folder(spark).removeprefix("file:")
+    lines = (f'{row % 997},"Artist\n{row % 991}"\n' for row in range(100_000))
+    size = Path(tmp_path, "names.csv").write_text("artist_id,artist_name\n" + "".join(lines))
+    before = shared_files()
+    rows = read_csv_text(spark, f"{tmp_path}/names.csv")
+    assert rows.distinct().count() == 100_000
+    assert 0 < sum(path.stat().st_size for path in shared_files() - before) < size / 10
+
+
+def test_gzipped_parts_are_read_like_plain_ones(spark, messy_dir, tmp_path):
+    feed = spark.read.parquet(f"{messy_dir}/{schemas.STREAMS}.parquet")
+    write_csv(feed, f"{tmp_path}/plain.csv")
+    write_csv(feed, f"{tmp_path}/packed.csv", gzip=True)
+    assert list(tmp_path.glob("packed.csv/*.csv.gz"))
+    assert_same_rows(*(read_csv_text(spark, f"{tmp_path}/{name}.csv") for name in ("packed", "plain")))
