@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from crescendo.functions.sql import quote, quote_all
 from crescendo.functions.windows import Running, Windowed
 from crescendo.operators.frames import with_sql
 from crescendo.operators.ordinal import with_ordinal
-from crescendo.operators.skew import HotKeys, Lookup, max_group_rows, partitioned_by
+from crescendo.operators.skew import HotKeys, Lookup, max_group_rows, partitioned_by, task_count
 from crescendo.sources.storage import checkpoint
 
 # Blocks are much smaller than the largest group a task may get, so that hashing deals them out evenly.
@@ -26,21 +26,31 @@ class Series:
     Ordinary histories (``short``) are shuffled and sorted once, and every feature reuses that sort. Histories
     too long for one task (``long``, None if there are none) are cut into blocks of consecutive rows: bounded
     windows borrow rows from the neighbouring blocks, and running values are carried over from a summary of each
-    block. Both routes give the same values.
+    block. Both routes give the same values. Their shuffles go to ``tasks`` tasks, a number that grows with the rows.
     """
 
     keys: tuple[str, ...]
     short: DataFrame
     long: DataFrame | None = None
+    tasks: int | None = None
 
     @classmethod
-    def ordered(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> Series:
+    def ordered(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        hot: HotKeys | None = None,
+        tasks: int | None = None,
+    ) -> Series:
         """Number each entity's rows by ``order`` (ascending, nulls last).
 
-        Unless ``hot`` is given, a count over the key columns finds the long histories first.
+        Unless ``hot`` is given, a count over the key columns finds the long histories first. Unless ``tasks`` is
+        given, that count also decides on their number.
         """
         hot = HotKeys(rows, keys) if hot is None else hot
-        return cls.from_parts(hot.ordinary(rows), hot.crowded(rows), keys, order)
+        tasks = tasks or task_count(rows.sparkSession, hot.n_rows, len(rows.columns))
+        return cls.from_parts(hot.ordinary(rows), hot.crowded(rows), keys, order, tasks)
 
     @classmethod
     def periodic(cls, rows: DataFrame, keys: Sequence[str], period: str) -> Series:
@@ -48,15 +58,22 @@ class Series:
         return cls.from_parts(rows, None, keys, [period])
 
     @classmethod
-    def from_parts(cls, short: DataFrame, long: DataFrame | None, keys: Sequence[str], order: Sequence[str]) -> Series:
+    def from_parts(
+        cls,
+        short: DataFrame,
+        long: DataFrame | None,
+        keys: Sequence[str],
+        order: Sequence[str],
+        tasks: int | None = None,
+    ) -> Series:
         """Number rows that are already split into short and long histories."""
         history = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order))
-        short = partitioned_by(short, keys).withColumn("seq", F.row_number().over(history).cast("bigint"))
+        short = partitioned_by(short, keys, tasks).withColumn("seq", F.row_number().over(history).cast("bigint"))
         if long is not None:
             long, _ = with_ordinal(long, [*keys, *order], "_ordinal")
             firsts = Lookup(long.groupBy(*keys).agg(F.min("_ordinal").alias("_first")), keys)
             long = firsts.join(long).withColumn("seq", F.expr("_ordinal - _first + 1")).drop("_ordinal", "_first")
-        return cls(tuple(keys), short, long)
+        return cls(tuple(keys), short, long, tasks)
 
     @classmethod
     def numbered(cls, rows: DataFrame, keys: Sequence[str]) -> Series:
@@ -79,7 +96,7 @@ class Series:
 
     def spread(self) -> Series:
         """Share stored histories evenly among tasks ahead of computing many features."""
-        return Series(self.keys, partitioned_by(self.short, self.keys), self.long)
+        return replace(self, short=partitioned_by(self.short, self.keys, self.tasks))
 
     def with_windows(self, features: Mapping[str, Windowed]) -> Series:
         """Add columns that look a bounded number of rows behind or ahead."""
@@ -93,7 +110,8 @@ class Series:
             ahead = max(feature.ahead for feature in features.values())
             first_reader, last_reader = self._block(f"greatest(seq - {ahead}, 1)"), self._block(f"seq + {behind}")
             readers = F.expr(f"sequence({first_reader}, {last_reader})")
-            overlapping = partitioned_by(rows.withColumn("_block", F.explode(readers)), [*self.keys, "_block"])
+            blocks = rows.withColumn("_block", F.explode(readers))
+            overlapping = partitioned_by(blocks, [*self.keys, "_block"], self.tasks)
             return add(overlapping, "_block").where(f"_block = {self._block('seq')}").drop("_block")
 
         return self._each(add, add_in_blocks) if features else self
@@ -116,7 +134,7 @@ class Series:
                 name: _value(feature, so_far(feature, "_block"), carried[name]) for name, feature in features.items()
             }
             block_key = [*self.keys, "_block"]
-            joined = partitioned_by(blocks, block_key).join(carries, block_key)
+            joined = partitioned_by(blocks, block_key, self.tasks).join(carries, block_key)
             return with_sql(joined, values).drop("_block", *carried.values())
 
         return self._each(add, add_in_blocks) if features else self
@@ -135,7 +153,7 @@ class Series:
         return self._each(add, add_by_join) if aggregates else self
 
     def _each(self, on_short: Callable[[DataFrame], DataFrame], on_long: Callable[[DataFrame], DataFrame]) -> Series:
-        return Series(self.keys, on_short(self.short), None if self.long is None else on_long(self.long))
+        return replace(self, short=on_short(self.short), long=None if self.long is None else on_long(self.long))
 
     def _history(self, *block: str, by: str = "seq", backward: bool = False) -> str:
         return f"PARTITION BY {quote_all(self.keys + block)} ORDER BY {by} {'DESC' if backward else 'ASC'}"

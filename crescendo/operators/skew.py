@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,10 @@ from crescendo.sources.storage import checkpoint
 
 MAX_GROUP_ROWS_SETTING = "spark.crescendo.maxGroupRows"
 MAX_BROADCAST_BYTES_SETTING = "spark.crescendo.maxBroadcastBytes"
+TASK_BYTES_SETTING = "spark.crescendo.taskBytes"
+
+# What sorting takes per row beside eight bytes a column: its length, null bits, pointer and key prefix.
+_ROW_OVERHEAD = 32
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -25,13 +30,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
-def partitioned_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition rows by keys that are not hot, unless they already are.
+def task_count(spark: SparkSession, n_rows: int, n_columns: int) -> int:
+    """``shuffle_partitions``, or as many more tasks as keep each one's share of a table within ``taskBytes``."""
+    size = n_rows * (_ROW_OVERHEAD + 8 * n_columns)
+    return max(shuffle_partitions(spark), math.ceil(size / int(spark.conf.get(TASK_BYTES_SETTING, str(64 << 20)))))
+
+
+def partitioned_by(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Partition rows by keys that are not hot, unless they already are, for ``tasks`` or ``shuffle_partitions``.
 
     The task count is fixed because adaptive execution sizes tasks by input bytes, which say little about the
     work of wide windows.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(tasks or shuffle_partitions(rows.sparkSession), *keys)
 
 
 class Lookup:
@@ -65,11 +76,16 @@ class Lookup:
 class HotKeys:
     """The keys with more rows than one task should take. False if there are none, as is usual."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], size: Column | None = None):
-        """Find the hot keys of ``rows``. ``size`` is the aggregate that sizes a group, by default its row count."""
-        sizes = rows.groupBy(*keys).agg((F.count("*") if size is None else size).alias("_size"))
-        hot = sizes.where(F.col("_size") > max_group_rows(rows.sparkSession)).select(*keys)
-        self._keys = None if hot.isEmpty() else Lookup(hot, keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size: Column | None = None, count: Column | None = None):
+        """Find the hot keys of ``rows``, and in the same pass ``n_rows``, the number of rows of all keys.
+
+        ``size`` is the aggregate that sizes a group and ``count`` the one that counts its rows, both by default its
+        row count.
+        """
+        size, count = (F.count("*") if aggregate is None else aggregate for aggregate in (size, count))
+        sizes = rows.groupBy(*keys).agg((size > max_group_rows(rows.sparkSession)).alias("_hot"), count.alias("_n"))
+        n_hot, self.n_rows = sizes.selectExpr("count_if(_hot)", "bigint(coalesce(sum(_n), 0))").first()
+        self._keys = Lookup(sizes.where("_hot").select(*keys), keys) if n_hot else None
 
     def __bool__(self) -> bool:
         return self._keys is not None

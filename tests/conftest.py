@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from crescendo.operators.skew import MAX_BROADCAST_BYTES_SETTING, MAX_GROUP_ROWS_SETTING
+from crescendo.operators.skew import MAX_BROADCAST_BYTES_SETTING, MAX_GROUP_ROWS_SETTING, TASK_BYTES_SETTING
 from crescendo.session import build_session
 from crescendo.sources.schemas import SCHEMAS
 from tests.tables import messy_tables, write_tables
@@ -57,3 +57,10 @@ def limits(spark):
     yield lower
     spark.conf.unset(MAX_GROUP_ROWS_SETTING)
     spark.conf.unset(MAX_BROADCAST_BYTES_SETTING)
+
+
+@pytest.fixture
+def task_bytes(spark):
+    """Lower a task's share of a table for one test, so that a few rows need more tasks than the session has."""
+    yield lambda size: spark.conf.set(TASK_BYTES_SETTING, size)
+    spark.conf.unset(TASK_BYTES_SETTING)
