@@ -131,7 +131,9 @@ def typed_sql(name: str, actual: str, declared: str) -> str:
         # Exports write whole numbers as 12.0 once a column has a gap. But 12.7 is not 12.
         exact = f"try_cast({value} AS DECIMAL(38, 18))"
         whole = f"CASE WHEN {exact} % 1 = 0 THEN try_cast({exact} AS BIGINT) END"
-        return f"coalesce(try_cast({value} AS BIGINT), {whole})" if actual == "string" else whole
+        # A cast that fails costs an exception, so texts with a point skip the one that cannot read them.
+        plain = f"try_cast(IF(contains({value}, '.'), NULL, {value}) AS BIGINT)"
+        return f"coalesce({plain}, {whole})" if actual == "string" else whole
     if actual.startswith("timestamp") and declared == "string":
         return f"string(date({value}))"
     if actual != declared:
