@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crescendo.functions.calendar import iso_week
 from crescendo.operators.frames import stack, with_sql
-from crescendo.operators.skew import Lookup, partitioned_by
+from crescendo.operators.skew import Lookup, partitioned_by, task_count
 from crescendo.operators.weeks import ARTIST_MARKET, market_rows
 from crescendo.session import run_together
 from crescendo.sources.schemas import STREAM_COUNT
@@ -96,9 +96,13 @@ def with_demand_features(weeks: DataFrame, listening: DataFrame) -> DataFrame:
 
     The features describe the artist in that market, the artist anywhere and the market for any artist, each from
     strictly earlier weeks. Without such history a feature is 0, and its ``has_`` companion says so.
+
+    Both tables are counted first, so they should be stored or checkpointed.
     """
     asked = weeks.select(*ARTIST_MARKET, "monday", "demand", F.lit(True).alias("asked"))
-    timeline = with_sql(partitioned_by(stack([asked, listening]), ARTIST_MARKET), _over(_PAIR_FEATURES, *ARTIST_MARKET))
+    both = stack([asked, listening])
+    tasks = task_count(both.sparkSession, both.count(), len(both.columns))
+    timeline = with_sql(partitioned_by(both, ARTIST_MARKET, tasks), _over(_PAIR_FEATURES, *ARTIST_MARKET))
     rows = checkpoint(timeline.where("asked").drop("asked", "streams"))
 
     def history(key: str, features: Mapping[str, str]) -> Lookup:

@@ -41,7 +41,7 @@ def market_ticket_forecast(spark: SparkSession, data_dir: str, output_dir: str |
     """Forecast logged ticket sales per artist, market and week from earlier sales and local listening."""
     sales, streams = _sales_and_streams(spark, data_dir)
     played = Lookup(sales.select(*ARTIST_MARKET).distinct(), ARTIST_MARKET)
-    listening = played.join(market_listening(streams), "left_semi")
+    listening = storage.checkpoint(market_listening(played.join(streams, "left_semi")))
     training = TrainingSet.prepare(
         with_demand_features(sales, listening),
         "demand",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from crescendo.operators.demand import with_demand_features
 from crescendo.plans import markets
 from tests.compare import assert_same_rows
 
@@ -12,3 +13,12 @@ def test_market_series_spread_over_more_tasks_as_they_grow(spark, messy_dir, tas
     rows = markets.market_series_features(spark, messy_dir)
     assert rows.rdd.getNumPartitions() == 13
     assert_same_rows(rows, expected)
+
+
+def test_demand_timelines_are_sorted_by_more_tasks_as_they_grow(spark, task_bytes):
+    weeks = spark.range(1300).selectExpr("id AS artist_id", "1L AS dma_id", "date'2024-01-01' AS monday")
+    sales = weeks.where("artist_id < 100").selectExpr("artist_id", "dma_id", "monday + 7 AS monday", "1D AS demand")
+    task_bytes(10_000)
+    rows = with_demand_features(sales, weeks.selectExpr("*", "artist_id AS streams"))
+    assert rows.rdd.getNumPartitions() == 12
+    assert rows.where("last_listening = log1p(artist_id)").count() == 100
