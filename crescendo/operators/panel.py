@@ -16,7 +16,7 @@ from crescendo.operators.frames import present, stack
 from crescendo.operators.ranking import MIN_HISTORY_ROWS
 from crescendo.operators.reach import count_markets, has_markets, is_paged, market_pages
 from crescendo.operators.series import Series
-from crescendo.operators.skew import HotKeys, Lookup, partitioned_by
+from crescendo.operators.skew import HotKeys, Lookup, partitioned_by, task_count
 from crescendo.operators.tickets import merge_ticket_feeds, ticket_measures
 from crescendo.operators.weeks import (
     ARTIST,
@@ -67,10 +67,12 @@ class _Side:
         return replace(self, rows=rows, measures=[*map(names.get, self.measures)], order=[*map(names.get, self.order)])
 
 
-def artist_history(rows: DataFrame, measure: str, hot: HotKeys | None = None, carried: Sequence[str] = ()) -> Series:
+def artist_history(
+    rows: DataFrame, measure: str, hot: HotKeys | None = None, carried: Sequence[str] = (), tasks: int | None = None
+) -> Series:
     """Each artist's dated rows of one measure and any ``carried`` columns, ordered by date and then by these."""
     order = ["week_date", measure, *map(quote, carried)]
-    return Series.ordered(rows.select(*ARTIST, *order), ARTIST, order, hot).transform(with_week_keys)
+    return Series.ordered(rows.select(*ARTIST, *order), ARTIST, order, hot, tasks).transform(with_week_keys)
 
 
 def with_cumulative_streams(history: Series) -> Series:
@@ -99,18 +101,19 @@ def build_panel(
     sides: list[_Side] = []
     for side in weekly + reach + accounts:
         sides.append(side.apart_from([*STREAM_COLUMNS, *carried, *(name for done in sides for name in done.values)]))
+    columns = [*STREAM_COLUMNS, *carried, *(column for side in sides for column in side.measures)]
+    tasks = task_count(stream_rows.sparkSession, hot.n_rows, len(columns))
     streams, *crowded = run_together(
-        lambda: _eligible_streams(stream_rows, hot, min_rows, carried),
+        lambda: _eligible_streams(stream_rows, hot, min_rows, carried, tasks),
         *(partial(Lookup, hot.crowded(side.narrow), side.keys) for side in sides if hot),
     )
-    short = _join_ordinary(streams.short, sides, hot)
+    short = _join_ordinary(streams.short, sides, hot, tasks)
     long = _join_crowded(streams.long, sides, crowded) if hot else None
 
     ranking = [column for side in sides for column in side.order]
     tie_breaks = [column for side in sides if side.order and side.keys != ARTIST for column in side.measures]
     order = dict.fromkeys(["stream_seq", *ranking, *tie_breaks])
-    columns = [*STREAM_COLUMNS, *carried, *(column for side in sides for column in side.measures)]
-    numbered = Series.from_parts(short, long, ARTIST, list(map(quote, order)))
+    numbered = Series.from_parts(short, long, ARTIST, list(map(quote, order)), tasks)
     return numbered.transform(lambda rows: with_week_keys(rows).selectExpr(*map(quote, columns)))
 
 
@@ -124,13 +127,13 @@ def _of_artists(feeds: Mapping[str, DataFrame], chosen: Lookup) -> dict[str, Dat
     return {name: chosen.join(reduced(name, feed), "left_semi") for name, feed in feeds.items()}
 
 
-def _join_ordinary(rows: DataFrame, sides: Sequence[_Side], hot: HotKeys) -> DataFrame:
+def _join_ordinary(rows: DataFrame, sides: Sequence[_Side], hot: HotKeys, tasks: int) -> DataFrame:
     """Join by artist alone, so that the stream rows stay where numbering them has put them.
 
     A weekly side comes as one map per artist from the week to its rows. Artists with many rows are not here.
     """
     for side in sides:
-        partners = partitioned_by(hot.ordinary(side.narrow), ARTIST)
+        partners = partitioned_by(hot.ordinary(side.narrow), ARTIST, tasks)
         if side.keys == ARTIST:
             rows = rows.join(partners, list(ARTIST), "left")
             continue
@@ -151,8 +154,8 @@ def _join_crowded(rows: DataFrame, sides: Sequence[_Side], lookups: Sequence[Loo
     return rows
 
 
-def _eligible_streams(rows: DataFrame, hot: HotKeys, min_rows: int, carried: Sequence[str]) -> Series:
-    counted = artist_history(rows, STREAM_COUNT, hot, carried).with_totals({"_n_rows": "count(*)"})
+def _eligible_streams(rows: DataFrame, hot: HotKeys, min_rows: int, carried: Sequence[str], tasks: int) -> Series:
+    counted = artist_history(rows, STREAM_COUNT, hot, carried, tasks).with_totals({"_n_rows": "count(*)"})
     eligible = counted.transform(lambda rows: rows.where(F.col("_n_rows") >= min_rows))
     return with_cumulative_streams(eligible).transform(lambda rows: rows.withColumnRenamed("seq", "stream_seq"))
 
@@ -161,7 +164,7 @@ def _hot_artists(stream_rows: DataFrame, sides: Sequence[_Side]) -> HotKeys:
     """The artists whose joined history would be too long for one task, found from key counts before any join.
 
     Counts per artist shuffle next to nothing and bound the result as if all rows fell into one week. Counts per
-    week are only taken if some artist fails that test.
+    week are only taken if some artist fails that test. ``n_rows`` takes each artist's longest feed once per account.
     """
     repeating = [_Side(stream_rows, ARTIST_MONDAY, (), ""), *(side for side in sides if side.order)]
     named = {f"n{index}": side for index, side in enumerate(repeating)}
@@ -171,7 +174,8 @@ def _hot_artists(stream_rows: DataFrame, sides: Sequence[_Side]) -> HotKeys:
     timeless = "".join(f" * max({n})" for n, side in named.items() if "monday" not in side.keys)
 
     def sized_by(grain: Sequence[str]) -> HotKeys:
-        return HotKeys(keys.groupBy(*grain).agg(*counts), ARTIST, F.expr(f"sum({weekly}){timeless}"))
+        longest = F.expr(f"sum(greatest(1, {', '.join(named)})){timeless}")
+        return HotKeys(keys.groupBy(*grain).agg(*counts), ARTIST, F.expr(f"sum({weekly}){timeless}"), longest)
 
     return sized_by(ARTIST) and sized_by(ARTIST_MONDAY)
 

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from crescendo.operators.demand import with_demand_features
-from crescendo.plans import markets
-from tests.compare import assert_same_rows
+from crescendo.operators.impute import impute_panel
+from crescendo.operators.weeks import platform_rows
+from crescendo.plans import markets, panel, panel_sql
+from crescendo.sources.feeds import read_table
+from crescendo.sources.schemas import STREAMS
+from tests.compare import assert_same_rows, run_sql
 
 
 def test_market_series_spread_over_more_tasks_as_they_grow(spark, messy_dir, task_bytes):
@@ -22,3 +26,15 @@ def test_demand_timelines_are_sorted_by_more_tasks_as_they_grow(spark, task_byte
     rows = with_demand_features(sales, weeks.selectExpr("*", "artist_id AS streams"))
     assert rows.rdd.getNumPartitions() == 12
     assert rows.where("last_listening = log1p(artist_id)").count() == 100
+
+
+def stream_rows(spark, folder: str) -> int:
+    return platform_rows(read_table(spark, folder, STREAMS)).count()
+
+
+def test_the_panel_is_joined_and_filled_by_more_tasks_as_it_grows(spark, messy_dir, task_bytes):
+    expected = run_sql(panel_sql.FILLED_PANEL, messy_dir)
+    task_bytes(20 * stream_rows(spark, messy_dir))
+    rows = impute_panel(panel.load_panel(spark, messy_dir)).rows
+    assert rows.rdd.getNumPartitions() > 8
+    assert_same_rows(rows, expected)
