@@ -12,7 +12,6 @@ from crescendo.operators.panel import build_panel
 from crescendo.operators.profile import summarise
 from crescendo.operators.ranking import MIN_HISTORY_ROWS, TOP_ARTISTS, most_streamed_first, study_artists
 from crescendo.operators.series import Series
-from crescendo.operators.skew import shuffle_partitions
 from crescendo.operators.weeks import platform_rows
 from crescendo.plans.streams import ARTISTS_FILE, ROW
 from crescendo.session import run_together
@@ -67,7 +66,10 @@ def panel_build(
     folder = storage.output_folder(spark, output_dir, "panel")
     study = Study.load(spark, data_dir, limit, min_weeks)
     rows = study.panel.checkpointed().rows
-    steps = [lambda: _export(rows, folder), lambda: log.info("The panel has %s", summarise(rows, rows.columns))]
+    steps = [
+        lambda: _export(rows, folder, study.panel.tasks),
+        lambda: log.info("The panel has %s", summarise(rows, rows.columns)),
+    ]
     run_together(*steps, *([] if limit is None else [lambda: study.write_artists(folder)]))
     return rows
 
@@ -90,7 +92,7 @@ def panel_impute(spark: SparkSession, data_dir: str, output_dir: str | None = No
     flagged = impute_panel(panel, flag=columns).rows
     rows = flagged.selectExpr(*columns)
     _, counts = run_together(
-        lambda: _export(rows, storage.output_folder(spark, output_dir, "filled_panel")),
+        lambda: _export(rows, storage.output_folder(spark, output_dir, "filled_panel"), panel.tasks),
         lambda: flagged_counts(flagged, columns),
     )
     log.info("Missing cells: %d before filling, %d after", *map(sum, zip(*counts.values())))
@@ -104,6 +106,6 @@ def missing_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute_panel(measures, flag=INDICATOR_COLUMNS).rows
 
 
-def _export(rows: DataFrame, folder: str) -> None:
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), "artist_id", "seq")
+def _export(rows: DataFrame, folder: str, tasks: int) -> None:
+    ranges = rows.repartitionByRange(tasks, "artist_id", "seq")
     write_csv(ranges.sortWithinPartitions("artist_id", "seq"), storage.child(folder, PANEL_CSV))

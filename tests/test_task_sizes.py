@@ -38,3 +38,12 @@ def test_the_panel_is_joined_and_filled_by_more_tasks_as_it_grows(spark, messy_d
     rows = impute_panel(panel.load_panel(spark, messy_dir)).rows
     assert rows.rdd.getNumPartitions() > 8
     assert_same_rows(rows, expected)
+
+
+def test_the_filled_panel_is_exported_by_more_tasks_as_it_grows(spark, messy_dir, tmp_path, task_bytes):
+    n_rows = run_sql(panel_sql.PANEL, messy_dir).num_rows
+    task_bytes(20 * stream_rows(spark, messy_dir))
+    panel.panel_impute(spark, messy_dir, str(tmp_path))
+    parts = sorted(tmp_path.glob(f"{panel.PANEL_CSV}/part-*"))
+    keys = [tuple(map(int, line.split(",")[:2])) for part in parts for line in part.read_text().splitlines()[1:]]
+    assert len(parts) > 8 and len(keys) == n_rows and keys == sorted(keys)
