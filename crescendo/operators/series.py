@@ -79,7 +79,8 @@ class Series:
     def numbered(cls, rows: DataFrame, keys: Sequence[str]) -> Series:
         """Take up rows that already have a gapless ``seq``, such as a stored panel."""
         hot = HotKeys(rows, keys)
-        return cls(tuple(keys), hot.ordinary(rows), hot.crowded(rows))
+        tasks = task_count(rows.sparkSession, hot.n_rows, len(rows.columns))
+        return cls(tuple(keys), hot.ordinary(rows), hot.crowded(rows), tasks)
 
     @property
     def rows(self) -> DataFrame:

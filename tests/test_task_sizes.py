@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from crescendo.operators.demand import with_demand_features
+from crescendo.operators.features import derive_features, select_features
 from crescendo.operators.impute import impute_panel
+from crescendo.operators.series import Series
 from crescendo.operators.weeks import platform_rows
 from crescendo.plans import markets, panel, panel_sql
 from crescendo.sources.feeds import read_table
@@ -47,3 +49,12 @@ def test_the_filled_panel_is_exported_by_more_tasks_as_it_grows(spark, messy_dir
     parts = sorted(tmp_path.glob(f"{panel.PANEL_CSV}/part-*"))
     keys = [tuple(map(int, line.split(",")[:2])) for part in parts for line in part.read_text().splitlines()[1:]]
     assert len(parts) > 8 and len(keys) == n_rows and keys == sorted(keys)
+
+
+def test_features_of_a_stored_panel_come_from_more_tasks_as_it_grows(spark, task_bytes):
+    stored = spark.range(1000).selectExpr("id DIV 10 AS artist_id", "id % 10 + 1 AS seq", "5L AS number_of_streams")
+    task_bytes(4_000)
+    series = Series.numbered(stored, ["artist_id"])
+    rows = derive_features(series, select_features(series))
+    assert rows.rdd.getNumPartitions() == 14
+    assert rows.where("number_of_streams_target = 0").count() == 900
