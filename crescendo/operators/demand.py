@@ -68,8 +68,12 @@ def market_sales(feeds: Iterable[DataFrame]) -> DataFrame:
 
 
 def market_listening(feed: DataFrame) -> DataFrame:
-    """Per artist, market and ``monday`` with a reported figure: ``streams``, never below 0."""
-    rows = market_rows(feed).where(F.isnotnull(STREAM_COUNT))
+    """Per artist, market and ``monday`` with a reported figure: ``streams``, never below 0.
+
+    Hardly any rows share a key, so they are summed only after the shuffle, in tasks of bounded size.
+    """
+    rows = market_rows(feed).where(F.isnotnull(STREAM_COUNT)).select(*ARTIST_MARKET, "monday", STREAM_COUNT)
+    rows = partitioned_by(rows, ARTIST_MARKET, task_count(feed.sparkSession, feed.count(), len(rows.columns)))
     return rows.groupBy(*ARTIST_MARKET, "monday").agg(F.greatest(F.sum(STREAM_COUNT), F.lit(0)).alias("streams"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from crescendo.operators.demand import with_demand_features
+from crescendo.operators.demand import market_listening, with_demand_features
 from crescendo.operators.features import derive_features, select_features
 from crescendo.operators.impute import impute_panel
 from crescendo.operators.series import Series
@@ -58,3 +58,13 @@ def test_features_of_a_stored_panel_come_from_more_tasks_as_it_grows(spark, task
     rows = derive_features(series, select_features(series))
     assert rows.rdd.getNumPartitions() == 14
     assert rows.where("number_of_streams_target = 0").count() == 900
+
+
+def test_listening_is_summed_by_more_tasks_as_it_grows(spark, task_bytes):
+    feed = spark.range(1000).selectExpr(
+        "id DIV 2 AS artist_id", "id DIV 100 AS dma_id", "'2024-01-02' AS week_start_date", "3L AS number_of_streams"
+    )
+    task_bytes(4_000)
+    rows = market_listening(feed)
+    assert rows.rdd.getNumPartitions() == 16
+    assert rows.where("streams = 6").count() == 500
