@@ -42,21 +42,27 @@ def link_groups(members: DataFrame, texts: DataFrame, similarity: float, block_s
     )
     groups = Lookup(texts.select("node", "grp", "length"), ["node"])
 
-    rest = checkpoint(groups.join(followers.where("size > 2").select("node", "band", "bucket")))
+    rest = _with_groups(followers.where("size > 2"), groups)
     layout = _layout(rest, block_shingles)
     rest = layout.join(rest)
     is_crowded = F.col("outer_blocks") > _CROWDED_BLOCKS
     if layout.rows.where(is_crowded).count():
         crowd = texts.join(rest.where(is_crowded), "node", "left_semi")
-        regrouped = checkpoint(groups.join(_by_rare_shingles(crowd, similarity)))
+        regrouped = _with_groups(_by_rare_shingles(crowd, similarity), groups)
         rest = rest.where(~is_crowded).unionByName(_layout(regrouped, block_shingles).join(regrouped))
 
-    tiles = _tiles(rest).join(texts.select("node", "keys", "shingles"), "node")
+    tiles = _tiles(rest, texts.select("node", "keys", "shingles"))
     tiles = partitioned_by(tiles, ["tile"]).sortWithinPartitions("tile", "node")
     links = tiles.mapInArrow(partial(_search_tiles, similarity=similarity), _LINKS)
     return _relabelled(groups.rows, links).select("node", "grp")
 
 
+def _with_groups(members: DataFrame, groups: Lookup) -> DataFrame:
+    """Each node, band and bucket with the node's group and length, which are looked up once per node."""
+    nodes = members.groupBy("node").agg(F.collect_list(F.struct("band", "bucket")).alias("places"))
+    return checkpoint(groups.join(nodes).select("node", "grp", "length", F.inline("places")))
+
+
 def _relabelled(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Merge the values of ``grp`` that the links connect."""
     by_group = rows.withColumnsRenamed({"node": "member", "grp": "node"})
@@ -83,23 +89,23 @@ def _layout(members: DataFrame, block_shingles: int) -> Lookup:
     return Lookup(layout, ["bucket"])
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Copy each member to the tiles in which its block meets another. Two blocks of the largest group never meet."""
-    blocks = members.withColumn(
-        "block",
-        F.expr(
-            "if(grp = main_grp AND inner_blocks > 0,"
-            " outer_blocks + pmod(xxhash64(node), inner_blocks), pmod(xxhash64(node), outer_blocks))"
-        ),
+def _tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Copy each member's text to the tiles in which its block meets another. Blocks of the largest group never meet.
+
+    A text is joined once, with the list of its blocks, and copied only on its way to the tiles.
+    """
+    block = F.expr(
+        "if(grp = main_grp AND inner_blocks > 0,"
+        " outer_blocks + pmod(xxhash64(node), inner_blocks), pmod(xxhash64(node), outer_blocks))"
     )
-    others = F.expr("explode(sequence(0, outer_blocks - 1 + if(block < outer_blocks, inner_blocks, 0)))")
-    return blocks.withColumn("other", others).selectExpr(
-        "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile",
-        "node",
-        "grp",
-        "band",
-        "block <= other AS is_probe",
-        "block >= other AS is_target",
+    partners = F.expr("outer_blocks + if(block < outer_blocks, inner_blocks, 0)").alias("partners")
+    places = F.collect_list(F.struct("bucket", "band", "block", partners)).alias("places")
+    nodes = members.withColumn("block", block).groupBy("node").agg(F.min("grp").alias("grp"), places)
+    tile = "xxhash64(own.bucket, least(own.block, other), greatest(own.block, other))"
+    meeting = f"struct({tile}, own.band, own.block <= other, own.block >= other)"
+    meetings = f"flatten(transform(places, own -> transform(sequence(0, own.partners - 1), other -> {meeting})))"
+    return nodes.join(texts, "node").selectExpr(
+        "* EXCEPT (places)", f"inline({meetings}) AS (tile, band, is_probe, is_target)"
     )
 
 

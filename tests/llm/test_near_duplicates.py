@@ -101,3 +101,19 @@ def test_components_of_a_shuffled_chain_and_a_hub(spark):
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(100, 300)), (500, 500), (501, None), (1, 0)]
     found = connected_components(table(spark, links, a=pa.int64(), b=pa.int64())).rows
     assert dict(found.collect()) == dict.fromkeys(range(40), 0) | dict.fromkeys([*range(100, 300), 999], 100)
+
+
+def test_near_copies_are_not_joined_again_for_every_band_and_tile(spark, monkeypatch):
+    texts = [edited(prose(1, 300), [place]) for place in range(0, 300, 5)]
+    frame = documents(spark, enumerate(texts))
+    sizes, join = [], type(frame).join
+
+    def counted_join(rows, other, on=None, how=None):
+        joined = join(rows, other, on, how)
+        if on in ("node", ["node"]) and how in (None, "inner"):
+            sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(type(frame), "join", counted_join)
+    assert {row.class_id for row in near_duplicate_classes(frame).collect()} == {0}
+    assert max(sizes) < 8 * len(texts)
