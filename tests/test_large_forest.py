@@ -1,4 +1,4 @@
-"""Deep forests, which are grown and applied in branches, on small made-up examples."""
+"""Forests for deep trees or many rows, on small made-up examples."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from crescendo.models import create_model, load_model
+from crescendo.models import create_model, large_forest, load_model
 from crescendo.models.tree_splits import LEAF, Splitter
+from crescendo.models.trees import SMALL_FOREST_ROWS_SETTING
 from crescendo.operators.training import Examples
 from tests.compare import column
 
@@ -21,6 +22,13 @@ def examples(spark) -> Examples:
     return Examples(spark.createDataFrame(rows), ["a", "b", "c", "constant"])
 
 
+@pytest.fixture
+def many_rows(spark):
+    """Let a few hundred rows count as many for one test."""
+    yield lambda: spark.conf.set(SMALL_FOREST_ROWS_SETTING, 100)
+    spark.conf.unset(SMALL_FOREST_ROWS_SETTING)
+
+
 def deep_forest(**options):
     return create_model("random_forest_regressor", **{"n_estimators": 5, "max_depth": 30, **options})
 
@@ -93,3 +101,22 @@ def test_a_deep_forest_scores_a_stream_like_a_table(spark, examples, tmp_path):
     scored.trigger(availableNow=True).start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/log").awaitTermination()
     expected = column(model.predict(rows).orderBy("seq"), "y_pred")
     assert column(spark.read.parquet(f"{tmp_path}/out").orderBy("seq"), "y_pred") == expected
+
+
+def test_a_shallow_forest_of_many_rows_takes_one_pass_per_level(
+    spark, examples, many_rows, limits, monkeypatch, tmp_path
+):
+    def fitted():
+        return create_model("random_forest_regressor", n_estimators=20, max_depth=3, min_samples_leaf=20).fit(examples)
+
+    small = fitted()
+    many_rows()
+    expected = column(fitted().predict(examples.rows), "y_pred")
+    limits(group_rows=100)
+    passes, best_splits = [], large_forest._best_splits
+    monkeypatch.setattr(large_forest, "_best_splits", lambda *level: passes.append(level) or best_splits(*level))
+    fitted().save(spark, f"{tmp_path}/model")
+    model = load_model(spark, f"{tmp_path}/model")
+    assert len(passes) == 3 and model.large.branches.isEmpty()
+    assert column(model.predict(examples.rows), "y_pred") == pytest.approx(expected, rel=1e-12)
+    assert model.fit_figures(examples) == pytest.approx(small.fit_figures(examples), abs=0.01)
