@@ -69,7 +69,9 @@ class PanelStore:
         def absorb(feed: str) -> None:
             for receipt in pending:
                 if feed in receipt["feeds"]:
-                    tables[feed].commit(receipt["number"], self._landed(receipt, feed))
+                    # Older stores hold a plain copy of a delivery instead of staged pieces.
+                    rows = receipt["staged"][feed] if "staged" in receipt else self._landed(receipt, feed)
+                    tables[feed].commit(receipt["number"], rows)
 
         map_together(absorb, tables)
         for receipt in pending:
@@ -84,11 +86,13 @@ class PanelStore:
     def _land(
         self, number: int, delivery_id: str, feeds: Mapping[str, DataFrame], known: Mapping[str, list[str]]
     ) -> dict[str, Any]:
-        """Copy a delivery and the artists it touches into the store, and then write its receipt."""
+        """Stage a delivery in the feeds' tables, store the artists it touches, and then write its receipt."""
         feeds, name = _slimmed(feeds), storage.child("deliveries", storage.unique_name(str(number)))
         columns = {**known, **{feed: sorted({*known.get(feed, ()), *rows.columns}) for feed, rows in feeds.items()}}
         receipt = {"number": number, "delivery": delivery_id, "folder": name, "feeds": list(feeds), "columns": columns}
-        landed = map_together(lambda feed: write_parquet(feeds[feed], storage.child(self._folder, name, feed)), feeds)
+        tables = {feed: self._table(feed, columns[feed]) for feed in feeds}
+        receipt["staged"] = dict(zip(feeds, map_together(lambda feed: tables[feed].stage(number, feeds[feed]), feeds)))
+        landed = [tables[feed].read_staged(staged) for feed, staged in receipt["staged"].items()]
         if "account_id" in known.get(ACCOUNTS, ()) and ACCOUNTS in feeds:
             # An account may have passed to another artist, which touches its earlier one too.
             accounts = self._table(ACCOUNTS, known[ACCOUNTS]).read(near=feeds[ACCOUNTS])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,15 +47,29 @@ class VersionedTable:
         """The latest committed version, or -1 for an empty table."""
         return self._marker(self._commits() - 1)["version"]
 
-    def commit(self, version: int, rows: DataFrame, snapshot: bool = False) -> bool:
-        """Add ``rows`` as ``version``, or as the whole table if ``snapshot``. False if the version is already there."""
+    def stage(self, version: int, rows: DataFrame) -> dict[str, Any]:
+        """Write the pieces of ``version`` without adding them yet. Returns a JSON document that stands for them."""
+        return self._stage(self._marker(self._commits() - 1), version, rows)
+
+    def read_staged(self, staged: Mapping[str, Any]) -> DataFrame:
+        """The rows that ``stage`` wrote."""
+        return self._scan(staged, staged["added"].values()).drop("_version")
+
+    def commit(self, version: int, rows: DataFrame | Mapping[str, Any], snapshot: bool = False) -> bool:
+        """Add ``rows`` as ``version``, or as the whole table if ``snapshot``. False if the version is already there.
+
+        Rows from ``stage`` are not written again, unless they were staged for another version or number of buckets.
+        """
         number = self._commits()
         state = self._marker(number - 1)
         if version <= state["version"]:
             return False
+        staged = rows if isinstance(rows, Mapping) else self._stage(state, version, rows)
+        if (staged["version"], staged["buckets"]) != (version, state["buckets"]):
+            staged = self._stage(state, version, self.read_staged(staged))
         state |= {"version": version} | ({"columns": {}, "pieces": {}} if snapshot else {})
-        state["columns"] |= dict(rows.dtypes)
-        state["added"] = self._write(state, rows.withColumn("_version", F.lit(version).cast("bigint")))
+        state["columns"] |= staged["columns"]
+        state["added"] = staged["added"]
         for bucket, path in state["added"].items():
             state["pieces"].setdefault(bucket, []).append({"path": path, "generation": 0})
         self._compact(state)
@@ -75,6 +89,10 @@ class VersionedTable:
             buckets &= {str(row[0]) for row in near.select(self._bucket(state)).distinct().collect()}
         return self._current(state, [state["pieces"][bucket] for bucket in sorted(buckets)]).drop("_version")
 
+    def _stage(self, state: dict[str, Any], version: int, rows: DataFrame) -> dict[str, Any]:
+        staged = {"version": version, "buckets": state["buckets"], "columns": dict(rows.dtypes)}
+        return staged | {"added": self._write(staged, rows.withColumn("_version", F.lit(version).cast("bigint")))}
+
     def _compact(self, state: dict[str, Any]) -> None:
         while True:
             tails = {bucket: pieces[-self._compact_after :] for bucket, pieces in state["pieces"].items()}
@@ -106,7 +124,7 @@ class VersionedTable:
             dated = dated.unionByName(Lookup(hot.crowded(latest), self._keys).join(hot.crowded(rows), "left"))
         return dated.where("_latest IS NULL OR _version >= _latest").selectExpr(*map(quote, rows.columns))
 
-    def _scan(self, state: dict[str, Any], pieces: Iterable[str]) -> DataFrame:
+    def _scan(self, state: Mapping[str, Any], pieces: Iterable[str]) -> DataFrame:
         columns = self._schema or ", ".join(f"{quote(name)} {kind}" for name, kind in state["columns"].items())
         schema, paths = f"{columns}, _version bigint", [storage.child(self._folder, piece) for piece in pieces]
         return self._spark.read.schema(schema).parquet(*paths) if paths else records_frame(self._spark, [], schema)

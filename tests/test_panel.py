@@ -6,6 +6,7 @@ import json
 from dataclasses import replace
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from crescendo.plans.panel import load_panel, panel_build
 from crescendo.plans.refresh import PanelStore, refresh_panel
 from crescendo.sources import schemas
 from crescendo.sources.feeds import read_feeds
-from crescendo.sources.versioned import VersionedTable
+from crescendo.sources.versioned import BUCKETS_SETTING, VersionedTable
 from tests.compare import assert_same_rows, column, run_sql
 from tests.tables import messy_tables, write_tables
 
@@ -202,3 +203,22 @@ def test_redelivered_accounts_replace_their_earlier_rows(spark, messy_dir, tmp_p
     accounts = feeds[schemas.ACCOUNTS].withColumn("artist_id", F.expr("IF(account_id = 100, 4, artist_id)"))
     store.apply("one changes hands", {schemas.ACCOUNTS: accounts.where("account_id = 100")})
     assert_same_rows(store.read(), build_panel(feeds | {schemas.ACCOUNTS: accounts}).rows)
+
+
+def test_a_delivery_is_written_once(spark, messy_dir, tmp_path):
+    feeds = read_feeds(spark, messy_dir, [schemas.STREAMS])
+    PanelStore(spark, str(tmp_path)).apply("first", feeds)
+    files = map(pq.read_metadata, tmp_path.rglob("part-*.parquet"))
+    written = sum(file.num_rows for file in files if "platform_name" in file.schema.names)
+    assert written == feeds[schemas.STREAMS].count()
+
+
+def test_rows_staged_under_another_number_of_buckets_are_still_found(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), bucket_by="id")
+    spark.conf.set(BUCKETS_SETTING, 3)
+    try:
+        staged = table.stage(0, spark.range(20))
+    finally:
+        spark.conf.unset(BUCKETS_SETTING)
+    assert table.version == -1 and table.commit(0, staged)
+    assert set(column(table.read(near=spark.range(5)), "id", "id")) >= set(range(5))
