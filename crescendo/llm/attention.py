@@ -19,6 +19,10 @@ _MAX_LOGIT = 50
 # Products of such narrow matrices run about twice as fast in blocks of rows that stay in the first-level cache.
 _BLOCK_ROWS = 128
 
+# A batch goes through the network in chunks of this many targets, whose arrays stay in the second-level cache.
+_CHUNK_TARGETS = 2048
+_CACHE_LINE_BYTES = 64
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -60,6 +64,34 @@ class Shape:
         return SimpleNamespace(**{name: part.reshape(size) for (name, size), part in parts})
 
 
+class _Rows:
+    """A working array with one row per position, seen by window, by block and as a whole."""
+
+    def __init__(self, count: int, positions: int, length: int, dtype: np.dtype):
+        self.windows = _aligned(np.zeros((count, positions, length), dtype))
+        self.blocks = self.windows.reshape(-1, gcd(count * positions, _BLOCK_ROWS), length)
+        self.all = self.windows.reshape(-1, length)
+
+
+class _Workspace:
+    """The arrays for a chunk of ``count`` windows, which one chunk after the other overwrites."""
+
+    def __init__(self, shape: Shape, count: int, scored: int, dtype: np.dtype):
+        def rows(length: int, number: int) -> list[_Rows]:
+            return [_Rows(count, scored, length, dtype) for _ in range(number)]
+
+        self.size = (count, scored)
+        self.embedded = _Rows(count, shape.window, shape.width, dtype)
+        self.across = _aligned(self.embedded.windows.mT)
+        self.wanted, self.gathered, self.mixed = rows(shape.width, 3)
+        self.own = self.embedded if scored == shape.window else _Rows(count, scored, shape.width, dtype)
+        self.attention, self.sums, self.d_scores, self.weighted = rows(shape.window, 4)
+        self.odds, self.spread_scales = rows(shape.classes, 2)
+        self.hidden, self.scales = (_Rows(count, scored, length, dtype) for length in (shape.hidden, 2))
+        self.zeros = _aligned(self.hidden.blocks[0])
+        self.first_cells = np.arange(count * scored) * shape.classes
+
+
 class Network:
     """The network with given weights. ``windows`` are rows of input ids, and ``targets`` the classes to predict.
 
@@ -67,117 +99,176 @@ class Network:
     """
 
     def __init__(self, shape: Shape, weights: np.ndarray):
-        self.shape, self.weights = shape, weights.copy()
-        self._parts = shape.views(self.weights)
-        self._cells = shape.views(np.arange(len(weights))).embedding
+        self.shape, self.weights = shape, _aligned(weights)
+        self._momentum, self._energy, self._gradient, self._step = (_aligned(np.zeros_like(weights)) for _ in range(4))
+        self._parts, self._slopes = shape.views(self.weights), shape.views(self._gradient)
+        self._work, self._steps = None, 0
+        # Read as complex numbers, an embedding's slopes are added two at a time.
+        cell_type = weights.dtype if shape.width % 2 else np.result_type(weights, np.complex64)
+        self._embedding_slopes = self._slopes.embedding.ravel().view(cell_type)
+        self._cells = np.arange(len(self._embedding_slopes)).reshape(shape.inputs, -1)
         self._distance = np.subtract.outer(np.arange(shape.window), np.arange(shape.window))
         self._is_visible = (self._distance >= 0).astype(weights.dtype)
-        self._momentum, self._energy, self._steps = np.zeros_like(weights), np.zeros_like(weights), 0
+        # On such short rows, products with these are faster than ``sum`` and than broadcasting. They give each row's
+        # sum, that sum in all its places, and the first of two values in the places of all classes.
+        self._sum = np.ones(shape.classes, weights.dtype)
+        self._spread_sum = _aligned(np.ones_like(self._is_visible))
+        self._spread_first = _aligned(np.eye(2, 1, dtype=weights.dtype) * self._sum)
 
     def log_probabilities(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural-log probability of each target."""
-        odds = self._forward(windows, targets.shape[1]).odds
-        return np.log(odds.take(self._target_cells(targets)) / _row_sums(odds)[:, 0]).reshape(targets.shape)
+        """The natural-log probability of each target, for any number of windows."""
+        terms, shares = self._terms(windows, targets.shape[1]), np.empty(targets.shape, self.weights.dtype)
+        for start in range(0, len(windows), terms.chunk_size):
+            chunk = slice(start, start + terms.chunk_size)
+            work = self._forward(windows[chunk], terms)
+            odds = work.odds.all
+            np.divide(odds.take(work.first_cells + targets[chunk].ravel()), odds @ self._sum, out=shares[chunk].ravel())
+        return np.log(shares, out=shares)
 
     def gradient(self, windows: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The gradient of the mean loss of the targets that count. Every position needs a target."""
-        parts, state = self._parts, self._forward(windows, self.shape.window)
-        flat = np.empty_like(self.weights)
-        slopes = self.shape.views(flat)
-
-        share = (counts.reshape(-1, 1) / counts.sum()).astype(flat.dtype)
-        d_logits = state.odds
-        d_logits *= share / _row_sums(d_logits)
-        d_logits.ravel()[self._target_cells(targets)] -= share[:, 0]
-        slopes.output[:] = _summed_outer(state.hidden, d_logits)
-        d_hidden = _times(d_logits, parts.output.T)
-        d_hidden *= state.hidden > 0
-        slopes.expand[:] = _summed_outer(state.mixed, d_hidden)
-        d_embedded = _times(d_hidden, parts.expand.T).reshape(state.embedded.shape)
-
-        query, key, value = parts.projections
-        slopes.projections[2] = _summed_outer(state.gathered, d_embedded)
-        d_gathered = _times(d_embedded, value.T)
-        d_scores = d_gathered @ state.across
-        d_scores -= _spread_sums(d_scores * state.attention)
-        d_scores *= state.attention
-        slopes.distance_bias[:] = np.bincount(np.maximum(self._distance, 0).ravel(), d_scores.sum(axis=0).ravel())
-        d_wanted = d_scores @ state.embedded
-        d_match = _summed_outer(state.embedded, d_wanted)
-        slopes.projections[:2] = d_match @ key, d_match.T @ query
-        d_embedded += _times(d_wanted, key @ query.T)
-        state.wanted *= 1 / _TO_BASE_2
-        d_embedded += d_scores.mT @ state.wanted
-        d_embedded += state.attention.mT @ d_gathered
-        slopes.embedding[:] = 0
-        np.add.at(flat, self._cells.take(windows.ravel(), axis=0).ravel(), d_embedded.ravel())
-        return flat
+        return self._fill_gradient(windows, targets, counts).copy()
 
     def learn(self, windows: np.ndarray, targets: np.ndarray, counts: np.ndarray, rate: float) -> None:
         """Take one Adam step (Kingma and Ba, 2015)."""
-        gradient = self.gradient(windows, targets, counts)
+        gradient, step = self._fill_gradient(windows, targets, counts), self._step
         self._steps += 1
-        # The tiny terms keep the averages of unused embeddings from decaying into slow subnormal numbers.
-        self._momentum += 0.1 * (gradient + 1e-20 - self._momentum)
-        self._energy += 0.01 * (gradient * gradient + 1e-20 - self._energy)
+        _move_average(self._energy, np.multiply(gradient, gradient, out=step), 0.01)
+        _move_average(self._momentum, gradient, 0.1)
         unbiased_rate = rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self.weights -= unbiased_rate * self._momentum / (np.sqrt(self._energy) + 1e-6)
-
-    def _target_cells(self, targets: np.ndarray) -> np.ndarray:
-        return np.arange(targets.size) * self.shape.classes + targets.ravel()
-
-    def _forward(self, windows: np.ndarray, scored: int) -> SimpleNamespace:
+        scale = np.sqrt(self._energy, out=gradient)
+        scale += 1e-6
+        self.weights -= np.divide(np.multiply(self._momentum, unbiased_rate, out=step), scale, out=step)
+
+    def _terms(self, windows: np.ndarray, scored: int) -> SimpleNamespace:
+        """What all chunks of a batch share. Its input ids are checked here, once."""
+        if windows.min(initial=0) < 0 or windows.max(initial=0) >= self.shape.inputs:
+            raise IndexError("An input id has no embedding")
+        query, key, value = self._parts.projections
+        return SimpleNamespace(
+            scored=scored,
+            chunk_size=max(_CHUNK_TARGETS // scored, 1),
+            match=_aligned(query @ key.T * _TO_BASE_2),
+            bias=self._parts.distance_bias[self._distance[-scored:]] * _TO_BASE_2,
+            is_visible=self._is_visible[-scored:],
+            value=value,
+            output=_aligned(self._parts.output * _TO_BASE_2),
+        )
+
+    def _forward(self, windows: np.ndarray, terms: SimpleNamespace) -> _Workspace:
         """Keys and values are never formed: their projections are applied to the scored positions instead."""
-        parts = self._parts
-        query, key, value = parts.projections
-        state = SimpleNamespace(embedded=parts.embedding.take(windows, axis=0))
-        own, state.across = map(np.ascontiguousarray, (state.embedded[:, -scored:], state.embedded.mT))
-        state.wanted = _times(own, query @ key.T * _TO_BASE_2)
-
-        scores = state.wanted @ state.across
-        scores += parts.distance_bias[self._distance[-scored:]] * _TO_BASE_2
-        state.attention = _powers_of_two(scores)
-        state.attention *= self._is_visible[-scored:]
-        state.attention /= _spread_sums(state.attention)
+        if self._work is None or self._work.size != (len(windows), terms.scored):
+            self._work = _Workspace(self.shape, len(windows), terms.scored, self.weights.dtype)
+        work = self._work
+        embedded = self._parts.embedding.take(windows, axis=0, out=work.embedded.windows, mode="clip")
+        if work.own is not work.embedded:
+            work.own.windows[:] = embedded[:, -terms.scored :]
+        work.across[:] = embedded.mT
+        np.matmul(work.own.blocks, terms.match, out=work.wanted.blocks)
+
+        attention = np.matmul(work.wanted.windows, work.across, out=work.attention.windows)
+        attention += terms.bias
+        _to_powers_of_two(work.attention.blocks)
+        attention *= terms.is_visible
+        np.matmul(work.attention.blocks, self._spread_sum, out=work.sums.blocks)
+        attention /= work.sums.windows
         # Adding and removing 1 turns weights below the precision of their sum into 0. Their products would be
         # subnormal numbers, which are very slow.
-        state.attention += 1
-        state.attention -= 1
-        state.gathered = state.attention @ state.embedded
-        state.mixed = (own + _times(state.gathered, value)).reshape(-1, self.shape.width)
-        state.hidden = _times(state.mixed, parts.expand)
-        np.maximum(state.hidden, np.zeros_like(state.hidden), out=state.hidden)
-        state.odds = _powers_of_two(_times(state.hidden, parts.output * _TO_BASE_2))
-        return state
-
-
-def _powers_of_two(logits: np.ndarray) -> np.ndarray:
-    # Against an array these are vectorised, which ``clip`` with scalar limits is not.
-    blocks = _in_blocks(logits)
-    limit = np.full(blocks.shape[1:], _MAX_LOGIT, logits.dtype)
-    np.maximum(np.minimum(blocks, limit, out=blocks), -limit, out=blocks)
-    return np.exp2(logits, out=logits)
-
-
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums along the last axis. As a product they are several times faster than ``sum`` on such short rows."""
-    length = values.shape[-1]
-    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*values.shape[:-1], 1)
-
-
-def _spread_sums(values: np.ndarray) -> np.ndarray:
-    """Each row's sum in all its places, which is faster than broadcasting it."""
-    return _times(values, np.ones((values.shape[-1],) * 2, values.dtype))
-
-
-def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return (_in_blocks(rows) @ np.ascontiguousarray(matrix)).reshape(*rows.shape[:-1], -1)
-
-
-def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The sum of the outer products of corresponding rows."""
-    return (_in_blocks(left).mT @ _in_blocks(right)).sum(axis=0)
-
-
-def _in_blocks(rows: np.ndarray) -> np.ndarray:
-    return rows.reshape(-1, gcd(prod(rows.shape[:-1]), _BLOCK_ROWS), rows.shape[-1])
+        attention += 1
+        attention -= 1
+        np.matmul(attention, embedded, out=work.gathered.windows)
+        mixed = np.matmul(work.gathered.blocks, terms.value, out=work.mixed.blocks)
+        mixed += work.own.blocks
+        hidden = np.matmul(mixed, self._parts.expand, out=work.hidden.blocks)
+        np.maximum(hidden, work.zeros, out=hidden)
+        _to_powers_of_two(np.matmul(hidden, terms.output, out=work.odds.blocks))
+        return work
+
+    def _fill_gradient(self, windows: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        parts, slopes, terms = self._parts, self._slopes, self._terms(windows, self.shape.window)
+        query, key, value = parts.projections
+        transposed = {"output": parts.output.T, "expand": parts.expand.T, "value": value.T, "match": key @ query.T}
+        back = SimpleNamespace(**{name: _aligned(matrix) for name, matrix in transposed.items()})
+        self._gradient.fill(0)
+        slopes.match, slopes.scores = np.zeros_like(terms.match), np.zeros_like(terms.bias)
+        shares = counts * self.weights.dtype.type(1 / counts.sum())
+
+        size = len(windows) if len(windows) % terms.chunk_size else terms.chunk_size
+        for start in range(0, len(windows), size):
+            chunk = slice(start, start + size)
+            work = self._forward(windows[chunk], terms)
+            self._add_output_slopes(work, back, targets[chunk].ravel(), shares[chunk].ravel())
+            self._add_attention_slopes(work, back, windows[chunk].ravel())
+        slopes.projections[:2] = slopes.match @ key, slopes.match.T @ query
+        slopes.distance_bias[:] = np.bincount(np.maximum(self._distance, 0).ravel(), slopes.scores.ravel())
+        return self._gradient
+
+    def _add_output_slopes(
+        self, work: _Workspace, back: SimpleNamespace, targets: np.ndarray, shares: np.ndarray
+    ) -> None:
+        """Go back through the last two layers, and leave the slopes of ``mixed`` in its place."""
+        d_logits, hidden, mixed = work.odds.blocks, work.hidden.blocks, work.mixed.blocks
+        np.divide(shares, work.odds.all @ self._sum, out=work.scales.all[:, 0])
+        d_logits *= np.matmul(work.scales.blocks, self._spread_first, out=work.spread_scales.blocks)
+        d_logits.ravel()[work.first_cells + targets] -= shares
+        _add_all(self._slopes.output, hidden.mT @ d_logits)
+        is_active = hidden > 0
+        d_hidden = np.matmul(d_logits, back.output, out=hidden)
+        d_hidden *= is_active
+        _add_all(self._slopes.expand, mixed.mT @ d_hidden)
+        np.matmul(d_hidden, back.expand, out=mixed)
+
+    def _add_attention_slopes(self, work: _Workspace, back: SimpleNamespace, inputs: np.ndarray) -> None:
+        """Go on from the slopes of ``mixed`` to the embeddings. Once it is read, ``gathered`` is spare room."""
+        slopes, d_embedded, spare = self._slopes, work.mixed, work.gathered
+        attention, d_scores = work.attention.windows, work.d_scores.windows
+        _add_all(slopes.projections[2], work.gathered.blocks.mT @ d_embedded.blocks)
+        np.matmul(d_embedded.blocks, back.value, out=spare.blocks)
+        np.matmul(spare.windows, work.across, out=d_scores)
+        d_values = np.matmul(attention.mT, spare.windows, out=work.across.reshape(spare.windows.shape))
+        np.multiply(d_scores, attention, out=work.weighted.windows)
+        np.matmul(work.weighted.blocks, self._spread_sum, out=work.sums.blocks)
+        d_scores -= work.sums.windows
+        d_scores *= attention
+
+        np.matmul(d_scores, work.embedded.windows, out=spare.windows)
+        _add_all(slopes.match, work.embedded.blocks.mT @ spare.blocks)
+        d_embedded.blocks += np.matmul(spare.blocks, back.match, out=work.embedded.blocks)
+        work.wanted.windows *= 1 / _TO_BASE_2
+        d_embedded.windows += np.matmul(d_scores.mT, work.wanted.windows, out=spare.windows)
+        d_embedded.windows += d_values
+        _add_all(slopes.scores, d_scores)
+        addends = d_embedded.all.ravel().view(self._embedding_slopes.dtype)
+        np.add.at(self._embedding_slopes, self._cells.take(inputs, axis=0).ravel(), addends)
+
+
+def _aligned(values: np.ndarray) -> np.ndarray:
+    """A copy that starts on a cache line, so that no vector load straddles two."""
+    memory = np.empty(values.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    copy = np.ndarray(values.shape, values.dtype.type, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
+    copy[:] = values
+    return copy
+
+
+def _to_powers_of_two(blocks: np.ndarray) -> None:
+    # Finding the extremes costs less than clipping. That is vectorised against an array, but not against a scalar.
+    if blocks.max() > _MAX_LOGIT:
+        np.minimum(blocks, np.full_like(blocks[0], _MAX_LOGIT), out=blocks)
+    if blocks.min() < -_MAX_LOGIT:
+        np.maximum(blocks, np.full_like(blocks[0], -_MAX_LOGIT), out=blocks)
+    np.exp2(blocks, out=blocks)
+
+
+def _add_all(total: np.ndarray, addends: np.ndarray) -> None:
+    """Add them one after the other, so that rounding does not depend on the chunks. The first is overwritten."""
+    addends[0] += total
+    np.add.reduce(addends, out=total)
+
+
+def _move_average(average: np.ndarray, latest: np.ndarray, rate: float) -> None:
+    """Move a running average towards ``latest``, which is overwritten."""
+    # The tiny term keeps the averages of unused embeddings from decaying into slow subnormal numbers.
+    latest += 1e-20
+    latest -= average
+    latest *= rate
+    average += latest

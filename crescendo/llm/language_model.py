@@ -43,9 +43,10 @@ class LanguageModel:
         """A model with random weights for subwords with these corpus counts."""
         counts = counts + 0.01
         by_rank = np.argsort(-counts, kind="stable")
-        input_of = np.full(len(counts), _RARE, np.intp)
+        input_of = np.full(len(counts), _RARE, np.min_scalar_type(shape.inputs))
         input_of[by_rank[: shape.inputs - 2]] = np.arange(2, shape.inputs)[: len(counts)]
-        class_of, mass, start = np.empty(len(counts), np.intp), np.cumsum(counts[by_rank]), 0
+        class_of = np.empty(len(counts), np.min_scalar_type(shape.classes))
+        mass, start = np.cumsum(counts[by_rank]), 0
         for band in range(shape.classes):
             before, bands_left = mass[start] - counts[by_rank[start]], shape.classes - band
             class_of[by_rank[start:]] = band
@@ -64,22 +65,20 @@ class LanguageModel:
         inputs, targets, is_token = self.blocks(texts, self.shape.window // 2)
         context = np.roll(inputs, 1, axis=0)
         context[inputs[:, 0] == _START] = _START
-        windows, logs = np.hstack([context, inputs]), np.empty(targets.shape)
-        for start in range(0, len(windows), _WINDOWS_PER_BATCH):
-            batch = slice(start, start + _WINDOWS_PER_BATCH)
-            logs[batch] = network.log_probabilities(windows[batch], targets[batch])
+        logs = network.log_probabilities(np.hstack([context, inputs]), targets)
         return texts.sums(logs[is_token] + self.log_share[texts.values]) / np.log(10)
 
     def blocks(self, texts: Ragged, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Cut each text into rows of ``length``: the previous token's input id, the class, and what is no padding."""
         padded = -(-texts.sizes // length) * length
         starts = np.cumsum(padded) - padded
-        places = ranges(starts, texts.sizes)
-        ids, is_token = np.zeros(padded.sum(), np.intp), np.zeros(padded.sum(), bool)
-        ids[places], is_token[places] = texts.values, True
-        inputs = self.input_of[np.roll(ids, 1)]
+        is_token = np.ones(padded.sum(), bool)
+        is_token[ranges(starts + texts.sizes, padded - texts.sizes)] = False
+        ids = np.zeros(len(is_token), np.intp)
+        ids[is_token] = texts.values
+        inputs = np.roll(self.input_of.take(ids), 1)
         inputs[starts[padded > 0]] = _START
-        return inputs.reshape(-1, length), self.class_of[ids].reshape(-1, length), is_token.reshape(-1, length)
+        return inputs.reshape(-1, length), self.class_of.take(ids).reshape(-1, length), is_token.reshape(-1, length)
 
 
 def train_language_model(encoded: DataFrame, vocabulary_size: int, shape: Shape, seed: int = 0) -> LanguageModel:
@@ -126,6 +125,6 @@ def _train(batches: Iterator[Ragged], model: LanguageModel, rate: float, seed: i
         shuffled = random.permutation(len(inputs))
         for start in range(0, len(shuffled), _WINDOWS_PER_BATCH):
             batch = shuffled[start : start + _WINDOWS_PER_BATCH]
-            network.learn(inputs[batch], targets[batch], is_token[batch], rate)
+            network.learn(*(rows.take(batch, axis=0) for rows in (inputs, targets, is_token)), rate)
         tokens += len(texts.values)
     return np.append(network.weights.astype(np.float64), 1) * tokens

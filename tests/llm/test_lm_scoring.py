@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from math import log10
@@ -12,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crescendo.llm import queries
+from crescendo.llm import attention, queries
 from crescendo.llm.attention import Network, Shape
 from crescendo.llm.batches import Ragged
 from crescendo.llm.language_model import LanguageModel
@@ -49,6 +50,40 @@ def test_gradients_match_finite_differences():
     np.testing.assert_allclose(Network(TINY, weights).gradient(windows, targets, counts), numerical, atol=1e-7)
 
 
+def test_batches_reuse_their_working_arrays():
+    shape, draw = Shape(), np.random.default_rng(0)
+    windows, targets = draw.integers(shape.inputs, size=(256, 16)), draw.integers(shape.classes, size=(256, 16))
+    network = Network(shape, shape.initial_weights(0))
+    for step in (
+        lambda: network.learn(windows, targets, targets > 0, 0.01),
+        lambda: network.log_probabilities(windows, targets),
+    ):
+        step()
+        tracemalloc.start()
+        step()
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < targets.size * shape.classes * network.weights.itemsize / 2
+
+
+@pytest.mark.parametrize("width", [3, 6])
+def test_a_batch_in_chunks_agrees_with_its_windows_one_by_one(width, monkeypatch):
+    shape, draw = Shape(inputs=9, classes=4, window=4, width=width, hidden=5), np.random.default_rng(0)
+    weights = draw.normal(0, 0.6, len(shape.initial_weights(0)))
+    windows, targets, counts = draw.integers(9, size=(6, 4)), draw.integers(4, size=(6, 4)), draw.random((6, 4)) < 0.8
+
+    def one_by_one(at: np.ndarray) -> np.ndarray:
+        return np.vstack([Network(shape, at).log_probabilities(windows[[row]], targets[[row]]) for row in range(6)])
+
+    steps = 1e-6 * np.eye(len(weights))
+    numerical = [(one_by_one(weights - step) - one_by_one(weights + step))[counts].mean() / 2e-6 for step in steps]
+    for chunk_targets in (8, 16):
+        monkeypatch.setattr(attention, "_CHUNK_TARGETS", chunk_targets)
+        network = Network(shape, weights)
+        np.testing.assert_allclose(network.gradient(windows, targets, counts), numerical, atol=1e-7)
+        np.testing.assert_allclose(network.log_probabilities(windows, targets), one_by_one(weights), rtol=1e-12)
+
+
 def test_overlapping_windows_score_each_token_once_from_its_own_past():
     model = LanguageModel.untrained(np.arange(12.0) ** 2, TINY)
     ids = np.random.default_rng(1).integers(12, size=9)
