@@ -81,38 +81,45 @@ class _Tops:
 
     @property
     def record(self) -> np.dtype:
-        bins = ("bins", np.min_scalar_type(self.splitter.n_bins - 1), (len(self.edges),))
+        bins = ("bins", self.splitter.bin_type, (len(self.edges),))
         return np.dtype([("row", "<i8"), ("label", "<f8"), bins])
 
     def binned(self, batch: pa.RecordBatch) -> np.ndarray:
         rows = np.zeros(len(batch), self.record)
         for field in {"row", "label"} & set(batch.schema.names):
             rows[field] = batch[field].to_numpy()
-        for feature, (edges, values) in enumerate(zip(self.edges, _matrix(batch[VECTOR]).T)):
+        for feature, (edges, values) in enumerate(zip(self.edges, feature_matrix(batch[VECTOR]).T)):
             rows["bins"][:, feature] = np.searchsorted(edges, values)
         return rows
 
-    def draws(self, tree: int, rows: np.ndarray) -> np.ndarray:
+    def draws(self, tree: int, numbers: np.ndarray) -> np.ndarray:
         """How often a tree's bootstrap draws each row. It is a hash of the row's number, alike in every task."""
-        mixed = rows["row"].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         mixed += np.random.SeedSequence([self.seed % 2**64, tree]).generate_state(1, np.uint64)
         for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
             mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
         return np.searchsorted(_POISSON_SHARES, mixed / 2.0**64).astype(float)
 
-    def reached(self, tree: int, rows: np.ndarray) -> np.ndarray:
-        return self.splitter.leaves(np.array([node.split for node in self.trees[tree]]), rows["bins"])
+    def reached(self, tree: int, columns: np.ndarray) -> np.ndarray:
+        return self.splitter.leaves_by_column(np.array([node.split for node in self.trees[tree]]), columns)
 
     def members(self, bundle: int | None, rows: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """Each tree and node of one bundle or of all, with the positions of the rows that reach it."""
+        columns = _columns(rows)
         for tree, top in enumerate(self.trees):
             if nodes := [at for at, node in enumerate(top) if node.split == LEAF and bundle in (None, node.bundle)]:
-                reached = self.reached(tree, rows)
+                reached = self.reached(tree, columns)
                 yield from ((tree, node, np.flatnonzero(reached == node)) for node in nodes)
 
     def votes(self, bundle: int | None, branches: Mapping[tuple[int, int], Any], rows: np.ndarray) -> np.ndarray:
         """Each row's sum of the votes of one bundle or of all."""
         votes = np.zeros(len(rows), np.int64)
+        if bundle is None and not branches:
+            columns = _columns(rows)
+            for tree, top in enumerate(self.trees):
+                by_node = np.rint([node.mean * self.vote_scale for node in top]).astype(np.int64)
+                votes += by_node.take(self.reached(tree, columns))
+            return votes
         for tree, node, at in self.members(bundle, rows):
             mean = self.trees[tree][node].mean
             if (tree, node) in branches:
@@ -137,12 +144,7 @@ class LargeForest:
         """Grow each tree on its own bootstrap draw, with all features open to every split."""
         if min(options["n_estimators"], options["min_samples_leaf"], options["max_bins"] - 1) < 1:
             raise ValueError("A forest needs at least one tree, one row per leaf and two bins")
-        label = F.col(examples.label).cast("double")
-        low, high = examples.layout.agg(F.min(label), F.max(label)).first()
-        if not math.isfinite(high - low):
-            raise ValueError("A forest needs finite labels")
-        scaled = (label - (low + high) / 2) / ((high - low) / 2 or 1.0)
-        rows = examples.layout.select(F.monotonically_increasing_id().alias("row"), scaled.alias("label"), VECTOR)
+        rows, label_range = scaled_rows(examples)
         tops = _Tops(
             Splitter(options["max_bins"], options["min_samples_leaf"]),
             options["seed"],
@@ -153,7 +155,7 @@ class LargeForest:
         _grow_tops(binned, tops, options["max_depth"])
         _assign_bundles(rows.sparkSession, tops)
         branches = checkpoint(_grow_branches(binned, tops, options["max_depth"]))
-        return cls(tops, branches, [low, high], *_depth_and_importances(tops, branches))
+        return cls(tops, branches, label_range, *_depth_and_importances(tops, branches))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``y_pred`` to packed rows; null for those that lack a feature."""
@@ -212,12 +214,28 @@ class LargeForest:
         return rows.withColumn("_votes", F.when(has_all_features(), votes(usable)))
 
 
+def scaled_rows(examples: Examples) -> tuple[DataFrame, list[float]]:
+    """The numbered examples with labels scaled to between -1 and 1, and the range that the labels had."""
+    label = F.col(examples.label).cast("double")
+    low, high = examples.layout.agg(F.min(label), F.max(label)).first()
+    if not math.isfinite(high - low):
+        raise ValueError("Trees need finite labels")
+    scaled = (label - (low + high) / 2) / ((high - low) / 2 or 1.0)
+    rows = examples.layout.select(F.monotonically_increasing_id().alias("row"), scaled.alias("label"), VECTOR)
+    return rows, [low, high]
+
+
+def sampled_values(rows: DataFrame, min_size: int, seed: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each feature's distinct finite values and their counts, in a sample to take the edges of bins from."""
+    sample = rows.orderBy(F.xxhash64("row", F.lit(seed)), "row").limit(max(_EDGE_SAMPLE, min_size)).toArrow()
+    columns = feature_matrix(sample[VECTOR].combine_chunks()).T
+    return [np.unique(column[np.isfinite(column)], return_counts=True) for column in columns]
+
+
 def _bin_edges(rows: DataFrame, n_bins: int, seed: int) -> list[list[float]]:
     """For each feature, the points between its values that divide them into bins of about equal size."""
-    sample = rows.orderBy(F.xxhash64("row", F.lit(seed)), "row").limit(max(_EDGE_SAMPLE, n_bins)).toArrow()
     edges = []
-    for column in _matrix(sample[VECTOR].combine_chunks()).T:
-        values, counts = np.unique(column[np.isfinite(column)], return_counts=True)
+    for values, counts in sampled_values(rows, n_bins, seed):
         between = values[:-1] / 2 + values[1:] / 2
         if len(values) > n_bins:
             ends = np.searchsorted(np.cumsum(counts), np.arange(1, n_bins) * counts.sum() / n_bins)
@@ -274,16 +292,18 @@ def _best_splits(
 
     def count(batches: Batches) -> Batches:
         held = _records(tops, (block for batch in batches for block in batch["block"]))
+        numbers, labels, bins = (np.ascontiguousarray(held[name]) for name in ("row", "label", "bins"))
+        columns = _columns(held)
         for tree, children in families.items():
-            draws = tops.draws(tree, held)
-            drawn, draws = held.compress(draws > 0), draws[draws > 0]
-            reached = tops.reached(tree, drawn)
+            reached = tops.reached(tree, columns)
             for parent, (lighter, *_) in children.items():
-                if len(at := np.flatnonzero(reached == lighter)):
-                    own = drawn.take(at)
-                    amounts = np.stack([draws[at], draws[at] * own["label"]])
-                    left = tops.splitter.left_totals(own["bins"], amounts, np.zeros_like(at))
-                    yield _one_row(tree=tree, node=parent, first_row=held["row"][0], totals=left.tobytes())
+                members = np.flatnonzero(reached == lighter)
+                draws = tops.draws(tree, numbers.take(members))
+                if len(drawn := np.flatnonzero(draws > 0)):
+                    at, draws = members.take(drawn), draws.take(drawn)
+                    amounts = np.stack([draws, draws * labels.take(at)])
+                    left = tops.splitter.left_totals(bins.take(at, axis=0), amounts, np.zeros_like(at))
+                    yield _one_row(tree=tree, node=parent, first_row=numbers[0], totals=left.tobytes())
 
     def choose(parts: pa.Table) -> pa.Table:
         tree, parent, chosen = parts["tree"][0].as_py(), parts["node"][0].as_py(), []
@@ -321,11 +341,11 @@ def _dealt(binned: DataFrame, tops: _Tops, to_fit: bool) -> DataFrame:
 
     def deal(batches: Batches) -> Batches:
         for block in (_records(tops, [stored]) for batch in batches for stored in batch["block"]):
-            targets = np.empty((len(block), len(tops.trees)), np.int32)
+            targets, columns = np.empty((len(block), len(tops.trees)), np.int32), _columns(block)
             for tree, top in enumerate(tops.trees):
                 bundles = np.array([-1 if to_fit and not node.is_branch else node.bundle for node in top])
-                is_wanted = not to_fit or tops.draws(tree, block) > 0
-                targets[:, tree] = np.where(is_wanted, bundles[tops.reached(tree, block)], -1)
+                is_wanted = not to_fit or tops.draws(tree, block["row"]) > 0
+                targets[:, tree] = np.where(is_wanted, bundles[tops.reached(tree, columns)], -1)
             # Bundles count up along the trees, so a row meets a new one wherever their running maximum rises.
             at, trees = np.nonzero(np.diff(np.maximum.accumulate(targets, axis=1), prepend=-1))
             order = np.argsort(targets[at, trees], kind="stable")
@@ -345,7 +365,7 @@ def _grow_branches(binned: DataFrame, tops: _Tops, max_depth: int) -> DataFrame:
         held.clear()
         block = block.take(np.argsort(block["row"]))
         for tree, node, at in tops.members(bundle, block):
-            top, draws = tops.trees[tree][node], tops.draws(tree, block.take(at))
+            top, draws = tops.trees[tree][node], tops.draws(tree, block["row"][at])
             if top.is_branch and len(drawn := at[draws > 0]):
                 splits, means, gains, depth = tops.splitter.grow(
                     block["bins"][drawn], block["label"][drawn], draws[draws > 0], max_depth - top.depth
@@ -384,7 +404,12 @@ def _records(tops: _Tops, blocks: Iterable[pa.Scalar]) -> np.ndarray:
     return np.frombuffer(b"".join(block.as_buffer() for block in blocks), tops.record)
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
+def _columns(rows: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(rows["bins"].T)
+
+
+def feature_matrix(vectors: pa.Array) -> np.ndarray:
+    """Packed features as a matrix with one line per row."""
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 

@@ -32,6 +32,11 @@ class Splitter:
     n_bins: int
     min_leaf: int
 
+    @property
+    def bin_type(self) -> np.dtype:
+        """The smallest type that holds a bin."""
+        return np.min_scalar_type(self.n_bins - 1)
+
     def leaves(self, tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
         """The node in which each row ends."""
         left, (features, cuts) = 2 * np.cumsum(tree != LEAF) - 1, np.divmod(tree, self.n_bins)
@@ -41,6 +46,17 @@ class Splitter:
             nodes[moving] = left[at] + (bins[moving, features[at]] > cuts[at])
         return nodes
 
+    def leaves_by_column(self, tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """``leaves`` for bins with one line per feature. A small tree tries each split on all rows, which is faster."""
+        if len(tree) > np.iinfo(np.uint8).max:
+            return self.leaves(tree, columns.T)
+        nodes = np.zeros(columns.shape[1], np.uint8)
+        for number, node in enumerate(np.flatnonzero(tree != LEAF).tolist()):
+            feature, cut = divmod(int(tree[node]), self.n_bins)
+            steps = (columns[feature] > cut).view(np.uint8) + (2 * number + 1 - node)
+            nodes += steps * (nodes == node).view(np.uint8)
+        return nodes
+
     def left_totals(self, bins: np.ndarray, amounts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The amounts that each split of each node would send left. ``nodes`` count up from 0."""
         offsets, width = np.arange(bins.shape[1]) * self.n_bins, bins.shape[1] * self.n_bins

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crescendo.models.base import SEED, Model
+from crescendo.models.large_boosting import MAX_BOOSTING_DEPTH, LargeBoosting
 from crescendo.models.large_forest import MAX_SHALLOW_DEPTH, LargeForest
 from crescendo.models.shapley import Leaf, tree_leaves
 from crescendo.models.spark_ml import fit_estimator, with_output
@@ -22,6 +23,7 @@ from crescendo.sources.storage import child
 MAX_DEPTH = 30
 
 SMALL_FOREST_ROWS_SETTING = "spark.crescendo.smallForestRows"
+SMALL_BOOSTING_ROWS_SETTING = "spark.crescendo.smallBoostingRows"
 
 # Tasks exchange a histogram per node and feature: each level doubles that cost, and deep trees get fewer bins.
 _TREE_DEFAULTS = {"n_estimators": 100, "min_samples_leaf": 1, "seed": SEED}
@@ -163,19 +165,57 @@ class ForestRegressor(TreeRegressor):
 
 
 class BoostedRegressor(TreeRegressor):
-    """Shallow regression trees, each fitted to the errors of those before it."""
+    """Shallow regression trees, each fitted to the errors of those before it.
+
+    With more than ``smallBoostingRows`` rows, all of them in every round, and a depth limit up to
+    ``MAX_BOOSTING_DEPTH``, it is a ``LargeBoosting``: the same method as Spark ML's, with bins from another sample.
+    """
 
     name = "gradient_boosting_regressor"
     defaults = BOOSTING_DEFAULTS
     importance_kind = "gain"
     fitted_type = regression.GBTRegressionModel
+    large: LargeBoosting | None = None
+
+    def saved_leaves(self, spark: SparkSession, folder: str) -> list[Leaf]:
+        """A ``LargeBoosting`` holds its leaves itself."""
+        return self.large.leaves() if self.large else super().saved_leaves(spark, folder)
 
     def _estimator(self) -> Estimator:
         return regression.GBTRegressor(**boosting_settings(self._options))
 
+    def _depth(self) -> int:
+        return self.large.depth if self.large else super()._depth()
+
+    def _fit(self, examples: Examples) -> None:
+        few_rows = int(examples.rows.sparkSession.conf.get(SMALL_BOOSTING_ROWS_SETTING, "200000"))
+        is_shallow = 0 < self._options["max_depth"] <= MAX_BOOSTING_DEPTH
+        if examples.n > few_rows and is_shallow and self._options["subsample"] == 1:
+            self.large = LargeBoosting.fit(examples, self._options)
+            self.middle = self.large.middle
+        else:
+            self.large = None
+            super()._fit(examples)
+
+    def _predict(self, rows: DataFrame) -> DataFrame:
+        return self.large.predict(rows) if self.large else super()._predict(rows)
+
+    def _importances(self) -> Sequence[float]:
+        return self.large.importances if self.large else super()._importances()
+
+    def _save_fit(self, folder: str) -> dict[str, Any]:
+        return {"large": self.large.document()} if self.large else super()._save_fit(folder)
+
+    def _load_fit(self, fit: dict[str, Any], folder: str) -> None:
+        if "large" in fit:
+            self.large = LargeBoosting.load(fit["large"], self._options)
+            self.middle = self.large.middle
+        else:
+            super()._load_fit(fit, folder)
+
 
 class DeepBoostedRegressor(BoostedRegressor):
-    """Spark ML boosting with XGBoost's default depth and learning rate, and no penalty on leaves."""
+    """Boosting with XGBoost's default depth and learning rate, and no penalty on leaves."""
 
     name = "xgboost"
     defaults = {**BOOSTING_DEFAULTS, "max_depth": 6, "max_bins": 32, "learning_rate": 0.3}

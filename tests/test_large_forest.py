@@ -62,6 +62,14 @@ def test_every_node_takes_the_split_with_the_least_squared_error(min_leaf, max_d
     assert saved.sum() == pytest.approx(error(nodes[0][0]) - sum(map(error, leaves)))
 
 
+@pytest.mark.parametrize("max_depth", [0, 3, 7, 30])
+def test_rows_reach_the_same_leaves_by_column(max_depth):
+    rng, splitter = np.random.default_rng(2), Splitter(8, 1)
+    bins = rng.integers(0, 8, (2000, 4), np.uint8)
+    tree, *_ = splitter.grow(bins, bins.sum(axis=1) / 28, np.ones(2000), max_depth)
+    np.testing.assert_array_equal(splitter.leaves_by_column(tree, bins.T), splitter.leaves(tree, bins))
+
+
 def test_a_deep_forest_is_grown_and_saved_in_bounded_branches(spark, examples, limits, tmp_path):
     limits(group_rows=150)
     model = deep_forest().fit(examples)
