@@ -11,6 +11,7 @@ from math import e, gcd, log2, prod
 from types import SimpleNamespace
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # Logits are taken to base 2, which is faster, and clipped, which saves a pass to find each row's maximum.
 _TO_BASE_2 = log2(e)
@@ -19,6 +20,9 @@ _MAX_LOGIT = 50
 # Products of such narrow matrices run about twice as fast in blocks of rows that stay in the first-level cache.
 _BLOCK_ROWS = 128
 
+# NumPy copies an operand that repeats after fewer values than this.
+_STRIP_VALUES = 8192
+
 # A batch goes through the network in chunks of this many targets, whose arrays stay in the second-level cache.
 _CHUNK_TARGETS = 2048
 _CACHE_LINE_BYTES = 64
@@ -59,39 +63,87 @@ class Shape:
 
     def views(self, flat: np.ndarray) -> SimpleNamespace:
         """The parameters by name, sharing their memory with the flat vector."""
-        ends = np.cumsum([prod(size) for size in self.layout().values()])
-        parts = zip(self.layout().items(), np.split(flat, ends[:-1]))
-        return SimpleNamespace(**{name: part.reshape(size) for (name, size), part in parts})
+        return _views(flat, self.layout())
 
 
 class _Rows:
-    """A working array with one row per position, seen by window, by block and as a whole."""
+    """A working array with one row per position, seen by window, by block, by strip and as a whole."""
 
-    def __init__(self, count: int, positions: int, length: int, dtype: np.dtype):
-        self.windows = _aligned(np.zeros((count, positions, length), dtype))
-        self.blocks = self.windows.reshape(-1, gcd(count * positions, _BLOCK_ROWS), length)
-        self.all = self.windows.reshape(-1, length)
+    def __init__(self, windows: np.ndarray):
+        count, positions, length = windows.shape
+        self.windows = windows
+        self.blocks = windows.reshape(-1, gcd(count * positions, _BLOCK_ROWS), length)
+        self.strips = windows.reshape(-1, gcd(count, max(_STRIP_VALUES // windows[0].size, 1)), positions, length)
+        self.all = windows.reshape(-1, length)
 
 
 class _Workspace:
-    """The arrays for a chunk of ``count`` windows, which one chunk after the other overwrites."""
-
-    def __init__(self, shape: Shape, count: int, scored: int, dtype: np.dtype):
-        def rows(length: int, number: int) -> list[_Rows]:
-            return [_Rows(count, scored, length, dtype) for _ in range(number)]
-
-        self.size = (count, scored)
-        self.embedded = _Rows(count, shape.window, shape.width, dtype)
-        self.across = _aligned(self.embedded.windows.mT)
-        self.wanted, self.gathered, self.mixed = rows(shape.width, 3)
-        self.own = self.embedded if scored == shape.window else _Rows(count, scored, shape.width, dtype)
-        self.attention, self.sums, self.d_scores, self.weighted = rows(shape.window, 4)
-        self.odds, self.spread_scales = rows(shape.classes, 2)
-        self.hidden, self.scales = (_Rows(count, scored, length, dtype) for length in (shape.hidden, 2))
-        self.zeros = _aligned(self.hidden.blocks[0])
+    """The arrays for a chunk of ``count`` windows, which one chunk after the other overwrites.
+
+    Each window starts ``step`` inputs after the one before, and shares the others with it.
+    """
+
+    def __init__(self, shape: Shape, count: int, scored: int, step: int, dtype: np.dtype):
+        def zeros(*size: int) -> np.ndarray:
+            return _aligned(np.zeros(size, dtype))
+
+        def rows(length: int) -> _Rows:
+            return _Rows(zeros(count, scored, length))
+
+        def borrowed(memory: np.ndarray, length: int, place: int = 0) -> _Rows:
+            return _Rows(memory[place * length : (place + 1) * length].reshape(count, scored, length))
+
+        self.size = (count, scored, step)
+        inputs = (count - 1) * step + shape.window
+        self.tiles = zeros(-(-inputs // shape.window), shape.window, shape.width)
+        self.inputs = self.tiles.reshape(-1, shape.width)[:inputs]
+        self.embedded = sliding_window_view(self.inputs, shape.window, axis=0)[::step].mT
+        if step == shape.window:
+            self.across = self.tiles_across = zeros(count, shape.width, shape.window)
+        else:
+            across = zeros(shape.width, len(self.tiles), shape.window)
+            self.tiles_across = across.swapaxes(0, 1)
+            across = across.reshape(shape.width, -1)[:, :inputs]
+            self.across = sliding_window_view(across, shape.window, axis=1)[:, ::step].swapaxes(0, 1)
+        self.has_gaps = step > scored
+        after_context = self.inputs[shape.window - scored :]
+        self.own = rows(shape.width) if self.has_gaps else _Rows(after_context.reshape(count, scored, shape.width))
+        self.wanted, self.gathered, self.mixed = (rows(shape.width) for _ in range(3))
+        self.attention, self.hidden, self.scales = map(rows, (shape.window, shape.hidden, 2))
+
+        # Arrays that are never needed at the same time share their memory, and so their place in the cache.
+        memory = zeros(max(shape.classes, 3 * shape.window), count * scored)
+        self.odds = borrowed(memory, shape.classes)
+        self.sums, self.d_scores, self.weighted = (borrowed(memory, shape.window, place) for place in range(3))
+        halves = gcd(len(self.odds.blocks), 2)
+        self.halves = list(zip(np.split(self.odds.blocks, halves), np.split(self.scales.blocks, halves)))
+        memory, half = zeros(max(shape.classes, shape.hidden), count * scored), self.halves[0][0]
+        self.spread_scales = memory.ravel()[: half.size].reshape(half.shape)
+        self.is_active = borrowed(memory, shape.hidden).strips.view(f"u{dtype.itemsize}")
+
+        self.zeros, self.ones = _strip_of(self.hidden.strips, 0), _strip_of(self.is_active, 1)
+        self.bias, self.lowest_logits = _strip_of(self.attention.strips, 0), _strip_of(self.odds.strips, -_MAX_LOGIT)
+        # Clipping also masks: a position that lies ahead gets a weight that is lost in rounding beside any other.
+        is_visible, masked = np.tri(shape.window, dtype=bool)[-scored:], -_MAX_LOGIT - np.finfo(dtype).nmant - 2
+        self.lowest_scores = _strip_of(self.attention.strips, np.where(is_visible, -_MAX_LOGIT, masked))
+        self.highest_scores = _strip_of(self.attention.strips, np.where(is_visible, _MAX_LOGIT, masked))
         self.first_cells = np.arange(count * scored) * shape.classes
 
 
+class _Totals:
+    """Slopes that are added up block by block, one after the other, so that rounding does not depend on the chunks."""
+
+    def __init__(self, shape: Shape, blocks: int, dtype: np.dtype):
+        square = (shape.width, shape.width)
+        layout = {name: shape.layout()[name] for name in ("expand", "output")} | {"value": square, "match": square}
+        self._addends = _aligned(np.zeros((blocks, sum(map(prod, layout.values()))), dtype))
+        self.flat = _aligned(self._addends[0])
+        self.by_block, self.sums = _views(self._addends, layout), _views(self.flat, layout)
+
+    def add_blocks(self) -> None:
+        _add_all(self.flat, self._addends)
+
+
 class Network:
     """The network with given weights. ``windows`` are rows of input ids, and ``targets`` the classes to predict.
 
@@ -102,28 +154,33 @@ class Network:
         self.shape, self.weights = shape, _aligned(weights)
         self._momentum, self._energy, self._gradient, self._step = (_aligned(np.zeros_like(weights)) for _ in range(4))
         self._parts, self._slopes = shape.views(self.weights), shape.views(self._gradient)
-        self._work, self._steps = None, 0
+        self._work, self._totals, self._steps = None, None, 0
+        self._query, self._key, self._value = self._parts.projections
+        self._match, self._output = _aligned(self._value), _aligned(self._parts.output)
+        forward = {"output": self._output, "expand": self._parts.expand, "value": self._value, "match": self._match}
+        self._back = SimpleNamespace(**{name: _aligned(matrix.T) for name, matrix in forward.items()})
         # Read as complex numbers, an embedding's slopes are added two at a time.
         cell_type = weights.dtype if shape.width % 2 else np.result_type(weights, np.complex64)
         self._embedding_slopes = self._slopes.embedding.ravel().view(cell_type)
-        self._cells = np.arange(len(self._embedding_slopes)).reshape(shape.inputs, -1)
-        self._distance = np.subtract.outer(np.arange(shape.window), np.arange(shape.window))
-        self._is_visible = (self._distance >= 0).astype(weights.dtype)
-        # On such short rows, products with these are faster than ``sum`` and than broadcasting. They give each row's
-        # sum, that sum in all its places, and the first of two values in the places of all classes.
+        # NumPy gathers rows of up to 32 bytes several times faster than longer ones, so embeddings come in pieces.
+        self._pieces = self._parts.embedding.reshape(-1, gcd(shape.width, 32 // weights.itemsize))
+        self._pieces_of = np.arange(len(self._pieces)).reshape(shape.inputs, -1)
+        self._cells = np.arange(len(self._embedding_slopes)).reshape(len(self._pieces), -1)
+        self._distance = np.subtract.outer(np.arange(shape.window), np.arange(shape.window)).clip(0)
+        # On such short rows, products with these are faster than ``sum``, broadcasting and transposing. They give each
+        # row's sum, that sum in all its places, the first of two values in the places of all classes, and a copy.
         self._sum = np.ones(shape.classes, weights.dtype)
-        self._spread_sum = _aligned(np.ones_like(self._is_visible))
+        self._spread_sum = _aligned(np.ones((shape.window, shape.window), weights.dtype))
         self._spread_first = _aligned(np.eye(2, 1, dtype=weights.dtype) * self._sum)
+        self._identity = _aligned(np.eye(shape.window, dtype=weights.dtype))
 
     def log_probabilities(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural-log probability of each target, for any number of windows."""
-        terms, shares = self._terms(windows, targets.shape[1]), np.empty(targets.shape, self.weights.dtype)
-        for start in range(0, len(windows), terms.chunk_size):
-            chunk = slice(start, start + terms.chunk_size)
-            work = self._forward(windows[chunk], terms)
-            odds = work.odds.all
-            np.divide(odds.take(work.first_cells + targets[chunk].ravel()), odds @ self._sum, out=shares[chunk].ravel())
-        return np.log(shares, out=shares)
+        return self._log_probabilities(windows.ravel(), self.shape.window, targets)
+
+    def sliding_log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The same for a window that slides over one run of ids, by as many as a row has targets."""
+        return self._log_probabilities(inputs, targets.shape[1], targets)
 
     def gradient(self, windows: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The gradient of the mean loss of the targets that count. Every position needs a target."""
@@ -140,90 +197,127 @@ class Network:
         scale += 1e-6
         self.weights -= np.divide(np.multiply(self._momentum, unbiased_rate, out=step), scale, out=step)
 
-    def _terms(self, windows: np.ndarray, scored: int) -> SimpleNamespace:
-        """What all chunks of a batch share. Its input ids are checked here, once."""
-        if windows.min(initial=0) < 0 or windows.max(initial=0) >= self.shape.inputs:
+    def _log_probabilities(self, inputs: np.ndarray, step: int, targets: np.ndarray) -> np.ndarray:
+        self._prepare(inputs)
+        scored, shares = targets.shape[1], np.empty(targets.shape, self.weights.dtype)
+        size = max(_CHUNK_TARGETS // scored, 1)
+        for start in range(0, len(targets), size):
+            wanted = targets[start : start + size]
+            if start == 0 or len(wanted) < size:
+                work = self._workspace(len(wanted), scored, step)
+            pieces = self._pieces_of.take(inputs[start * step : start * step + len(work.inputs)], axis=0)
+            sums = self._forward(work, pieces)
+            odds = work.odds.all.take(work.first_cells + wanted.ravel())
+            np.divide(odds, sums, out=shares[start : start + size].ravel())
+        return np.log(shares, out=shares)
+
+    def _prepare(self, inputs: np.ndarray) -> None:
+        """Work out what all chunks of a batch share. Ids that are too large fail when they are looked up."""
+        if inputs.dtype.kind != "u" and inputs.min(initial=0) < 0:
             raise IndexError("An input id has no embedding")
-        query, key, value = self._parts.projections
-        return SimpleNamespace(
-            scored=scored,
-            chunk_size=max(_CHUNK_TARGETS // scored, 1),
-            match=_aligned(query @ key.T * _TO_BASE_2),
-            bias=self._parts.distance_bias[self._distance[-scored:]] * _TO_BASE_2,
-            is_visible=self._is_visible[-scored:],
-            value=value,
-            output=_aligned(self._parts.output * _TO_BASE_2),
-        )
-
-    def _forward(self, windows: np.ndarray, terms: SimpleNamespace) -> _Workspace:
-        """Keys and values are never formed: their projections are applied to the scored positions instead."""
-        if self._work is None or self._work.size != (len(windows), terms.scored):
-            self._work = _Workspace(self.shape, len(windows), terms.scored, self.weights.dtype)
-        work = self._work
-        embedded = self._parts.embedding.take(windows, axis=0, out=work.embedded.windows, mode="clip")
-        if work.own is not work.embedded:
-            work.own.windows[:] = embedded[:, -terms.scored :]
-        work.across[:] = embedded.mT
-        np.matmul(work.own.blocks, terms.match, out=work.wanted.blocks)
+        np.multiply(self._query @ self._key.T, _TO_BASE_2, out=self._match)
+        np.multiply(self._parts.output, _TO_BASE_2, out=self._output)
+
+    def _workspace(self, count: int, scored: int, step: int) -> _Workspace:
+        if self._work is None or self._work.size != (count, scored, step):
+            self._work, self._totals = _Workspace(self.shape, count, scored, step, self.weights.dtype), None
+        self._work.bias[:] = self._parts.distance_bias.take(self._distance[-scored:]) * _TO_BASE_2
+        return self._work
+
+    def _forward(self, work: _Workspace, pieces: np.ndarray) -> np.ndarray:
+        """Fill in the odds of all classes, and return each position's sum of them.
+
+        Keys and values are never formed: their projections are applied to the scored positions instead.
+        """
+        self._pieces.take(pieces, axis=0, out=work.inputs.reshape(*pieces.shape, -1), mode="clip")
+        if work.has_gaps:
+            work.own.windows[:] = work.embedded[:, -work.own.windows.shape[1] :]
+        np.matmul(work.tiles.mT, self._identity, out=work.tiles_across)
+        np.matmul(work.own.blocks, self._match, out=work.wanted.blocks)
 
         attention = np.matmul(work.wanted.windows, work.across, out=work.attention.windows)
-        attention += terms.bias
-        _to_powers_of_two(work.attention.blocks)
-        attention *= terms.is_visible
+        scores = work.attention.strips
+        scores += work.bias
+        np.maximum(scores, work.lowest_scores, out=scores)
+        np.minimum(scores, work.highest_scores, out=scores)
+        np.exp2(scores, out=scores)
         np.matmul(work.attention.blocks, self._spread_sum, out=work.sums.blocks)
         attention /= work.sums.windows
         # Adding and removing 1 turns weights below the precision of their sum into 0. Their products would be
         # subnormal numbers, which are very slow.
         attention += 1
         attention -= 1
-        np.matmul(attention, embedded, out=work.gathered.windows)
-        mixed = np.matmul(work.gathered.blocks, terms.value, out=work.mixed.blocks)
+        np.matmul(attention, work.embedded, out=work.gathered.windows)
+        mixed = np.matmul(work.gathered.blocks, self._value, out=work.mixed.blocks)
         mixed += work.own.blocks
-        hidden = np.matmul(mixed, self._parts.expand, out=work.hidden.blocks)
-        np.maximum(hidden, work.zeros, out=hidden)
-        _to_powers_of_two(np.matmul(hidden, terms.output, out=work.odds.blocks))
-        return work
+        np.matmul(mixed, self._parts.expand, out=work.hidden.blocks)
+        np.maximum(work.hidden.strips, work.zeros, out=work.hidden.strips)
+        # A logit is seldom too large, and then shows in its row's sum.
+        with np.errstate(over="ignore", invalid="ignore"):
+            sums = self._fill_odds(work, capped=False)
+        return sums if sums.max() < 2.0**_MAX_LOGIT else self._fill_odds(work, capped=True)
+
+    def _fill_odds(self, work: _Workspace, capped: bool) -> np.ndarray:
+        np.matmul(work.hidden.blocks, self._output, out=work.odds.blocks)
+        logits = np.maximum(work.odds.strips, work.lowest_logits, out=work.odds.strips)
+        if capped:
+            np.minimum(logits, -work.lowest_logits, out=logits)
+        np.exp2(logits, out=logits)
+        return work.odds.all @ self._sum
 
     def _fill_gradient(self, windows: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        parts, slopes, terms = self._parts, self._slopes, self._terms(windows, self.shape.window)
-        query, key, value = parts.projections
-        transposed = {"output": parts.output.T, "expand": parts.expand.T, "value": value.T, "match": key @ query.T}
-        back = SimpleNamespace(**{name: _aligned(matrix) for name, matrix in transposed.items()})
-        self._gradient.fill(0)
-        slopes.match, slopes.scores = np.zeros_like(terms.match), np.zeros_like(terms.bias)
+        parts, slopes, back, window = self._parts, self._slopes, self._back, self.shape.window
+        self._prepare(windows)
+        back.output[:], back.expand[:], back.value[:] = parts.output.T, parts.expand.T, self._value.T
+        np.matmul(self._key, self._query.T, out=back.match)
         shares = counts * self.weights.dtype.type(1 / counts.sum())
 
-        size = len(windows) if len(windows) % terms.chunk_size else terms.chunk_size
+        size = max(_CHUNK_TARGETS // window, 1)
+        size = len(windows) if len(windows) % size else size
+        work = self._workspace(size, window, window)
+        totals = self._totals = self._totals or _Totals(self.shape, len(work.own.blocks), self.weights.dtype)
+        d_scores = np.zeros((window, window), self.weights.dtype)
+        slopes.embedding.fill(0)
+        totals.flat.fill(0)
         for start in range(0, len(windows), size):
             chunk = slice(start, start + size)
-            work = self._forward(windows[chunk], terms)
-            self._add_output_slopes(work, back, targets[chunk].ravel(), shares[chunk].ravel())
-            self._add_attention_slopes(work, back, windows[chunk].ravel())
-        slopes.projections[:2] = slopes.match @ key, slopes.match.T @ query
-        slopes.distance_bias[:] = np.bincount(np.maximum(self._distance, 0).ravel(), slopes.scores.ravel())
+            pieces = self._pieces_of.take(windows[chunk].ravel(), axis=0)
+            sums = self._forward(work, pieces)
+            self._output_slopes(work, totals.by_block, sums, targets[chunk].ravel(), shares[chunk].ravel())
+            self._attention_slopes(work, totals.by_block, pieces)
+            _add_all(d_scores, work.d_scores.windows)
+            totals.add_blocks()
+        sums = totals.sums
+        np.matmul(sums.match, self._key, out=slopes.projections[0])
+        np.matmul(sums.match.T, self._query, out=slopes.projections[1])
+        slopes.projections[2], slopes.expand[:], slopes.output[:] = sums.value, sums.expand, sums.output
+        slopes.distance_bias[:] = np.bincount(self._distance.ravel(), d_scores.ravel())
         return self._gradient
 
-    def _add_output_slopes(
-        self, work: _Workspace, back: SimpleNamespace, targets: np.ndarray, shares: np.ndarray
+    def _output_slopes(
+        self, work: _Workspace, slopes: SimpleNamespace, sums: np.ndarray, targets: np.ndarray, shares: np.ndarray
     ) -> None:
         """Go back through the last two layers, and leave the slopes of ``mixed`` in its place."""
         d_logits, hidden, mixed = work.odds.blocks, work.hidden.blocks, work.mixed.blocks
-        np.divide(shares, work.odds.all @ self._sum, out=work.scales.all[:, 0])
-        d_logits *= np.matmul(work.scales.blocks, self._spread_first, out=work.spread_scales.blocks)
-        d_logits.ravel()[work.first_cells + targets] -= shares
-        _add_all(self._slopes.output, hidden.mT @ d_logits)
-        is_active = hidden > 0
-        d_hidden = np.matmul(d_logits, back.output, out=hidden)
-        d_hidden *= is_active
-        _add_all(self._slopes.expand, mixed.mT @ d_hidden)
-        np.matmul(d_hidden, back.expand, out=mixed)
-
-    def _add_attention_slopes(self, work: _Workspace, back: SimpleNamespace, inputs: np.ndarray) -> None:
+        np.divide(shares, sums, out=work.scales.all[:, 0])
+        for odds, scales in work.halves:
+            odds *= np.matmul(scales, self._spread_first, out=work.spread_scales)
+        np.subtract.at(d_logits.ravel(), work.first_cells + targets, shares)
+        np.matmul(hidden.mT, d_logits, out=slopes.output)
+        # No activation is negative, so its bits are either 0 or a positive integer. That saves converting a mask.
+        bits = work.hidden.strips.view(work.is_active.dtype)
+        np.minimum(bits, work.ones, out=work.is_active)
+        d_hidden = np.matmul(d_logits, self._back.output, out=hidden)
+        bits *= work.is_active
+        np.matmul(mixed.mT, d_hidden, out=slopes.expand)
+        np.matmul(d_hidden, self._back.expand, out=mixed)
+
+    def _attention_slopes(self, work: _Workspace, slopes: SimpleNamespace, pieces: np.ndarray) -> None:
         """Go on from the slopes of ``mixed`` to the embeddings. Once it is read, ``gathered`` is spare room."""
-        slopes, d_embedded, spare = self._slopes, work.mixed, work.gathered
+        embedded, d_embedded, spare = work.own, work.mixed, work.gathered
         attention, d_scores = work.attention.windows, work.d_scores.windows
-        _add_all(slopes.projections[2], work.gathered.blocks.mT @ d_embedded.blocks)
-        np.matmul(d_embedded.blocks, back.value, out=spare.blocks)
+        np.matmul(work.gathered.blocks.mT, d_embedded.blocks, out=slopes.value)
+        np.matmul(d_embedded.blocks, self._back.value, out=spare.blocks)
         np.matmul(spare.windows, work.across, out=d_scores)
         d_values = np.matmul(attention.mT, spare.windows, out=work.across.reshape(spare.windows.shape))
         np.multiply(d_scores, attention, out=work.weighted.windows)
@@ -231,15 +325,21 @@ class Network:
         d_scores -= work.sums.windows
         d_scores *= attention
 
-        np.matmul(d_scores, work.embedded.windows, out=spare.windows)
-        _add_all(slopes.match, work.embedded.blocks.mT @ spare.blocks)
-        d_embedded.blocks += np.matmul(spare.blocks, back.match, out=work.embedded.blocks)
+        np.matmul(d_scores, embedded.windows, out=spare.windows)
+        np.matmul(embedded.blocks.mT, spare.blocks, out=slopes.match)
+        d_embedded.blocks += np.matmul(spare.blocks, self._back.match, out=embedded.blocks)
         work.wanted.windows *= 1 / _TO_BASE_2
         d_embedded.windows += np.matmul(d_scores.mT, work.wanted.windows, out=spare.windows)
         d_embedded.windows += d_values
-        _add_all(slopes.scores, d_scores)
         addends = d_embedded.all.ravel().view(self._embedding_slopes.dtype)
-        np.add.at(self._embedding_slopes, self._cells.take(inputs, axis=0).ravel(), addends)
+        np.add.at(self._embedding_slopes, self._cells.take(pieces, axis=0).ravel(), addends)
+
+
+def _views(flat: np.ndarray, layout: dict[str, tuple[int, ...]]) -> SimpleNamespace:
+    """Cut the last axis into named parts of the given shapes, without copying."""
+    ends = np.cumsum([prod(size) for size in layout.values()])
+    parts = zip(layout.items(), np.split(flat, ends[:-1], axis=-1))
+    return SimpleNamespace(**{name: part.reshape(*flat.shape[:-1], *size) for (name, size), part in parts})
 
 
 def _aligned(values: np.ndarray) -> np.ndarray:
@@ -250,13 +350,9 @@ def _aligned(values: np.ndarray) -> np.ndarray:
     return copy
 
 
-def _to_powers_of_two(blocks: np.ndarray) -> None:
-    # Finding the extremes costs less than clipping. That is vectorised against an array, but not against a scalar.
-    if blocks.max() > _MAX_LOGIT:
-        np.minimum(blocks, np.full_like(blocks[0], _MAX_LOGIT), out=blocks)
-    if blocks.min() < -_MAX_LOGIT:
-        np.maximum(blocks, np.full_like(blocks[0], -_MAX_LOGIT), out=blocks)
-    np.exp2(blocks, out=blocks)
+def _strip_of(strips: np.ndarray, values: np.ndarray | float) -> np.ndarray:
+    """One strip full of the values. Minimum and maximum are vectorised against an array, but not against a scalar."""
+    return _aligned(np.full_like(strips[0], values))
 
 
 def _add_all(total: np.ndarray, addends: np.ndarray) -> None:

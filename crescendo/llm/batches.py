@@ -145,6 +145,18 @@ def joined_words(text: Ragged, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pc.binary_join(by_text, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
 
+def single_spaced(text: Ragged) -> pa.Array:
+    """All of each text's words, joined by one space."""
+    space = is_space(text.values)
+    # Of a run of white space only the first byte stays, and not even that at either end of a text.
+    is_extra = np.append(True, space)
+    is_extra[text.bounds] = True
+    is_extra = is_extra[:-1] & space
+    data = np.maximum(text.values, space * np.uint8(32))[~is_extra]
+    bounds = text.bounds - np.searchsorted(np.flatnonzero(is_extra), text.bounds)
+    return pc.ascii_rtrim(strings_between(data, bounds), " ")
+
+
 def strings_between(data: np.ndarray, edges: np.ndarray) -> pa.Array:
     """The strings from each byte offset to the next, without copying them."""
     return pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))

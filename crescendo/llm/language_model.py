@@ -61,23 +61,25 @@ class LanguageModel:
         Windows overlap by half and score only their second half, so every token is scored exactly once and sees
         at least half a window of its own text, or all there is.
         """
-        network = Network(self.shape, self.weights)
-        inputs, targets, is_token = self.blocks(texts, self.shape.window // 2)
-        context = np.roll(inputs, 1, axis=0)
-        context[inputs[:, 0] == _START] = _START
-        logs = network.log_probabilities(np.hstack([context, inputs]), targets)
-        return texts.sums(logs[is_token] + self.log_share[texts.values]) / np.log(10)
-
-    def blocks(self, texts: Ragged, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cut each text into rows of ``length``: the previous token's input id, the class, and what is no padding."""
-        padded = -(-texts.sizes // length) * length
-        starts = np.cumsum(padded) - padded
+        half = self.shape.window // 2
+        inputs, targets, is_token = self.blocks(texts, half, lead=half)
+        logs = Network(self.shape, self.weights).sliding_log_probabilities(inputs.ravel(), targets[1:])
+        return texts.sums(logs[is_token[1:]] + self.log_share.take(texts.values)) / np.log(10)
+
+    def blocks(self, texts: Ragged, length: int, lead: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cut each text into rows of ``length``: the previous token's input id, the class, and what is no padding.
+
+        Before each text come ``lead`` places of padding, whose inputs all stand for its start.
+        """
+        padded = -(-(lead + texts.sizes) // length) * length
+        starts = np.cumsum(padded) - padded + lead
+        leading = np.add.outer(starts, np.arange(-lead, 0))
         is_token = np.ones(padded.sum(), bool)
-        is_token[ranges(starts + texts.sizes, padded - texts.sizes)] = False
+        is_token[leading] = is_token[ranges(starts + texts.sizes, padded - lead - texts.sizes)] = False
         ids = np.zeros(len(is_token), np.intp)
         ids[is_token] = texts.values
         inputs = np.roll(self.input_of.take(ids), 1)
-        inputs[starts[padded > 0]] = _START
+        inputs[leading] = inputs[starts[texts.sizes > 0]] = _START
         return inputs.reshape(-1, length), self.class_of.take(ids).reshape(-1, length), is_token.reshape(-1, length)
 
 
@@ -121,10 +123,11 @@ def _train(batches: Iterator[Ragged], model: LanguageModel, rate: float, seed: i
     """The weights after one pass, times the number of its tokens, and then that number."""
     network, random, tokens = Network(model.shape, model.weights), np.random.default_rng(seed), 0
     for texts in batches:
-        inputs, targets, is_token = model.blocks(texts, model.shape.window)
-        shuffled = random.permutation(len(inputs))
+        blocks = model.blocks(texts, model.shape.window)
+        shuffled = random.permutation(len(blocks[0]))
+        inputs, targets, is_token = (rows.take(shuffled, axis=0) for rows in blocks)
         for start in range(0, len(shuffled), _WINDOWS_PER_BATCH):
-            batch = shuffled[start : start + _WINDOWS_PER_BATCH]
-            network.learn(*(rows.take(batch, axis=0) for rows in (inputs, targets, is_token)), rate)
+            batch = slice(start, start + _WINDOWS_PER_BATCH)
+            network.learn(inputs[batch], targets[batch], is_token[batch], rate)
         tokens += len(texts.values)
     return np.append(network.weights.astype(np.float64), 1) * tokens

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from crescendo.llm import batches as arrays
@@ -18,7 +18,7 @@ from crescendo.llm.attention import Shape
 from crescendo.llm.batches import Ragged
 from crescendo.llm.frames import document_id, releasing_shuffles, stored, whole_text
 from crescendo.llm.language_model import LanguageModel, train_language_model
-from crescendo.llm.subwords import BATCH_BYTES, SubwordEncoder, read_vocabulary
+from crescendo.llm.subwords import BATCH_BYTES, SplitTexts, SubwordEncoder, read_vocabulary
 from crescendo.sources.storage import checkpoint
 
 _TALLIES = "doc_id long, held_out boolean, n_words long, n_common long, common_logs double"
@@ -46,20 +46,21 @@ def score_documents(
     rows, and other columns are ignored.
     """
     spark = documents.sparkSession
-    vocabulary = read_vocabulary(spark, vocabulary_path)
+    encoder = SubwordEncoder(read_vocabulary(spark, vocabulary_path))
     texts = documents.select(document_id(), F.coalesce(held_out, F.lit(False)).alias("held_out"), whole_text())
     training = texts.where("NOT held_out")
     with releasing_shuffles(spark):
         counts = training.select("text").mapInArrow(_count_words, "word long, count long")
         counts = checkpoint(counts.groupBy("word").agg(F.sum("count").alias("count")))
     ends = training.count()
-    words, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    common = _commonest(counts, common_words)
+    levels = sorted(counts.groupBy(_level()).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
+    distinct, words = sum(row[1] for row in levels), sum(row[2] for row in levels)
+    common = _commonest(counts, levels, common_words)
 
-    encode = partial(_encode, vocabulary=vocabulary, words=common["word"].to_numpy(), counts=common["count"].to_numpy())
+    encode = partial(_encode, encoder=encoder, words=common["word"].to_numpy(), counts=common["count"].to_numpy())
     encoded = texts.mapInArrow(encode, f"{_TALLIES}, rare_words array<long>, ids binary")
     encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()), "subwords")
-    model = train_language_model(encoded.where("NOT held_out"), SubwordEncoder(vocabulary).size + 1, shape, seed)
+    model = train_language_model(encoded.where("NOT held_out"), encoder.size + 1, shape, seed)
 
     rare = encoded.select("row", F.explode("rare_words").alias("word")).join(counts.hint("merge"), "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
@@ -80,12 +81,15 @@ def score_documents(
     )
 
 
-def _commonest(counts: DataFrame, limit: int) -> pa.Table:
-    """The words from the lowest count, in half powers of two, that no more than ``limit`` words reach."""
-    level = F.floor(2 * F.log2("count"))
-    sizes = sorted(counts.groupBy(level).agg(F.count("*")).collect(), reverse=True)
-    fitting = [row[0] for row, total in zip(sizes, np.cumsum([row[1] for row in sizes])) if total <= limit]
-    return counts.where(level.isin(fitting)).toArrow()
+def _level() -> Column:
+    """A word's count in half powers of two."""
+    return F.floor(2 * F.log2("count"))
+
+
+def _commonest(counts: DataFrame, levels: list[Row], limit: int) -> pa.Table:
+    """The words from the lowest level that no more than ``limit`` words reach, given each level's number of words."""
+    fitting = [row[0] for row, total in zip(levels, np.cumsum([row[1] for row in levels])) if total <= limit]
+    return counts.where(_level().isin(fitting)).toArrow()
 
 
 def _lowered(batch: pa.RecordBatch) -> Ragged:
@@ -100,38 +104,33 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _encode(
-    batches: Iterator[pa.RecordBatch], vocabulary: str, words: np.ndarray, counts: np.ndarray
+    batches: Iterator[pa.RecordBatch], encoder: SubwordEncoder, words: np.ndarray, counts: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    encoder, index, logs = None, pd.Index(words), np.append(np.log10(counts + 1), 0)
+    index, logs = pd.Index(words), np.append(np.log10(counts + 1), 0)
     for batch in arrays.slices(batches, BATCH_BYTES):
-        encoder = encoder or SubwordEncoder(vocabulary)
-        tallied = pa.concat_batches([_tally(piece, index, logs) for piece in arrays.slices([batch])])
-        ids = encoder.encode(tallied["text"], end_id=encoder.size)
-        yield tallied.drop_columns("text").append_column("ids", ids.to_binary("<u4"))
-
-
-def _tally(batch: pa.RecordBatch, index: pd.Index, logs: np.ndarray) -> pa.RecordBatch:
-    """Add up each text's common words, list its other ones, and give the text as the model reads it."""
-    text = _lowered(batch)
-    extents = arrays.word_extents(text)
-    hashes = arrays.span_hashes(text, *extents)
-    words = Ragged(hashes.values.view(np.int64), hashes.bounds)
-    slot = index.get_indexer(words.values)
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"],
-            "held_out": batch["held_out"],
-            "n_words": words.sizes,
-            "n_common": words.sums(slot >= 0),
-            "common_logs": words.sums(logs[slot]),
-            "rare_words": words.where(slot < 0).to_arrow(),
-            "text": arrays.joined_words(text, *extents),
-        }
-    )
+        spaced = pa.concat_arrays([arrays.single_spaced(_lowered(piece)) for piece in arrays.slices([batch])])
+        texts = SplitTexts(arrays.utf8_bytes(spaced))
+        columns = {"doc_id": batch["doc_id"], "held_out": batch["held_out"], **_tally(texts, index, logs)}
+        yield pa.record_batch({**columns, "ids": encoder.encode(texts, end_id=encoder.size).to_binary("<u4")})
+
+
+def _tally(texts: SplitTexts, index: pd.Index, logs: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    """Add up each text's common words and list its other ones. Only distinct words are hashed and looked up."""
+    distinct = arrays.word_hashes(texts.distinct)
+    hashes = distinct.values.view(np.int64)
+    slot = index.get_indexer(hashes)
+    words = texts.by_text(Ragged(np.arange(len(hashes), dtype=np.int32), distinct.bounds))
+    rare = words.where((slot < 0)[words.values])
+    return {
+        "n_words": words.sizes,
+        "n_common": words.sizes - rare.sizes,
+        "common_logs": words.sums(logs[slot][words.values]),
+        "rare_words": Ragged(hashes[rare.values], rare.bounds).to_arrow(),
+    }
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.slices(batches, by="ids"):
+    for batch in arrays.slices(batches, 4 << 20, "ids"):
         ids = Ragged.from_binary(batch["ids"], "<u4")
         scored = batch.drop_columns("ids").append_column("score", pa.array(model.log10_probabilities(ids)))
         yield scored.append_column("n_subwords", pa.array(ids.sizes))

@@ -9,6 +9,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -25,8 +26,14 @@ _WORDS_PER_STRING = 256
 _STRINGS_PER_CALL = 64
 _LONGEST_PLAIN_WORD = 200
 
-# How a byte-level tokenizer cuts text before merging, and the bytes that it spells as themselves.
-_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# A byte-level tokenizer parts a run of white space before its last character if a word follows. A pattern that looks
+# ahead for that is slow everywhere, so the place is marked by a character that no plain word holds and nothing matches.
+_CUT = chr(0xFFFF)
+_SPACES = r"\x09-\x0D\x20\x85\xA0"
+_RUN_BEFORE_WORD = rf"([{_SPACES}])([{_SPACES}][^{_SPACES}])"
+
+# How else it cuts text before merging, and the bytes that it spells as themselves.
+_BYTE_LEVEL_PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\pL+| ?\pN+| ?[^\s\pL\pN{_CUT}]+|\s+"
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
@@ -39,6 +46,25 @@ def read_vocabulary(spark: SparkSession, path: str | None = None) -> str:
     return read_text(spark, path)
 
 
+class SplitTexts:
+    """Texts cut where no byte-level token can span: mostly into single words, each with the white space before it."""
+
+    def __init__(self, text: Ragged):
+        edges = _token_boundaries(text.values)
+        edges[text.bounds] = True
+        edges = np.flatnonzero(edges)
+        words = strings_between(text.values, edges).dictionary_encode()
+        self.text, self.distinct = text, utf8_bytes(words.dictionary)
+        self._indices, self._bounds = words.indices, np.searchsorted(edges, text.bounds)
+
+    def by_text(self, rows: Ragged) -> Ragged:
+        """Given one row for each of ``distinct``, those of each text's words one after the other."""
+        if (rows.sizes == 1).all():
+            return Ragged(rows.values.take(self._indices.to_numpy()), self._bounds)
+        by_word = Ragged.from_binary(rows.to_binary(rows.values.dtype).take(self._indices), rows.values.dtype)
+        return Ragged(by_word.values, by_word.bounds[self._bounds])
+
+
 class SubwordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens, truncation or padding.
 
@@ -59,9 +85,13 @@ class SubwordEncoder:
         self._token_bytes = np.zeros(self.size, np.int64)
         self._token_bytes[list(tokens.values())] = [len(token) for token in tokens]
 
-    def encode(self, texts: pa.Array, end_id: int) -> Ragged:
+    def __getstate__(self) -> dict:
+        """A task gets the finished tables, and loads the tokenizer itself if it needs it."""
+        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
+
+    def encode(self, texts: pa.Array | SplitTexts, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``. A null is the empty text."""
-        ids = self._by_word(utf8_bytes(texts)) if self._merger else self._whole(texts.fill_null(""))
+        ids = self._by_word(texts) if self._merger else self._whole(_as_strings(texts))
         # Arrow's allocator would otherwise hold on to the word table, also while the worker is idle.
         pa.default_memory_pool().release_unused()
         return Ragged.of_sizes(np.insert(ids.values, ids.bounds[1:], end_id), ids.sizes + 1)
@@ -84,14 +114,9 @@ class SubwordEncoder:
             sizes.extend(map(len, ids))
         return Ragged.of_sizes(np.concatenate(values), np.array(sizes, np.int64))
 
-    def _by_word(self, text: Ragged) -> Ragged:
-        edges = _token_boundaries(text.values)
-        edges[text.bounds] = True
-        edges = np.flatnonzero(edges)
-        words = strings_between(text.values, edges).dictionary_encode()
-        ids = self._distinct(utf8_bytes(words.dictionary)).to_arrow().take(words.indices)
-        bounds = ids.offsets.to_numpy()[np.searchsorted(edges, text.bounds)]
-        return Ragged(ids.flatten().to_numpy(), bounds.astype(np.int64))
+    def _by_word(self, texts: pa.Array | SplitTexts) -> Ragged:
+        words = texts if isinstance(texts, SplitTexts) else SplitTexts(utf8_bytes(texts))
+        return words.by_text(self._distinct(words.distinct))
 
     def _distinct(self, words: Ragged) -> Ragged:
         """Encode many words per string, wherever no token can span their joint, and tell them apart by bytes."""
@@ -101,14 +126,21 @@ class SubwordEncoder:
         breaks[::_WORDS_PER_STRING] = True
         strings, is_plain = strings_between(words.values, words.bounds[breaks]), is_plain[breaks[:-1]]
         others, other_row = self._whole(strings.filter(~is_plain)), np.cumsum(~is_plain) - 1
+        strings = pc.replace_substring_regex(strings, _RUN_BEFORE_WORD, rf"\1{_CUT}\2")
         parts = (
-            np.array(self._merger.encode_ordinary(string), np.uint32) if plain else others[row]
+            self._merger.encode_to_numpy(string, disallowed_special=()) if plain else others[row]
             for string, plain, row in zip(strings.to_pylist(), is_plain, other_row)
         )
         ids = np.concatenate([others.values[:0], *parts])
         return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), words.bounds, side="right"))
 
 
+def _as_strings(texts: pa.Array | SplitTexts) -> pa.Array:
+    if isinstance(texts, SplitTexts):
+        return strings_between(texts.text.values, texts.text.bounds)
+    return texts.fill_null("")
+
+
 def _token_boundaries(data: np.ndarray) -> np.ndarray:
     """Byte offsets that no byte-level token spans: where white space follows a character that is surely none.
 
@@ -126,7 +158,9 @@ def _merger(vocabulary: dict[str, int]) -> tiktoken.Encoding:
     unprintable = (code for code in range(256) if code not in _PRINTABLE_BYTES)
     to_bytes = dict(enumerate(unprintable, start=256))
     ranks = {token.translate(to_bytes).encode("latin-1"): number for token, number in vocabulary.items()}
-    return tiktoken.Encoding("byte level", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # Without any special token, the search for them stops at every byte. This one is never allowed, so never given.
+    special = {_CUT: max(ranks.values()) + 1}
+    return tiktoken.Encoding("byte level", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

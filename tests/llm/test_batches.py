@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -46,3 +48,12 @@ def test_slices_keep_every_row_once():
     batch = pa.record_batch({"text": ["a" * 7, None, "b" * 30, "", "c"]})
     pieces = list(batches.slices([batch, batch.slice(0, 0)], max_bytes=8))
     assert len(pieces) > 1 and pa.concat_batches(pieces) == batch
+
+
+def test_every_short_mix_of_white_space_and_words_is_spaced_and_encoded_exactly():
+    texts = ["".join(characters) for size in range(6) for characters in product(" \n\x0b\x85\xa0\x1cs'", repeat=size)]
+    spaced = batches.single_spaced(batches.utf8_bytes(pa.array(texts)))
+    assert spaced.to_pylist() == [" ".join(words_of(text)) for text in texts]
+    encoder = pickle.loads(pickle.dumps(SubwordEncoder(Path(vocabulary_path()).read_text())))
+    expected = [[*encoding.ids, 2] for encoding in tokenizer().encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(pa.array(texts), end_id=2).to_arrow().to_pylist() == expected

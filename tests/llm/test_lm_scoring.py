@@ -8,17 +8,19 @@ import tracemalloc
 import zlib
 from collections import Counter
 from math import log10
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crescendo.llm import attention, queries
+from crescendo.llm import attention, batches, lm_scoring, queries, subwords
 from crescendo.llm.attention import Network, Shape
 from crescendo.llm.batches import Ragged
 from crescendo.llm.language_model import LanguageModel
 from crescendo.llm.lm_scoring import score_documents
-from tests.llm.corpus import documents, odd_rows, ordered, words_of
+from tests.llm.corpus import documents, odd_rows, ordered, tokenizer, vocabulary_path, words_of
 
 TINY = Shape(inputs=9, classes=4, window=4, width=3, hidden=5)
 
@@ -94,6 +96,56 @@ def test_overlapping_windows_score_each_token_once_from_its_own_past():
         assert (10 ** (model.log10_probabilities(continued) - score)).sum() == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("spread", [0.5, 3.0])
+def test_sliding_and_separate_windows_match_the_plain_formula_also_when_logits_are_clipped(spread, monkeypatch):
+    monkeypatch.setattr(attention, "_CHUNK_TARGETS", 16)
+    draw = np.random.default_rng(2)
+    weights = draw.normal(0, spread, len(TINY.initial_weights(0)))
+    inputs, targets = draw.integers(9, size=44), draw.integers(4, size=(21, 2))
+    windows, parts = np.lib.stride_tricks.sliding_window_view(inputs, 4)[::2], TINY.views(weights)
+
+    def softmax(logits: np.ndarray, is_visible=True) -> np.ndarray:
+        odds = np.exp(logits.clip(-50 * np.log(2), 50 * np.log(2))) * is_visible
+        return odds / odds.sum(axis=-1, keepdims=True)
+
+    embedded, distance = parts.embedding[windows], np.subtract.outer(range(4), range(4))
+    query, key, value = (embedded @ projection for projection in parts.projections)
+    mixed = embedded + softmax(query @ key.mT + parts.distance_bias[distance], distance >= 0) @ value
+    shares = softmax(np.maximum(mixed @ parts.expand, 0) @ parts.output)[:, 2:]
+    expected = np.log(np.take_along_axis(shares, targets[..., None], axis=2)[..., 0])
+    network = Network(TINY, weights)
+    np.testing.assert_allclose(network.log_probabilities(windows, targets), expected, atol=1e-10)
+    np.testing.assert_allclose(network.sliding_log_probabilities(inputs, targets), expected, atol=1e-10)
+
+
+def test_a_task_hashes_each_distinct_word_once_and_does_not_parse_the_vocabulary(monkeypatch):
+    encoder, hashed, span_hashes = subwords.SubwordEncoder(Path(vocabulary_path()).read_text()), [], batches.span_hashes
+
+    def counting(text: Ragged, starts: np.ndarray, ends: np.ndarray) -> Ragged:
+        hashed.append(len(starts))
+        return span_hashes(text, starts, ends)
+
+    monkeypatch.setattr(batches, "span_hashes", counting)
+    monkeypatch.delattr(subwords, "json")
+    texts = pa.record_batch({"doc_id": [1, 2], "held_out": [False, True], "text": ["Go " + "up\n\nDOWN " * 500, ""]})
+    no_words = np.zeros(0, np.int64)
+    (encoded,) = lm_scoring._encode([texts], encoder, no_words, no_words)
+    assert sum(hashed) == 3 and encoded["n_words"].to_pylist() == [1001, 0]
+    expected = tokenizer().encode("go" + " up down" * 500, add_special_tokens=False).ids
+    assert Ragged.from_binary(encoded["ids"], "<u4").values.tolist() == [*expected, encoder.size, encoder.size]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("texts", [[None, " \n"], [" A\xa0 \xa0b\t\tc\u3000 a\xa0\r\n", "\0 c \x1c", "", "c\uffff  c"]])
+def test_any_tokenizer_reads_the_words_joined_by_one_space(spark, name, texts):
+    rows, direct = list(enumerate(texts)), tokenizer(name)
+    scored = score_documents(documents(spark, rows, 1), F.lit(False), vocabulary_path(name), common_words=2).collect()
+    assert_baseline(scored, rows, lambda key: False)
+    joined = [" ".join(words_of(text)).lower() for text in texts]
+    expected = [len(direct.encode(text, add_special_tokens=False).ids) + 1 for text in joined]
+    assert [row.n_subwords for row in sorted(scored)] == expected
+
+
 def test_the_model_learns_word_order_and_the_baseline_counts_exactly(spark):
     draw = random.Random(0)
     sentences = ["The cat sat on the mat", "a dog ran in the park", "we like to read old books"]
