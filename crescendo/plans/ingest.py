csv_feeds_ingest: count row statuses while writing

Symptom: Loading a delivery passed over every row six times, the export included.
Evidence: At 0.12 GB it read 91,308,140 rows for 15,218,022 delivered. One pass read both outputs back only to count them, and the pass for rejected rows repeated every test on every row.
Fix: Observe the status counts in the write of the kept rows. They give the listing and the report, which no longer sorts, and limit the rejected pass to faults that occurred; a clean feed skips it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2074 -> 1439 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 73 -> 38 MB; at 6 GB of input CPU 10088 -> 7824 s, shuffle 0.35 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 38.49 -> 38.49 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 168 -> 84 MB; with hot keys, at 1 GB of input CPU 1864 -> 1560 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 6.30 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 73 -> 38 MB.

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crescendo.operators.frames import present, stack
@@ -30,7 +30,8 @@ REJECTED_FOLDER = "rejected"
 REASON = "rejected_for"
 STATUS_FILE = "row_status.csv"
 
-_LOADED_SCHEMA = "feed string, status string, artist_id bigint, week string, artist_name string"
+_LOADED_SCHEMA = "feed string, artist_id bigint, week string, artist_name string"
+_COUNTS_SCHEMA = "feed string, status string, n_rows bigint"
 
 
 def ingest_csv_feeds(
@@ -62,11 +63,14 @@ def ingest_csv_feeds(
     loaded = map_together(
         lambda feed: _ingest(read_csv_text(spark, paths[feed], single_line), feed, folder, date_format), paths
     )
-    rows = stack([records_frame(spark, ({"feed": feed} for feed in paths), _LOADED_SCHEMA), *loaded])
-    counts = rows.where("status IS NOT NULL").groupBy("feed", "status").agg(F.count("*").alias("n_rows"))
-    listing = [row.asDict() for row in sorted(counts.collect())]
-    write_listing(spark, storage.child(folder, STATUS_FILE), counts.schema.toDDL(), listing)
-    return _report(rows.withColumn("kept", F.col("status") == "kept"))
+    counts = [
+        {"feed": feed, "status": status, "n_rows": n_rows}
+        for feed, (_, by_status) in sorted(zip(paths, loaded))
+        for status, n_rows in sorted(by_status.items())
+    ]
+    write_listing(spark, storage.child(folder, STATUS_FILE), _COUNTS_SCHEMA, (row for row in counts if row["n_rows"]))
+    kept = stack([records_frame(spark, [], _LOADED_SCHEMA), *(rows for rows, _ in loaded)])
+    return _report(kept, records_frame(spark, counts, _COUNTS_SCHEMA))
 
 
 def ingested_rows(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
@@ -77,23 +81,23 @@ def ingested_rows(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return stack([dated.withColumn("status", F.lit("kept")), rejected.withColumn("status", F.col(REASON)).drop(REASON)])
 
 
-def _report(rows: DataFrame) -> DataFrame:
+def _report(kept: DataFrame, counts: DataFrame) -> DataFrame:
     """Rows are first reduced to one per artist and one per week, which turns the distinct counts into plain ones."""
-    status = ["feed", "kept"]
-    groups = rows.groupingSets([[*status, "artist_id"], [*status, "week"]], *status, "artist_id", "week").agg(
-        F.expr("grouping(week) * count(*) AS n"), F.expr("grouping(week) * sum(length(artist_name)) AS chars")
+    groups = kept.groupingSets([["feed", "artist_id"], ["feed", "week"]], "feed", "artist_id", "week").agg(
+        F.expr("grouping(week) * sum(length(artist_name)) AS chars")
     )
     figures = (
-        "sum(IF(kept IS NULL, 0, n)) AS rows_read",
-        "sum(IF(kept, n, 0)) AS rows_kept",
-        "sum(IF(NOT kept, n, 0)) AS rows_rejected",
-        "count(artist_id) FILTER (WHERE kept) AS n_artists",
-        f"IF(feed = '{ACCOUNTS}', NULL, count(week) FILTER (WHERE kept)) AS n_weeks",
-        "min(week) FILTER (WHERE kept) AS first_week",
-        "max(week) FILTER (WHERE kept) AS last_week",
-        "sum(IF(kept, chars, 0)) AS name_chars",
+        "sum(n_rows) AS rows_read",
+        "sum(n_rows) FILTER (WHERE status = 'kept') AS rows_kept",
+        "sum(n_rows) FILTER (WHERE status != 'kept') AS rows_rejected",
+        "count(artist_id) AS n_artists",
+        f"IF(feed = '{ACCOUNTS}', NULL, count(week)) AS n_weeks",
+        # For min and max of a text, Spark would sort the artists' rows too. The calendar bounds the set of weeks.
+        "array_min(collect_set(week)) AS first_week",
+        "array_max(collect_set(week)) AS last_week",
+        "coalesce(sum(chars), 0) AS name_chars",
     )
-    return groups.groupBy("feed").agg(*map(F.expr, figures))
+    return stack([groups, counts]).groupBy("feed").agg(*map(F.expr, figures))
 
 
 def _destinations(folder: str, feed: str) -> dict[bool, str]:
@@ -103,8 +107,13 @@ def _destinations(folder: str, feed: str) -> dict[bool, str]:
     }
 
 
-def _ingest(texts: DataFrame, feed: str, folder: str, date_format: str | None) -> DataFrame:
-    """Write a feed's kept and rejected rows, and return what the report needs of both."""
+def _status(faults: Mapping[str, Column]) -> Column:
+    """The name of the first of ``faults`` that a row has, or else ``kept``."""
+    return F.coalesce(*(F.when(test, reason) for reason, test in faults.items()), F.lit("kept"))
+
+
+def _ingest(texts: DataFrame, feed: str, folder: str, date_format: str | None) -> tuple[DataFrame, dict[str, int]]:
+    """Write a feed's kept and rejected rows. Return what the report needs of the kept ones, and the rows per status."""
     types, dating = csv_column_types(texts), None if feed == ACCOUNTS else date_column(texts)
     rows = texts.withColumn("_original", F.struct("*"))
     if dating or feed == STREAMS:
@@ -112,20 +121,24 @@ def _ingest(texts: DataFrame, feed: str, folder: str, date_format: str | None) -
     elif feed != ACCOUNTS:
         rows = rows.withColumns({"week_date": F.lit(None).cast("date"), "week": F.lit(None).cast("string")})
     unreadable = [unreadable_sql(name, kind) for name, kind in types.items() if kind in ("bigint", "double")]
-    status = (
-        F.when(F.expr(typed_sql("artist_id", "string", "bigint")).isNull(), "no_artist")
-        .when(F.lit(False) if feed == ACCOUNTS else F.isnull("week"), "bad_date")
-        .when(F.expr(" OR ".join(unreadable)), "bad_number")
-        .otherwise("kept")
-    )
+    faults = {
+        "no_artist": F.expr(typed_sql("artist_id", "string", "bigint")).isNull(),
+        "bad_date": F.lit(False) if feed == ACCOUNTS else F.isnull("week_date"),
+        "bad_number": F.expr(" OR ".join(unreadable)),
+    }
+    destinations, seen = _destinations(folder, feed), Observation()
 
-    kept = rows.where(status == "kept")
+    tallies = (F.count_if(F.col(REASON) == status).alias(status) for status in ("kept", *faults))
+    kept = rows.withColumn(REASON, _status(faults)).observe(seen, *tallies).where(F.col(REASON) == "kept")
     if dating:
         # Whatever their format was, stored dates are plain days, as the other jobs expect them.
         kept = kept.withColumn(dating, F.col("week_date").cast("string"))
+    kept = write_parquet(conform(kept.drop("_original", REASON, "week_date", "monday"), types), destinations[True])
+    counts = seen.get
+
+    # Rejected rows have another schema, so they take a pass of their own. It looks only for the faults that were just
+    # counted, and reads nothing if there were none.
+    reason = _status({name: test for name, test in faults.items() if counts[name]})
     added = [column for column in present(rows, ["week_date", "week"]) if column not in types]
-    rejected = rows.where(status != "kept").select("_original.*", *added, status.alias(REASON))
-    halves = {True: conform(kept.drop("_original", "week_date", "monday"), types), False: rejected}
-    kept, rejected = map_together(lambda half: write_parquet(halves[half], _destinations(folder, feed)[half]), halves)
-    described = kept.select(*present(kept, ["artist_id", "week", "artist_name"]), F.lit("kept").alias("status"))
-    return stack([described, rejected.select(F.col(REASON).alias("status"))]).withColumn("feed", F.lit(feed))
+    write_parquet(rows.where(reason != "kept").select("_original.*", *added, reason.alias(REASON)), destinations[False])
+    return kept.select(F.lit(feed).alias("feed"), *present(kept, ["artist_id", "week", "artist_name"])), counts

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from crescendo.sources.schemas import SCHEMAS
 
@@ -52,6 +54,24 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> dict[str, int]:
+    """How many rows the stages of an action ``read`` from files, and how many they ``shuffled``."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = [engine.statusStore().lastStageAttempt(key) for key in {key for job in jobs for key in job.stageIds}]
+    return {
+        "read": sum(stage.inputRecords() for stage in stages),
+        "shuffled": sum(stage.shuffleWriteRecords() for stage in stages),
+    }
+
+
 def _kind(kind: pa.DataType) -> str:
     return f"list<{kind.value_type}>" if pa.types.is_list(kind) else str(kind).replace("large_", "")
 
