feed_quality_audit: shuffle each row once, by artist

Symptom: The audit shuffled 4.43 times as many bytes as it read.
Evidence: At 0.11 GB, grouping by key moved 345 MB and merged almost nothing (15,205,920 rows to 14,955,067). The window over each series then moved the keys again, 163 MB.
Fix: Partition the usable rows once by artist, in tasks sized by the feed, and let one sort serve keys and gaps. A scan of the artist column finds hot artists, whose rows are still merged before they move.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1525 -> 932 s, shuffle 5.60 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.99 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 805 -> 101 MB; at 6 GB of input CPU 6093 -> 3913 s, shuffle 33.98 -> 13.56 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 5.93 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 1121 -> 1102 s, shuffle 4.43 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 2.17 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 671 -> 101 MB.

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crescendo.functions.calendar import iso_week
-from crescendo.operators.frames import present, stack
+from crescendo.operators.frames import complete_rows, present, stack
+from crescendo.operators.skew import HotKeys, partitioned_by, task_count
 from crescendo.operators.weeks import date_column, with_week
-from crescendo.session import run_together
+from crescendo.session import map_together, run_together
 from crescendo.sources import storage
 from crescendo.sources.feeds import read_feeds
 from crescendo.sources.schemas import ACCOUNTS, FEEDS, STREAM_COUNT, TICKET_SALES
@@ -19,12 +20,12 @@ MEASURES = (STREAM_COUNT, "max_following", *TICKET_SALES, "st_avg_price")
 SERIES = ("feed", "artist_id", "dma_id", "platform")
 
 _FIGURES = {
-    "n_rows": "sum(n_rows)",
-    "n_unusable": "sum(n_rows) FILTER (WHERE monday IS NULL)",
+    "n_rows": "sum(n_delivered)",
+    "n_unusable": "sum(n_delivered) - coalesce(sum(n_rows), 0)",
     "n_series": "count_if(monday IS NOT NULL AND absent IS NULL)",
     "n_keys": "count(monday)",
-    "n_repeated_keys": "count_if(monday IS NOT NULL AND n_rows > 1)",
-    "n_restated_keys": "count_if(monday IS NOT NULL AND is_restated)",
+    "n_repeated_keys": "count_if(n_rows > 1)",
+    "n_restated_keys": "count_if(is_restated)",
     "n_gaps": "count_if(absent > 0)",
     "n_missing_weeks": "sum(absent)",
     "longest_gap": "max(absent)",
@@ -38,11 +39,10 @@ def feed_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | Non
     Every repeated key and every gap is written to ``repeated_keys.parquet`` and ``gaps.parquet``.
     """
     feeds, folder = read_feeds(spark, data_dir, WEEKLY_FEEDS), storage.output_folder(spark, output_dir, "audit")
-    keys = stack(_keys(feed).withColumn("feed", F.lit(name)) for name, feed in feeds.items())
-    before = F.lag("monday").over(Window.partitionBy(*SERIES).orderBy("monday"))
-    keys = storage.checkpoint(keys.withColumn("absent", (F.datediff("monday", before) / 7).cast("bigint") - 1))
+    keys_by_feed, sizes = zip(*map_together(_keys, feeds.values()))
+    keys = stack(keys.withColumn("feed", F.lit(name)) for name, keys in zip(feeds, keys_by_feed))
 
-    repeated = keys.where("monday IS NOT NULL AND n_rows > 1")
+    repeated = keys.where("n_rows > 1")
     repeated = repeated.select(*SERIES, iso_week("monday").alias("week"), "n_rows", "is_restated")
     gaps = keys.where("absent > 0").selectExpr("*", "monday - int(7 * absent) AS first", "monday - 7 AS last")
     gaps = gaps.select(*SERIES, *(iso_week(end).alias(f"{end}_week") for end in ("first", "last")), "absent")
@@ -50,21 +50,42 @@ def feed_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | Non
         lambda: write_parquet(repeated, storage.child(folder, "repeated_keys.parquet")),
         lambda: write_parquet(gaps.withColumnRenamed("absent", "n_weeks"), storage.child(folder, "gaps.parquet")),
     )
-    every_feed = records_frame(spark, ({"feed": name} for name in feeds), "feed string")
+    delivered = ({"feed": name, "n_delivered": size} for name, size in zip(feeds, sizes))
+    every_feed = records_frame(spark, delivered, "feed string, n_delivered bigint")
     figures = (F.expr(f"coalesce({sql}, 0) AS {name}") for name, sql in _FIGURES.items())
     return stack([keys, every_feed]).groupBy("feed").agg(*figures)
 
 
-def _keys(feed: DataFrame) -> DataFrame:
-    """One row per key with its ``n_rows`` and whether they differ, and one without a key for all unusable rows."""
-    rows = with_week(feed) if date_column(feed) else feed.withColumn("monday", F.lit(None).cast("date"))
-    parts = {name: F.col(name) for name in present(rows, ["artist_id", "dma_id", "monday"])}
+def _keys(feed: DataFrame) -> tuple[DataFrame, int]:
+    """The ``_series_weeks`` of a feed's usable rows, computed once, and the number of all its rows.
+
+    Nearly every row has a key of its own, so merging rows before a shuffle only widens them. They are shuffled once
+    as they are, by artist. Only the rows of hot artists are merged first, since no single task should take them.
+    """
+    series, measures = present(feed, ["artist_id", "dma_id"]), present(feed, MEASURES)
     if "platform_name" in feed.columns:
-        parts["platform"] = F.lower("platform_name")
-    is_usable = ~F.greatest(*(part.isNull() for part in parts.values()))
-    differences = [f"min({name}) < max({name}) OR count({name}) % count(*) > 0" for name in present(feed, MEASURES)]
-    keys = rows.groupBy(*(F.when(is_usable, part).alias(name) for name, part in parts.items())).agg(
-        F.count("*").alias("n_rows"), F.expr(f"({' OR '.join(['false', *differences])}) IS TRUE AS is_restated")
-    )
+        feed, series = feed.withColumn("platform", F.lower("platform_name")), [*series, "platform"]
+    rows = with_week(feed) if date_column(feed) else feed.withColumn("monday", F.lit(None).cast("date"))
+    rows = complete_rows(rows, [*series, "monday"]).select(*series, "monday", *measures)
+
+    owner = series[0]
+    hot = HotKeys(feed, [owner], size=F.count(owner))
+    tasks = task_count(feed.sparkSession, hot.n_rows, len(rows.columns))
+    keys = _series_weeks(partitioned_by(hot.ordinary(rows), [owner], tasks), series, measures)
+    if hot:
+        keys = stack([keys, _series_weeks(hot.crowded(rows), series, measures)])
+
     lacking = {"dma_id": "bigint", "platform": "string"}
-    return keys.withColumns({name: F.lit(None).cast(kind) for name, kind in lacking.items() if name not in parts})
+    nulls = {name: F.lit(None).cast(kind) for name, kind in lacking.items() if name not in series}
+    return storage.checkpoint(keys).withColumns(nulls), hot.n_rows
+
+
+def _series_weeks(rows: DataFrame, series: list[str], measures: list[str]) -> DataFrame:
+    """One row per key with its ``n_rows``, whether they differ, and the weeks ``absent`` since the key before it."""
+    # Spark finds the extremes of a struct without a hash table, in the same sorted rows that the window needs.
+    values = F.struct(*measures)
+    keys = rows.groupBy(*series, "monday").agg(
+        F.count("*").alias("n_rows"), (F.min(values) < F.max(values)).alias("is_restated")
+    )
+    before = F.lag("monday").over(Window.partitionBy(*series).orderBy("monday"))
+    return keys.withColumn("absent", (F.datediff("monday", before) / 7).cast("bigint") - 1)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from crescendo.plans import audit, audit_sql, outliers, panel_quality
 from crescendo.sources import schemas
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_moved, run_sql
 from tests.tables import day, write_tables
 
 
@@ -27,6 +29,54 @@ def test_the_audit_of_messy_feeds(spark, messy_dir):
     assert_same_rows(audit.feed_quality_audit(spark, messy_dir), run_sql(audit_sql.FEED_AUDIT, messy_dir))
 
 
+def test_the_audit_shuffles_each_row_once(spark, tmp_path):
+    rows = [stream_row(artist, week, 5) for artist in range(20) for week in range(100)]
+    folder = write_tables(tmp_path, {schemas.STREAMS: rows})
+    assert rows_moved(spark, lambda: audit.feed_quality_audit(spark, folder).collect())["shuffled"] < 1.1 * len(rows)
+
+
+def test_hot_and_unusable_rows_are_not_shuffled_one_by_one(spark, tmp_path, limits):
+    limits(group_rows=100)
+    rows = [stream_row(artist, 2 * (row % 2), row) for artist in (1, None) for row in range(1000)]
+    folder = write_tables(tmp_path, {schemas.STREAMS: [*rows, stream_row(2, 0, 5)]})
+    report = []
+    moved = rows_moved(spark, lambda: report.extend(audit.feed_quality_audit(spark, folder).collect()))
+    assert report == [(schemas.STREAMS, 2001, 1000, 2, 3, 2, 2, 1, 1, 1)]
+    assert moved["shuffled"] < 50
+
+
+def test_hot_artists_of_messy_feeds_are_audited_like_the_others(spark, messy_dir, limits):
+    limits(group_rows=60)
+    assert_same_rows(audit.feed_quality_audit(spark, messy_dir), run_sql(audit_sql.FEED_AUDIT, messy_dir))
+
+
+def test_a_feed_is_audited_by_more_tasks_as_it_grows(spark, tmp_path, task_bytes):
+    rows = [stream_row(artist, week, 5) for artist in range(500) for week in (0, 2)]
+    task_bytes(4_000)
+    audit.feed_quality_audit(spark, write_tables(tmp_path / "feeds", {schemas.STREAMS: rows}), str(tmp_path))
+    assert len(list(tmp_path.glob("gaps.parquet/part-*"))) == 16
+
+
+@pytest.mark.parametrize(
+    ("lacking", "figures"),
+    [
+        ("dma_name", (6, 1, 1, 2, 2, 1, 1, 1, 1)),
+        ("artist_id", (6, 0, 1, 3, 2, 1, 0, 0, 0)),
+        ("start_date", (6, 6, 0, 0, 0, 0, 0, 0, 0)),
+        ("st_order_value", (6, 1, 1, 2, 2, 0, 1, 1, 1)),
+    ],
+)
+def test_odd_measures_and_absent_columns(spark, tmp_path, lacking, figures):
+    sales = [(1, 0, 0.0), (1, 0, -0.0), (1, 2, float("nan")), (1, 2, None), (1, 2, 1.0), (None, 1, 1.0)]
+    feed = spark.createDataFrame(
+        [(artist, 7, "Town", day(week), value) for artist, week, value in sales],
+        "artist_id bigint, dma_id bigint, dma_name string, start_date string, st_order_value double",
+    )
+    folder = write_tables(tmp_path, {schemas.STREAMS: []})
+    feed.drop(lacking).write.parquet(f"{folder}/{schemas.MARKET_TICKETS_L}.parquet")
+    assert max(audit.feed_quality_audit(spark, folder).collect()) == (schemas.MARKET_TICKETS_L, *figures)
+
+
 def test_equal_growth_has_no_deviation_to_measure_outliers_in(spark, tmp_path):
     rows = [stream_row(artist, week, streams) for artist in range(50) for week, streams in enumerate((10, 39))]
     assert outliers.outliers_remove(spark, write_tables(tmp_path, {schemas.STREAMS: rows})).collect() == []
