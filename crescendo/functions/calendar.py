csv_timestamp_ingest: parse each timestamp once per pass

Symptom: With a date format, writing the kept and the rejected rows took most of the load's CPU time.
Evidence: The plan parsed each timestamp three times, for both bounds of the year test and for its value. At 0.06 GB the two passes took 46 and 28 JVM CPU seconds.
Fix: Limit the day to the years 1 to 9999 with an expression that mentions it once. Every format gives the same days as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1648 -> 1081 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 6.53 GB, longest task 60 -> 34 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9226 -> 6491 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 40.06 -> 40.06 GB, longest task 87 -> 59 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2100 -> 1179 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 6.71 GB, longest task 74 -> 37 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -29,7 +29,11 @@ def formatted_date(column: str, pattern: str) -> Column:
     """
     instant = F.try_to_timestamp(F.concat(F.col(quote(column)), F.lit(" Z")), F.lit(f"{pattern} X"))
     day = F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
-    return F.when(F.year(day).between(1, 9999), day)
+    # Each mention of the day would parse the text again. So instead of being tested, a day outside the years 1 to 9999
+    # is moved to the one just beyond them, which then becomes null.
+    too_early, too_late = F.expr("DATE '0000-12-31'"), F.expr("DATE '+10000-01-01'")
+    day = F.nullif(F.greatest(day, too_early), too_early)
+    return F.nullif(F.least(day, too_late), too_late)
 
 
 def iso_week(column: str) -> Column:

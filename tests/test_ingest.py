@@ -8,9 +8,10 @@ from pathlib import Path
 
 import pytest
 
+from crescendo.operators.weeks import with_week
 from crescendo.plans.ingest import REASON, STATUS_FILE, ingest_csv_feeds
 from crescendo.sources.schemas import ACCOUNTS, SOCIAL, STREAMS, TICKETS_L
-from tests.compare import rows_moved
+from tests.compare import column, physical_plan, rows_moved
 
 HEADER = "artist_id,artist_name,week_start_date,number_of_streams"
 
@@ -60,3 +61,26 @@ def test_null_repeated_undated_and_absent_rows_are_all_counted(spark, tmp_path):
         ("3", "C", "2021-01-04", "1.5", date(2021, 1, 4), "2021-W01", "bad_number"),
         (None, None, None, None, None, None, "no_artist"),
     ]
+
+
+def test_a_time_is_parsed_once_however_often_its_day_is_used(spark):
+    feed = spark.createDataFrame([("2021-01-04 23:30:00",)], "week_start_date string")
+    rows = with_week(feed, date_format="yyyy-MM-dd HH:mm:ss").where("week_date IS NOT NULL AND week > '2020'")
+    assert physical_plan(rows).count("gettimestamp(") == 1
+
+
+def test_only_real_times_of_the_years_1_to_9999_have_a_day(spark):
+    days = {
+        None: None,
+        "": None,
+        "2021-02-30 23:30:00": None,
+        "-5-06-01 12:00:00": None,
+        "0-12-31 23:59:59": None,
+        "1-01-01 00:00:00": date.min,
+        "1969-12-31 23:30:00": date(1969, 12, 31),
+        "9999-12-31 23:59:59": date.max,
+        "10000-01-01 00:00:00": None,
+        "12345-06-01 12:00:00": None,
+    }
+    feed = spark.createDataFrame(enumerate(days), "seq int, week_start_date string")
+    assert column(with_week(feed, date_format="y-MM-dd HH:mm:ss"), "week_date") == list(days.values())
